@@ -1,0 +1,64 @@
+"""K-d trees in flat arrays: the map that sends rows to cells, and the index within one cell.
+
+Points are rows of a float matrix with NaN for missing values. All points of one tree miss the same columns.
+"""
+
+from collections.abc import Sequence
+
+import numpy as np
+
+_LEAF = -1
+
+
+class KdForest:
+    """One tree per set of points; tree ``n`` has node ``n`` as its root."""
+
+    def __init__(self, point_sets: Sequence[np.ndarray], leaf_size: int, min_leaf: int) -> None:
+        pending, nodes = list(point_sets), []
+        for number, points in enumerate(pending):
+            pending[number] = None
+            axis, cut = _best_cut(points, min_leaf) if len(points) > leaf_size else (_LEAF, 0.0)
+            nodes.append((axis, cut, len(pending)))
+            if axis != _LEAF:
+                below = points[:, axis] < cut
+                pending += [points[below], points[~below]]
+        self._axis, self._cut, self._lower_child = (np.array(column) for column in zip(*nodes))
+
+    def leaf_of(self, points: np.ndarray, root: int = 0) -> np.ndarray:
+        """The leaf that each point falls into. A missing value takes the lower branch."""
+        nodes = np.full(len(points), root)
+        while (rows := np.flatnonzero(self._axis[nodes] != _LEAF)).size:
+            at = nodes[rows]
+            nodes[rows] = self._lower_child[at] + (points[rows, self._axis[at]] >= self._cut[at])
+        return nodes
+
+    def leaves_within(self, points: np.ndarray, reach: np.ndarray, root: int = 0) -> tuple[np.ndarray, np.ndarray]:
+        """Every ``(point, leaf)`` whose leaf may hold something within that mean squared difference."""
+        limits = reach * np.isfinite(points).sum(axis=1) * (1 + 1e-9)
+        rows, nodes, gaps = np.arange(len(points)), np.full(len(points), root), np.zeros_like(points)
+        found_rows, found_leaves = [rows[:0]], [nodes[:0]]
+        while rows.size:
+            done = self._axis[nodes] == _LEAF
+            found_rows.append(rows[done])
+            found_leaves.append(nodes[done])
+            rows, nodes, gaps = (np.repeat(values[~done], 2, axis=0) for values in (rows, nodes, gaps))
+            branch = np.arange(rows.size)
+            upper, axis = branch % 2, self._axis[nodes]
+            overshoot = (points[rows, axis] - self._cut[nodes]) * (1 - 2 * upper)
+            gaps[branch, axis] = np.fmax(gaps[branch, axis], overshoot)
+            near = (gaps**2).sum(axis=1) <= limits[rows]
+            rows, nodes, gaps = rows[near], (self._lower_child[nodes] + upper)[near], gaps[near]
+        return np.concatenate(found_rows), np.concatenate(found_leaves)
+
+
+def _best_cut(points: np.ndarray, min_leaf: int) -> tuple[int, float]:
+    """The most even cut along the widest axis that leaves ``min_leaf`` points on both sides."""
+    for axis in np.argsort(-points.std(axis=0)):
+        values = np.sort(points[:, axis])
+        steps = np.flatnonzero(values[1:] > values[:-1]) + 1
+        steps = steps[(steps >= min_leaf) & (steps <= len(values) - min_leaf)]
+        if steps.size:
+            step = steps[np.abs(steps - len(values) / 2).argmin()]
+            below, above = values[step - 1], values[step]
+            return int(axis), max((below + above) / 2, np.nextafter(below, above))
+    return _LEAF, 0.0

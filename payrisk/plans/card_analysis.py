@@ -103,3 +103,20 @@ def _cards(spark: SparkSession, data_dir: str) -> DataFrame:
 def _periods(cards: DataFrame, current_from: datetime) -> tuple[DataFrame, DataFrame]:
     is_current = F.col("trans_date_trans_time") >= instant(current_from)
     return cards.where(~is_current), cards.where(is_current)
+
+
+JOBS = (
+    daily_card_report,
+    card_class_balance,
+    card_fraud_by_hour,
+    card_fraud_pareto,
+    card_distance_summary,
+    merchant_map_points,
+    card_feature_histograms,
+    card_correlation_matrix,
+    card_numeric_profile,
+    card_text_profile,
+    card_profile_approx,
+    card_numeric_drift,
+    card_categorical_drift,
+)

@@ -64,3 +64,6 @@ def fraud_rings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _fraud(spark: SparkSession, data_dir: str) -> DataFrame:
     return graph.fraud_edges(read_table(spark, data_dir, "payments"))
+
+
+JOBS = (fraud_graph_merge, transacted_edges, fraud_network, fraud_chains, top_fraud_users, fraud_rings)

@@ -93,3 +93,6 @@ def _write_side_outputs(payments: DataFrame, rejected: DataFrame, output: str, b
         sink("fraud_edges", fraud_edges(payments)),
     ]
     run_together(payments.sparkSession, sinks)
+
+
+JOBS = (validate_payment_requests, assign_payment_ids, process_payment_requests)

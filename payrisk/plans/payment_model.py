@@ -90,3 +90,13 @@ def _stored_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
         probability.alias("score"),
         (probability >= Decimal(DEFAULT_POLICY.flag_score) / 100).cast("int").alias("prediction"),
     )
+
+
+JOBS = (
+    train_payment_model,
+    payment_model_scores,
+    score_confusion_matrix,
+    score_classification_report,
+    score_roc_curve,
+    daily_model_gate,
+)

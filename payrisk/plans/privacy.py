@@ -114,3 +114,6 @@ def _salt(given: str | None) -> str:
     if not salt:
         _log.warning("%s is not set: hashing with the public demonstration salt", SALT_VARIABLE)
     return salt or DEMO_SALT
+
+
+JOBS = (pseudonymize_cards, pseudonymize_payments, retention_purge, erase_closed_users)

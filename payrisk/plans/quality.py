@@ -46,3 +46,6 @@ def check_store_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _read(spark: SparkSession, data_dir: str, *names: str) -> quality.Tables:
     return {name: read_table(spark, data_dir, name) for name in names}
+
+
+JOBS = (daily_quality_report, check_store_constraints)

@@ -62,3 +62,14 @@ def active_counts_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _fact(spark: SparkSession, data_dir: str, days: DayRange) -> DataFrame:
     return payment_fact(*read_tables(spark, data_dir, *FACT_SOURCES), days)
+
+
+JOBS = (
+    daily_stats,
+    merchant_daily_stats,
+    user_daily_stats,
+    category_daily_stats,
+    hourly_fraud_patterns,
+    fraud_rate_trend,
+    active_counts_approx,
+)

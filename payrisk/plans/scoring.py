@@ -97,3 +97,19 @@ def payment_ip_risk_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flag payments from addresses that past fraud events know as exit nodes, risky or foreign."""
     payments, users, events = read_tables(spark, data_dir, "payments", "user_profiles", "fraud_events")
     return signals.ip_risk_flags(payments, users, signals.address_reputation(events))
+
+
+JOBS = (
+    payment_risk_features,
+    payment_rule_scores,
+    payment_carried_risk_scores,
+    manual_review_queue,
+    scorer_backtest,
+    emit_fraud_events,
+    payment_documents,
+    payment_audit_log,
+    live_risk_cache,
+    payment_novelty_flags,
+    payment_timing_flags,
+    payment_ip_risk_flags,
+)

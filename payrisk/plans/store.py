@@ -86,3 +86,17 @@ def reply_text_descriptors(
     """Describe each merchant's reply to a dispute by its length, its sentiment and a refusal flag."""
     replies = documents.merchant_replies(read_table(spark, data_dir, "disputes"))
     return documents.text_descriptors(replies, "merchant_reply", positive, negative, refusal).drop("merchant_reply")
+
+
+JOBS = (
+    store_overview,
+    merchant_fraud_stats,
+    top_merchants,
+    merchant_loss_report,
+    payments_detailed,
+    disputed_payment_lookup,
+    list_payments_page,
+    flatten_disputes,
+    flatten_catalog,
+    reply_text_descriptors,
+)

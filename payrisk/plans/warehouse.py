@@ -174,3 +174,6 @@ def _unreported(spark: SparkSession, report_path: str, days: DayRange) -> DayRan
     if latest is None:
         return days
     return None if latest == days.last else DayRange(latest + timedelta(days=1), days.last)
+
+
+JOBS = (nightly_fact_load, nightly_rollups, reconcile_fact_counts, compact_fact_table, category_stats_merge)

@@ -165,3 +165,6 @@ def stream_feed_drift(
     messages = stream_table(spark, data_dir, "card_feed", files_per_batch)
     run_batches(messages.writeStream, update, output, "feed_drift", follow)
     return report.read()
+
+
+JOBS = (stream_card_dedup, stream_card_scoring, stream_feed_drift)

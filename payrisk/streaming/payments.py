@@ -112,3 +112,6 @@ def stream_suspicious_hours(
 def _accounts(spark: SparkSession, data_dir: str) -> list[DataFrame]:
     """Users and merchants, read anew for every batch so that new accounts are seen."""
     return read_tables(spark, data_dir, "user_profiles", "merchants")
+
+
+JOBS = (stream_payment_scoring, stream_route_events, stream_category_stats, stream_suspicious_hours)

@@ -2,15 +2,17 @@
 
 import math
 import os
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from datetime import UTC, datetime
+from decimal import Decimal
 from pathlib import Path
 from typing import Any
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -44,7 +46,36 @@ def settings(spark: SparkSession, changed: Mapping[str, str]) -> Iterator[None]:
         yield
     finally:
         for name, value in before.items():
-            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
+class Stopped(Exception):
+    """Stands for a job being killed."""
+
+
+@contextmanager
+def stopped_at(owner: Any, name: str, when: Callable[..., bool] = lambda *args, **kwargs: True) -> Iterator[None]:
+    """Require that the block dies at the first call of ``owner.name`` whose arguments satisfy ``when``."""
+    original = getattr(owner, name)
+
+    def intercepted(*args, **kwargs):
+        if when(*args, **kwargs):
+            raise Stopped("stopped on purpose")
+        return original(*args, **kwargs)
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="stopped on purpose"):
+        patch.setattr(owner, name, intercepted)
+        yield
+
+
+def payment(transaction_id: str, created_at: str | None = "2024-02-01 12:00", amount: str = "10", **changed) -> Record:
+    """An ordinary payment, with some columns changed."""
+    usual = {"user_id": "u1", "merchant_id": "m1", "currency": "EUR", "status": "succeeded", "payment_method": "card"}
+    own = {"transaction_id": transaction_id, "created_at": created_at and utc(created_at), "amount": Decimal(amount)}
+    return usual | own | changed
 
 
 def frame(spark: SparkSession, table: str, rows: Iterable[Record]) -> DataFrame:

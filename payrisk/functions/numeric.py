@@ -10,8 +10,8 @@ from payrisk.functions import ColumnLike, as_column
 
 def finite(value: ColumnLike) -> Column:
     """The value as a double; null where it is NaN or infinite."""
-    number = as_column(value).cast("double")
-    return F.when(F.abs(number) < math.inf, number)
+    # The remainder keeps a finite number and turns an infinite one into NaN, evaluating the value only once.
+    return F.nanvl(as_column(value).cast("double") % math.inf, F.lit(None))
 
 
 def share(part: ColumnLike, whole: ColumnLike) -> Column:

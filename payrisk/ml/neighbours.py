@@ -19,8 +19,8 @@ from payrisk.sources.scratch import materialize
 MAX_FEATURES = 12
 _GAPS_PER_TASK = 20_000
 _GAPS_PER_STEP = 256
-_LEAVES_PER_STEP = 20_000
-_DONORS_PER_LEAF = 24
+_PAIRS_PER_STEP = 500_000
+_MIN_LEAF_SIZE = 24
 
 
 def nearest_donors(donors: DataFrame, gaps: DataFrame, key: str, features: Sequence[str], k: int) -> DataFrame:
@@ -116,7 +116,9 @@ def _search_cell(gaps: pd.DataFrame, donors: pd.DataFrame, key: str, features: l
     target = int(gaps["target"].iloc[0])
     donors = donors.sort_values(key)
     kept, positions = _thinned(donors[features].to_numpy(dtype=float), target, k)
-    tree = KdForest([positions], _DONORS_PER_LEAF, k)
+    # The fewer the gaps, the less a deep tree repays building it.
+    leaf_size = max(_MIN_LEAF_SIZE, int(16 * np.sqrt(len(positions) / len(gaps))))
+    tree = KdForest([positions], leaf_size, k)
     leaves = tree.leaf_of(positions)
     by_leaf = np.argsort(leaves)
     leaves = leaves[by_leaf]
@@ -129,12 +131,12 @@ def _search_cell(gaps: pd.DataFrame, donors: pd.DataFrame, key: str, features: l
         distance = pd.DataFrame((points[gap] - positions[donor]) ** 2).mean(axis=1)
         return _closest(pd.DataFrame({"gap": gap, "distance": distance, "donor": donor})[distance <= reach[gap]], k)
 
-    found = []
+    found, leaves_per_step = [], max(1, _PAIRS_PER_STEP // leaf_size)
     for step in _steps(len(points), _GAPS_PER_STEP):
         kth = best_in(step, tree.leaf_of(points[step])).groupby("gap").nth(k - 1)
         reach[kth["gap"]] = kth["distance"]
         rows, visited = tree.leaves_within(points[step], reach[step])
-        found += [best_in(step[rows[part]], visited[part]) for part in _steps(len(rows), _LEAVES_PER_STEP)]
+        found += [best_in(step[rows[part]], visited[part]) for part in _steps(len(rows), leaves_per_step)]
     best = _closest(pd.concat(found), k)
     chosen = donors.iloc[kept[best["donor"]]]
     return pd.DataFrame(
@@ -162,7 +164,11 @@ def _patterns(points: np.ndarray) -> np.ndarray:
 
 def _thinned(points: np.ndarray, target: int, k: int) -> tuple[np.ndarray, np.ndarray]:
     """The rows and positions of donors for ``target``. Of those at one position only the first k can win."""
-    positions = pd.DataFrame(points, copy=True)
-    positions[target] = np.nan
-    kept = np.flatnonzero(positions.groupby(list(positions), dropna=False, sort=False).cumcount() < k)
-    return kept, positions.to_numpy()[kept]
+    positions = points.copy()
+    positions[:, target] = np.nan
+    bits = np.nan_to_num(positions).view(np.uint64)
+    order = np.argsort(bits @ np.arange(1, 2 * bits.shape[1], 2, dtype=np.uint64), kind="stable")
+    run = np.cumsum((bits[order] != bits[np.roll(order, 1)]).any(axis=1))
+    surplus = order[k:][run[k:] == run[:-k]]
+    kept = np.delete(np.arange(len(points)), surplus)
+    return kept, positions[kept]

@@ -10,7 +10,7 @@ from payrisk.functions.times import DayRange, as_utc, utc_hour
 from payrisk.operators.card_features import add_distance
 from payrisk.operators.frames import with_totals
 from payrisk.operators.ordering import fold_earlier, with_rank
-from payrisk.operators.skew import lookup_join
+from payrisk.operators.skew import HotKeys, lookup_join
 from payrisk.sources.scratch import materialize
 
 
@@ -82,6 +82,6 @@ def merchant_map_points(cards: DataFrame) -> DataFrame:
     points = cards.where(lat.isNotNull() & long.isNotNull()).select(
         "row_id", "merchant", "merch_lat", "merch_long", "amt", "is_fraud", layer
     )
-    described = lookup_join(points, merchants, "merchant", "left", spread_by="row_id", keys_like=cards)
+    described = lookup_join(points, merchants, "merchant", "left", spread_by="row_id", hot=HotKeys(cards, "merchant"))
     centre = cards.agg(F.avg(lat).alias("center_lat"), F.avg(long).alias("center_long"))
     return with_totals(described.select(*points.columns, "merchant_transactions", "merchant_frauds"), centre)

@@ -9,7 +9,7 @@ A hot user is still split over many tasks. A counter of 70 flags everything, so
 every slice its true opening counter, and the walk then treats slices like separate users.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import asdict, dataclass
 from datetime import datetime, timedelta
 from functools import cache, partial
@@ -23,6 +23,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from payrisk.functions.times import as_utc, instant, micros, shifted, utc_date
 from payrisk.operators.ordering import UNSLICED, Slices, find_slices
 from payrisk.operators.scoring import DEFAULT_POLICY, RiskPolicy, fallback_points, with_score
+from payrisk.operators.skew import HotKeys, Side
 from payrisk.sources.scratch import materialize
 from payrisk.sources.tables import small_table
 
@@ -42,41 +43,50 @@ def carried_risk_score(
     policy: RiskPolicy = DEFAULT_POLICY,
     *,
     id_column: str = "transaction_id",
+    keep: Sequence[str] | None = None,
     counters: DataFrame | None = None,
+    side: Side | None = None,
 ) -> DataFrame:
     """Add ``rule_points``, ``base_risk`` (the counter), ``score``, ``probability`` and ``flagged``.
 
     Rows are taken in ``(created_at, id_column)`` order, and those without a time are left out. ``counters``
-    gives the ``COUNTERS`` that earlier batches left behind.
+    gives the ``COUNTERS`` that earlier batches left behind. Spark cannot prune what passes through Python,
+    so name in ``keep`` the other columns that are needed afterwards; by default all are. ``side`` limits
+    the work to the hot or to the usual users.
     """
     if counters is None:
         counters = small_table(features.sparkSession, [], COUNTERS)
-    rows = features.where(F.isnotnull("created_at")).withColumns(
+    order = ["_at", id_column]
+    timed = features.where(F.isnotnull("created_at")).withColumns(
         {"rule_points": fallback_points(policy), "_at": F.unix_micros("created_at")}
     )
-    order = ["_at", id_column]
-    slices = find_slices(rows, ["user_id"], order)
-    rows = rows.withColumn("_slice", slices.number)
-    openings = counters.select(
+    if keep is not None:
+        timed = timed.select("user_id", *order, "rule_points", *keep)
+    stored_openings = counters.select(
         "user_id",
         F.lit(UNSLICED).alias("_slice"),
         F.col("counter").alias("_opening"),
         F.unix_micros("last_flagged_at").alias("_at"),
     )
-    if slices.needed:
-        rows = materialize(rows)
-        openings = openings.unionByName(_slice_openings(rows, counters, slices, order, policy.flag_score))
 
-    timeline = (
-        rows.unionByName(openings, allowMissingColumns=True)
-        .repartition("user_id", "_slice")
-        .sortWithinPartitions("user_id", "_slice", F.isnull("_opening"), *order)
-    )
-    walked = timeline.mapInArrow(
-        partial(_walk, flag_score=policy.flag_score), timeline.withColumn("base_risk", F.col("_opening")).schema
-    )
-    scored = walked.where(F.isnull("_opening")).drop("_at", "_slice", "_opening")
-    return with_score(scored, F.col("base_risk") + F.col("rule_points"), policy)
+    def walked(rows: DataFrame, openings: DataFrame, *group: str) -> DataFrame:
+        timeline = rows.unionByName(openings, allowMissingColumns=True).repartition(*group)
+        return timeline.sortWithinPartitions(*group, F.isnull("_opening"), *order).mapInArrow(
+            partial(_walk, flag_score=policy.flag_score), timeline.withColumn("base_risk", F.col("_opening")).schema
+        )
+
+    def scored(users: Side) -> DataFrame:
+        if users.hot:
+            rows = materialize(users.of(timed))
+            sliced = find_slices(rows, ["user_id"], order).numbered(rows)
+            openings = _slice_openings(sliced, users.of(counters), order, policy.flag_score)
+            walk = walked(sliced, openings, "user_id", "_slice")
+        else:
+            walk = walked(Slices.none().numbered(users.of(timed)), stored_openings, "user_id")
+        own = walk.where(F.isnull("_opening")).drop("_at", "_slice", "_opening")
+        return with_score(own, F.col("base_risk") + F.col("rule_points"), policy)
+
+    return scored(side) if side else HotKeys(features, "user_id").apart(scored)
 
 
 def advance_counters(counters: DataFrame, scored: DataFrame, id_column: str) -> DataFrame:
@@ -149,16 +159,11 @@ def _walk(batches: Iterator[pa.RecordBatch], flag_score: int) -> Iterator[pa.Rec
         yield batch.append_column("base_risk", pa.array(met, pa.int32()))
 
 
-def _slice_openings(
-    rows: DataFrame, counters: DataFrame, slices: Slices, order: list[str], flag_score: int
-) -> DataFrame:
-    """The counter and latest flag time with which each slice of a hot user starts."""
-    stored = F.broadcast(
-        counters.where(slices.is_hot).select("user_id", "counter", F.unix_micros("last_flagged_at").alias("last_flag"))
-    )
+def _slice_openings(rows: DataFrame, counters: DataFrame, order: list[str], flag_score: int) -> DataFrame:
+    """The counter and latest flag time with which each slice starts. Both tables hold hot users only."""
+    stored = F.broadcast(counters.select("user_id", "counter", F.unix_micros("last_flagged_at").alias("last_flag")))
     outcomes = (
-        rows.where(F.col("_slice") != UNSLICED)
-        .select("user_id", "_slice", *order, "rule_points")
+        rows.select("user_id", "_slice", *order, "rule_points")
         .join(stored, "user_id", "left")
         .repartition("user_id", "_slice")
         .sortWithinPartitions("user_id", "_slice", *order)

@@ -9,7 +9,7 @@ hash in each pass, which shrinks long chains by a constant factor too (Boegeholz
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from payrisk.operators.skew import lookup_join
+from payrisk.operators.skew import HotKeys, lookup_join
 from payrisk.sources.scratch import materialize
 
 
@@ -45,6 +45,6 @@ def _leaders(edges: DataFrame, seed: int) -> DataFrame:
 def _contract(edges: DataFrame, leaders: DataFrame) -> DataFrame:
     moved = edges
     for end, other_end in (("src", "dst"), ("dst", "src")):
-        moved = lookup_join(moved, leaders.toDF(end, f"{end}_leader"), end, spread_by=other_end, keys_like=edges)
+        moved = lookup_join(moved, leaders.toDF(end, f"{end}_leader"), end, spread_by=other_end, hot=HotKeys(edges, end))
     ends = ("src_leader", "dst_leader")
     return moved.select(F.least(*ends).alias("src"), F.greatest(*ends).alias("dst")).where("src <> dst").distinct()

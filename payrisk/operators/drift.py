@@ -59,24 +59,26 @@ def kolmogorov_smirnov(
     counts, sizes = _sides(baseline, current, by)
     values = counts.where(F.isnotnull("value"))
     slices = find_slices(values, ["feature"], ["value"])
-    in_baseline = ~F.col("is_current")
-    baseline_so_far = {
-        "baseline_upto": (F.sum, F.when(in_baseline, F.col("count"))),
-        "baseline_last": (F.max, F.when(in_baseline, F.struct("value", "count"))),
-    }
-    placed = fold_earlier(values, ["feature"], ["value", "is_current"], baseline_so_far, slices).where("is_current")
-    placed = fold_earlier(placed, [*by, "feature"], ["value"], {"current_below": (F.sum, "count")}, slices)
+    below = {"current_below": (F.sum, "count")}
+    steps = fold_earlier(values.where("is_current"), [*by, "feature"], ["value"], below, slices)
+    # ``side`` orders one value's rows: just below it, the baseline's count of it, and at it.
+    probes = steps.withColumn("side", F.explode(F.lit([-1, 1]))).select(
+        *by,
+        "feature",
+        "value",
+        "side",
+        F.expr("coalesce(current_below, 0) + if(side > 0, count, 0) AS current_upto"),
+    )
+    line = stack([probes, values.where("NOT is_current").select("feature", "value", "count", F.lit(0).alias("side"))])
+    placed = fold_earlier(line, ["feature"], ["value", "side"], {"baseline_upto": (F.sum, "count")}, slices)
 
     n, m = F.col("baseline_rows"), F.col("current_rows")
-    baseline_upto, current_below = F.col("baseline_upto"), F.col("current_below")
-    baseline_at = F.when(F.col("baseline_last.value") == F.col("value"), F.col("baseline_last.count")).otherwise(0)
-    gap_at = F.try_divide(baseline_upto, n) - (current_below + F.col("count")) / m
-    gap_below = F.try_divide(baseline_upto - baseline_at, n) - current_below / m
+    gap = F.try_divide(F.coalesce("baseline_upto", F.lit(0)), n) - F.col("current_upto") / m
     gaps = (
-        placed.fillna(0, ["baseline_upto", "current_below"])
+        placed.where("side <> 0")
         .join(F.broadcast(sizes), [*by, "feature"])
         .groupBy(*by, "feature")
-        .agg(F.max(F.greatest(F.abs(gap_at), F.abs(gap_below))).alias("ks_statistic"))
+        .agg(F.max(F.abs(gap)).alias("ks_statistic"))
     )
     z = F.col("ks_statistic") * F.sqrt(F.try_divide(n.cast("double") * m, n + m))
     return (

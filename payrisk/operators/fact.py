@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from payrisk.functions.times import DayRange, utc_date, whole_seconds
-from payrisk.operators.skew import lookup_join
+from payrisk.operators.skew import HotKeys, lookup_join
 
 FACT = {
     "transaction_id": "string",
@@ -22,10 +22,18 @@ FACT = {
 }
 
 
-def join_accounts(payments: DataFrame, users: DataFrame, merchants: DataFrame) -> DataFrame:
-    """The payments whose user and merchant both exist, with every column of the two account tables."""
-    spread = {"spread_by": "transaction_id", "keys_like": payments}
-    return lookup_join(lookup_join(payments, users, "user_id", **spread), merchants, "merchant_id", **spread)
+def join_accounts(
+    payments: DataFrame, users: DataFrame, merchants: DataFrame, skewed_like: DataFrame | None = None
+) -> DataFrame:
+    """The payments whose user and merchant both exist, with every column of the two account tables.
+
+    Hot accounts are looked for in ``skewed_like`` if that is cheaper to sample than the payments.
+    """
+    joined = payments
+    for accounts, key in ((users, "user_id"), (merchants, "merchant_id")):
+        hot = HotKeys(skewed_like or payments, key)
+        joined = lookup_join(joined, accounts, key, spread_by="transaction_id", hot=hot)
+    return joined
 
 
 def extract_fact(payments: DataFrame, users: DataFrame, merchants: DataFrame, days: DayRange = DayRange()) -> DataFrame:

@@ -7,15 +7,19 @@ cycle of four, and such cycles are found from their busiest vertex by stepping o
 (Chiba and Nishizeki, "Arboricity and subgraph listing algorithms", 1985).
 """
 
-from pyspark.sql import Column, DataFrame
+from functools import partial
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from payrisk.operators.frames import stack
 from payrisk.operators.ordering import top_ranked
-from payrisk.operators.skew import lookup_join
+from payrisk.operators.skew import HotKeys, lookup_join
+from payrisk.session import run_together
 from payrisk.sources.scratch import materialize
 
 _PAIR = ["user_id", "merchant_id"]
+_OTHER_END = {"user_id": "merchant_id", "merchant_id": "user_id"}
 _BITS = 64
 
 
@@ -35,92 +39,103 @@ def fraud_network(
     """
     if depth < 1 or not 0 <= hubs <= _BITS:
         raise ValueError(f"depth must be at least 1 and hubs between 0 and {_BITS}")
-    edges = materialize(transacted.select(*_PAIR))
+    graph = _OrdinaryGraph(transacted)
     pairs = fraud.select(*_PAIR).distinct()
     if user_ids is not None:
         asked = user_ids.select("user_id").distinct()
-        pairs = lookup_join(pairs, asked, "user_id", "left_semi", spread_by="merchant_id", keys_like=fraud)
+        pairs = lookup_join(pairs, asked, "user_id", "left_semi", spread_by="merchant_id")
+    pairs = materialize(pairs.join(graph.edges.withColumn("hops", F.lit(1)), _PAIR, "left"))
 
-    found = pairs.join(edges, _PAIR, "left_semi").withColumn("hops", F.lit(1))
+    found, unsettled = pairs.where("hops = 1"), pairs.where("hops IS NULL").select(*_PAIR)
     if depth >= 3:
-        near = _three_hops_apart(pairs.join(edges, _PAIR, "left_anti"), edges, hubs)
-        found = found.unionByName(near.withColumn("hops", F.lit(3)))
+        found = found.unionByName(graph.three_hops_apart(unsettled, hubs).withColumn("hops", F.lit(3)))
     if depth >= 5:
         found = materialize(found)
-        found = stack([found, *_search_outwards(pairs.join(found, _PAIR, "left_anti"), edges, depth)])
+        found = stack([found, *graph.search_outwards(unsettled.join(found, _PAIR, "left_anti"), depth)])
 
     names = merchants.select("merchant_id", F.col("name").alias("merchant_name"))
-    named = lookup_join(found, names, "merchant_id", "left", spread_by="user_id", keys_like=fraud)
+    named = lookup_join(found, names, "merchant_id", "left", spread_by="user_id", hot=HotKeys(pairs, "merchant_id"))
     return named.select(*_PAIR, "merchant_name", "hops")
 
 
-def _three_hops_apart(pairs: DataFrame, edges: DataFrame, hubs: int) -> DataFrame:
-    busiest = top_ranked(edges.groupBy("merchant_id").count(), [F.desc("count"), "merchant_id"], hubs)
-    bits = F.broadcast(busiest.selectExpr("merchant_id", "shiftleft(1L, rank - 1) AS bit"))
-    users = materialize(
-        edges.join(bits, "merchant_id", "left")
-        .groupBy("user_id")
-        .agg(F.count("*").alias("user_degree"), F.bit_or("bit").alias("hubs_of_user"))
-    )
-    merchants = materialize(
-        lookup_join(edges, users, "user_id", spread_by="merchant_id")
-        .groupBy("merchant_id")
-        .agg(F.count("*").alias("merchant_degree"), F.bit_or("hubs_of_user").alias("hubs_of_customers"))
-    )
-
-    def described(rows: DataFrame) -> DataFrame:
-        with_user = lookup_join(rows, users, "user_id", spread_by="merchant_id")
-        return lookup_join(with_user, merchants, "merchant_id", spread_by="user_id", keys_like=rows).select(
-            *_PAIR,
-            (F.col("user_degree") >= F.col("merchant_degree")).alias("user_is_busier"),
-            F.expr("(hubs_of_user & hubs_of_customers <> 0) IS TRUE").alias("via_hub"),
-        )
-
-    pairs = materialize(described(pairs))
-    settled, unsettled = pairs.where("via_hub").select(*_PAIR), pairs.where("NOT via_hub")
-    if unsettled.isEmpty():
-        return settled
-    edges = materialize(described(edges).drop("via_hub"))
-    from_users = _on_a_cycle(unsettled, edges, "user_id", "merchant_id", F.col("user_is_busier"))
-    from_merchants = _on_a_cycle(unsettled, edges, "merchant_id", "user_id", ~F.col("user_is_busier"))
-    return settled.unionByName(from_users.unionByName(from_merchants).distinct())
-
+class _OrdinaryGraph:
+    """The ordinary edges, stored once, with the hot vertices of both sides."""
 
-def _on_a_cycle(pairs: DataFrame, edges: DataFrame, side: str, middle: str, side_is_busier: Column) -> DataFrame:
-    """The pairs that close a cycle of four whose busiest vertex, ``top``, is on ``side``.
+    def __init__(self, transacted: DataFrame) -> None:
+        self.edges = materialize(transacted.select(*_PAIR))
+        self._hot = {end: HotKeys(self.edges, end) for end in _PAIR}
 
-    Such a cycle is two walks of two steps from ``top`` to the vertex ``opposite``; one uses the pair.
-    """
+    def three_hops_apart(self, pairs: DataFrame, hubs: int) -> DataFrame:
+        """Those of the pairs, none of them an edge, that a path of three edges links."""
+        busiest = top_ranked(self.edges.groupBy("merchant_id").count(), [F.desc("count"), "merchant_id"], hubs)
+        bits = F.broadcast(busiest.selectExpr("merchant_id", "shiftleft(1L, rank - 1) AS bit"))
+        users = materialize(
+            self.edges.join(bits, "merchant_id", "left")
+            .groupBy("user_id")
+            .agg(F.count("*").alias("user_degree"), F.bit_or("bit").alias("hubs_of_user"))
+        )
+        merchants = materialize(
+            self._join(self.edges, users, "user_id")
+            .groupBy("merchant_id")
+            .agg(F.count("*").alias("merchant_degree"), F.bit_or("hubs_of_user").alias("hubs_of_customers"))
+        )
 
-    def walks(first_steps: DataFrame, second_steps: DataFrame) -> DataFrame:
-        down = first_steps.where(side_is_busier).select(F.col(side).alias("top"), middle)
-        onward = second_steps.select(F.col(side).alias("opposite"), middle)
-        return lookup_join(onward, down, middle, spread_by="opposite")
-
-    over_pair = materialize(
-        walks(pairs, edges).withColumn(side, F.col("top")).union(walks(edges, pairs).withColumn(side, F.col("opposite")))
-    )
-
-    def edges_at(end: str) -> DataFrame:
-        needed = over_pair.select(F.col(end).alias(side)).distinct()
-        return lookup_join(edges, needed, side, "left_semi", spread_by=middle)
-
-    ordinary = walks(edges_at("top"), edges_at("opposite")).select("top", "opposite").distinct()
-    return over_pair.join(ordinary, ["top", "opposite"], "left_semi").select(*_PAIR)
-
-
-def _search_outwards(pairs: DataFrame, edges: DataFrame, depth: int) -> list[DataFrame]:
-    """The pairs at each odd distance up to ``depth``, by a breadth-first search from their users."""
-    pairs = materialize(pairs)
-    frontier = pairs.select(F.col("user_id").alias("origin"), "user_id").distinct()
-    behind, here, ahead, found = None, "user_id", "merchant_id", []
-    for hops in range(1, depth + 1):
-        reached = lookup_join(edges, frontier, here, spread_by=ahead).select("origin", ahead).distinct()
-        if behind is not None:
-            reached = reached.join(behind, ["origin", ahead], "left_anti")
-        behind, frontier, here, ahead = frontier, materialize(reached), ahead, here
-        if frontier.isEmpty():
-            break
-        if here == "merchant_id":
-            found.append(pairs.join(frontier.toDF(*_PAIR), _PAIR, "left_semi").withColumn("hops", F.lit(hops)))
-    return found
+        def described(rows: DataFrame, hot: dict[str, HotKeys]) -> DataFrame:
+            for end, vertices in zip(_PAIR, (users, merchants)):
+                rows = lookup_join(rows, vertices, end, spread_by=_OTHER_END[end], hot=hot[end])
+            return rows.selectExpr(
+                *_PAIR,
+                "if(user_degree >= merchant_degree, 'user_id', 'merchant_id') AS busier_end",
+                "(hubs_of_user & hubs_of_customers <> 0) IS TRUE AS via_hub",
+            )
+
+        pairs = materialize(described(pairs, {end: HotKeys(pairs, end) for end in _PAIR}))
+        settled, unsettled = pairs.where("via_hub").select(*_PAIR), pairs.where("NOT via_hub")
+        if unsettled.isEmpty():
+            return settled
+        edges = materialize(described(self.edges, self._hot).drop("via_hub"))
+        searches = [partial(self._on_a_cycle, unsettled, edges, side) for side in _PAIR]
+        return settled.unionByName(stack(run_together(edges.sparkSession, searches)).distinct())
+
+    def search_outwards(self, pairs: DataFrame, depth: int) -> list[DataFrame]:
+        """The pairs at each odd distance up to ``depth``, by a breadth-first search from their users."""
+        pairs = materialize(pairs)
+        frontier = pairs.select(F.col("user_id").alias("origin"), "user_id").distinct()
+        behind, here, found = None, "user_id", []
+        for hops in range(1, depth + 1):
+            ahead = _OTHER_END[here]
+            reached = self._join(self.edges, frontier, here).select("origin", ahead).distinct()
+            if behind is not None:
+                reached = reached.join(behind, ["origin", ahead], "left_anti")
+            behind, frontier, here = frontier, materialize(reached), ahead
+            if frontier.isEmpty():
+                break
+            if here == "merchant_id":
+                found.append(pairs.join(frontier.toDF(*_PAIR), _PAIR, "left_semi").withColumn("hops", F.lit(hops)))
+        return found
+
+    def _on_a_cycle(self, pairs: DataFrame, edges: DataFrame, side: str) -> DataFrame:
+        """The pairs that close a cycle of four whose busiest vertex, ``top``, is on ``side``.
+
+        Such a cycle is two walks of two steps from ``top`` to the vertex ``opposite``; one uses the pair.
+        """
+        middle = _OTHER_END[side]
+
+        def walks(first_steps: DataFrame, second_steps: DataFrame, hot: HotKeys | None) -> DataFrame:
+            down = first_steps.where(F.col("busier_end") == side).select(F.col(side).alias("top"), middle)
+            onward = second_steps.select(F.col(side).alias("opposite"), middle)
+            return lookup_join(onward, down, middle, spread_by="opposite", hot=hot)
+
+        pair_first = walks(pairs, edges, self._hot[middle]).withColumn(side, F.col("top"))
+        pair_second = walks(edges, pairs, None).withColumn(side, F.col("opposite"))
+        over_pair = materialize(pair_first.union(pair_second))
+
+        def edges_at(end: str) -> DataFrame:
+            return self._join(edges, over_pair.select(F.col(end).alias(side)).distinct(), side, "left_semi")
+
+        ordinary = walks(edges_at("top"), edges_at("opposite"), self._hot[middle])
+        ends = ["top", "opposite"]
+        return over_pair.join(ordinary.select(*ends).distinct(), ends, "left_semi").select(*_PAIR)
+
+    def _join(self, edges: DataFrame, vertices: DataFrame, end: str, how: str = "inner") -> DataFrame:
+        return lookup_join(edges, vertices, end, how, spread_by=_OTHER_END[end], hot=self._hot[end])

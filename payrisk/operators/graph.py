@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from payrisk.functions.numeric import money_total
 from payrisk.operators.components import connected_components
 from payrisk.operators.ordering import with_rank
-from payrisk.operators.skew import lookup_join
+from payrisk.operators.skew import HotKeys, lookup_join
 from payrisk.sources.scratch import materialize
 
 
@@ -61,7 +61,7 @@ def fraud_chains(fraud: DataFrame) -> DataFrame:
     pairs = fraud.groupBy("user_id", "merchant_id").agg(
         F.count("*").alias("parallel"), F.min("transaction_id").alias("edge"), F.max("transaction_id").alias("twin")
     )
-    pairs = materialize(lookup_join(pairs, materialize(users), "user_id", spread_by="merchant_id", keys_like=fraud))
+    pairs = materialize(lookup_join(pairs, materialize(users), "user_id", spread_by="merchant_id", hot=HotKeys(fraud, "user_id")))
 
     parallel, degree = F.col("parallel"), F.col("degree")
     # Of the lowest and the highest user who can lead on from a merchant, one differs from any given user.

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from payrisk.functions.text import names_where
 from payrisk.functions.times import utc_digits
 from payrisk.operators.ordering import with_rank
-from payrisk.operators.skew import lookup_join
+from payrisk.operators.skew import HotKeys, lookup_join
 
 # The currencies that payments may be made in.
 CURRENCIES = ("EUR", "USD", "GBP", "CAD", "AUD")
@@ -23,7 +23,7 @@ def validate_payments(requests: DataFrame, users: DataFrame, merchants: DataFram
     checked = distinct_requests(requests).fillna(REQUEST_DEFAULTS)
     for accounts, key in ((users, "user_id"), (merchants, "merchant_id")):
         known = accounts.select(key, F.lit(True).alias(f"_known_{key}"))
-        checked = lookup_join(checked, known, key, "left", spread_by="request_id", keys_like=requests)
+        checked = lookup_join(checked, known, key, "left", spread_by="request_id", hot=HotKeys(requests, key))
 
     def unknown(key: str) -> Column:
         return F.isnotnull(key) & F.isnull(f"_known_{key}")

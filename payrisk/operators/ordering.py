@@ -22,47 +22,61 @@ Fold = Callable[[ColumnLike], Column]
 
 @dataclass(frozen=True)
 class Slices:
-    """Where hot groups are cut. The columns apply to any table with the same key and order columns."""
+    """Where hot groups are cut. It applies to any table with the same key and order columns.
+
+    ``levels`` holds the cut points as a search tree, one array per level, to compare a row's ``place`` with.
+    """
 
-    needed: bool
     is_hot: Column
-    number: Column
-    """Never decreases along the order within a hot group; ``UNSLICED`` for all other groups."""
+    place: Column
+    levels: Sequence[Column] = ()
+
+    @classmethod
+    def none(cls) -> "Slices":
+        """For rows that are known to hold no hot group."""
+        return cls(F.lit(False), F.lit(None))
+
+    @property
+    def needed(self) -> bool:
+        """Whether any group is cut."""
+        return bool(self.levels)
+
+    def numbered(self, rows: DataFrame) -> DataFrame:
+        """Add ``_slice``, which never decreases along a hot group's order and is ``UNSLICED`` elsewhere."""
+        if not self.needed:
+            return rows.withColumn("_slice", F.lit(UNSLICED))
+        # One projection per level keeps the binary search inside generated code.
+        node = F.col("_slice")
+        rows = rows.withColumns({"_place": F.when(self.is_hot, self.place), "_slice": F.lit(0)})
+        for cuts in self.levels:
+            rows = rows.withColumn("_slice", node * 2 + F.when(F.get(cuts, node) < F.col("_place"), 1).otherwise(0))
+        return rows.withColumn("_slice", F.when(F.isnotnull("_place"), node).otherwise(UNSLICED)).drop("_place")
 
 
 def find_slices(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnLike]) -> Slices:
     """Choose cut points for the hot groups, at most ``skew.max_slices`` or so in all."""
-    unneeded = Slices(False, F.lit(False), F.lit(UNSLICED))
     group = F.xxhash64(*keys) if keys else F.lit(0)
     place = F.struct(group.alias("group"), *[as_column(by).alias(f"by_{n}") for n, by in enumerate(order)])
     places = rows.select(place.alias("place"))
     sample = sample_for_slicing(places)
     if sample is None:
-        return unneeded
+        return Slices.none()
 
     in_group = Window.partitionBy("place.group")
     numbered = sample.rows.select(
         "place", F.row_number().over(in_group.orderBy("place")).alias("n"), F.count("*").over(in_group).alias("of")
     )
     is_cut = (F.col("n") % sample.per_slice == 0) & (F.col("n") + sample.per_slice <= F.col("of"))
-    count, hot_groups, cuts_json = (
-        numbered.where(is_cut)
-        .agg(F.count("*"), F.collect_set("place.group"), F.to_json(F.sort_array(F.collect_list("place"))))
-        .first()
-    )
-    if count == 0:
-        return unneeded
-
-    # The optimizer folds this into one array literal.
-    cuts = F.from_json(F.lit(cuts_json), ArrayType(places.schema["place"].dataType))
-    strides = F.lit([2**bit for bit in reversed(range(count.bit_length()))])
+    as_json = F.transform(F.sort_array(F.collect_list("place")), lambda cut: F.to_json(cut))
+    hot_groups, cuts = numbered.where(is_cut).agg(F.collect_set("place.group"), as_json).first()
+    if not cuts:
+        return Slices.none()
 
-    def stride_on(passed: Column, stride: Column) -> Column:
-        return F.when(F.get(cuts, passed + stride - 1) < place, passed + stride).otherwise(passed)
+    def level(stride: int) -> Column:
+        listed = ",".join(cuts[stride - 1 :: 2 * stride])
+        return F.from_json(F.lit(f"[{listed}]"), ArrayType(places.schema["place"].dataType))
 
-    is_hot = group.isin(hot_groups)
-    cuts_passed = F.aggregate(strides, F.lit(0), stride_on)
-    return Slices(True, is_hot, F.when(is_hot, cuts_passed).otherwise(UNSLICED))
+    return Slices(group.isin(hot_groups), place, [level(2**bit) for bit in reversed(range(len(cuts).bit_length()))])
 
 
 def fold_earlier(
@@ -84,7 +98,7 @@ def fold_earlier(
         return {name: fold(name).over(earlier) for name, (fold, _) in folds.items()}
 
     values = {name: as_column(value) for name, (_, value) in folds.items()}
-    sliced = rows.withColumns({**values, "_slice": slices.number, "_is_row": F.lit(True)})
+    sliced = slices.numbered(rows).withColumns({**values, "_is_row": F.lit(True)})
     if slices.needed:
         openings = (
             sliced.where(slices.is_hot)

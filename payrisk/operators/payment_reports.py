@@ -18,6 +18,7 @@ def payment_lookup(payments: DataFrame, users: DataFrame, merchants: DataFrame,
         wanted,
         users.select("user_id", F.col("email").alias("user_email"), F.col("name").alias("user_name")),
         _merchant_details(merchants).drop("merchant_risk_score"),
+        skewed_like=payments,
     )
     return detailed.select(
         "transaction_id",

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from payrisk.functions.masking import mask_all_but_last, salted_hash
 from payrisk.functions.times import as_utc, instant
-from payrisk.operators.skew import lookup_join
+from payrisk.operators.skew import HotKeys, lookup_join
 
 # How many years each kind of record is kept.
 RETENTION_YEARS = {"predictions": 2, "aggregates": 5, "audit": 7}
@@ -81,6 +81,6 @@ def erase_users(
     for name, links in ERASURE_LINKS.items():
         table = kept = tables[name]
         for link in links:
-            kept = lookup_join(kept, erased[link], link, "left_anti", spread_by=table.columns[0], keys_like=table)
+            kept = lookup_join(kept, erased[link], link, "left_anti", spread_by=table.columns[0], hot=HotKeys(table, link))
         survivors[name] = kept.select(*table.columns)
     return survivors

@@ -39,33 +39,36 @@ def class_balance(rows: DataFrame, label: str = "is_fraud") -> DataFrame:
 def numeric_profile(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Completeness, mean, sample deviation, extremes and exact, interpolated quartiles of each column."""
     values = melt(rows, {name: finite(name) for name in columns}, "column_name")
-    moments = collected(
-        values.groupBy("column_name").agg(
-            F.count("value").alias("present"),
-            (F.count_if(F.isnull("value")) * 100 / F.count("*")).alias("missing_pct"),
-            F.avg("value").alias("mean"),
-            F.stddev_samp("value").alias("stddev"),
-            F.min("value").alias("min"),
-            F.max("value").alias("max"),
+    counts = materialize(values.groupBy("column_name", "value").count())
+    value, count = F.col("value"), F.col("count")
+    present = F.sum(F.when(value.isNotNull(), count).otherwise(0))
+    totals = collected(
+        counts.groupBy("column_name").agg(
+            present.alias("present"),
+            ((F.sum(count) - present) * 100 / F.sum(count)).alias("missing_pct"),
+            F.when(F.count(value) == 1, F.min(value)).otherwise(F.try_divide(F.sum(value * count), present)).alias("mean"),
+            F.min(value).alias("min"),
+            F.max(value).alias("max"),
         )
     )
-    counts = materialize(values.where(F.isnotnull("value")).groupBy("column_name", "value").count())
-    placed = fold_earlier(counts, ["column_name"], ["value"], {"below": (F.sum, "count")}).fillna(0, ["below"])
+    below = {"below": (F.sum, count)}
+    placed = fold_earlier(counts.where(value.isNotNull()), ["column_name"], ["value"], below).fillna(0, ["below"])
 
     def value_at(place: Column) -> Column:
-        return F.max(F.when((place - F.col("below")).between(0, F.col("count") - 1), F.col("value")))
+        return F.max(F.when((place - F.col("below")).between(0, count - 1), value))
 
     def quantile(fraction: float) -> Column:
         place = (F.col("present") - 1) * fraction
         lower, upper = value_at(F.floor(place)), value_at(F.ceil(place))
         return lower + (upper - lower) * F.max(place - F.floor(place))
 
-    quartiles = (
-        placed.join(F.broadcast(moments), "column_name")
+    variance = F.try_divide(F.sum(count * F.pow(value - F.col("mean"), 2)), F.sum(count) - 1)
+    spread = (
+        placed.join(F.broadcast(totals), "column_name")
         .groupBy("column_name")
-        .agg(*[quantile(fraction).alias(name) for name, fraction in QUARTILES.items()])
+        .agg(F.sqrt(variance).alias("stddev"), *[quantile(share).alias(name) for name, share in QUARTILES.items()])
     )
-    profile = one_row_each(moments.join(quartiles, "column_name", "left"), "column_name", columns)
+    profile = one_row_each(totals.join(spread, "column_name", "left"), "column_name", columns)
     return profile.fillna(0, ["present"]).select(
         "column_name", "present", "missing_pct", "mean", "stddev", "min", *QUARTILES, "max"
     )

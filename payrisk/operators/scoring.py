@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from payrisk.functions.text import names_where
 from payrisk.functions.times import utc_hour
-from payrisk.operators.skew import lookup_join
+from payrisk.operators.skew import HotKeys, Side
 from payrisk.operators.velocity import velocity_1h
 
 # The inputs of the payment model, in the order in which it takes them.
@@ -50,6 +50,12 @@ class RiskPolicy:
 DEFAULT_POLICY = RiskPolicy()
 
 
+def busiest_users(payments: DataFrame, history: DataFrame | None = None) -> HotKeys:
+    """The users who are hot in the payments and their history together."""
+    users = payments.select("user_id")
+    return HotKeys(users if history is None else users.union(history.select("user_id")), "user_id")
+
+
 def risk_features(
     payments: DataFrame,
     users: DataFrame,
@@ -57,17 +63,24 @@ def risk_features(
     *,
     id_column: str = "transaction_id",
     history: DataFrame | None = None,
+    side: Side | None = None,
 ) -> DataFrame:
     """Add the ``RISK_FEATURES`` to the payments of known users.
 
     The user's average and count come from the stored profile. ``history`` adds to velocity only.
+    ``side`` limits the work to one side of :func:`busiest_users`.
     """
     profiles = users.select(
         "user_id",
         F.coalesce("avg_amount", F.lit(0)).alias("avg_amount_user"),
         F.coalesce("total_transactions", F.lit(0)).alias("user_total_tx"),
     )
-    paced = velocity_1h(payments, id_column, history)
+
+    def paced_and_profiled(payers: Side) -> DataFrame:
+        theirs = F.broadcast(payers.of(profiles)) if payers.hot else profiles
+        return velocity_1h(payments, id_column, history, payers).join(theirs, "user_id")
+
+    profiled = paced_and_profiled(side) if side else busiest_users(payments, history).apart(paced_and_profiled)
     amount, average = F.col("amount"), F.col("avg_amount_user")
     deviation = F.when(average > 0, (amount - average).cast("double") / average.cast("double")).otherwise(0.0)
     flags = {
@@ -76,11 +89,8 @@ def risk_features(
         "high_velocity": F.col("velocity_1h") >= policy.high_velocity,
         "new_user": F.col("user_total_tx") < policy.established_after_payments,
     }
-    return (
-        lookup_join(paced, profiles, "user_id", spread_by=id_column, keys_like=payments)
-        .withColumns({"hour": utc_hour("created_at"), "amount_deviation": deviation})
-        .withColumns({name: _points(holds, 1) for name, holds in flags.items()})
-    )
+    measured = profiled.withColumns({"hour": utc_hour("created_at"), "amount_deviation": deviation})
+    return measured.withColumns({name: _points(holds, 1) for name, holds in flags.items()})
 
 
 def rule_score(features: DataFrame, policy: RiskPolicy = DEFAULT_POLICY) -> DataFrame:

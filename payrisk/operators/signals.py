@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from payrisk.functions.json_text import string_members
 from payrisk.functions.times import micros, utc_date
-from payrisk.operators.ordering import find_slices, first_per_key, fold_earlier
+from payrisk.operators.ordering import Slices, find_slices, fold_earlier
 from payrisk.operators.scoring import DEFAULT_POLICY
-from payrisk.operators.skew import lookup_join
+from payrisk.operators.skew import HotKeys, Side, lookup_join
 from payrisk.operators.velocity import count_recent
+from payrisk.sources.scratch import materialize
 
 _SATURDAY = 5
 _ORDER = ["_micros", "transaction_id"]
@@ -21,35 +22,34 @@ def novelty_flags(payments: DataFrame, merchants: DataFrame) -> DataFrame:
 
     Every payment with a time is judged against the same user's earlier payments only.
     """
-    timed = _timed(payments)
-    slices = find_slices(timed, ["user_id"], _ORDER)
-    counted = fold_earlier(timed, ["user_id", "device_type"], _ORDER, {"_uses": (F.sum, F.lit(1))}, slices)
-    # Use counts only grow, so the best count that any earlier payment reached names the usual device.
-    standing = F.struct((-F.coalesce("_uses", F.lit(0))).alias("behind"), "device_type")
-    folds = {
-        "_leader": (F.min, F.when(F.isnotnull("device_type"), standing)),
-        "_previous": (F.max, F.struct(*_ORDER, "ip_address")),
-    }
-    habits = fold_earlier(counted, ["user_id"], _ORDER, folds, slices).select(
+    uses = {"card_last4": "_card_uses", "category": "_category_uses", "device_type": "_device_uses"}
+    categories = merchants.select("merchant_id", "category")
+
+    def with_habits(users: Side) -> DataFrame:
+        categorised = lookup_join(_timed(users.of(payments)), categories, "merchant_id", "left", spread_by="transaction_id")
+        rows = categorised.select("user_id", "ip_address", *uses, *_ORDER)
+        # For the usual users, one shuffle serves all four windows.
+        rows = materialize(rows) if users.hot else rows.repartition("user_id")
+        slices = _slices(rows, users)
+        for trait, earlier_uses in uses.items():
+            rows = fold_earlier(rows, ["user_id", trait], _ORDER, {earlier_uses: (F.sum, F.lit(1))}, slices)
+        # Use counts only grow, so the best count that any earlier payment reached names the usual device.
+        standing = F.struct((-F.coalesce("_device_uses", F.lit(0))).alias("behind"), "device_type")
+        folds = {
+            "_leader": (F.min, F.when(F.isnotnull("device_type"), standing)),
+            "_previous": (F.max, F.struct(*_ORDER, "ip_address")),
+        }
+        return fold_earlier(rows, ["user_id"], _ORDER, folds, slices)
+
+    return HotKeys(payments, "user_id").apart(with_habits).select(
         "transaction_id",
+        (F.isnotnull("card_last4") & F.isnull("_card_uses")).alias("new_card"),
+        (F.isnotnull("category") & F.isnull("_category_uses")).alias("new_category"),
         _holds(F.col("ip_address") != F.col("_previous.ip_address")).alias("ip_changed"),
         F.col("_leader.device_type").alias("usual_device"),
         _holds(F.col("device_type") != F.col("_leader.device_type")).alias("unusual_device"),
     )
 
-    def first_uses(rows: DataFrame, trait: str, flag: str) -> DataFrame:
-        uses = rows.where(F.isnotnull(trait)).select("user_id", trait, *_ORDER)
-        return first_per_key(uses, ["user_id", trait], _ORDER).select("transaction_id", F.lit(True).alias(flag))
-
-    categories = merchants.select("merchant_id", "category")
-    categorised = lookup_join(timed, categories, "merchant_id", spread_by="transaction_id")
-    return (
-        habits.join(first_uses(timed, "card_last4", "new_card"), "transaction_id", "left")
-        .join(first_uses(categorised, "category", "new_category"), "transaction_id", "left")
-        .fillna(False, ["new_card", "new_category"])
-        .select("transaction_id", "new_card", "new_category", "ip_changed", "usual_device", "unusual_device")
-    )
-
 
 def timing_flags(
     payments: DataFrame,
@@ -59,12 +59,17 @@ def timing_flags(
 ) -> DataFrame:
     """Flag rapid succession, repeated failures and large weekend purchases among payments with a time."""
     failed = F.col("status") == "failed"
-    timed = _timed(payments)
-    counted = count_recent(timed, "recent_failures", failure_window, only=failed)
-    slices = find_slices(timed, ["user_id"], _ORDER)
+    timed = _timed(payments).select("user_id", "created_at", "status", "amount", *_ORDER)
+
+    def with_pace(users: Side) -> DataFrame:
+        counted = count_recent(timed, "recent_failures", failure_window, only=failed, side=users)
+        previous = {"_previous": (F.max, "_micros")}
+        return fold_earlier(counted, ["user_id"], _ORDER, previous, _slices(users.of(timed), users))
+
+    paced = HotKeys(payments, "user_id").apart(with_pace)
     gap = F.col("_micros") - F.col("_previous")
     on_weekend = F.weekday(utc_date("created_at")) >= _SATURDAY
-    return fold_earlier(counted, ["user_id"], _ORDER, {"_previous": (F.max, "_micros")}, slices).select(
+    return paced.select(
         "transaction_id",
         gap.alias("gap_micros"),
         _holds(gap <= micros(rapid_gap)).alias("rapid_succession"),
@@ -93,9 +98,10 @@ def address_reputation(fraud_events: DataFrame) -> DataFrame:
 
 def ip_risk_flags(payments: DataFrame, users: DataFrame, addresses: DataFrame) -> DataFrame:
     """Flag each payment by its address. ``addresses`` has the layout of :func:`address_reputation`."""
-    spread = {"spread_by": "transaction_id", "keys_like": payments}
-    located = lookup_join(payments, addresses, "ip_address", "left", **spread)
-    return lookup_join(located, users.select("user_id", "country"), "user_id", "left", **spread).select(
+    located = payments
+    for lookup, key in ((addresses, "ip_address"), (users.select("user_id", "country"), "user_id")):
+        located = lookup_join(located, lookup, key, "left", spread_by="transaction_id", hot=HotKeys(payments, key))
+    return located.select(
         "transaction_id",
         _holds(F.col("exit_node")).alias("exit_node"),
         _holds(F.col("high_risk")).alias("high_risk"),
@@ -108,5 +114,9 @@ def _timed(payments: DataFrame) -> DataFrame:
     return payments.where(F.isnotnull("created_at")).withColumn("_micros", F.unix_micros("created_at"))
 
 
+def _slices(rows: DataFrame, users: Side) -> Slices:
+    return find_slices(rows, ["user_id"], _ORDER) if users.hot else Slices.none()
+
+
 def _holds(condition: Column) -> Column:
     return F.coalesce(condition, F.lit(False))

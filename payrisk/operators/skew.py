@@ -5,13 +5,15 @@ depends only on ``spark.sql.shuffle.partitions``. The sample decides where rows
 """
 
 import math
+from collections.abc import Callable
 from dataclasses import dataclass
+from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from payrisk.functions import ColumnLike
-from payrisk.sources.tables import estimated_bytes, small_table
+from payrisk.sources.tables import small_table
 
 MIN_SLICE_ROWS_SETTING = "spark.payrisk.minSliceRows"
 _SLICES_PER_PARTITION = 4
@@ -42,10 +44,49 @@ def sample_for_slicing(rows: DataFrame) -> Sample | None:
     return Sample(rows.sample(fraction=per_slice / slice_rows, seed=0), per_slice)
 
 
+@dataclass(frozen=True)
+class Side:
+    """Either the hot values of a key column, of which there are at most ``max_slices``, or all the others."""
+
+    hot: bool
+    holds: Column
+
+    def of(self, rows: DataFrame) -> DataFrame:
+        """The rows, of any table with that column, whose key is on this side."""
+        return rows.where(self.holds)
+
+
+class HotKeys:
+    """The hot values of one column, looked for when first needed."""
+
+    def __init__(self, rows: DataFrame, key: str) -> None:
+        self._values = rows.select(key)
+        self._hash = F.xxhash64(key)
+
+    @cached_property
+    def slices_filled(self) -> dict[int, int]:
+        """How many slices each hot key fills, by the key's hash."""
+        sample = sample_for_slicing(self._values)
+        if sample is None:
+            return {}
+        filled = sample.rows.groupBy(self._hash).agg(F.floor(F.count("*") / sample.per_slice).alias("slices"))
+        return dict(filled.where(F.col("slices") >= 2).collect())
+
+    def apart(self, plan: Callable[[Side], DataFrame]) -> DataFrame:
+        """The union of ``plan`` for the usual keys and, if there are any, for the hot ones.
+
+        Only the hot rows then pay for being sliced, and the others keep one partitioning through all steps.
+        """
+        if not self.slices_filled:
+            return plan(Side(False, F.lit(True)))
+        is_hot = self._hash.isin(list(self.slices_filled))
+        return plan(Side(False, ~is_hot)).unionByName(plan(Side(True, is_hot)))
+
+
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether Spark's size estimate is within ``spark.sql.autoBroadcastJoinThreshold``."""
     limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return estimated_bytes(rows) <= limit
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= limit
 
 
 def lookup_join(
@@ -55,31 +96,24 @@ def lookup_join(
     how: str = "inner",
     *,
     spread_by: ColumnLike,
-    keys_like: DataFrame | None = None,
+    hot: HotKeys | None = None,
 ) -> DataFrame:
     """``rows.join(lookup, key, how)`` for rows in which one key, or null, may hold a large share.
 
     A lookup that is small enough is left for Spark to broadcast. Otherwise the rows of each hot key are
-    spread by a hash of ``spread_by``, and only the lookup rows of those keys are repeated. ``keys_like``
-    names a cheaper table with the same keys to look for hot ones in. ``how`` is inner or a left join.
+    spread by a hash of ``spread_by``, and only the lookup rows of those keys are repeated. Pass ``hot`` if
+    ``rows`` is costly to sample. ``how`` is inner or one of the left joins.
     """
-    sample = None if fits_broadcast(lookup) else sample_for_slicing((keys_like or rows).select(key))
-    hot_keys = _hot_keys(sample, key) if sample else []
-    if not hot_keys:
+    slices_filled = {} if fits_broadcast(lookup) else (hot or HotKeys(rows, key)).slices_filled
+    if not slices_filled:
         return rows.join(lookup, key, how)
 
-    ways = F.broadcast(small_table(rows.sparkSession, hot_keys, "_key_hash bigint, _ways bigint"))
+    ways = F.broadcast(small_table(rows.sparkSession, slices_filled.items(), "_key_hash bigint, _ways bigint"))
 
-    def salted(side: DataFrame, salt) -> DataFrame:
+    def salted(side: DataFrame, salt: Callable[[Column], Column]) -> DataFrame:
         with_ways = side.join(ways, F.xxhash64(key) == F.col("_key_hash"), "left")
         return with_ways.withColumn("_salt", salt(F.coalesce("_ways", F.lit(1)))).drop("_key_hash", "_ways")
 
     spread = salted(rows, lambda count: F.pmod(F.xxhash64(spread_by), count))
     repeated = salted(lookup, lambda count: F.explode(F.sequence(F.lit(0), count - 1)))
     return spread.join(repeated, [key, "_salt"], how).drop("_salt")
-
-
-def _hot_keys(sample: Sample, key: str) -> list[tuple[int, int]]:
-    """The hash of each hot key and the number of slices that it fills."""
-    slices = sample.rows.groupBy(F.xxhash64(key)).agg(F.floor(F.count("*") / sample.per_slice).alias("ways"))
-    return [tuple(row) for row in slices.where(F.col("ways") >= 2).collect()]

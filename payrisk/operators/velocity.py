@@ -1,17 +1,19 @@
 """Counting a user's recent payments.
 
-A sliding window frame recounts its rows for every payment, which is quadratic for a busy user. Instead a
-payment adds one when it is made and takes it back when it leaves the window. The count is then a running
-total, which costs one sort and can be cut into slices wherever a user is hot.
+A sliding window frame recounts its rows for every payment, which is quadratic in a burst. Here the count is
+the difference of two running counts: the payments made so far less those that have left the window. For a
+hot user, leaving becomes a row of its own, which makes the count one running total that can be sliced.
 """
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from payrisk.functions.times import micros
 from payrisk.operators.ordering import fold_earlier
+from payrisk.operators.skew import HotKeys, Side
+from payrisk.sources.scratch import materialize
 
 VELOCITY_WINDOW = timedelta(hours=1)
 
@@ -27,39 +29,49 @@ def count_recent(
     *,
     only: Column | None = None,
     history: DataFrame | None = None,
+    side: Side | None = None,
 ) -> DataFrame:
     """Add the number of the user's earlier rows that are at most ``window`` older.
 
     Earlier means before in ``(created_at, id_column)`` order. ``only`` limits which rows are counted.
     Payments in ``history`` count as well, up to and including the row's own instant. A row without a
-    time gets 0 and counts for no other.
+    time gets 0 and counts for no other. ``side`` limits the work to the hot or to the usual users.
     """
-    at = F.unix_micros("created_at")
+    entries = rows.withColumn("_phase", F.lit(_ROW_ENTERS))
+    if history is not None:
+        # Any id of the right type will do: it only lets a burst at one instant be sliced.
+        tie_break = F.xxhash64("transaction_id").cast(rows.schema[id_column].dataType).alias(id_column)
+        past = history.select("user_id", "created_at", tie_break, F.lit(_HISTORY_ENTERS).alias("_phase"))
+        entries = entries.unionByName(past, allowMissingColumns=True)
     counts = F.isnotnull("created_at") if only is None else F.isnotnull("created_at") & only
+    entries = entries.withColumns({"_at": F.unix_micros("created_at"), "_step": F.when(counts, 1)})
+    order = ["_at", "_phase", id_column]
 
-    def change(source: DataFrame, phase: int) -> DataFrame:
-        leaves = phase == _LEAVES
-        return source.select(
-            "user_id",
-            id_column,
-            (at + micros(window) if leaves else at).alias("_at"),
-            F.lit(phase).alias("_phase"),
-            F.lit(-1 if leaves else 1).alias(name),
-        )
+    def by_difference(usual: DataFrame) -> DataFrame:
+        user = Window.partitionBy("user_id")
+        made = user.orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+        left = user.orderBy("_at").rangeBetween(Window.unboundedPreceding, -micros(window) - 1)
+        so_far = usual.withColumn(name, F.count("_step").over(made))
+        return so_far.withColumn(name, F.col(name) - F.count("_step").over(left))
 
-    timeline = rows.withColumns({"_at": at, "_phase": F.lit(_ROW_ENTERS), name: F.when(counts, 1)})
-    changes = change(rows.where(counts), _LEAVES)
-    if history is not None:
-        # Any id of the right type will do: it only lets a burst at one instant be sliced.
-        tie_break = F.xxhash64("transaction_id").cast(rows.schema[id_column].dataType)
-        past = history.where(F.isnotnull("created_at")).withColumn(id_column, tie_break)
-        changes = changes.union(change(past, _HISTORY_ENTERS)).union(change(past, _LEAVES))
+    def by_running_total(hot: DataFrame) -> DataFrame:
+        leaving = {"_at": F.col("_at") + micros(window), "_phase": F.lit(_LEAVES), "_step": F.lit(-1)}
+        exits = hot.where(counts).select("user_id", *order).withColumns(leaving)
+        timeline = hot.unionByName(exits, allowMissingColumns=True)
+        return fold_earlier(timeline, ["user_id"], order, {name: (F.sum, "_step")}).fillna(0, [name])
+
+    def counted(users: Side) -> DataFrame:
+        totals = by_running_total(materialize(users.of(entries))) if users.hot else by_difference(users.of(entries))
+        return totals.where(F.col("_phase") == _ROW_ENTERS).select(*rows.columns, name)
 
-    timeline = timeline.unionByName(changes, allowMissingColumns=True)
-    totals = fold_earlier(timeline, ["user_id"], ["_at", "_phase", id_column], {name: (F.sum, name)})
-    return totals.where(F.col("_phase") == _ROW_ENTERS).select(*rows.columns, F.coalesce(name, F.lit(0)).alias(name))
+    return counted(side) if side else HotKeys(entries, "user_id").apart(counted)
 
 
-def velocity_1h(rows: DataFrame, id_column: str = "transaction_id", history: DataFrame | None = None) -> DataFrame:
+def velocity_1h(
+    rows: DataFrame,
+    id_column: str = "transaction_id",
+    history: DataFrame | None = None,
+    side: Side | None = None,
+) -> DataFrame:
     """Add ``velocity_1h``, the number of the user's earlier payments in the past hour."""
-    return count_recent(rows, "velocity_1h", VELOCITY_WINDOW, id_column, history=history)
+    return count_recent(rows, "velocity_1h", VELOCITY_WINDOW, id_column, history=history, side=side)

@@ -10,7 +10,8 @@ from pyspark.sql.types import StructType
 from payrisk.functions.times import micros, shifted
 from payrisk.ml.model import FraudModel, model_score
 from payrisk.operators.carried_risk import COUNTER_LIFETIME, COUNTERS, advance_counters, carried_risk_score
-from payrisk.operators.scoring import DEFAULT_POLICY, RiskPolicy, decide, risk_features
+from payrisk.operators.scoring import DEFAULT_POLICY, RiskPolicy, busiest_users, decide, risk_features
+from payrisk.operators.skew import Side
 from payrisk.operators.velocity import VELOCITY_WINDOW
 from payrisk.sources.stored import Snapshot, read_batches, write_batch
 
@@ -64,12 +65,15 @@ class DecisionLog:
         if payments is not None:
             history = history.union(payments.where(nearby).select(*history.columns))
         undecided = accepted.join(earlier, "request_id", "left_anti")
-        features = risk_features(undecided, users, self.policy, id_column="request_id", history=history)
-        if model:
-            scored = model_score(features, model, self.policy).withColumn("base_risk", F.lit(0))
-        else:
-            scored = carried_risk_score(features, self.policy, id_column="request_id", counters=self.counters.read())
-        return decide(scored, self.policy)
+
+        def score(side: Side) -> DataFrame:
+            features = risk_features(undecided, users, self.policy, id_column="request_id", history=history, side=side)
+            if model:
+                return model_score(features, model, self.policy).withColumn("base_risk", F.lit(0))
+            counters = self.counters.read()
+            return carried_risk_score(features, self.policy, id_column="request_id", counters=counters, side=side)
+
+        return decide(busiest_users(accepted, history).apart(score), self.policy)
 
     def append(self, decisions: DataFrame, batch: int) -> DataFrame:
         """Store a batch of decisions and return it as read back."""

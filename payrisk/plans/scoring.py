@@ -10,16 +10,27 @@ from payrisk.ml.evaluation import binary_metrics
 from payrisk.operators import payment_events, signals
 from payrisk.operators.carried_risk import carried_risk_score, live_counters, live_scores
 from payrisk.operators.frames import melt, one_row_each, stack
-from payrisk.operators.scoring import DEFAULT_POLICY, RISK_FEATURES, decide, review_queue, risk_features, rule_score
+from payrisk.operators.scoring import (
+    DEFAULT_POLICY,
+    RISK_FEATURES,
+    busiest_users,
+    decide,
+    review_queue,
+    risk_features,
+    rule_score,
+)
+from payrisk.operators.skew import Side
 from payrisk.operators.velocity import velocity_1h
 from payrisk.plans import DEFAULT_AS_OF
 from payrisk.sources.tables import read_table, read_tables
 
+_SCORED_COLUMNS = ("transaction_id", "user_id", "amount", "created_at")
+
 
-def stored_payment_features(spark: SparkSession, data_dir: str, *keep: str) -> DataFrame:
+def stored_payment_features(spark: SparkSession, data_dir: str, *keep: str, side: Side | None = None) -> DataFrame:
     """The risk features of the stored payments of known users, beside the payment columns in ``keep``."""
     payments, users = read_tables(spark, data_dir, "payments", "user_profiles")
-    return risk_features(payments.select("transaction_id", "user_id", "amount", "created_at", *keep), users)
+    return risk_features(payments.select(*_SCORED_COLUMNS, *keep), users, side=side)
 
 
 def payment_risk_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,7 +46,11 @@ def payment_rule_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def payment_carried_risk_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rescore history by the fallback rules, where each flag raises the user's scores for 24 hours."""
-    scored = carried_risk_score(stored_payment_features(spark, data_dir))
+
+    def score(users: Side) -> DataFrame:
+        return carried_risk_score(stored_payment_features(spark, data_dir, side=users), keep=[], side=users)
+
+    scored = busiest_users(read_table(spark, data_dir, "payments")).apart(score)
     return scored.select("transaction_id", "user_id", "rule_points", "base_risk", "score", "flagged")
 
 
@@ -47,9 +62,14 @@ def manual_review_queue(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scorer_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Judge the stored scores and both rule scorers against the fraud labels, in cases and in money."""
-    features = stored_payment_features(spark, data_dir, "is_fraud", "fraud_score")
-    by_rules = rule_score(features).select(*features.columns, F.col("flagged").alias("flagged_by_rules"))
-    judged = carried_risk_score(by_rules).withColumn("label", F.col("is_fraud").cast("int"))
+
+    def score(users: Side) -> DataFrame:
+        features = stored_payment_features(spark, data_dir, "is_fraud", "fraud_score", side=users)
+        ruled = rule_score(features).withColumnRenamed("flagged", "flagged_by_rules")
+        return carried_risk_score(ruled, keep=["is_fraud", "amount", "fraud_score", "flagged_by_rules"], side=users)
+
+    scored = busiest_users(read_table(spark, data_dir, "payments")).apart(score)
+    judged = scored.withColumn("label", F.col("is_fraud").cast("int"))
     verdicts = {
         "stored": F.coalesce("fraud_score", F.lit(0)) >= DEFAULT_POLICY.flag_score,
         "rules": F.col("flagged_by_rules"),
@@ -63,7 +83,8 @@ def scorer_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def emit_fraud_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the audit events that explain each fraudulent payment: a large amount and a high velocity."""
-    return payment_events.emit_fraud_events(velocity_1h(read_table(spark, data_dir, "payments")))
+    payments = read_table(spark, data_dir, "payments").select(*_SCORED_COLUMNS, "is_fraud")
+    return payment_events.emit_fraud_events(velocity_1h(payments))
 
 
 def payment_documents(spark: SparkSession, data_dir: str) -> DataFrame:

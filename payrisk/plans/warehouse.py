@@ -10,13 +10,12 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from payrisk.functions.times import DayRange, utc_date, utc_midnight, utc_month
+from payrisk.functions.times import DayRange, utc_date, utc_midnight
 from payrisk.operators import rollups
 from payrisk.operators.fact import FACT, payment_fact, reconcile_counts
 from payrisk.operators.frames import collected
 from payrisk.session import run_together
 from payrisk.sources.compaction import compact_day_partitions, compact_table
-from payrisk.sources.files import bytes_in
 from payrisk.sources.schemas import ddl
 from payrisk.sources.scratch import folder_or_scratch, materialize
 from payrisk.sources.stored import (
@@ -136,11 +135,9 @@ def reconcile_fact_counts(
 
 def compact_fact_table(spark: SparkSession, output_dir: str, month_of: date | None = None) -> DataFrame:
     """Copy one month of the fact table, or every month, into the few sorted files of ``fact_compacted``."""
-    days, target = DayRange.month_of(month_of) if month_of else DayRange(), f"{output_dir}/fact_compacted"
-    by_month = read_fact(spark, output_dir, days).withColumn("month", utc_month("created_at"))
-    size = bytes_in(spark, f"{output_dir}/fact" + (f"/month={month_of:%Y-%m}" if month_of else ""))
-    compact_table(by_month, size, target, "month", FACT_ORDER)
-    return read_stored(spark, target, by_month.schema).select(*FACT)
+    target = f"{output_dir}/fact_compacted"
+    compact_table(spark, f"{output_dir}/fact", target, FACT_ORDER, f"{month_of:%Y-%m}" if month_of else "*")
+    return read_stored(spark, target, ddl(FACT)).select(*FACT)
 
 
 def category_summary(spark: SparkSession, output_dir: str) -> Snapshot:

@@ -2,31 +2,40 @@
 
 import math
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from payrisk.session import run_together
+from payrisk.sources import files
 from payrisk.sources.stored import replace_rows
 
-TARGET_FILE_BYTES = 256 * 1024**2
+TARGET_FILE_BYTES = 128 * 1024**2
 
 
 def compact_table(
-    rows: DataFrame,
-    stored_bytes: int,
-    path: str,
-    partition: str,
+    spark: SparkSession,
+    source: str,
+    target: str,
     sort_by: Sequence[str],
+    months: str = "*",
     file_bytes: int = TARGET_FILE_BYTES,
 ) -> None:
-    """Write a stored table to another ``path`` as sorted files of about ``file_bytes``, by ``partition``.
+    """Copy a table of ``month=/date=`` folders to one of ``month=`` folders with files of about ``file_bytes``.
 
-    The source is only read, so it stays complete whenever the job stops. The files cover separate ranges
-    of ``sort_by``, which lets readers skip most of them.
+    ``months`` is a glob such as ``2024-0[12]``. The source is only read, so it is complete whenever the job
+    stops, and a month replaces its earlier copy only once it is fully written. A month's files cover
+    separate ranges of ``sort_by``, which lets readers skip most of them.
     """
-    tasks = max(1, math.ceil(stored_bytes / file_bytes))
-    ordered = _sorted_files(rows, tasks, [partition, *sort_by])
-    ordered.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(partition).parquet(path)
+
+    def compact(month: str) -> None:
+        rows = spark.read.option("basePath", source).parquet(f"{source}/{month}").drop("date")
+        count = math.ceil(files.bytes_in(spark, f"{source}/{month}") / file_bytes)
+        writer = _sorted_files(rows, count, ["month", *sort_by]).write.partitionBy("month")
+        writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(target)
+
+    run_together(spark, [partial(compact, month) for month in files.names_matching(spark, f"{source}/month={months}")])
 
 
 def compact_day_partitions(

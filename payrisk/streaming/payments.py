@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from payrisk.operators import rollups
-from payrisk.operators.fact import payment_fact
+from payrisk.operators.fact import FACT, payment_fact
 from payrisk.operators.intake import validate_payments
 from payrisk.operators.payment_events import route_events
 from payrisk.plans.decision_log import DecisionLog, time_span
@@ -83,8 +83,7 @@ def stream_category_stats(
     def merge(payments: DataFrame, batch: int) -> None:
         merge_category_batch(summary, payment_fact(payments, *_accounts(spark, data_dir)), batch)
 
-    payments = stream_table(spark, data_dir, "payments", files_per_batch)
-    run_batches(payments.writeStream, merge, output, "category_stats", follow)
+    run_batches(_fact_columns(spark, data_dir, files_per_batch).writeStream, merge, output, "category_stats", follow)
     return summary.read()
 
 
@@ -104,11 +103,16 @@ def stream_suspicious_hours(
         hours.merge(batch, lambda stored: rollups.add_rollups(stored, arrived, ["date", "hour"]))
         alerts.merge(batch, lambda _: rollups.suspicious_hours(hours.read()))
 
-    payments = stream_table(spark, data_dir, "payments", files_per_batch)
-    run_batches(payments.writeStream, merge, output, "suspicious_hours", follow)
+    run_batches(_fact_columns(spark, data_dir, files_per_batch).writeStream, merge, output, "suspicious_hours", follow)
     return alerts.read()
 
 
+def _fact_columns(spark: SparkSession, data_dir: str, files_per_batch: int | None) -> DataFrame:
+    """The stream of payments, narrowed here because Spark cannot prune columns from inside a batch."""
+    payments = stream_table(spark, data_dir, "payments", files_per_batch)
+    return payments.select(*[name for name in payments.columns if name in FACT])
+
+
 def _accounts(spark: SparkSession, data_dir: str) -> list[DataFrame]:
     """Users and merchants, read anew for every batch so that new accounts are seen."""
     return read_tables(spark, data_dir, "user_profiles", "merchants")

@@ -33,7 +33,7 @@ def test_sliced_folds_equal_a_plain_window(skewed, keys):
 
 def test_a_hot_key_is_cut_evenly_even_within_one_instant(spark, skewed):
     slices = find_slices(skewed, ["key"], ["at", "id"])
-    groups = skewed.groupBy("key", slices.number.alias("slice")).count().collect()
+    groups = slices.numbered(skewed).groupBy("key", F.col("_slice").alias("slice")).count().collect()
     sliced = [group for group in groups if group.slice != UNSLICED]
     assert {group.key for group in sliced} == {"hot", None}
     assert len(sliced) <= max_slices(spark)

@@ -11,31 +11,28 @@ every slice its true opening counter, and the walk then treats slices like separ
 
 from collections.abc import Iterator, Sequence
 from dataclasses import asdict, dataclass
-from datetime import datetime, timedelta
+from datetime import timedelta
 from functools import cache, partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from payrisk.functions.times import as_utc, instant, micros, shifted, utc_date
-from payrisk.operators.ordering import UNSLICED, Slices, find_slices
+from payrisk.functions.times import micros
+from payrisk.operators.frames import collected
+from payrisk.operators.ordering import Slices, find_slices
 from payrisk.operators.scoring import DEFAULT_POLICY, RiskPolicy, fallback_points, with_score
-from payrisk.operators.skew import HotKeys, Side
-from payrisk.sources.scratch import materialize
-from payrisk.sources.tables import small_table
 
 COUNTER_LIFETIME = timedelta(hours=24)
-SCORE_LIFETIME = timedelta(hours=1)
 COUNTERS = "user_id string, counter int, last_flagged_at timestamp"
 
 _LIFETIME = micros(COUNTER_LIFETIME)
 _OUTCOME = pa.struct({"counter": pa.int64(), "lapsed": pa.bool_(), "first_flag": pa.int64(), "last_flag": pa.int64()})
-_SLICE = [("user_id", pa.string()), ("_slice", pa.int32())]
-_OUTCOMES = pa.schema([*_SLICE, ("outcomes", pa.list_(_OUTCOME))])
-_OPENINGS = pa.schema([*_SLICE, ("_opening", pa.int32()), ("_at", pa.int64())])
+_OPENINGS = pa.schema({"user_id": pa.string(), "_slice": pa.int32(), "_counter": pa.int32(), "_last_flag": pa.int64()})
+_OUTCOMES = _OPENINGS.append(pa.field("outcomes", pa.list_(_OUTCOME)))
+_STATE = ("_counter", "_last_flag")
 
 
 def carried_risk_score(
@@ -45,48 +42,40 @@ def carried_risk_score(
     id_column: str = "transaction_id",
     keep: Sequence[str] | None = None,
     counters: DataFrame | None = None,
-    side: Side | None = None,
+    slices: Slices | None = None,
 ) -> DataFrame:
     """Add ``rule_points``, ``base_risk`` (the counter), ``score``, ``probability`` and ``flagged``.
 
     Rows are taken in ``(created_at, id_column)`` order, and those without a time are left out. ``counters``
     gives the ``COUNTERS`` that earlier batches left behind. Spark cannot prune what passes through Python,
-    so name in ``keep`` the other columns that are needed afterwards; by default all are. ``side`` limits
-    the work to the hot or to the usual users.
+    so name in ``keep`` the other columns that are needed afterwards; by default all are. With the ``slices``
+    that the features were derived in, the rows need no second shuffle.
     """
-    if counters is None:
-        counters = small_table(features.sparkSession, [], COUNTERS)
     order = ["_at", id_column]
     timed = features.where(F.isnotnull("created_at")).withColumns(
         {"rule_points": fallback_points(policy), "_at": F.unix_micros("created_at")}
     )
+    slices = slices or find_slices(timed, ["user_id"], order)
+    rows = slices.numbered(timed)
     if keep is not None:
-        timed = timed.select("user_id", *order, "rule_points", *keep)
-    stored_openings = counters.select(
-        "user_id",
-        F.lit(UNSLICED).alias("_slice"),
-        F.col("counter").alias("_opening"),
-        F.unix_micros("last_flagged_at").alias("_at"),
-    )
-
-    def walked(rows: DataFrame, openings: DataFrame, *group: str) -> DataFrame:
-        timeline = rows.unionByName(openings, allowMissingColumns=True).repartition(*group)
-        return timeline.sortWithinPartitions(*group, F.isnull("_opening"), *order).mapInArrow(
-            partial(_walk, flag_score=policy.flag_score), timeline.withColumn("base_risk", F.col("_opening")).schema
-        )
+        rows = rows.select("user_id", "_slice", *order, "rule_points", *keep)
+    if counters is None:
+        rows = rows.selectExpr("*", "int(NULL) AS _counter", "bigint(NULL) AS _last_flag")
+    else:
+        stored = counters.select("user_id", "counter", F.unix_micros("last_flagged_at")).toDF("user_id", *_STATE)
+        rows = slices.join(rows, stored, "user_id", "left")
 
-    def scored(users: Side) -> DataFrame:
-        if users.hot:
-            rows = materialize(users.of(timed))
-            sliced = find_slices(rows, ["user_id"], order).numbered(rows)
-            openings = _slice_openings(sliced, users.of(counters), order, policy.flag_score)
-            walk = walked(sliced, openings, "user_id", "_slice")
-        else:
-            walk = walked(Slices.none().numbered(users.of(timed)), stored_openings, "user_id")
-        own = walk.where(F.isnull("_opening")).drop("_at", "_slice", "_opening")
-        return with_score(own, F.col("base_risk") + F.col("rule_points"), policy)
+    def in_order(unordered: DataFrame) -> DataFrame:
+        group = slices.within("user_id")
+        return unordered.repartition(*group).sortWithinPartitions(*group, *order)
 
-    return scored(side) if side else HotKeys(features, "user_id").apart(scored)
+    if slices.needed:
+        openings = _slice_openings(in_order(rows.where(slices.is_hot)), policy.flag_score)
+        # Every slice borders on a cut, so there are at most twice as many.
+        rows = _opened(rows, collected(openings, at_most=2 * len(slices.cut_groups)))
+    schema = rows.withColumn("base_risk", F.col("_counter")).schema
+    walked = in_order(rows).mapInArrow(partial(_walk, flag_score=policy.flag_score), schema)
+    return with_score(walked.drop("_at", "_slice", *_STATE), F.col("base_risk") + F.col("rule_points"), policy)
 
 
 def advance_counters(counters: DataFrame, scored: DataFrame, id_column: str) -> DataFrame:
@@ -105,77 +94,41 @@ def advance_counters(counters: DataFrame, scored: DataFrame, id_column: str) ->
     )
 
 
-def live_scores(payments: DataFrame, as_of: datetime, lifetime: timedelta = SCORE_LIFETIME) -> DataFrame:
-    """The stored scores that a scoring cache still holds at ``as_of``: ``id``, ``value``, ``expires_at``."""
-    created = F.col("created_at")
-    is_live = (created > instant(as_utc(as_of) - lifetime)) & (created <= instant(as_of))
-    return payments.where(is_live & F.isnotnull("fraud_score")).select(
-        F.col("transaction_id").alias("id"),
-        F.col("fraud_score").cast("bigint").alias("value"),
-        shifted(created, lifetime).alias("expires_at"),
-    )
-
-
-def live_counters(payments: DataFrame, as_of: datetime) -> DataFrame:
-    """The user counters that the fraud labels leave alive at ``as_of``: ``id``, ``value``, ``expires_at``."""
-    # A counter cannot lapse within one day, so a user's history shrinks to a row per day before any window.
-    days = (
-        payments.where(F.col("is_fraud") & (F.col("created_at") <= instant(as_of)))
-        .groupBy("user_id", utc_date("created_at").alias("date"))
-        .agg(
-            F.count("*").alias("frauds"),
-            F.min("created_at").alias("first_at"),
-            shifted(F.max("created_at"), COUNTER_LIFETIME).alias("expires_at"),
-        )
-    )
-    by_day = Window.partitionBy("user_id").orderBy("date")
-    runs = (
-        days.withColumn("lapsed", F.lag("expires_at").over(by_day) <= F.col("first_at"))
-        .withColumn("run", F.count_if("lapsed").over(by_day))
-        .groupBy("user_id", "run")
-        .agg(F.sum("frauds").alias("frauds"), F.max("expires_at").alias("expires_at"))
-    )
-    return (
-        runs.where(F.col("expires_at") > instant(as_of))
-        .select(F.col("user_id").alias("id"), F.col("frauds").alias("value"), "expires_at")
-    )
-
-
 def _walk(batches: Iterator[pa.RecordBatch], flag_score: int) -> Iterator[pa.RecordBatch]:
-    """Append the counter that each row meets. A row with ``_opening`` only sets the state."""
+    """Append the counter that each row meets. A slice starts from the ``_STATE`` on its first row."""
     current, counter, last_flag = None, 0, 0
     for batch in batches:
         groups = zip(batch["user_id"].to_numpy(zero_copy_only=False), batch["_slice"].to_numpy().tolist())
-        numbers = (batch[name].fill_null(-1).to_numpy().tolist() for name in ("_opening", "_at", "rule_points"))
+        numbers = (batch[name].fill_null(0).to_numpy().tolist() for name in (*_STATE, "_at", "rule_points"))
         met = []
-        for group, opening, at, points in zip(groups, *numbers):
-            if group != current or at - last_flag >= _LIFETIME:
-                current, counter, last_flag = group, 0, at
+        for group, opening_counter, opening_flag, at, points in zip(groups, *numbers):
+            if group != current:
+                current, counter, last_flag = group, opening_counter, opening_flag
+            if not counter or at - last_flag >= _LIFETIME:
+                counter, last_flag = 0, at
             met.append(counter)
-            if opening >= 0:
-                counter = opening
-            elif counter + points >= flag_score:
+            if counter + points >= flag_score:
                 counter, last_flag = counter + 1, max(last_flag, at)
         yield batch.append_column("base_risk", pa.array(met, pa.int32()))
 
 
-def _slice_openings(rows: DataFrame, counters: DataFrame, order: list[str], flag_score: int) -> DataFrame:
-    """The counter and latest flag time with which each slice starts. Both tables hold hot users only."""
-    stored = F.broadcast(counters.select("user_id", "counter", F.unix_micros("last_flagged_at").alias("last_flag")))
-    outcomes = (
-        rows.select("user_id", "_slice", *order, "rule_points")
-        .join(stored, "user_id", "left")
-        .repartition("user_id", "_slice")
-        .sortWithinPartitions("user_id", "_slice", *order)
-        # A late row neither ages a stored counter nor turns its clock back.
-        .select("user_id", "_slice", F.greatest("_at", "last_flag").alias("clock"), "rule_points")
-        .mapInArrow(partial(_slice_outcomes, flag_score=flag_score), from_arrow_schema(_OUTCOMES))
-    )
+def _slice_openings(ordered: DataFrame, flag_score: int) -> DataFrame:
+    """One row per slice of the hot users, with the ``_STATE`` that the slices before it leave behind."""
 
     def chain(slices_of_user: pa.Table) -> pa.Table:
         return _chain_outcomes(slices_of_user, flag_score)
 
-    return outcomes.join(stored, "user_id", "left").groupBy("user_id").applyInArrow(chain, from_arrow_schema(_OPENINGS))
+    # A late row neither ages a stored counter nor turns its clock back.
+    clocked = ordered.select(*_OPENINGS.names, F.greatest("_at", "_last_flag").alias("clock"), "rule_points")
+    outcomes = clocked.mapInArrow(partial(_slice_outcomes, flag_score=flag_score), from_arrow_schema(_OUTCOMES))
+    return outcomes.groupBy("user_id").applyInArrow(chain, from_arrow_schema(_OPENINGS))
+
+
+def _opened(rows: DataFrame, openings: DataFrame) -> DataFrame:
+    """The rows with the ``_STATE`` of their slice, if they have one, in place of their user's."""
+    per_slice = F.broadcast(openings.select("user_id", "_slice", F.struct(*_STATE).alias("_opening")))
+    state = {name: F.coalesce(f"_opening.{name}", name) for name in _STATE}
+    return rows.join(per_slice, ["user_id", "_slice"], "left").withColumns(state).drop("_opening")
 
 
 @dataclass
@@ -190,17 +143,19 @@ class _Outcome:
 
 def _slice_outcomes(batches: Iterator[pa.RecordBatch], flag_score: int) -> Iterator[pa.RecordBatch]:
     """One row per slice with its outcome for each opening counter from 0 to ``flag_score``."""
-    outcomes: dict[tuple[str, int], list[_Outcome]] = {}
+    outcomes: dict[tuple, list[_Outcome]] = {}
     for batch in batches:
-        users, numbers, clock, points = (column.to_numpy(zero_copy_only=False) for column in batch.columns)
+        users, numbers, clock, points = (
+            batch[name].to_numpy(zero_copy_only=False) for name in ("user_id", "_slice", "clock", "rule_points")
+        )
         starts = [0, *(np.flatnonzero((users[1:] != users[:-1]) | (numbers[1:] != numbers[:-1])) + 1)]
         for start, stop in zip(starts, [*starts[1:], len(batch)]):
-            fresh = [_Outcome(counter) for counter in range(flag_score + 1)]
-            of_slice = outcomes.setdefault((users[start], int(numbers[start])), fresh)
+            piece = tuple(batch[name][start].as_py() for name in _OPENINGS.names)
+            of_slice = outcomes.setdefault(piece, [_Outcome(counter) for counter in range(flag_score + 1)])
             _play(of_slice, clock[start:stop], points[start:stop], flag_score)
     rows = [
-        {"user_id": user, "_slice": number, "outcomes": [asdict(outcome) for outcome in of_slice]}
-        for (user, number), of_slice in outcomes.items()
+        dict(zip(_OPENINGS.names, piece), outcomes=[asdict(outcome) for outcome in of_slice])
+        for piece, of_slice in outcomes.items()
     ]
     yield pa.RecordBatch.from_pylist(rows, _OUTCOMES)
 
@@ -235,11 +190,10 @@ def _play(outcomes: list[_Outcome], clock: np.ndarray, points: np.ndarray, flag_
 def _chain_outcomes(slices_of_user: pa.Table, flag_score: int) -> pa.Table:
     """Follow one user's counter through the outcomes of their slices."""
     slices = slices_of_user.sort_by("_slice").to_pylist()
-    counter, last_flag = slices[0]["counter"] or 0, slices[0]["last_flag"]
+    counter, last_flag = slices[0]["_counter"] or 0, slices[0]["_last_flag"]
     openings = []
     for piece in slices:
-        if counter:
-            openings.append({**piece, "_opening": counter, "_at": last_flag})
+        openings.append({**piece, "_counter": counter, "_last_flag": last_flag})
         assumed = min(counter, flag_score)
         outcome = _Outcome(**piece["outcomes"][assumed])
         if counter and outcome.first_flag is not None and outcome.first_flag - last_flag >= _LIFETIME:

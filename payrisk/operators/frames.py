@@ -27,9 +27,7 @@ def with_totals(rows: DataFrame, totals: DataFrame) -> DataFrame:
     return rows.select("*", F.inline(F.array(scalar)))
 
 
-def melt(
-    rows: DataFrame, columns: Mapping[str, Column], name: str, keep: Iterable[str] = ()
-) -> DataFrame:
+def melt(rows: DataFrame, columns: Mapping[str, Column], name: str, keep: Iterable[str] = ()) -> DataFrame:
     """One row per input row and entry of ``columns``: its key under ``name``, and its ``value``."""
     pairs = [F.struct(F.lit(key).alias(name), column.alias("value")) for key, column in columns.items()]
     return rows.select(*keep, F.inline(F.array(*pairs)))
@@ -41,9 +39,9 @@ def one_row_each(results: DataFrame, name: str, expected: Iterable[str]) -> Data
     return listed.join(results, name, "left")
 
 
-def collected(summary: DataFrame) -> DataFrame:
+def collected(summary: DataFrame, at_most: int = _MAX_COLLECTED_ROWS) -> DataFrame:
     """Compute a summary of a few rows once and keep it as a local relation, which is safe to broadcast."""
-    table = summary.limit(_MAX_COLLECTED_ROWS + 1).toArrow()
-    if table.num_rows > _MAX_COLLECTED_ROWS:
-        raise ValueError(f"Expected a summary of at most {_MAX_COLLECTED_ROWS} rows: {summary.columns}")
+    table = summary.limit(at_most + 1).toArrow()
+    if table.num_rows > at_most:
+        raise ValueError(f"Expected a summary of at most {at_most} rows: {summary.columns}")
     return summary.sparkSession.createDataFrame(table, summary.schema)

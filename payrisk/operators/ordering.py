@@ -5,15 +5,17 @@ group. Here a hot group is cut into consecutive slices. Each slice runs its own
 totals of the slices before it, so the result is exactly the window's.
 """
 
+import json
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from payrisk.functions import ColumnLike, as_column
-from payrisk.operators.skew import sample_for_slicing
+from payrisk.operators.skew import fits_broadcast, sample_for_slicing
 
 UNSLICED = -1
 
@@ -22,27 +24,38 @@ Fold = Callable[[ColumnLike], Column]
 
 @dataclass(frozen=True)
 class Slices:
-    """Where hot groups are cut. It applies to any table with the same key and order columns.
+    """Where hot groups are cut; by default nowhere. It applies to any table with the same key and order columns.
 
-    ``levels`` holds the cut points as a search tree, one array per level, to compare a row's ``place`` with.
+    An operator that is handed slices leaves the column ``_slice`` on its result. The rows then stay in the
+    partitions that they are in through all further steps that use the same slices.
+
+    A row's ``place`` starts with ``group``, the hash of its key. ``cut_groups`` has that hash for each cut in
+    order, and ``levels`` holds the cuts' places as a search tree, one array per level.
     """
 
-    is_hot: Column
-    place: Column
+    group: Column | None = None
+    place: Column | None = None
+    cut_groups: Sequence[int] = ()
     levels: Sequence[Column] = ()
 
-    @classmethod
-    def none(cls) -> "Slices":
-        """For rows that are known to hold no hot group."""
-        return cls(F.lit(False), F.lit(None))
-
     @property
     def needed(self) -> bool:
         """Whether any group is cut."""
-        return bool(self.levels)
+        return bool(self.cut_groups)
+
+    @cached_property
+    def is_hot(self) -> Column:
+        """Whether a row's group is cut."""
+        return self.group.isin(sorted(set(self.cut_groups))) if self.needed else F.lit(False)
+
+    def within(self, *keys: str) -> list[str]:
+        """The columns that tell the slices of groups with these keys apart."""
+        return [*keys, "_slice"] if self.needed or not keys else [*keys]
 
     def numbered(self, rows: DataFrame) -> DataFrame:
-        """Add ``_slice``, which never decreases along a hot group's order and is ``UNSLICED`` elsewhere."""
+        """The rows with ``_slice``, which never decreases along a hot group and is ``UNSLICED`` elsewhere."""
+        if "_slice" in rows.columns:
+            return rows
         if not self.needed:
             return rows.withColumn("_slice", F.lit(UNSLICED))
         # One projection per level keeps the binary search inside generated code.
@@ -52,6 +65,22 @@ class Slices:
             rows = rows.withColumn("_slice", node * 2 + F.when(F.get(cuts, node) < F.col("_place"), 1).otherwise(0))
         return rows.withColumn("_slice", F.when(F.isnotnull("_place"), node).otherwise(UNSLICED)).drop("_place")
 
+    def join(self, rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner") -> DataFrame:
+        """Join numbered rows to a table with one row per group, which is repeated for each of the group's slices."""
+        if not self.needed or fits_broadcast(lookup):
+            return rows.join(lookup, key, how)
+        groups = F.from_json(F.lit(json.dumps(self.cut_groups)), "array<bigint>")
+        first = F.array_position(groups, self.group) - 1
+        last = len(self.cut_groups) + 1 - F.array_position(F.reverse(groups), self.group)
+        numbers = F.when(self.is_hot, F.sequence(first, last).cast("array<int>")).otherwise(F.lit([UNSLICED]))
+        return rows.join(lookup.withColumn("_slice", F.explode(numbers)), [key, "_slice"], how)
+
+    def apart(self, rows: DataFrame, steps: Callable[[DataFrame, "Slices"], DataFrame]) -> DataFrame:
+        """``steps(rows, slices)`` for the usual and for the hot groups, so that only these pay for being sliced."""
+        if not self.needed:
+            return steps(rows, self)
+        return steps(rows.where(~self.is_hot), Slices()).unionByName(steps(rows.where(self.is_hot), self))
+
 
 def find_slices(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnLike]) -> Slices:
     """Choose cut points for the hot groups, at most ``skew.max_slices`` or so in all."""
@@ -60,23 +89,21 @@ def find_slices(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnLike
     places = rows.select(place.alias("place"))
     sample = sample_for_slicing(places)
     if sample is None:
-        return Slices.none()
+        return Slices()
 
     in_group = Window.partitionBy("place.group")
     numbered = sample.rows.select(
         "place", F.row_number().over(in_group.orderBy("place")).alias("n"), F.count("*").over(in_group).alias("of")
     )
     is_cut = (F.col("n") % sample.per_slice == 0) & (F.col("n") + sample.per_slice <= F.col("of"))
-    as_json = F.transform(F.sort_array(F.collect_list("place")), lambda cut: F.to_json(cut))
-    hot_groups, cuts = numbered.where(is_cut).agg(F.collect_set("place.group"), as_json).first()
-    if not cuts:
-        return Slices.none()
+    in_order = numbered.where(is_cut).agg(F.sort_array(F.collect_list("place")).alias("cuts"))
+    cut_groups, cuts = in_order.select("cuts.group", F.transform("cuts", lambda cut: F.to_json(cut))).first()
 
     def level(stride: int) -> Column:
         listed = ",".join(cuts[stride - 1 :: 2 * stride])
         return F.from_json(F.lit(f"[{listed}]"), ArrayType(places.schema["place"].dataType))
 
-    return Slices(group.isin(hot_groups), place, [level(2**bit) for bit in reversed(range(len(cuts).bit_length()))])
+    return Slices(group, place, cut_groups, [level(2**bit) for bit in reversed(range(len(cuts).bit_length()))])
 
 
 def fold_earlier(
@@ -91,24 +118,25 @@ def fold_earlier(
     A fold is ``F.sum``, ``F.min`` or ``F.max`` and gives null on a group's first row. ``order`` ascends,
     nulls first; give times as microseconds. ``slices`` may come from a subset of the keys.
     """
-    slices = slices or find_slices(rows, keys, order)
+    if slices is None:
+        return fold_earlier(rows, keys, order, folds, find_slices(rows, keys, order)).drop("_slice")
 
-    def folded(window: Window) -> dict[str, Column]:
+    def folded(window: WindowSpec) -> dict[str, Column]:
         earlier = window.rowsBetween(Window.unboundedPreceding, -1)
         return {name: fold(name).over(earlier) for name, (fold, _) in folds.items()}
 
-    values = {name: as_column(value) for name, (_, value) in folds.items()}
-    sliced = slices.numbered(rows).withColumns({**values, "_is_row": F.lit(True)})
-    if slices.needed:
-        openings = (
-            sliced.where(slices.is_hot)
-            .groupBy(*keys, "_slice")
-            .agg(*[fold(name).alias(name) for name, (fold, _) in folds.items()])
-            .withColumns({**folded(Window.partitionBy(*keys).orderBy("_slice")), "_is_row": F.lit(False)})
-        )
-        sliced = sliced.unionByName(openings, allowMissingColumns=True)
-    in_slice = Window.partitionBy(*keys, "_slice").orderBy("_is_row", *order)
-    return sliced.withColumns(folded(in_slice)).where("_is_row").drop("_slice", "_is_row")
+    sliced = slices.numbered(rows).withColumns({name: as_column(value) for name, (_, value) in folds.items()})
+    in_slice = Window.partitionBy(*slices.within(*keys))
+    if not slices.needed:
+        return sliced.withColumns(folded(in_slice.orderBy(*order)))
+    openings = (
+        sliced.where(slices.is_hot)
+        .groupBy(*keys, "_slice")
+        .agg(*[fold(name).alias(name) for name, (fold, _) in folds.items()])
+        .withColumns(folded(Window.partitionBy(*keys).orderBy("_slice")))
+    )
+    opened = sliced.withColumn("_is_row", F.lit(True)).unionByName(openings, allowMissingColumns=True)
+    return opened.withColumns(folded(in_slice.orderBy("_is_row", *order))).where("_is_row").drop("_is_row")
 
 
 def with_rank(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnLike], name: str) -> DataFrame:

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from payrisk.functions.text import names_where
 from payrisk.functions.times import utc_hour
-from payrisk.operators.skew import HotKeys, Side
-from payrisk.operators.velocity import velocity_1h
+from payrisk.operators.ordering import Slices
+from payrisk.operators.velocity import user_slices, velocity_1h
 
 # The inputs of the payment model, in the order in which it takes them.
 RISK_FEATURES = (
@@ -50,12 +50,6 @@ class RiskPolicy:
 DEFAULT_POLICY = RiskPolicy()
 
 
-def busiest_users(payments: DataFrame, history: DataFrame | None = None) -> HotKeys:
-    """The users who are hot in the payments and their history together."""
-    users = payments.select("user_id")
-    return HotKeys(users if history is None else users.union(history.select("user_id")), "user_id")
-
-
 def risk_features(
     payments: DataFrame,
     users: DataFrame,
@@ -63,24 +57,23 @@ def risk_features(
     *,
     id_column: str = "transaction_id",
     history: DataFrame | None = None,
-    side: Side | None = None,
+    slices: Slices | None = None,
 ) -> DataFrame:
     """Add the ``RISK_FEATURES`` to the payments of known users.
 
     The user's average and count come from the stored profile. ``history`` adds to velocity only.
-    ``side`` limits the work to one side of :func:`busiest_users`.
+    Pass the payments' ``user_slices`` if more per-user steps follow.
     """
+    if slices is None:
+        own = user_slices(payments, id_column, history)
+        return risk_features(payments, users, policy, id_column=id_column, history=history, slices=own).drop("_slice")
+
     profiles = users.select(
         "user_id",
         F.coalesce("avg_amount", F.lit(0)).alias("avg_amount_user"),
         F.coalesce("total_transactions", F.lit(0)).alias("user_total_tx"),
     )
-
-    def paced_and_profiled(payers: Side) -> DataFrame:
-        theirs = F.broadcast(payers.of(profiles)) if payers.hot else profiles
-        return velocity_1h(payments, id_column, history, payers).join(theirs, "user_id")
-
-    profiled = paced_and_profiled(side) if side else busiest_users(payments, history).apart(paced_and_profiled)
+    profiled = slices.join(velocity_1h(payments, id_column, history, slices), profiles, "user_id")
     amount, average = F.col("amount"), F.col("avg_amount_user")
     deviation = F.when(average > 0, (amount - average).cast("double") / average.cast("double")).otherwise(0.0)
     flags = {

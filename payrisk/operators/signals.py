@@ -9,8 +9,8 @@ from payrisk.functions.json_text import string_members
 from payrisk.functions.times import micros, utc_date
 from payrisk.operators.ordering import Slices, find_slices, fold_earlier
 from payrisk.operators.scoring import DEFAULT_POLICY
-from payrisk.operators.skew import HotKeys, Side, lookup_join
-from payrisk.operators.velocity import count_recent
+from payrisk.operators.skew import HotKeys, lookup_join
+from payrisk.operators.velocity import count_recent, user_slices
 from payrisk.sources.scratch import materialize
 
 _SATURDAY = 5
@@ -23,14 +23,13 @@ def novelty_flags(payments: DataFrame, merchants: DataFrame) -> DataFrame:
     Every payment with a time is judged against the same user's earlier payments only.
     """
     uses = {"card_last4": "_card_uses", "category": "_category_uses", "device_type": "_device_uses"}
-    categories = merchants.select("merchant_id", "category")
+    categories, busy = merchants.select("merchant_id", "category"), HotKeys(payments, "merchant_id")
 
-    def with_habits(users: Side) -> DataFrame:
-        categorised = lookup_join(_timed(users.of(payments)), categories, "merchant_id", "left", spread_by="transaction_id")
-        rows = categorised.select("user_id", "ip_address", *uses, *_ORDER)
+    def with_habits(timed: DataFrame, slices: Slices) -> DataFrame:
+        categorised = lookup_join(timed, categories, "merchant_id", "left", spread_by="transaction_id", hot=busy)
+        rows = slices.numbered(categorised.select("user_id", "ip_address", *uses, *_ORDER))
         # For the usual users, one shuffle serves all four windows.
-        rows = materialize(rows) if users.hot else rows.repartition("user_id")
-        slices = _slices(rows, users)
+        rows = materialize(rows) if slices.needed else rows.repartition("user_id")
         for trait, earlier_uses in uses.items():
             rows = fold_earlier(rows, ["user_id", trait], _ORDER, {earlier_uses: (F.sum, F.lit(1))}, slices)
         # Use counts only grow, so the best count that any earlier payment reached names the usual device.
@@ -41,7 +40,8 @@ def novelty_flags(payments: DataFrame, merchants: DataFrame) -> DataFrame:
         }
         return fold_earlier(rows, ["user_id"], _ORDER, folds, slices)
 
-    return HotKeys(payments, "user_id").apart(with_habits).select(
+    habits = find_slices(_timed(payments), ["user_id"], _ORDER).apart(_timed(payments), with_habits)
+    return habits.select(
         "transaction_id",
         (F.isnotnull("card_last4") & F.isnull("_card_uses")).alias("new_card"),
         (F.isnotnull("category") & F.isnull("_category_uses")).alias("new_category"),
@@ -61,12 +61,11 @@ def timing_flags(
     failed = F.col("status") == "failed"
     timed = _timed(payments).select("user_id", "created_at", "status", "amount", *_ORDER)
 
-    def with_pace(users: Side) -> DataFrame:
-        counted = count_recent(timed, "recent_failures", failure_window, only=failed, side=users)
-        previous = {"_previous": (F.max, "_micros")}
-        return fold_earlier(counted, ["user_id"], _ORDER, previous, _slices(users.of(timed), users))
+    def with_pace(rows: DataFrame, slices: Slices) -> DataFrame:
+        counted = count_recent(rows, "recent_failures", failure_window, only=failed, slices=slices)
+        return fold_earlier(counted, ["user_id"], _ORDER, {"_previous": (F.max, "_micros")}, slices)
 
-    paced = HotKeys(payments, "user_id").apart(with_pace)
+    paced = user_slices(timed, window=failure_window).apart(timed, with_pace)
     gap = F.col("_micros") - F.col("_previous")
     on_weekend = F.weekday(utc_date("created_at")) >= _SATURDAY
     return paced.select(
@@ -114,9 +113,5 @@ def _timed(payments: DataFrame) -> DataFrame:
     return payments.where(F.isnotnull("created_at")).withColumn("_micros", F.unix_micros("created_at"))
 
 
-def _slices(rows: DataFrame, users: Side) -> Slices:
-    return find_slices(rows, ["user_id"], _ORDER) if users.hot else Slices.none()
-
-
 def _holds(condition: Column) -> Column:
     return F.coalesce(condition, F.lit(False))

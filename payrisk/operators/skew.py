@@ -16,8 +16,10 @@ from payrisk.functions import ColumnLike
 from payrisk.sources.tables import small_table
 
 MIN_SLICE_ROWS_SETTING = "spark.payrisk.minSliceRows"
+_MIN_SLICE_ROWS = 5_000
 _SLICES_PER_PARTITION = 4
 _SAMPLES_PER_SLICE = 32
+_NARROW_ROW_BYTES = 32
 
 
 @dataclass(frozen=True)
@@ -36,26 +38,17 @@ def max_slices(spark: SparkSession) -> int:
 def sample_for_slicing(rows: DataFrame) -> Sample | None:
     """A sample of bounded size, or ``None`` if there are too few rows for any key to be hot."""
     spark = rows.sparkSession
+    least_rows = int(spark.conf.get(MIN_SLICE_ROWS_SETTING, str(_MIN_SLICE_ROWS)))
+    if estimated_bytes(rows) < 2 * least_rows * _NARROW_ROW_BYTES:
+        return None
     total = rows.count()
-    slice_rows = max(int(spark.conf.get(MIN_SLICE_ROWS_SETTING, "1000")), math.ceil(total / max_slices(spark)))
+    slice_rows = max(least_rows, math.ceil(total / max_slices(spark)))
     if total < 2 * slice_rows:
         return None
     per_slice = min(_SAMPLES_PER_SLICE, slice_rows)
     return Sample(rows.sample(fraction=per_slice / slice_rows, seed=0), per_slice)
 
 
-@dataclass(frozen=True)
-class Side:
-    """Either the hot values of a key column, of which there are at most ``max_slices``, or all the others."""
-
-    hot: bool
-    holds: Column
-
-    def of(self, rows: DataFrame) -> DataFrame:
-        """The rows, of any table with that column, whose key is on this side."""
-        return rows.where(self.holds)
-
-
 class HotKeys:
     """The hot values of one column, looked for when first needed."""
 
@@ -72,21 +65,15 @@ class HotKeys:
         filled = sample.rows.groupBy(self._hash).agg(F.floor(F.count("*") / sample.per_slice).alias("slices"))
         return dict(filled.where(F.col("slices") >= 2).collect())
 
-    def apart(self, plan: Callable[[Side], DataFrame]) -> DataFrame:
-        """The union of ``plan`` for the usual keys and, if there are any, for the hot ones.
 
-        Only the hot rows then pay for being sliced, and the others keep one partitioning through all steps.
-        """
-        if not self.slices_filled:
-            return plan(Side(False, F.lit(True)))
-        is_hot = self._hash.isin(list(self.slices_filled))
-        return plan(Side(False, ~is_hot)).unionByName(plan(Side(True, is_hot)))
+def estimated_bytes(rows: DataFrame) -> int:
+    """The size that Spark plans with: that of the files read, scaled to the columns that are kept."""
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether Spark's size estimate is within ``spark.sql.autoBroadcastJoinThreshold``."""
-    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= limit
+    return estimated_bytes(rows) <= rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
 
 
 def lookup_join(

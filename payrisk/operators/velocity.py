@@ -11,9 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from payrisk.functions.times import micros
-from payrisk.operators.ordering import fold_earlier
-from payrisk.operators.skew import HotKeys, Side
-from payrisk.sources.scratch import materialize
+from payrisk.operators.ordering import Slices, find_slices, fold_earlier
 
 VELOCITY_WINDOW = timedelta(hours=1)
 
@@ -21,6 +19,17 @@ VELOCITY_WINDOW = timedelta(hours=1)
 _HISTORY_ENTERS, _ROW_ENTERS, _LEAVES = range(3)
 
 
+def user_slices(
+    rows: DataFrame,
+    id_column: str = "transaction_id",
+    history: DataFrame | None = None,
+    window: timedelta = VELOCITY_WINDOW,
+) -> Slices:
+    """Where to cut the hot users' payments in time, for :func:`count_recent` and the per-user steps after it."""
+    entries = _entries(rows.select("user_id", "created_at", id_column), id_column, history)
+    return find_slices(_with_exits(entries, F.lit(True), window), ["user_id"], ["_at", "_phase", id_column])
+
+
 def count_recent(
     rows: DataFrame,
     name: str,
@@ -29,49 +38,49 @@ def count_recent(
     *,
     only: Column | None = None,
     history: DataFrame | None = None,
-    side: Side | None = None,
+    slices: Slices | None = None,
 ) -> DataFrame:
     """Add the number of the user's earlier rows that are at most ``window`` older.
 
     Earlier means before in ``(created_at, id_column)`` order. ``only`` limits which rows are counted.
     Payments in ``history`` count as well, up to and including the row's own instant. A row without a
-    time gets 0 and counts for no other. ``side`` limits the work to the hot or to the usual users.
+    time gets 0 and counts for no other. ``slices`` come from :func:`user_slices`.
     """
+    kept = [*rows.columns, name, *(["_slice"] if slices else [])]
+    slices = slices or user_slices(rows, id_column, history, window)
+    timeline = _entries(rows, id_column, history)
+    if only is not None:
+        timeline = timeline.withColumn("_step", F.when(only, F.col("_step")))
+    if slices.needed:
+        timeline = _with_exits(timeline, slices.is_hot, window)
+
+    made = fold_earlier(timeline, ["user_id"], ["_at", "_phase", id_column], {name: (F.sum, "_step")}, slices)
+    by_time = Window.partitionBy(*slices.within("user_id")).orderBy("_at")
+    too_old = by_time.rangeBetween(Window.unboundedPreceding, -micros(window) - 1)
+    left = F.count(F.when(~slices.is_hot, F.col("_step"))).over(too_old)
+    return made.withColumn(name, F.coalesce(name, F.lit(0)) - left).where(F.col("_phase") == _ROW_ENTERS).select(*kept)
+
+
+def velocity_1h(
+    rows: DataFrame, id_column: str = "transaction_id", history: DataFrame | None = None, slices: Slices | None = None
+) -> DataFrame:
+    """Add ``velocity_1h``, the number of the user's earlier payments in the past hour."""
+    return count_recent(rows, "velocity_1h", VELOCITY_WINDOW, id_column, history=history, slices=slices)
+
+
+def _entries(rows: DataFrame, id_column: str, history: DataFrame | None) -> DataFrame:
     entries = rows.withColumn("_phase", F.lit(_ROW_ENTERS))
     if history is not None:
         # Any id of the right type will do: it only lets a burst at one instant be sliced.
         tie_break = F.xxhash64("transaction_id").cast(rows.schema[id_column].dataType).alias(id_column)
         past = history.select("user_id", "created_at", tie_break, F.lit(_HISTORY_ENTERS).alias("_phase"))
         entries = entries.unionByName(past, allowMissingColumns=True)
-    counts = F.isnotnull("created_at") if only is None else F.isnotnull("created_at") & only
-    entries = entries.withColumns({"_at": F.unix_micros("created_at"), "_step": F.when(counts, 1)})
-    order = ["_at", "_phase", id_column]
-
-    def by_difference(usual: DataFrame) -> DataFrame:
-        user = Window.partitionBy("user_id")
-        made = user.orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-        left = user.orderBy("_at").rangeBetween(Window.unboundedPreceding, -micros(window) - 1)
-        so_far = usual.withColumn(name, F.count("_step").over(made))
-        return so_far.withColumn(name, F.col(name) - F.count("_step").over(left))
-
-    def by_running_total(hot: DataFrame) -> DataFrame:
-        leaving = {"_at": F.col("_at") + micros(window), "_phase": F.lit(_LEAVES), "_step": F.lit(-1)}
-        exits = hot.where(counts).select("user_id", *order).withColumns(leaving)
-        timeline = hot.unionByName(exits, allowMissingColumns=True)
-        return fold_earlier(timeline, ["user_id"], order, {name: (F.sum, "_step")}).fillna(0, [name])
+    return entries.withColumns({"_at": F.unix_micros("created_at"), "_step": F.when(F.isnotnull("created_at"), 1)})
 
-    def counted(users: Side) -> DataFrame:
-        totals = by_running_total(materialize(users.of(entries))) if users.hot else by_difference(users.of(entries))
-        return totals.where(F.col("_phase") == _ROW_ENTERS).select(*rows.columns, name)
 
-    return counted(side) if side else HotKeys(entries, "user_id").apart(counted)
-
-
-def velocity_1h(
-    rows: DataFrame,
-    id_column: str = "transaction_id",
-    history: DataFrame | None = None,
-    side: Side | None = None,
-) -> DataFrame:
-    """Add ``velocity_1h``, the number of the user's earlier payments in the past hour."""
-    return count_recent(rows, "velocity_1h", VELOCITY_WINDOW, id_column, history=history, side=side)
+def _with_exits(entries: DataFrame, leaves: Column, window: timedelta) -> DataFrame:
+    """The entries, and for each counted one that ``leaves`` a row that takes it off again ``window`` later."""
+    copies = F.when(leaves & F.isnotnull("_step"), F.lit([False, True])).otherwise(F.lit([False]))
+    on_exit = {"_at": F.col("_at") + micros(window), "_phase": _LEAVES, "_step": -1}
+    changed = {name: F.when(F.col("_is_exit"), value).otherwise(F.col(name)) for name, value in on_exit.items()}
+    return entries.withColumn("_is_exit", F.explode_outer(copies)).withColumns(changed)

@@ -1,27 +1,54 @@
 """Scoring requests batch after batch, each batch picking up where the last one ended."""
 
 from dataclasses import dataclass
-from datetime import timedelta
+from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from payrisk.functions.times import micros, shifted
+from payrisk.functions.times import DayRange, instant, shifted, utc_date
 from payrisk.ml.model import FraudModel, model_score
 from payrisk.operators.carried_risk import COUNTER_LIFETIME, COUNTERS, advance_counters, carried_risk_score
-from payrisk.operators.scoring import DEFAULT_POLICY, RiskPolicy, busiest_users, decide, risk_features
-from payrisk.operators.skew import Side
-from payrisk.operators.velocity import VELOCITY_WINDOW
-from payrisk.sources.stored import Snapshot, read_batches, write_batch
+from payrisk.operators.scoring import DEFAULT_POLICY, RiskPolicy, decide, risk_features
+from payrisk.operators.velocity import VELOCITY_WINDOW, user_slices
+from payrisk.sources.schemas import ddl
+from payrisk.sources.snapshot import Snapshot
+from payrisk.sources.stored import read_dated_batches, write_dated_batch
 
 # How long a lapsed counter is still kept, for requests that arrive late.
 LATE_ALLOWANCE = timedelta(hours=36)
 
+_EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
+
+
+@dataclass(frozen=True)
+class Period:
+    """The stretch of time in which stored rows bear on a batch of requests. Only this much history is read."""
+
+    first: datetime
+    last: datetime
+
+    @classmethod
+    def around(cls, requests: DataFrame) -> "Period":
+        """From an hour before the first request, for velocity, to a second after the last, for the ids issued."""
+        at = F.unix_micros("created_at")
+        first, last = (_EPOCH + timedelta(microseconds=end or 0) for end in requests.agg(F.min(at), F.max(at)).first())
+        return cls(first - VELOCITY_WINDOW, last + timedelta(seconds=1))
+
+    @property
+    def days(self) -> DayRange:
+        """The UTC days that the period touches."""
+        return DayRange(self.first.date(), self.last.date())
+
+    @property
+    def holds(self) -> Column:
+        """Whether a row's ``created_at`` lies in the period."""
+        return F.col("created_at").between(instant(self.first), instant(self.last))
+
 
 @dataclass(frozen=True)
 class DecisionLog:
-    """An append-only table of decisions, and the fraud counters that they leave behind.
+    """An append-only table of decisions by date, and the fraud counters that they leave behind.
 
     This state lives in tables rather than in per-user stream state, so a hot user's batch can be split over
     many tasks and no state value grows with the user's traffic. A batch counts once :meth:`commit` has
@@ -30,7 +57,7 @@ class DecisionLog:
 
     spark: SparkSession
     table_path: str
-    schema: str
+    columns: dict[str, str]
     state_path: str
     policy: RiskPolicy = DEFAULT_POLICY
 
@@ -39,46 +66,43 @@ class DecisionLog:
         """The counters of the users flagged recently."""
         return Snapshot(self.spark, self.state_path, COUNTERS)
 
-    def committed_batches(self) -> list[int]:
-        """The numbers of the batches that count."""
-        return [int(batch) for batch in self.counters.batches()]
+    def next_batch(self) -> int:
+        """The number after that of the last batch that counts."""
+        return self.counters.next_number()
 
-    def read(self) -> DataFrame:
-        """All committed decisions."""
-        return read_batches(self.spark, self.table_path, self.schema, max(self.committed_batches(), default=-1) + 1)
+    def read(self, period: Period | None = None) -> DataFrame:
+        """The committed decisions: all of them, or those on the requests of a period."""
+        return self._read(range(self.next_batch()), period)
 
     def decide(
         self,
         accepted: DataFrame,
         users: DataFrame,
-        nearby: Column,
+        period: Period,
         payments: DataFrame | None = None,
         model: FraudModel | None = None,
     ) -> DataFrame:
-        """Score and decide the accepted requests that have no decision yet; see :func:`time_span`.
+        """Score and decide accepted requests of the period, none of which has a decision yet.
 
         Earlier decisions and ``payments`` add to velocity. Without a model the fallback rules apply, on top
         of each user's counter. A late request meets the counter as it stands now.
         """
-        earlier = self.read().where(nearby)
-        history = earlier.select(F.col("request_id").cast("string").alias("transaction_id"), "user_id", "created_at")
+        history = self.read(period).selectExpr("string(request_id) AS transaction_id", "user_id", "created_at")
         if payments is not None:
-            history = history.union(payments.where(nearby).select(*history.columns))
-        undecided = accepted.join(earlier, "request_id", "left_anti")
-
-        def score(side: Side) -> DataFrame:
-            features = risk_features(undecided, users, self.policy, id_column="request_id", history=history, side=side)
-            if model:
-                return model_score(features, model, self.policy).withColumn("base_risk", F.lit(0))
-            counters = self.counters.read()
-            return carried_risk_score(features, self.policy, id_column="request_id", counters=counters, side=side)
-
-        return decide(busiest_users(accepted, history).apart(score), self.policy)
-
-    def append(self, decisions: DataFrame, batch: int) -> DataFrame:
+            history = history.union(payments.where(period.holds).select(*history.columns))
+        per_user = {"id_column": "request_id", "slices": user_slices(accepted, "request_id", history)}
+        features = risk_features(accepted, users, self.policy, history=history, **per_user)
+        if model:
+            scored = model_score(features, model, self.policy).withColumn("base_risk", F.lit(0))
+        else:
+            scored = carried_risk_score(features, self.policy, counters=self.counters.read(), **per_user)
+        return decide(scored, self.policy)
+
+    def append(self, decisions: DataFrame, period: Period, batch: int) -> DataFrame:
         """Store a batch of decisions and return it as read back."""
-        folder = write_batch(decisions.select(*StructType.fromDDL(self.schema).names), self.table_path, batch)
-        return self.spark.read.schema(self.schema).parquet(folder)
+        dated = decisions.select(*self.columns, utc_date("created_at").alias("date"))
+        write_dated_batch(dated, self.table_path, "date", batch)
+        return self._read(range(batch, batch + 1), period)
 
     def commit(self, decisions: DataFrame, batch: int) -> None:
         """Advance the counters by the batch's ``flagged`` rows, and let go of those that lapsed long ago."""
@@ -90,13 +114,7 @@ class DecisionLog:
 
         self.counters.merge(batch, advanced)
 
-
-def time_span(requests: DataFrame) -> Column:
-    """Whether a stored row is close enough in time to bear on the requests. Scans skip all other files."""
-    at = F.unix_micros("created_at")
-    first, last = requests.agg(F.min(at), F.max(at)).first()
-    if first is None:
-        return F.lit(False)
-    # Ids are handed out per second, so the rest of the last second matters too.
-    ends = (first - micros(VELOCITY_WINDOW), last + micros(timedelta(seconds=1)))
-    return F.col("created_at").between(*[F.timestamp_micros(F.lit(end)) for end in ends])
+    def _read(self, batches: range, period: Period | None) -> DataFrame:
+        days = period.days if period else DayRange()
+        rows = read_dated_batches(self.spark, self.table_path, ddl(self.columns), days, batches).drop("date")
+        return rows.where(period.holds) if period else rows

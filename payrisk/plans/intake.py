@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from payrisk.ml.registry import ModelRegistry
 from payrisk.operators import intake, payment_events
 from payrisk.operators.graph import fraud_edges
-from payrisk.plans.decision_log import DecisionLog, time_span
+from payrisk.plans.decision_log import DecisionLog, Period
 from payrisk.session import run_together
 from payrisk.sources.schemas import ddl
 from payrisk.sources.scratch import folder_or_scratch, materialize
@@ -64,17 +64,18 @@ def process_payment_requests(
     requests, users, merchants, history = read_tables(
         spark, data_dir, "payment_requests", "user_profiles", "merchants", "payments"
     )
-    log = DecisionLog(spark, f"{output}/payments", ddl(PROCESSED_PAYMENTS | _BOOKKEEPING), f"{output}/counters")
-    batch, nearby = len(log.committed_batches()), time_span(requests)
+    log = DecisionLog(spark, f"{output}/payments", PROCESSED_PAYMENTS | _BOOKKEEPING, f"{output}/counters")
+    batch, period = log.next_batch(), Period.around(requests)
 
-    issued = log.read().where(nearby)
-    rejected = read_batches(spark, f"{output}/quarantine", requests.schema, before=batch).where(nearby)
+    issued = log.read(period)
+    rejected = read_batches(spark, f"{output}/quarantine", requests.schema, before=batch).where(period.holds)
     seen = issued.select("request_id").union(rejected.select("request_id"))
     checked = materialize(intake.validate_payments(requests, users, merchants).join(seen, "request_id", "left_anti"))
     if not checked.isEmpty():
         accepted = materialize(intake.assign_payment_ids(checked.where("accepted").select(*requests.columns), issued))
-        decided = log.decide(accepted, users, nearby, history, model).withColumn("probability", F.round("probability", 4))
-        payments = log.append(decided.withColumnsRenamed(_STORED_AS), batch)
+        decided = log.decide(accepted, users, period, history, model)
+        rounded = decided.withColumn("probability", F.round("probability", 4))
+        payments = log.append(rounded.withColumnsRenamed(_STORED_AS), period, batch)
         _write_side_outputs(payments, checked.where("NOT accepted").drop("accepted"), output, batch)
         log.commit(payments.withColumnRenamed("is_fraud", "flagged"), batch)
     return log.read().select(*PROCESSED_PAYMENTS)

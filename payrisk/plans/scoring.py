@@ -8,29 +8,22 @@ from pyspark.sql import functions as F
 from payrisk.functions.numeric import money_total
 from payrisk.ml.evaluation import binary_metrics
 from payrisk.operators import payment_events, signals
-from payrisk.operators.carried_risk import carried_risk_score, live_counters, live_scores
+from payrisk.operators.carried_risk import carried_risk_score
 from payrisk.operators.frames import melt, one_row_each, stack
-from payrisk.operators.scoring import (
-    DEFAULT_POLICY,
-    RISK_FEATURES,
-    busiest_users,
-    decide,
-    review_queue,
-    risk_features,
-    rule_score,
-)
-from payrisk.operators.skew import Side
-from payrisk.operators.velocity import velocity_1h
+from payrisk.operators.ordering import Slices
+from payrisk.operators.risk_cache import live_counters, live_scores
+from payrisk.operators.scoring import DEFAULT_POLICY, RISK_FEATURES, decide, review_queue, risk_features, rule_score
+from payrisk.operators.velocity import user_slices, velocity_1h
 from payrisk.plans import DEFAULT_AS_OF
 from payrisk.sources.tables import read_table, read_tables
 
 _SCORED_COLUMNS = ("transaction_id", "user_id", "amount", "created_at")
 
 
-def stored_payment_features(spark: SparkSession, data_dir: str, *keep: str, side: Side | None = None) -> DataFrame:
+def stored_payment_features(spark: SparkSession, data_dir: str, *keep: str, slices: Slices | None = None) -> DataFrame:
     """The risk features of the stored payments of known users, beside the payment columns in ``keep``."""
     payments, users = read_tables(spark, data_dir, "payments", "user_profiles")
-    return risk_features(payments.select(*_SCORED_COLUMNS, *keep), users, side=side)
+    return risk_features(payments.select(*_SCORED_COLUMNS, *keep), users, slices=slices)
 
 
 def payment_risk_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,11 +39,8 @@ def payment_rule_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def payment_carried_risk_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rescore history by the fallback rules, where each flag raises the user's scores for 24 hours."""
-
-    def score(users: Side) -> DataFrame:
-        return carried_risk_score(stored_payment_features(spark, data_dir, side=users), keep=[], side=users)
-
-    scored = busiest_users(read_table(spark, data_dir, "payments")).apart(score)
+    slices = user_slices(read_table(spark, data_dir, "payments"))
+    scored = carried_risk_score(stored_payment_features(spark, data_dir, slices=slices), keep=[], slices=slices)
     return scored.select("transaction_id", "user_id", "rule_points", "base_risk", "score", "flagged")
 
 
@@ -62,20 +52,17 @@ def manual_review_queue(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scorer_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Judge the stored scores and both rule scorers against the fraud labels, in cases and in money."""
-
-    def score(users: Side) -> DataFrame:
-        features = stored_payment_features(spark, data_dir, "is_fraud", "fraud_score", side=users)
-        ruled = rule_score(features).withColumnRenamed("flagged", "flagged_by_rules")
-        return carried_risk_score(ruled, keep=["is_fraud", "amount", "fraud_score", "flagged_by_rules"], side=users)
-
-    scored = busiest_users(read_table(spark, data_dir, "payments")).apart(score)
-    judged = scored.withColumn("label", F.col("is_fraud").cast("int"))
+    slices = user_slices(read_table(spark, data_dir, "payments"))
+    features = stored_payment_features(spark, data_dir, "is_fraud", "fraud_score", slices=slices)
+    ruled = rule_score(features).withColumns({"by_rules": F.col("flagged"), "label": F.col("is_fraud").cast("int")})
+    scored = carried_risk_score(ruled, keep=["label", "amount", "fraud_score", "by_rules"], slices=slices)
     verdicts = {
         "stored": F.coalesce("fraud_score", F.lit(0)) >= DEFAULT_POLICY.flag_score,
-        "rules": F.col("flagged_by_rules"),
+        "rules": F.col("by_rules"),
         "carried": F.col("flagged"),
     }
-    predictions = melt(judged, verdicts, "scorer", ["label", "amount"]).withColumn("prediction", F.col("value").cast("int"))
+    judged = melt(scored, verdicts, "scorer", ["label", "amount"])
+    predictions = judged.withColumn("prediction", F.col("value").cast("int"))
     missed = money_total(F.when(F.col("label") > F.col("prediction"), F.col("amount")))
     metrics = one_row_each(binary_metrics(predictions, ["scorer"], missed_amount=missed), "scorer", verdicts)
     return metrics.select("scorer", "tp", "fp", "fn", "tn", "precision", "recall", "f1", "missed_amount").fillna(0)

@@ -18,8 +18,8 @@ from payrisk.session import run_together
 from payrisk.sources.compaction import compact_day_partitions, compact_table
 from payrisk.sources.schemas import ddl
 from payrisk.sources.scratch import folder_or_scratch, materialize
+from payrisk.sources.snapshot import Snapshot
 from payrisk.sources.stored import (
-    Snapshot,
     finish_replacement,
     read_stored,
     replace_day_partitions,

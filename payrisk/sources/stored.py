@@ -3,8 +3,7 @@
 Each table has one writer at a time.
 """
 
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Container, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -72,9 +71,23 @@ def write_dated_batch(
 
 def read_batches(spark: SparkSession, path: str, schema: Schema, before: int | None = None) -> DataFrame:
     """The rows stored by :func:`write_batch`: all of them, or those of the batches before a number."""
-    rows = read_stored(spark, path, schema)
-    if before is not None and "batch" in rows.columns:
-        rows = rows.where(F.col("batch") < before)
+    return _of_batches(read_stored(spark, path, schema), None if before is None else range(before))
+
+
+def read_dated_batches(
+    spark: SparkSession, path: str, schema: Schema, days: Container[date], batches: range | None = None
+) -> DataFrame:
+    """Some days' rows stored by :func:`write_dated_batch` under ``date``. Other days' folders are not even listed."""
+    dated = files.names_matching(spark, f"{path}/date=*")
+    folders = [f"{path}/{name}" for name in dated if date.fromisoformat(name.removeprefix("date=")) in days]
+    if not folders:
+        return small_table(spark, [], schema)
+    return _of_batches(spark.read.schema(schema).option("basePath", path).parquet(*folders), batches)
+
+
+def _of_batches(rows: DataFrame, batches: range | None) -> DataFrame:
+    if batches is not None and "batch" in rows.columns:
+        rows = rows.where(F.col("batch").between(batches.start, batches.stop - 1))
     return rows.drop("batch")
 
 
@@ -161,44 +174,3 @@ def finish_replacements_in(spark: SparkSession, parent: str) -> None:
 def _staging_path(path: str) -> str:
     parent, name = path.rstrip("/").rsplit("/", 1)
     return f"{parent}/_staging/{name}"
-
-
-@dataclass(frozen=True)
-class Snapshot:
-    """A summary table that batches update atomically and at most once each.
-
-    Versions take turns in a few slots. A slot counts once its commit file exists, which also names the
-    batches merged so far; until then readers and restarts see the previous version.
-    """
-
-    spark: SparkSession
-    path: str
-    schema: Schema
-
-    SLOTS = 3
-
-    def batches(self) -> list[str]:
-        """The batches merged so far, in order."""
-        commits = (files.read_json(self.spark, f"{self._slot(n)}/_commit.json") for n in range(self.SLOTS))
-        return max((commit["batches"] for commit in commits if commit), key=len, default=[])
-
-    def read(self) -> DataFrame:
-        """The current rows."""
-        return self._version(len(self.batches()))
-
-    def merge(self, batch: int | str, change: Callable[[DataFrame], DataFrame]) -> None:
-        """Publish ``change(current rows)``, unless this batch was merged before."""
-        merged = self.batches()
-        if str(batch) in merged:
-            return
-        slot = self._slot(len(merged) + 1)
-        change(self._version(len(merged))).write.mode("overwrite").parquet(slot)
-        files.create_json(self.spark, f"{slot}/_commit.json", {"batches": [*merged, str(batch)]})
-
-    def _version(self, number: int) -> DataFrame:
-        if number == 0:
-            return small_table(self.spark, [], self.schema)
-        return self.spark.read.schema(self.schema).parquet(self._slot(number))
-
-    def _slot(self, version: int) -> str:
-        return f"{self.path}/slot-{version % self.SLOTS}"

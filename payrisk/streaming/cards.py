@@ -1,9 +1,9 @@
 """Streams of the raw card feed. Its files must land in ``message_id`` order."""
 
-from datetime import datetime
+from datetime import date, datetime
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from payrisk.functions.text import strip
@@ -20,7 +20,8 @@ from payrisk.sources import card_feed
 from payrisk.sources.card_csv import export_scored_csv
 from payrisk.sources.schemas import ddl
 from payrisk.sources.scratch import folder_or_scratch, materialize
-from payrisk.sources.stored import Snapshot, read_batches, read_stored, write_batch, write_dated_batch, write_once
+from payrisk.sources.snapshot import Snapshot
+from payrisk.sources.stored import read_batches, read_dated_batches, write_batch, write_dated_batch, write_once
 from payrisk.sources.tables import read_table, stream_table
 from payrisk.streaming import run_batches
 
@@ -141,12 +142,12 @@ def stream_feed_drift(
     report = Snapshot(spark, f"{output}/drift_report", DRIFT_REPORT)
     history = with_features(read_table(spark, data_dir, "card_history"), as_of)
 
-    def retest(method: str, purchases: DataFrame, touched: Column, batch: int) -> DataFrame:
+    def retest(method: str, purchases: DataFrame, days: list[date], batch: int) -> DataFrame:
         features, count, test, statistic = _DRIFT_METHODS[method]
         baseline = write_once(count(history, features), f"{output}/{method}_baseline_counts")
         arrived, path = count(purchases, features, ["date"]), f"{output}/{method}_feed_counts"
         write_dated_batch(arrived, path, "date", batch)
-        batches = read_stored(spark, path, arrived.schema).where(touched)
+        batches = read_dated_batches(spark, path, arrived.schema, days)
         current = batches.groupBy("date", "feature", "value").agg(F.sum("count").alias("count"))
         tested = test(baseline, current, ["date"]).withColumnRenamed(statistic, "statistic")
         return tested.select("date", "feature", F.lit(method).alias("method"), "current_rows", "statistic", "drifted")
@@ -158,9 +159,8 @@ def stream_feed_drift(
             )
         )
         if days := [day for (day,) in purchases.select("date").distinct().collect()]:
-            touched = F.col("date").isin(days)
-            tests = run_together(spark, [partial(retest, method, purchases, touched, batch) for method in _DRIFT_METHODS])
-            report.merge(batch, lambda stored: stack([stored.where(~touched), *tests]))
+            tests = run_together(spark, [partial(retest, method, purchases, days, batch) for method in _DRIFT_METHODS])
+            report.merge(batch, lambda stored: stack([stored.where(~F.col("date").isin(days)), *tests]))
 
     messages = stream_table(spark, data_dir, "card_feed", files_per_batch)
     run_batches(messages.writeStream, update, output, "feed_drift", follow)

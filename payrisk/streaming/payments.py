@@ -6,11 +6,11 @@ from payrisk.operators import rollups
 from payrisk.operators.fact import FACT, payment_fact
 from payrisk.operators.intake import validate_payments
 from payrisk.operators.payment_events import route_events
-from payrisk.plans.decision_log import DecisionLog, time_span
+from payrisk.plans.decision_log import DecisionLog, Period
 from payrisk.plans.warehouse import category_summary, merge_category_batch
-from payrisk.sources.schemas import ddl
 from payrisk.sources.scratch import folder_or_scratch, materialize
-from payrisk.sources.stored import Snapshot, read_stored
+from payrisk.sources.snapshot import Snapshot
+from payrisk.sources.stored import read_stored
 from payrisk.sources.tables import read_tables, stream_table
 from payrisk.streaming import run_batches, run_stream
 
@@ -39,14 +39,17 @@ def stream_payment_scoring(
     decided against the state as it stands, and earlier decisions are never revised.
     """
     output = folder_or_scratch(spark, output_dir)
-    log = DecisionLog(spark, f"{output}/decisions", ddl(DECISIONS | {"created_at": "timestamp"}), f"{output}/counters")
+    log = DecisionLog(spark, f"{output}/decisions", DECISIONS | {"created_at": "timestamp"}, f"{output}/counters")
 
     def score(requests: DataFrame, batch: int) -> None:
-        if batch not in log.committed_batches():
-            users, merchants = _accounts(spark, data_dir)
-            checked = validate_payments(requests, users, merchants)
-            accepted = materialize(checked.where("accepted").select("request_id", "user_id", "amount", "created_at"))
-            log.commit(log.append(log.decide(accepted, users, time_span(accepted)), batch), batch)
+        if batch < log.next_batch():
+            return
+        users, merchants = _accounts(spark, data_dir)
+        period = Period.around(requests)
+        accepted = validate_payments(requests, users, merchants).where("accepted")
+        undecided = accepted.join(log.read(period), "request_id", "left_anti")
+        new = materialize(undecided.select("request_id", "user_id", "amount", "created_at"))
+        log.commit(log.append(log.decide(new, users, period), period, batch), batch)
 
     requests = stream_table(spark, data_dir, "payment_requests", files_per_batch)
     run_batches(requests.writeStream, score, output, "payment_scoring", follow)

@@ -13,7 +13,7 @@ from payrisk.plans.shared_sql import CHECKED_RECORDS, VALID_PURCHASES
 from payrisk.sources import files
 from payrisk.sources.card_csv import CSV_READ_OPTIONS
 from payrisk.sources.schemas import CARD_FEED, ddl
-from payrisk.sources.stored import Snapshot
+from payrisk.sources.snapshot import Snapshot
 from payrisk.streaming import cards, cards_sql, payments, payments_sql
 from tests.support import assert_same_rows, by_key, payment, records, run_sql, stopped_at, utc, write_table, write_tables
 

@@ -24,6 +24,8 @@ from payrisk.sources.scratch import materialize
 from payrisk.sources.tables import small_table
 
 FOREST_DEPTH = 10
+# The usual stopping tolerance of linear classifiers. Every further iteration is a pass over all rows.
+TOLERANCE = 1e-4
 # Frauds sit in the tails of a feature, which the default of 32 quantile bins cuts too coarsely.
 _TREE_BINS = 64
 _MIN_TASK_ROWS = 10_000
@@ -72,8 +74,8 @@ def mllib_penalty(examples: DataFrame, c: float) -> float:
 def train_logistic(examples: DataFrame, c: float = 1.0, max_iter: int = 100) -> LogisticRegressionModel:
     """Logistic regression with an intercept. The penalty applies to the features as they are given."""
     penalty = mllib_penalty(examples, c)
-    learner = LogisticRegression(regParam=penalty, maxIter=max_iter, standardization=False, family="binomial")
-    return learner.setWeightCol("weight").fit(_binary(examples))
+    learner = LogisticRegression(regParam=penalty, maxIter=max_iter, tol=TOLERANCE, standardization=False)
+    return learner.setFamily("binomial").setWeightCol("weight").fit(_binary(examples))
 
 
 def train_forest(

@@ -14,7 +14,7 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from payrisk.ml.classifiers import mllib_penalty
+from payrisk.ml.classifiers import TOLERANCE, mllib_penalty
 from payrisk.ml.sampling import SEED
 
 
@@ -30,14 +30,16 @@ class FourierMap:
     def transform(self, rows: DataFrame) -> DataFrame:
         """Replace ``features`` by their cosine and sine along each direction."""
         # RandomState gives the same numbers in every NumPy release, which a saved model relies on.
-        frequencies = np.random.RandomState(self.seed).normal(0, np.sqrt(2 * self.gamma), (self.inputs, self.directions))
+        random = np.random.RandomState(self.seed)
+        frequencies = random.normal(0, np.sqrt(2 * self.gamma), (self.inputs, self.directions))
 
         @F.arrow_udf("array<double>")
         def waves(vectors: pa.Array) -> pa.Array:
             points = vectors.flatten().to_numpy().reshape(len(vectors), self.inputs)
             angles = np.einsum("ri,id->rd", points, frequencies)
             mapped = np.hstack([np.cos(angles), np.sin(angles)]) / np.sqrt(self.directions)
-            return pa.ListArray.from_arrays(np.arange(len(points) + 1, dtype=np.int32) * mapped.shape[1], mapped.ravel())
+            offsets = np.arange(len(points) + 1, dtype=np.int32) * mapped.shape[1]
+            return pa.ListArray.from_arrays(offsets, mapped.ravel())
 
         return rows.withColumn("features", array_to_vector(waves(vector_to_array("features"))))
 
@@ -58,6 +60,6 @@ def train_svm(examples: DataFrame, c: float = 1.0, directions: int = 128, seed:
     """Fit on all examples, with a gamma of 1 over the feature count times the variance of all values."""
     values = examples.select(F.posexplode(vector_to_array("features")).alias("place", "value"))
     inputs, variance = values.agg(F.max("place") + 1, F.var_pop("value")).first()
-    learner = LinearSVC(regParam=mllib_penalty(examples, c), standardization=False, weightCol="weight")
+    learner = LinearSVC(regParam=mllib_penalty(examples, c), tol=TOLERANCE, standardization=False, weightCol="weight")
     feature_map = FourierMap(1 / (inputs * variance) if variance else 1.0, inputs, directions, seed)
     return KernelSvm(feature_map, learner.fit(feature_map.transform(examples)))

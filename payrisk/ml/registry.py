@@ -1,7 +1,7 @@
 """Numbered versions of a model in a folder."""
 
 from collections.abc import Mapping
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, field
 from functools import partial
 from typing import Any
 
@@ -39,6 +39,7 @@ class ModelRegistry:
 
     spark: SparkSession
     path: str
+    _restored: dict[int, FraudModel] = field(default_factory=dict, repr=False, compare=False)
 
     def register(
         self,
@@ -50,13 +51,14 @@ class ModelRegistry:
     ) -> int:
         """Save the model as a new version, with notes and tables that belong to it, and return the number.
 
-        With ``check_on`` the version only counts if, loaded again, it predicts those rows as before.
+        With ``check_on`` the version only counts if, loaded again, it scores those rows as before.
         """
         version = max(self._numbers(), default=0) + 1
         folder, is_kernel = self.folder(version), isinstance(model.classifier, KernelSvm)
         classifier = model.classifier.linear if is_kernel else model.classifier
-        classifier.write().session(self.spark).save(f"{folder}/classifier")
-        run_together(self.spark, [partial(rows.write.parquet, f"{folder}/{name}") for name, rows in (tables or {}).items()])
+        writes = [partial(rows.write.parquet, f"{folder}/{name}") for name, rows in (tables or {}).items()]
+        save = partial(classifier.write().session(self.spark).save, f"{folder}/classifier")
+        run_together(self.spark, [save, *writes])
         description = {
             "version": version,
             "stage": stage,
@@ -67,9 +69,9 @@ class ModelRegistry:
             "details": dict(details or {}),
         }
         if check_on is not None:
-            expected = model.score(check_on).select(*check_on.columns, F.col("prediction").alias("expected"))
-            if not self._restore(description).score(expected).where("prediction <> expected").isEmpty():
-                raise RuntimeError(f"The model saved in {folder} predicts differently once loaded")
+            expected = model.score(check_on).select(*check_on.columns, F.col(model.output).alias("expected"))
+            if not self._restore(description).score(expected).where(f"abs({model.output} - expected) > 1e-9").isEmpty():
+                raise RuntimeError(f"The model saved in {folder} scores differently once loaded")
         files.create_json(self.spark, f"{folder}/model.json", description)
         return version
 
@@ -89,11 +91,15 @@ class ModelRegistry:
         return f"{self.path}/version-{version}"
 
     def _restore(self, description: dict[str, Any]) -> FraudModel:
-        reader = _CLASSIFIERS[description["classifier"]].read().session(self.spark)
-        classifier = reader.load(f"{self.folder(description['version'])}/classifier")
-        if description["feature_map"]:
-            classifier = KernelSvm(FourierMap(**description["feature_map"]), classifier)
-        return FraudModel(FeatureEncoder(**description["encoder"]), classifier)
+        """The model in a version's folder. A version never changes, so it is read only once."""
+        version = description["version"]
+        if version not in self._restored:
+            reader = _CLASSIFIERS[description["classifier"]].read().session(self.spark)
+            classifier = reader.load(f"{self.folder(version)}/classifier")
+            if description["feature_map"]:
+                classifier = KernelSvm(FourierMap(**description["feature_map"]), classifier)
+            self._restored[version] = FraudModel(FeatureEncoder(**description["encoder"]), classifier)
+        return self._restored[version]
 
     def _numbers(self) -> list[int]:
         names = files.names_matching(self.spark, f"{self.path}/version-[0-9]*")

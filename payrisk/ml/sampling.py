@@ -14,7 +14,7 @@ from operator import or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from payrisk.operators.ordering import with_rank
+from payrisk.operators.ordering import fold_earlier, with_rank
 from payrisk.sources.scratch import materialize
 
 SEED = 42
@@ -71,9 +71,11 @@ def stratified_sample(
     # Lots of their own keep the sample independent of a later split with the same seed.
     draw_seed, shuffle_seed = f"draw-{seed}", f"shuffle-{seed}"
     sample = materialize(rows.where(_within_quota(rows, key, F.col(label), quotas, draw_seed)))
-    drawn = with_rank(sample, [label], [_lot(key, draw_seed), key], "draw")
-    shuffled = with_rank(sample.select(key), [], [_lot(key, shuffle_seed), key], "position")
-    return drawn.join(shuffled, key).withColumns({name: F.col(name).cast("int") for name in ("draw", "position")})
+    ahead = {"position": (F.sum, F.lit(1)), "draw": (F.sum, label)}
+    shuffled = fold_earlier(sample, [], [_lot(key, shuffle_seed), key], ahead).fillna(0, list(ahead))
+    rows_ahead, frauds_ahead = F.col("position"), F.col("draw")
+    ahead_in_class = F.when(F.col(label) == 1, frauds_ahead).otherwise(rows_ahead - frauds_ahead)
+    return shuffled.withColumns({"draw": (ahead_in_class + 1).cast("int"), "position": (rows_ahead + 1).cast("int")})
 
 
 def stratified_folds(rows: DataFrame, key: str, folds: int, label: str = "is_fraud", seed: int = SEED) -> DataFrame:

@@ -1,18 +1,20 @@
 """Drift of features between a baseline and current data.
 
-Both tests work on counts per feature and value. Counts are small where values repeat and add up across
-batches, so a stream can keep them. ``by`` names columns that split the current data, such as a date; each
-part is tested against the one baseline, which is never repeated for it.
+Both tests work on *counts*: rows of ``feature``, ``value`` and ``count``. They add up across batches, so a
+stream can keep them. Given ``days``, the current counts also have a ``date``, and each of these days is tested
+on its own against the one baseline, in the same pass.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
+from datetime import date
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from payrisk.functions.numeric import finite
-from payrisk.operators.frames import collected, melt, one_row_each, stack
-from payrisk.operators.ordering import find_slices, fold_earlier
+from payrisk.operators.frames import melt, named, one_row_each, stack
+from payrisk.operators.ordering import fold_earlier
 from payrisk.sources.scratch import materialize
 
 DRIFT_NUMBERS = ("ccn_len", "distance_km", "age", "amt", "trans_hour")
@@ -22,14 +24,19 @@ PSI_LIMIT = 0.1
 LEAST_SHARE = 1e-4
 
 
-def number_counts(rows: DataFrame, features: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
-    """The ``count`` of each ``feature`` and numeric ``value``; missing values are counted under null."""
-    return melt(rows, {name: finite(name) for name in features}, "feature", by).groupBy(*by, "feature", "value").count()
+def number_counts(rows: DataFrame, features: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
+    """The numeric features as counts, not yet added up; a missing value is null."""
+    return melt(rows, {name: finite(name) for name in features}, "feature", keep).withColumn("count", F.lit(1))
 
 
-def text_counts(rows: DataFrame, features: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
-    """The ``count`` of each ``feature`` and text ``value``, null included."""
-    return melt(rows, {name: F.col(name) for name in features}, "feature", by).groupBy(*by, "feature", "value").count()
+def text_counts(rows: DataFrame, features: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
+    """The text features as counts, not yet added up."""
+    return melt(rows, {name: F.col(name) for name in features}, "feature", keep).withColumn("count", F.lit(1))
+
+
+def added_up(counts: DataFrame) -> DataFrame:
+    """The same counts in as few rows as possible."""
+    return counts.groupBy(counts.drop("count").columns).agg(F.sum("count").alias("count"))
 
 
 def numeric_drift(
@@ -49,104 +56,74 @@ def categorical_drift(
 
 
 def kolmogorov_smirnov(
-    baseline: DataFrame, current: DataFrame, by: Sequence[str] = (), alpha: float = SIGNIFICANCE
+    baseline: DataFrame, current: DataFrame, days: Sequence[date] = (), alpha: float = SIGNIFICANCE
 ) -> DataFrame:
-    """The exact two-sample statistic and its asymptotic p-value, from :func:`number_counts`.
-
-    The current distribution is flat between its own values, so the greatest gap lies at or just below one
-    of them. One pass over both sides in value order finds the baseline's share at these points.
-    """
-    counts, sizes = _sides(baseline, current, by)
-    values = counts.where(F.isnotnull("value"))
-    slices = find_slices(values, ["feature"], ["value"])
-    below = {"current_below": (F.sum, "count")}
-    steps = fold_earlier(values.where("is_current"), [*by, "feature"], ["value"], below, slices)
-    # ``side`` orders one value's rows: just below it, the baseline's count of it, and at it.
-    probes = steps.withColumn("side", F.explode(F.lit([-1, 1]))).select(
-        *by,
-        "feature",
-        "value",
-        "side",
-        F.expr("coalesce(current_below, 0) + if(side > 0, count, 0) AS current_upto"),
-    )
-    line = stack([probes, values.where("NOT is_current").select("feature", "value", "count", F.lit(0).alias("side"))])
-    placed = fold_earlier(line, ["feature"], ["value", "side"], {"baseline_upto": (F.sum, "count")}, slices)
+    """The exact two-sample statistic and its asymptotic p-value, from :func:`number_counts`."""
+    samples = _Samples.of(baseline, current, days)
+    below = {f"{name}_below": (F.sum, name) for name in samples.names}
+    running = fold_earlier(samples.counts, ["feature"], ["value"], below).fillna(0, list(below))
+
+    def measures(name: str) -> dict[str, Column]:
+        expected, seen = (F.expr(f"try_divide({side}_below + {side}, {side}_rows)") for side in ("baseline", name))
+        return {"ks_statistic": F.max(F.abs(seen - expected))}
 
     n, m = F.col("baseline_rows"), F.col("current_rows")
-    gap = F.try_divide(F.coalesce("baseline_upto", F.lit(0)), n) - F.col("current_upto") / m
-    gaps = (
-        placed.where("side <> 0")
-        .join(F.broadcast(sizes), [*by, "feature"])
-        .groupBy(*by, "feature")
-        .agg(F.max(F.abs(gap)).alias("ks_statistic"))
-    )
     z = F.col("ks_statistic") * F.sqrt(F.try_divide(n.cast("double") * m, n + m))
-    return (
-        sizes.join(gaps, [*by, "feature"], "left")
-        .withColumn("p_value", _kolmogorov_tail(z))
-        .withColumn("drifted", F.col("p_value") < alpha)
-    )
+    tested = samples.measure(running, measures).withColumn("p_value", _kolmogorov_tail(z))
+    return tested.withColumn("drifted", F.col("p_value") < alpha)
 
 
 def population_stability(
-    baseline: DataFrame, current: DataFrame, by: Sequence[str] = (), limit: float = PSI_LIMIT
+    baseline: DataFrame, current: DataFrame, days: Sequence[date] = (), limit: float = PSI_LIMIT
 ) -> DataFrame:
-    """The population stability index from :func:`text_counts`. Shares are raised to ``LEAST_SHARE``.
-
-    The index starts from what it would be had every baseline value vanished, and each current value then
-    replaces its own term.
-    """
-    counts, sizes = _sides(baseline, current, by)
-    values = counts.where(F.isnotnull("value"))
-    least = F.lit(LEAST_SHARE)
-
-    def term(p: Column, q: Column) -> Column:
-        return (p - q) * F.log(p / q)
-
-    expected = (
-        values.where(~F.col("is_current"))
-        .join(F.broadcast(sizes.select("feature", "baseline_rows").distinct()), "feature")
-        .select("feature", "value", F.greatest(F.col("count") / F.col("baseline_rows"), least).alias("q"))
-    )
-    vanished = expected.groupBy("feature").agg(
-        F.sum(term(least, F.col("q"))).alias("start"), F.count("*").alias("baseline_values")
-    )
-    p, q = F.greatest(F.col("count") / F.col("current_rows"), least), F.coalesce("q", least)
-    observed = (
-        values.where("is_current")
-        .join(F.broadcast(sizes), [*by, "feature"])
-        .join(expected, ["feature", "value"], "left")
-        .groupBy(*by, "feature")
-        .agg(F.sum(term(p, q) - term(least, q)).alias("change"), F.count_if(F.isnull("q")).alias("new_values"))
-    )
-    psi = F.abs(F.col("start") + F.col("change"))
-    return (
-        sizes.join(vanished, "feature", "left")
-        .join(observed, [*by, "feature"], "left")
-        .fillna(0, ["baseline_values", "new_values"])
-        .select(
-            *sizes.columns,
-            (F.col("baseline_values") + F.col("new_values")).alias("distinct_values"),
-            psi.alias("psi"),
-            (psi >= limit).alias("drifted"),
-        )
-    )
-
-
-def _sides(baseline: DataFrame, current: DataFrame, by: Sequence[str]) -> tuple[DataFrame, DataFrame]:
-    """Both sides' counts in one stored table, and the number of present values on each side per test."""
-    counts = materialize(
-        stack([current.withColumn("is_current", F.lit(True)), baseline.withColumn("is_current", F.lit(False))])
-    )
-
-    def present(side: Column) -> Column:
-        return F.sum(F.when(side & F.isnotnull("value"), F.col("count")).otherwise(0))
-
-    sizes = counts.groupBy(*by, "feature").agg(
-        F.sum(present(~F.col("is_current"))).over(Window.partitionBy("feature")).alias("baseline_rows"),
-        present(F.col("is_current")).alias("current_rows"),
-    )
-    return counts, collected(sizes.dropna(subset=list(by)) if by else sizes)
+    """The population stability index from :func:`text_counts`. Shares are raised to ``LEAST_SHARE``."""
+    samples = _Samples.of(baseline, current, days)
+
+    def share(name: str) -> Column:
+        return F.when(F.col(f"{name}_rows") > 0, F.greatest(F.col(name) / F.col(f"{name}_rows"), F.lit(LEAST_SHARE)))
+
+    def measures(name: str) -> dict[str, Column]:
+        p, q = share(name), share("baseline")
+        return {"distinct_values": F.count_if(F.col("baseline") + F.col(name) > 0), "psi": F.sum((p - q) * F.ln(p / q))}
+
+    return samples.measure(samples.counts, measures).withColumn("drifted", F.col("psi") >= limit)
+
+
+@dataclass(frozen=True)
+class _Samples:
+    """One stored row per feature and value, with a count column for the baseline and each current sample."""
+
+    counts: DataFrame
+    day_of: dict[str, date | None]
+
+    @classmethod
+    def of(cls, baseline: DataFrame, current: DataFrame, days: Sequence[date]) -> "_Samples":
+        day_of = {f"current_{n}": day for n, day in enumerate(days or [None])}
+        members = {name: F.col("date") == day if day else ~F.col("is_baseline") for name, day in day_of.items()}
+        # Missing values count nowhere, but their row keeps a feature without any values in the result.
+        totals = {
+            name: F.sum(F.when(is_member & F.isnotnull("value"), F.col("count")).otherwise(0))
+            for name, is_member in {"baseline": F.col("is_baseline"), **members}.items()
+        }
+        both = stack([baseline.withColumn("is_baseline", F.lit(True)), current.withColumn("is_baseline", F.lit(False))])
+        return cls(materialize(both.groupBy("feature", "value").agg(*named(totals))), day_of)
+
+    @property
+    def names(self) -> list[str]:
+        return ["baseline", *self.day_of]
+
+    def measure(self, values: DataFrame, measures: Callable[[str], dict[str, Column]]) -> DataFrame:
+        """One row per feature and current sample with its aggregates, which may use each sample's ``<name>_rows``."""
+        sizes = self.counts.groupBy("feature").agg(*[F.sum(name).alias(f"{name}_rows") for name in self.names])
+
+        def result(name: str, day: date | None) -> Column:
+            rows = {"baseline_rows": F.max("baseline_rows"), "current_rows": F.max(f"{name}_rows")}
+            return F.struct(*named(({"date": F.lit(day)} if day else {}) | rows | measures(name)))
+
+        results = F.array(*[result(name, day) for name, day in self.day_of.items()]).alias("results")
+        # The sizes have one row per feature.
+        per_feature = values.join(F.broadcast(sizes), "feature").groupBy("feature").agg(results)
+        return per_feature.select("feature", F.inline("results"))
 
 
 def _kolmogorov_tail(z: Column) -> Column:

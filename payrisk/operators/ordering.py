@@ -12,7 +12,6 @@ from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 
 from payrisk.functions import ColumnLike, as_column
 from payrisk.operators.skew import fits_broadcast, sample_for_slicing
@@ -96,14 +95,19 @@ def find_slices(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnLike
         "place", F.row_number().over(in_group.orderBy("place")).alias("n"), F.count("*").over(in_group).alias("of")
     )
     is_cut = (F.col("n") % sample.per_slice == 0) & (F.col("n") + sample.per_slice <= F.col("of"))
-    in_order = numbered.where(is_cut).agg(F.sort_array(F.collect_list("place")).alias("cuts"))
+    of_hot_groups = numbered.where(F.col("of") >= sample.hot_from)
+    in_order = of_hot_groups.where(is_cut).agg(F.sort_array(F.collect_list("place")).alias("cuts"))
     cut_groups, cuts = in_order.select("cuts.group", F.transform("cuts", lambda cut: F.to_json(cut))).first()
 
+    # With one type for rows and cuts, in which every field may be null, no comparison needs a cast of its own.
+    place_type = places.schema["place"].dataType.simpleString()
+
     def level(stride: int) -> Column:
         listed = ",".join(cuts[stride - 1 :: 2 * stride])
-        return F.from_json(F.lit(f"[{listed}]"), ArrayType(places.schema["place"].dataType))
+        return F.from_json(F.lit(f"[{listed}]"), f"array<{place_type}>")
 
-    return Slices(group, place, cut_groups, [level(2**bit) for bit in reversed(range(len(cuts).bit_length()))])
+    levels = [level(2**bit) for bit in reversed(range(len(cuts).bit_length()))]
+    return Slices(group, place.cast(place_type), cut_groups, levels)
 
 
 def fold_earlier(

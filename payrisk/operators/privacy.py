@@ -14,8 +14,7 @@ from payrisk.operators.skew import HotKeys, lookup_join
 # How many years each kind of record is kept.
 RETENTION_YEARS = {"predictions": 2, "aggregates": 5, "audit": 7}
 
-# The columns that tie each table's rows to a user, directly or through a payment. Tables come before
-# those they depend on, so an erasure that stops midway can still trace whatever is left.
+# The columns that tie each table's rows to a user, directly or through a payment.
 ERASURE_LINKS = {
     "fraud_events": ("transaction_id",),
     "refunds": ("transaction_id",),
@@ -24,6 +23,9 @@ ERASURE_LINKS = {
     "payments": ("user_id",),
     "user_profiles": ("user_id",),
 }
+# The tables through which the others are traced. Erased last and in this order, they let an erasure that
+# stopped midway find whatever is left.
+ERASED_LAST = ("payments", "user_profiles")
 
 
 def pseudonymize(rows: DataFrame, hashed: Mapping[str, str], salt: str) -> DataFrame:

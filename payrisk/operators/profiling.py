@@ -1,13 +1,15 @@
 """Column profiles, histograms and class balance. Null, NaN and infinite numbers all count as missing."""
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from payrisk.functions.numeric import finite
-from payrisk.operators.frames import collected, melt, one_row_each, stack
-from payrisk.operators.ordering import fold_earlier
+from payrisk.operators.frames import collected, melt, named, one_row_each, stack
+from payrisk.operators.ordering import find_slices
 from payrisk.sources.scratch import materialize
 
 QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
@@ -37,38 +39,24 @@ def class_balance(rows: DataFrame, label: str = "is_fraud") -> DataFrame:
 
 
 def numeric_profile(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Completeness, mean, sample deviation, extremes and exact, interpolated quartiles of each column."""
+    """Completeness, mean, sample deviation, extremes and exact, interpolated quartiles of each column.
+
+    The distinct values are counted per slice first, so only the slices in which a quartile falls get sorted.
+    """
     values = melt(rows, {name: finite(name) for name in columns}, "column_name")
     counts = materialize(values.groupBy("column_name", "value").count())
-    value, count = F.col("value"), F.col("count")
-    present = F.sum(F.when(value.isNotNull(), count).otherwise(0))
-    totals = collected(
-        counts.groupBy("column_name").agg(
-            present.alias("present"),
-            ((F.sum(count) - present) * 100 / F.sum(count)).alias("missing_pct"),
-            F.when(F.count(value) == 1, F.min(value)).otherwise(F.try_divide(F.sum(value * count), present)).alias("mean"),
-            F.min(value).alias("min"),
-            F.max(value).alias("max"),
-        )
-    )
-    below = {"below": (F.sum, count)}
-    placed = fold_earlier(counts.where(value.isNotNull()), ["column_name"], ["value"], below).fillna(0, ["below"])
-
-    def value_at(place: Column) -> Column:
-        return F.max(F.when((place - F.col("below")).between(0, count - 1), value))
-
-    def quantile(fraction: float) -> Column:
-        place = (F.col("present") - 1) * fraction
-        lower, upper = value_at(F.floor(place)), value_at(F.ceil(place))
-        return lower + (upper - lower) * F.max(place - F.floor(place))
-
-    variance = F.try_divide(F.sum(count * F.pow(value - F.col("mean"), 2)), F.sum(count) - 1)
-    spread = (
-        placed.join(F.broadcast(totals), "column_name")
-        .groupBy("column_name")
-        .agg(F.sqrt(variance).alias("stddev"), *[quantile(share).alias(name) for name, share in QUARTILES.items()])
+    slices = find_slices(counts, ["column_name"], ["value"])
+    sliced = slices.numbered(counts)
+    layout = collected(_slice_layout(sliced), at_most=len(columns) + len(slices.cut_groups))
+
+    totals = layout.where("is_first").select("column_name", "present", "missing_pct", "mean", "min", "max")
+    squares = F.sum(F.col("count") * F.pow(F.col("value") - F.col("mean"), 2))
+    deviations = (
+        counts.join(F.broadcast(totals), "column_name")
+        .groupBy(totals.columns)
+        .agg(F.sqrt(F.try_divide(squares, F.col("present") - 1)).alias("stddev"))
     )
-    profile = one_row_each(totals.join(spread, "column_name", "left"), "column_name", columns)
+    profile = one_row_each(deviations.join(_quartiles(sliced, layout), "column_name", "left"), "column_name", columns)
     return profile.fillna(0, ["present"]).select(
         "column_name", "present", "missing_pct", "mean", "stddev", "min", *QUARTILES, "max"
     )
@@ -148,3 +136,44 @@ def feature_histograms(rows: DataFrame, features: Sequence[str], bins: int = 50)
             F.coalesce("count", F.lit(0)).alias("row_count"),
         )
     )
+
+
+def _slice_layout(counts: DataFrame) -> DataFrame:
+    """One row per slice: the places from ``start`` up to ``stop`` that its values take, and its column's totals."""
+    column, value, count = Window.partitionBy("column_name"), F.col("value"), F.col("count")
+    size = F.sum(F.when(value.isNotNull(), count).otherwise(0))
+    every, present, total = (F.sum(part).over(column) for part in (F.sum(count), size, F.sum(value * count)))
+    least, greatest = F.min(F.min(value)).over(column), F.max(F.max(value)).over(column)
+    stop = F.sum(size).over(column.orderBy("_slice"))
+    measures = {
+        "start": stop - size,
+        "stop": stop,
+        "is_first": F.row_number().over(column.orderBy("_slice")) == 1,
+        "present": present,
+        "missing_pct": (every - present) * 100 / every,
+        "mean": F.when(least == greatest, least).otherwise(F.try_divide(total, present)),
+        "min": least,
+        "max": greatest,
+    }
+    return counts.groupBy("column_name", "_slice").agg(*named(measures))
+
+
+def _quartiles(counts: DataFrame, layout: DataFrame) -> DataFrame:
+    places = {name: (F.col("present") - 1) * fraction for name, fraction in QUARTILES.items()}
+    start, stop = F.col("start"), F.col("stop")
+    wanted = layout.where(reduce(or_, [(start - 1 < place) & (place < stop) for place in places.values()]))
+    upto = F.sum("count").over(Window.partitionBy("column_name", "_slice").orderBy("value"))
+    placed = (
+        counts.where(F.isnotnull("value"))
+        .join(F.broadcast(wanted), ["column_name", "_slice"])
+        .withColumns({"start": start + upto - F.col("count"), "stop": start + upto})
+    )
+
+    def value_at(place: Column) -> Column:
+        return F.max(F.when((start <= place) & (place < stop), F.col("value")))
+
+    def interpolated(place: Column) -> Column:
+        lower, upper = value_at(F.floor(place)), value_at(F.ceil(place))
+        return lower + (upper - lower) * F.max(place - F.floor(place))
+
+    return placed.groupBy("column_name").agg(*[interpolated(place).alias(name) for name, place in places.items()])

@@ -1,6 +1,6 @@
 """Finding hot keys, and joins that spread them over many tasks.
 
-A key is hot when it holds more rows than one task should take. Hot keys are found in a sample whose size
+A key is hot when it would fill half a shuffle partition. Hot keys are found in a sample whose size
 depends only on ``spark.sql.shuffle.partitions``. The sample decides where rows go, never what comes out.
 """
 
@@ -18,21 +18,24 @@ from payrisk.sources.tables import small_table
 MIN_SLICE_ROWS_SETTING = "spark.payrisk.minSliceRows"
 _MIN_SLICE_ROWS = 5_000
 _SLICES_PER_PARTITION = 4
+# Slices reach partitions by hash, and only many of them fill a few partitions evenly.
+_MIN_SLICES = 128
 _SAMPLES_PER_SLICE = 32
 _NARROW_ROW_BYTES = 32
 
 
 @dataclass(frozen=True)
 class Sample:
-    """Sampled rows, of which ``per_slice`` stand for as much as one task should take of a single key."""
+    """Sampled rows. ``per_slice`` of them stand for one slice, and a key with ``hot_from`` or more is hot."""
 
     rows: DataFrame
     per_slice: int
+    hot_from: int
 
 
 def max_slices(spark: SparkSession) -> int:
     """Into how many slices a table is cut at most. This bounds every table of hot keys or cut points."""
-    return _SLICES_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(_MIN_SLICES, _SLICES_PER_PARTITION * _partitions(spark))
 
 
 def sample_for_slicing(rows: DataFrame) -> Sample | None:
@@ -46,7 +49,9 @@ def sample_for_slicing(rows: DataFrame) -> Sample | None:
     if total < 2 * slice_rows:
         return None
     per_slice = min(_SAMPLES_PER_SLICE, slice_rows)
-    return Sample(rows.sample(fraction=per_slice / slice_rows, seed=0), per_slice)
+    fraction, half_a_partition = per_slice / slice_rows, total / _partitions(spark) / 2
+    hot_from = max(2 * per_slice, round(fraction * half_a_partition))
+    return Sample(rows.sample(fraction=fraction, seed=0), per_slice, hot_from)
 
 
 class HotKeys:
@@ -62,8 +67,8 @@ class HotKeys:
         sample = sample_for_slicing(self._values)
         if sample is None:
             return {}
-        filled = sample.rows.groupBy(self._hash).agg(F.floor(F.count("*") / sample.per_slice).alias("slices"))
-        return dict(filled.where(F.col("slices") >= 2).collect())
+        hot = sample.rows.groupBy(self._hash).count().where(F.col("count") >= sample.hot_from)
+        return {key_hash: count // sample.per_slice for key_hash, count in hot.collect()}
 
 
 def estimated_bytes(rows: DataFrame) -> int:
@@ -104,3 +109,7 @@ def lookup_join(
     spread = salted(rows, lambda count: F.pmod(F.xxhash64(spread_by), count))
     repeated = salted(lookup, lambda count: F.explode(F.sequence(F.lit(0), count - 1)))
     return spread.join(repeated, [key, "_salt"], how).drop("_salt")
+
+
+def _partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))

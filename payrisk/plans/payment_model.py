@@ -75,8 +75,9 @@ def _train_and_register(features: DataFrame, registry: ModelRegistry, seed: int)
     rows = training_table(random_split(labelled, "transaction_id", seed=seed), "transaction_id")
     encoder = FeatureEncoder.unscaled(RISK_FEATURES)
     model = FraudModel(encoder, train_logistic(to_examples(rows.where("split = 'train'"), encoder), max_iter=1000))
-    accuracy = evaluation.binary_metrics(model.score(rows.where("split = 'test'"))).first().accuracy
-    version = registry.register(model, {"seed": seed, "test_accuracy": accuracy})
+    held_out = rows.where("split = 'test'")
+    accuracy = evaluation.binary_metrics(model.score(held_out)).first().accuracy
+    version = registry.register(model, {"seed": seed, "test_accuracy": accuracy}, check_on=held_out)
     _log.info("Payment model version %d has a test accuracy of %.4f", version, accuracy)
     return rows
 

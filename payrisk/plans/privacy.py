@@ -5,7 +5,7 @@ import os
 from datetime import datetime
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from payrisk.functions.times import as_utc, utc_month
@@ -54,7 +54,8 @@ def keep_records(rows: DataFrame, archive_dir: str, kind: str) -> None:
 def retention_purge(spark: SparkSession, archive_dir: str, as_of: datetime) -> DataFrame:
     """Remove from the archive the predictions, aggregates and audit records that have passed their period.
 
-    Only months that hold expired rows are rewritten. One row per kind says what went and what is left.
+    Months that have expired whole are emptied, and only the month of the limit is rewritten. One row per
+    kind says what went and what is left.
     """
     kinds = [kind for kind in privacy.RETENTION_YEARS if files.exists(spark, f"{archive_dir}/{kind}")]
     if not kinds:
@@ -72,14 +73,20 @@ def erase_closed_users(spark: SparkSession, store_dir: str) -> DataFrame:
     tables = {name: _every_column(spark, table_path(store_dir, name)) for name in privacy.ERASURE_LINKS}
     user_ids = materialize(privacy.closed_accounts(tables["user_profiles"]))
     payment_ids = materialize(privacy.payments_of(tables["payments"], user_ids))
+    survivors = privacy.erase_users(tables, user_ids, payment_ids)
 
-    counts = []
-    for name, survivors in privacy.erase_users(tables, user_ids, payment_ids).items():
-        erased = tables[name].count() - survivors.count()
-        if erased:
-            replace_rows(survivors, table_path(store_dir, name))
-        counts.append((name, erased))
-    report = small_table(spark, counts, "table_name string, erased_rows bigint")
+    def count_erased(name: str) -> int:
+        return tables[name].count() - survivors[name].count()
+
+    def rewrite(name: str) -> None:
+        if erased[name]:
+            replace_rows(survivors[name], table_path(store_dir, name))
+
+    erased = dict(zip(tables, run_together(spark, [partial(count_erased, name) for name in tables]), strict=True))
+    run_together(spark, [partial(rewrite, name) for name in tables if name not in privacy.ERASED_LAST])
+    for name in privacy.ERASED_LAST:
+        rewrite(name)
+    report = small_table(spark, erased.items(), "table_name string, erased_rows bigint")
     report.hint("rebalance").write.mode("append").parquet(f"{store_dir}/erasure_report")
     return report
 
@@ -88,16 +95,23 @@ def _purge(spark: SparkSession, path: str, kind: str, as_of: datetime) -> DataFr
     def times() -> DataFrame:
         return spark.read.schema("created_at timestamp, month string").parquet(path)
 
+    def purge_month(month: Row) -> None:
+        folder = f"{path}/month={month.month}"
+        rows = _every_column(spark, folder)
+        if month.expired == month.stored:
+            rows.limit(0).write.mode("overwrite").parquet(folder)
+        else:
+            replace_rows(privacy.apply_retention(rows, kind, as_of), folder)
+
     finish_replacements_in(spark, path)
-    expired = dict(times().where(privacy.is_expired(kind, as_of)).groupBy("month").count().collect())
-    for month in expired:
-        folder = f"{path}/month={month}"
-        replace_rows(privacy.apply_retention(_every_column(spark, folder), kind, as_of), folder)
+    counts = F.count("*").alias("stored"), F.count_if(privacy.is_expired(kind, as_of)).alias("expired")
+    months = times().groupBy("month").agg(*counts).where("expired > 0").collect()
+    run_together(spark, [partial(purge_month, month) for month in months])
     return collected(
         times().agg(
             F.lit(as_utc(as_of).date()).alias("as_of"),
             F.lit(kind).alias("kind"),
-            F.lit(sum(expired.values())).cast("bigint").alias("purged_rows"),
+            F.lit(sum(month.expired for month in months)).cast("bigint").alias("purged_rows"),
             F.count("*").alias("kept_rows"),
             F.min("created_at").alias("oldest_kept"),
         )

@@ -57,30 +57,22 @@ def nightly_fact_load(
     day: date | None = None,
     last_day: date | None = None,
     resume: bool = False,
+    days_at_once: int | None = None,
 ) -> DataFrame:
     """Load a day, a range of days or all history into the fact table, reconcile it, and return the table.
 
     Loading a day again replaces it. ``load_report`` gets each day's source and loaded counts; a day on
-    which they differ is reported as failed but stays loaded. ``resume`` starts after the last day of the
-    range that is already in the report.
+    which they differ is reported as failed but stays loaded. A long backfill can go ``days_at_once`` at a
+    time, and after a stop ``resume`` starts behind the last day of the range that is in the report.
     """
     output, days = folder_or_scratch(spark, output_dir), DayRange.of(day, last_day)
     if resume and (days := _unreported(spark, f"{output}/load_report", days)) is None:
         return read_fact(spark, output)
 
     payments, users, merchants = read_tables(spark, data_dir, *FACT_SOURCES)
-    load_fact(payment_fact(payments, users, merchants, days), output, days)
-    report = collected(
-        reconcile_counts(payments, read_fact(spark, output, days), days).select(
-            "date",
-            F.col("source_rows").alias("extracted"),
-            F.col("loaded_rows").alias("loaded"),
-            F.when(F.col("passed"), "succeeded").otherwise("failed").alias("status"),
-        )
-    )
-    replace_day_rows(report, f"{output}/load_report", days)
-    if failed := report.where("status = 'failed'").count():
-        _log.warning("%d days hold fewer rows than their source; see %s/load_report", failed, output)
+    for step in _steps(payments, days, days_at_once) if days_at_once else [days]:
+        load_fact(payment_fact(payments, users, merchants, step), output, step)
+        _report_load(payments, output, step)
     return read_fact(spark, output)
 
 
@@ -163,6 +155,28 @@ def category_stats_merge(spark: SparkSession, data_dir: str, output_dir: str | N
     return summary.read()
 
 
+def _steps(payments: DataFrame, days: DayRange, size: int) -> list[DayRange]:
+    """The whole range in consecutive parts, each with payments on at most ``size`` days."""
+    busy = payments.where(days.covers("created_at")).select(utc_date("created_at")).distinct()
+    starts = sorted(day for (day,) in busy.collect())[size::size]
+    ends = [start - timedelta(days=1) for start in starts]
+    return [DayRange(*limits) for limits in zip([days.first, *starts], [*ends, days.last], strict=True)]
+
+
+def _report_load(payments: DataFrame, output: str, days: DayRange) -> None:
+    report = collected(
+        reconcile_counts(payments, read_fact(payments.sparkSession, output, days), days).select(
+            "date",
+            F.col("source_rows").alias("extracted"),
+            F.col("loaded_rows").alias("loaded"),
+            F.when(F.col("passed"), "succeeded").otherwise("failed").alias("status"),
+        )
+    )
+    replace_day_rows(report, f"{output}/load_report", days)
+    if failed := report.where("status = 'failed'").collect():
+        _log.warning("%d days hold fewer rows than their source; see %s/load_report", len(failed), output)
+
+
 def _unreported(spark: SparkSession, report_path: str, days: DayRange) -> DayRange | None:
     """The part of the range after its last reported day; ``None`` if nothing is left."""
     finish_replacement(spark, report_path)

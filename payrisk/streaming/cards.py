@@ -2,6 +2,7 @@
 
 from datetime import date, datetime
 from functools import partial
+from itertools import batched
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,7 +16,7 @@ from payrisk.operators.card_store import unseen_purchases
 from payrisk.operators.frames import stack
 from payrisk.plans import DEFAULT_AS_OF
 from payrisk.plans.card_models import serving_model
-from payrisk.session import run_together
+from payrisk.session import STATE_ON_DISK, default_settings, run_together
 from payrisk.sources import card_feed
 from payrisk.sources.card_csv import export_scored_csv
 from payrisk.sources.schemas import ddl
@@ -38,6 +39,7 @@ SCORED_PURCHASES = {
     "prediction": "int",
     "alert": "boolean",
 }
+ALERT_COLUMNS = ("trans_num", "trans_date_trans_time", "category", "amt")
 DRIFT_REPORT = "date date, feature string, method string, current_rows bigint, statistic double, drifted boolean"
 
 # Each method's features, how their values are counted, its test, and the name of the test's statistic.
@@ -45,6 +47,8 @@ _DRIFT_METHODS = {
     "ks": (drift.DRIFT_NUMBERS, drift.number_counts, drift.kolmogorov_smirnov, "ks_statistic"),
     "psi": (drift.DRIFT_TEXT, drift.text_counts, drift.population_stability, "psi"),
 }
+# A test has a column per day, so a long backlog is tested in instalments.
+_DAYS_PER_TEST = 20
 
 
 def first_copies(messages: DataFrame) -> DataFrame:
@@ -78,7 +82,8 @@ def stream_card_dedup(
     output = folder_or_scratch(spark, output_dir)
     path = f"{output}/first_copies"
     writer = first_copies(stream_table(spark, data_dir, "card_feed", files_per_batch)).writeStream.outputMode("update")
-    run_batches(writer, lambda rows, batch: write_batch(rows, path, batch), output, "card_dedup", follow)
+    with default_settings(spark, STATE_ON_DISK):
+        run_batches(writer, lambda rows, batch: write_batch(rows, path, batch), output, "card_dedup", follow)
     return read_batches(spark, path, FIRST_COPIES)
 
 
@@ -102,19 +107,19 @@ def stream_card_scoring(
     model = serving_model(spark, data_dir, model_dir, as_of, own_dir=f"{output}/model")
 
     def score(messages: DataFrame, batch: int) -> None:
-        records = materialize(card_feed.validate_cards(card_feed.feed_records(messages)))
+        records, undecodable = card_feed.checked_once(messages)
         scored = materialize(predict_cards(card_feed.valid_purchases(records), model, as_of))
 
         def store_and_alert() -> None:
             unseen = unseen_purchases(scored, read_batches(spark, table, schema, before=batch))
             stored = write_batch(unseen.withColumn("alert", F.col("prediction") == 1), table, batch)
             alerts = spark.read.schema(schema).parquet(stored).where("alert")
-            write_batch(alerts.select("trans_num", "trans_date_trans_time", "category", "amt"), f"{output}/alerts", batch)
+            write_batch(alerts.select(*ALERT_COLUMNS), f"{output}/alerts", batch)
 
         sinks = [
             store_and_alert,
             partial(card_feed.archive_raw_json, messages, f"{output}/archive", batch),
-            partial(write_batch, card_feed.undecodable_messages(messages), f"{output}/undecodable_messages", batch),
+            partial(write_batch, undecodable, f"{output}/undecodable_messages", batch),
             partial(write_batch, records.where("NOT valid"), f"{output}/invalid_records", batch),
             partial(export_scored_csv, scored, f"{output}/scored_csv", batch),
         ]
@@ -144,13 +149,15 @@ def stream_feed_drift(
 
     def retest(method: str, purchases: DataFrame, days: list[date], batch: int) -> DataFrame:
         features, count, test, statistic = _DRIFT_METHODS[method]
-        baseline = write_once(count(history, features), f"{output}/{method}_baseline_counts")
-        arrived, path = count(purchases, features, ["date"]), f"{output}/{method}_feed_counts"
+        baseline = write_once(drift.added_up(count(history, features)), f"{output}/{method}_baseline_counts")
+        arrived, path = drift.added_up(count(purchases, features, ["date"])), f"{output}/{method}_feed_counts"
         write_dated_batch(arrived, path, "date", batch)
-        batches = read_dated_batches(spark, path, arrived.schema, days)
-        current = batches.groupBy("date", "feature", "value").agg(F.sum("count").alias("count"))
-        tested = test(baseline, current, ["date"]).withColumnRenamed(statistic, "statistic")
-        return tested.select("date", "feature", F.lit(method).alias("method"), "current_rows", "statistic", "drifted")
+        tested = stack(
+            test(baseline, read_dated_batches(spark, path, arrived.schema, some_days), some_days)
+            for some_days in batched(days, _DAYS_PER_TEST)
+        )
+        labels = {"method": F.lit(method), "statistic": F.col(statistic)}
+        return tested.withColumns(labels).select("date", "feature", "method", "current_rows", "statistic", "drifted")
 
     def update(messages: DataFrame, batch: int) -> None:
         purchases = materialize(

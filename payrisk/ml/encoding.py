@@ -71,7 +71,7 @@ def one_hot(column: str, values: Sequence[str]) -> Column:
 
 def standard_scale(column: str, mean: float | None, deviation: float | None) -> Column:
     """``(value - mean) / deviation``. A constant divides by 1; a missing value or mean gives 0."""
-    return F.coalesce((finite(column) - F.lit(mean)) / (deviation or 1.0), F.lit(0.0))
+    return F.coalesce(finite((F.col(column).cast("double") - F.lit(mean)) / (deviation or 1.0)), F.lit(0.0))
 
 
 def assemble_features(train: DataFrame, rows: DataFrame, columns: Sequence[str]) -> tuple[DataFrame, FeatureEncoder]:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from payrisk.functions.numeric import finite
 from payrisk.ml.neighbours import nearest_donors
 from payrisk.operators.frames import melt
+from payrisk.operators.skew import spread_out
 from payrisk.sources.scratch import materialize
 
 NEIGHBOURS = 5
@@ -30,7 +31,7 @@ def neighbour_fills(
     Features are compared unscaled. A gap without any donor takes the feature's training mean.
     """
     numbers = [finite(name).alias(name) for name in columns]
-    donors = materialize(train.select(key, *numbers))
+    donors = materialize(spread_out(train.select(key, *numbers)))
     missing = F.array_compact(F.array(*[F.when(F.isnull(name), place) for place, name in enumerate(columns)]))
     gaps = materialize(rows.select(key, *numbers).withColumn("target", F.explode(missing)))
     local_means = nearest_donors(donors, gaps, key, columns, k).groupBy(key, "target").agg(F.avg("value").alias("mean"))

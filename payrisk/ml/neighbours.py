@@ -77,7 +77,7 @@ class _CellMap:
         points = self._points(sample.rows.toArrow().to_pandas()) if sample else np.empty((0, len(features)))
         masks = _patterns(points)
         point_sets = [_thinned(points[masks == mask], target, k)[1] for target, mask in self._trees]
-        self._forest = KdForest(point_sets or [points], sample.per_slice if sample else 0, k)
+        self._forest = KdForest(point_sets or [points], sample.hot_from // 2 if sample else 0, k)
 
     def place_donors(self, batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         """Each donor once per feature that it can fill, with its cell."""

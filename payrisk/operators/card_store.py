@@ -3,26 +3,35 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from payrisk.operators.frames import stack
 from payrisk.operators.ordering import first_per_key
-from payrisk.operators.skew import fits_broadcast
+from payrisk.operators.skew import fits_broadcast, lookup_join
 from payrisk.sources.card_feed import FEED_ORDER
+from payrisk.sources.scratch import materialize
 
 
 def judge_bulk_rows(rows: DataFrame, stored: DataFrame) -> DataFrame:
     """Add the ``reject_reason`` of each exported row, null if the row belongs in the table.
 
-    A purchase number belongs to the row that is stored with it, or else to the lowest ``row_id``.
+    A purchase number belongs to the row that is stored with it, or else to the lowest ``row_id``. Only the
+    numbers that several rows claim are joined back, so while these are few the wide rows are not shuffled.
     """
     incomplete = F.when(F.isnull("trans_date_trans_time"), "missing_time").when(F.isnull("row_id"), "missing_row_id")
-
-    def claims(cards: DataFrame, is_new: bool) -> DataFrame:
-        return cards.where(F.isnotnull("trans_num")).select("trans_num", "row_id", F.lit(is_new).alias("_is_new"))
-
-    competing = claims(stored, False).union(claims(rows.where(incomplete.isNull()), True))
-    owners = first_per_key(competing, ["trans_num"], ["_is_new", "row_id"])
-    outbid = F.isnotnull("trans_num") & F.isnull("_is_new")
-    reason = F.coalesce(incomplete, F.when(outbid, "duplicate_trans_num"))
-    return rows.join(owners, ["trans_num", "row_id"], "left").select(*rows.columns, reason.alias("reject_reason"))
+    claims = [rows.where(incomplete.isNull()), stored.withColumn("_stored_id", F.col("row_id"))]
+    contested = materialize(
+        stack(claims)
+        .where(F.isnotnull("trans_num"))
+        .groupBy("trans_num")
+        .agg(
+            F.coalesce(F.min("_stored_id"), F.min("row_id")).alias("_owner"),
+            (F.min("row_id") < F.max("row_id")).alias("_is_contested"),
+        )
+        .where("_is_contested")
+    )
+    reason = F.coalesce(incomplete, F.when(F.col("row_id") != F.col("_owner"), "duplicate_trans_num"))
+    joined = lookup_join(rows, contested, "trans_num", "left", spread_by="row_id")
+    judged = joined.select(*rows.columns, reason.alias("reject_reason"))
+    return judged if fits_broadcast(contested) else materialize(judged)
 
 
 def unseen_purchases(purchases: DataFrame, stored: DataFrame) -> DataFrame:

@@ -37,14 +37,14 @@ def _leaders(edges: DataFrame, seed: int) -> DataFrame:
     adjacent = edges.toDF("vertex", "neighbour").union(edges.select("dst", "src"))
     degrees = adjacent.groupBy("neighbour").agg(F.count("*").alias("degree"))
     best = F.greatest(F.max(standing(F.col("degree"), "neighbour")), standing(F.count("*"), "vertex"))
-    return (
-        lookup_join(adjacent, degrees, "neighbour", spread_by="vertex").groupBy("vertex").agg(best["id"].alias("leader"))
-    )
+    with_degrees = lookup_join(adjacent, degrees, "neighbour", spread_by="vertex")
+    return with_degrees.groupBy("vertex").agg(best["id"].alias("leader"))
 
 
 def _contract(edges: DataFrame, leaders: DataFrame) -> DataFrame:
     moved = edges
     for end, other_end in (("src", "dst"), ("dst", "src")):
-        moved = lookup_join(moved, leaders.toDF(end, f"{end}_leader"), end, spread_by=other_end, hot=HotKeys(edges, end))
+        of_end = leaders.toDF(end, f"{end}_leader")
+        moved = lookup_join(moved, of_end, end, spread_by=other_end, hot=HotKeys(edges, end))
     ends = ("src_leader", "dst_leader")
     return moved.select(F.least(*ends).alias("src"), F.greatest(*ends).alias("dst")).where("src <> dst").distinct()

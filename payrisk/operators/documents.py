@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from payrisk.functions.json_text import string_members, typed_members
 from payrisk.functions.numeric import share
+from payrisk.operators.skew import spread_out
 
 # The default word lists for sentiment and refusals.
 POSITIVE_WORDS = ("thanks", "glad", "resolved", "happy")
@@ -21,7 +22,8 @@ def flatten_disputes(disputes: DataFrame) -> DataFrame:
     """
     shared = [name for name in disputes.columns if name not in ("dispute_id", "evidence")]
     json_type, value = F.col("_piece.type"), F.col("_piece.value")
-    return disputes.withColumn("_piece", F.explode_outer(typed_members("evidence"))).select(
+    pieces = spread_out(disputes).withColumn("_piece", F.explode_outer(typed_members("evidence")))
+    return pieces.select(
         "dispute_id",
         F.col("_piece.key").alias("evidence_key"),
         *shared,
@@ -41,8 +43,8 @@ def flatten_catalog(catalogs: DataFrame) -> DataFrame:
 
 def merchant_replies(disputes: DataFrame) -> DataFrame:
     """The ``merchant_reply`` of each dispute whose evidence holds one as text."""
-    replies = disputes.select("dispute_id", F.inline(F.array(string_members("evidence", "merchant_reply"))))
-    return replies.where(F.isnotnull("merchant_reply"))
+    reply = F.inline(F.array(string_members("evidence", "merchant_reply")))
+    return spread_out(disputes).select("dispute_id", reply).where(F.isnotnull("merchant_reply"))
 
 
 def text_descriptors(

@@ -61,7 +61,8 @@ def fraud_chains(fraud: DataFrame) -> DataFrame:
     pairs = fraud.groupBy("user_id", "merchant_id").agg(
         F.count("*").alias("parallel"), F.min("transaction_id").alias("edge"), F.max("transaction_id").alias("twin")
     )
-    pairs = materialize(lookup_join(pairs, materialize(users), "user_id", spread_by="merchant_id", hot=HotKeys(fraud, "user_id")))
+    hot_users = HotKeys(fraud, "user_id")
+    pairs = materialize(lookup_join(pairs, materialize(users), "user_id", spread_by="merchant_id", hot=hot_users))
 
     parallel, degree = F.col("parallel"), F.col("degree")
     # Of the lowest and the highest user who can lead on from a merchant, one differs from any given user.

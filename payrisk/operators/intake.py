@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from payrisk.functions.text import names_where
 from payrisk.functions.times import utc_digits
-from payrisk.operators.ordering import with_rank
+from payrisk.operators.ordering import find_slices, with_rank
 from payrisk.operators.skew import HotKeys, lookup_join
 
 # The currencies that payments may be made in.
@@ -43,20 +43,24 @@ def validate_payments(requests: DataFrame, users: DataFrame, merchants: DataFram
     return checked.select(*requests.columns, errors.alias("errors")).withColumn("accepted", F.size("errors") == 0)
 
 
-def assign_payment_ids(requests: DataFrame, issued: DataFrame | None = None) -> DataFrame:
-    """Add ``transaction_id`` and ``ordinal`` to distinct requests; both are null without a user.
+def assign_payment_ids(
+    requests: DataFrame, issued: DataFrame | None = None, skewed_like: DataFrame | None = None
+) -> DataFrame:
+    """Add ``transaction_id`` and ``ordinal`` to distinct requests, valid or not; both are null without a user.
 
     An id is made of the second and the end of the user id, so several requests can compete for one. They
     are numbered in time order and all but the first get their number appended. ``issued`` holds the
-    ``created_at``, ``user_id`` and ``ordinal`` of earlier requests, whose numbers are then skipped.
+    ``created_at``, ``user_id`` and ``ordinal`` of earlier requests, whose numbers are then skipped. Bursts
+    are looked for in ``skewed_like`` if that is cheaper to sample than the requests.
     """
     base_id = F.concat(F.lit("txn_"), utc_digits("created_at"), F.lit("_"), F.right("user_id", F.lit(4)))
     order = [F.unix_micros("created_at"), "request_id"]
-    numbered = with_rank(requests.withColumn("_base_id", base_id), ["_base_id"], order, "_number")
+    slices = find_slices((skewed_like or requests).withColumn("_base_id", base_id), ["_base_id"], order)
+    numbered = with_rank(requests.withColumn("_base_id", base_id), ["_base_id"], order, "_number", slices)
     number = F.col("_number")
     if issued is not None:
         taken = issued.groupBy(base_id.alias("_base_id")).agg(F.max("ordinal").alias("_taken"))
-        numbered = lookup_join(numbered, taken, "_base_id", "left", spread_by="request_id")
+        numbered = slices.join(numbered, taken, "_base_id", "left")
         number += F.coalesce("_taken", F.lit(0))
     suffix = F.when(number > 1, F.concat(F.lit("_"), number)).otherwise("")
     return numbered.select(

@@ -143,9 +143,11 @@ def fold_earlier(
     return opened.withColumns(folded(in_slice.orderBy("_is_row", *order))).where("_is_row").drop("_is_row")
 
 
-def with_rank(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnLike], name: str) -> DataFrame:
+def with_rank(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnLike], name: str, slices: Slices | None = None
+) -> DataFrame:
     """Number each group's rows from 1 along ``order``, as a bigint. No keys means the whole table."""
-    counted = fold_earlier(rows, keys, order, {name: (F.sum, F.lit(1))})
+    counted = fold_earlier(rows, keys, order, {name: (F.sum, F.lit(1))}, slices)
     return counted.withColumn(name, F.coalesce(name, F.lit(0)) + 1)
 
 

@@ -56,7 +56,9 @@ def audit_log(payments: DataFrame) -> DataFrame:
 
 def route_events(payments: DataFrame) -> DataFrame:
     """One JSON message per payment as ``key``, ``topic`` and ``value``, the layout of Spark's Kafka sink."""
-    body = F.struct("transaction_id", F.col("created_at").alias("timestamp"), "fraud_score", "is_fraud", *REQUEST_FIELDS)
+    body = F.struct(
+        "transaction_id", F.col("created_at").alias("timestamp"), "fraud_score", "is_fraud", *REQUEST_FIELDS
+    )
     return payments.select(
         F.col("transaction_id").alias("key"),
         F.when(F.col("is_fraud"), ALERT_TOPIC).otherwise(PAYMENT_TOPIC).alias("topic"),

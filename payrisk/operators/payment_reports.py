@@ -42,7 +42,9 @@ def payment_lookup(payments: DataFrame, users: DataFrame, merchants: DataFrame,
     )
 
 
-def payments_detailed(payments: DataFrame, users: DataFrame, merchants: DataFrame, fraud_events: DataFrame) -> DataFrame:
+def payments_detailed(
+    payments: DataFrame, users: DataFrame, merchants: DataFrame, fraud_events: DataFrame
+) -> DataFrame:
     """Each payment between known accounts with its user, its merchant and its number of fraud events."""
     payers = users.select("user_id", "email", F.col("name").alias("user_name"), F.col("country").alias("user_country"))
     payees = _merchant_details(merchants)
@@ -71,7 +73,15 @@ def list_payments(payments: DataFrame, limit: int = 20, offset: int = 0, is_frau
     if is_fraud is not None:
         payments = payments.where(F.col("is_fraud") == is_fraud)
     shown = payments.select(
-        "transaction_id", "user_id", "merchant_id", "amount", "currency", "status", "is_fraud", "fraud_score", "created_at"
+        "transaction_id",
+        "user_id",
+        "merchant_id",
+        "amount",
+        "currency",
+        "status",
+        "is_fraud",
+        "fraud_score",
+        "created_at",
     )
     newest = top_ranked(shown, [F.desc_nulls_last("created_at"), "transaction_id"], offset + limit, "position")
     return newest.where(F.col("position") > offset).select("position", *shown.columns)
@@ -141,16 +151,31 @@ def merchant_losses(
         "disputed_transactions": F.count_if("disputed"),
         "disputed_amount": money_total(F.when(F.col("disputed"), F.col("amount"))),
     }
-    per_merchant = (
-        payments.join(per_payment, "transaction_id", "left")
-        .groupBy("merchant_id")
-        .agg(*named(measures))
-    )
+    per_merchant = payments.join(per_payment, "transaction_id", "left").groupBy("merchant_id").agg(*named(measures))
     return merchants.join(per_merchant, "merchant_id", "left").select(
         "merchant_id", *[F.coalesce(name, F.lit(0)).alias(name) for name in measures]
     )
 
 
+def current_profiles(users: DataFrame, payments: DataFrame) -> DataFrame:
+    """Each user's payment count and mean amount as the payments give them, beside the stored ones.
+
+    Only payments that went through and are not labelled fraud say what is usual for a user.
+    """
+    usual = payments.where("status = 'succeeded' AND is_fraud IS NOT TRUE")
+    totals = usual.groupBy("user_id").agg(F.count("*").alias("payments"), money_total("amount").alias("total"))
+    count, mean = F.coalesce("payments", F.lit(0)), money_mean("total", "payments")
+    is_current = count.eqNullSafe(F.col("total_transactions")) & mean.eqNullSafe(F.col("avg_amount"))
+    return users.join(totals, "user_id", "left").select(
+        "user_id",
+        count.alias("total_transactions"),
+        mean.alias("avg_amount"),
+        F.col("total_transactions").alias("stored_total_transactions"),
+        F.col("avg_amount").alias("stored_avg_amount"),
+        (~is_current).alias("is_stale"),
+    )
+
+
 def fraud_overview(rows: DataFrame, label: str = "is_fraud") -> DataFrame:
     """One row with ``row_count``, ``fraud_rows`` and ``fraud_rate``. The label is true or 1 for fraud."""
     counts = rows.agg(F.count("*").alias("row_count"), F.count_if(F.col(label).cast("int") == 1).alias("fraud_rows"))

@@ -43,7 +43,15 @@ def pseudonymize_cards(cards: DataFrame, salt: str) -> DataFrame:
 def pseudonymize_payments(payments: DataFrame, salt: str) -> DataFrame:
     """Payments under hashed user ids. Only columns named here are let through."""
     kept = payments.select(
-        "transaction_id", "user_id", "merchant_id", "amount", "currency", "status", "card_last4", "is_fraud", "created_at"
+        "transaction_id",
+        "user_id",
+        "merchant_id",
+        "amount",
+        "currency",
+        "status",
+        "card_last4",
+        "is_fraud",
+        "created_at",
     )
     return pseudonymize(kept, {"user_id": "user_hash"}, salt)
 
@@ -83,6 +91,7 @@ def erase_users(
     for name, links in ERASURE_LINKS.items():
         table = kept = tables[name]
         for link in links:
-            kept = lookup_join(kept, erased[link], link, "left_anti", spread_by=table.columns[0], hot=HotKeys(table, link))
+            hot = HotKeys(table, link)
+            kept = lookup_join(kept, erased[link], link, "left_anti", spread_by=table.columns[0], hot=hot)
         survivors[name] = kept.select(*table.columns)
     return survivors

@@ -151,7 +151,8 @@ def _business_checks(as_of: datetime) -> list[Check]:
 
 def _orphans(name: str, children: DataFrame, parents: DataFrame, key: str) -> DataFrame:
     # Counting per key first sends a hot key through the join as a single row.
-    unmatched = children.groupBy(key).count().join(parents.select(key, F.lit(True).alias("known")), key, "left")
+    linked = children.where(F.isnotnull(key)).groupBy(key).count()
+    unmatched = linked.join(parents.select(key, F.lit(True).alias("known")), key, "left")
     violations = F.coalesce(F.sum(F.when(F.isnull("known"), F.col("count"))), F.lit(0))
     return run_checks({"children": unmatched}, [Check(name, "children", violations)])
 

@@ -86,11 +86,11 @@ def risk_features(
     return measured.withColumns({name: _points(holds, 1) for name, holds in flags.items()})
 
 
-def rule_score(features: DataFrame, policy: RiskPolicy = DEFAULT_POLICY) -> DataFrame:
-    """Score by the six rules: add ``score`` (capped at 100), ``probability``, ``flagged`` and ``rules``."""
+def rule_points(policy: RiskPolicy = DEFAULT_POLICY) -> dict[str, Column]:
+    """What each of the six rules adds to the score of a payment with the ``RISK_FEATURES``."""
     amount, average = F.col("amount"), F.col("avg_amount_user")
     raised_velocity = _points(F.col("velocity_1h") >= policy.raised_velocity, 20)
-    points = {
+    return {
         "high_amount": F.col("high_amount") * HIGH_AMOUNT_POINTS,
         "very_high_amount": _points(amount > policy.very_high_amount, 20),
         "unusual_amount": _points((average > 0) & (amount > average * policy.times_average), 25),
@@ -98,6 +98,11 @@ def rule_score(features: DataFrame, policy: RiskPolicy = DEFAULT_POLICY) -> Data
         "unusual_hour": F.col("unusual_hour") * 15,
         "new_user_amount": F.col("new_user") * _points(amount > policy.new_user_amount, 20),
     }
+
+
+def rule_score(features: DataFrame, policy: RiskPolicy = DEFAULT_POLICY) -> DataFrame:
+    """Score by the six rules: add ``score`` (capped at 100), ``probability``, ``flagged`` and ``rules``."""
+    points = rule_points(policy)
     triggered = names_where({rule: earned > 0 for rule, earned in points.items()})
     return with_score(features, F.least(sum(points.values()), F.lit(100)), policy).withColumn("rules", triggered)
 

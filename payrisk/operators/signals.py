@@ -9,7 +9,7 @@ from payrisk.functions.json_text import string_members
 from payrisk.functions.times import micros, utc_date
 from payrisk.operators.ordering import Slices, find_slices, fold_earlier
 from payrisk.operators.scoring import DEFAULT_POLICY
-from payrisk.operators.skew import HotKeys, lookup_join
+from payrisk.operators.skew import HotKeys, lookup_join, spread_out
 from payrisk.operators.velocity import count_recent, user_slices
 from payrisk.sources.scratch import materialize
 
@@ -80,7 +80,9 @@ def timing_flags(
 
 def address_reputation(fraud_events: DataFrame) -> DataFrame:
     """What past fraud events say about each ``ip_address``: ``exit_node``, ``high_risk``, ``ip_country``."""
-    sightings = fraud_events.select(
+    # Only a text that spells the key, plainly or with an escape, is worth parsing.
+    may_name_one = F.col("details").contains('"ip"') | F.col("details").contains("\\u")
+    sightings = spread_out(fraud_events.where(may_name_one)).select(
         "event_id", "rule_triggered", F.inline(F.array(string_members("details", "ip", "ip_country")))
     )
     rule = F.col("rule_triggered")

@@ -22,6 +22,8 @@ _SLICES_PER_PARTITION = 4
 _MIN_SLICES = 128
 _SAMPLES_PER_SLICE = 32
 _NARROW_ROW_BYTES = 32
+_MIN_TASK_BYTES = 128 * 1024
+_ROW_GROUP_BYTES = 128 * 1024**2
 
 
 @dataclass(frozen=True)
@@ -81,6 +83,18 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return estimated_bytes(rows) <= rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
 
 
+def spread_out(rows: DataFrame) -> DataFrame:
+    """Deal a modest input out to all cores, ahead of work that costs far more than a shuffle.
+
+    A few files or row groups are read by as few tasks. An input that fills every core is left as it is.
+    """
+    if rows.isStreaming:
+        return rows.repartition(_partitions(rows.sparkSession))
+    cores, size = rows.sparkSession.sparkContext.defaultParallelism, estimated_bytes(rows)
+    tasks = min(cores, size // _MIN_TASK_BYTES)
+    return rows.repartition(tasks) if tasks > 1 and size < cores * _ROW_GROUP_BYTES else rows
+
+
 def lookup_join(
     rows: DataFrame,
     lookup: DataFrame,

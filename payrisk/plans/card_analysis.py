@@ -9,9 +9,10 @@ from payrisk.functions.times import instant
 from payrisk.operators import card_reports, drift, profiling
 from payrisk.operators.card_features import with_features
 from payrisk.operators.correlation import correlation_matrix
+from payrisk.operators.skew import spread_out
 from payrisk.plans import DEFAULT_AS_OF
 from payrisk.sources.schemas import CARD_HISTORY
-from payrisk.sources.tables import read_table, table_path
+from payrisk.sources.tables import read_table
 
 TEXT_COLUMNS = tuple(name for name, data_type in CARD_HISTORY.items() if data_type == "string")
 NUMERIC_COLUMNS = tuple(
@@ -24,8 +25,8 @@ DEFAULT_CURRENT_FROM = datetime(2024, 2, 1, tzinfo=UTC)
 
 def daily_card_report(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
     """List the purchases of the day before ``as_of``, newest first, with the day's totals and fraud totals."""
-    # Read without the declared schema, so that a history which has been scored keeps its predictions.
-    return card_reports.daily_card_report(spark.read.parquet(table_path(data_dir, "card_history")), as_of)
+    cards = read_table(spark, data_dir, "card_history", optional=["prediction"])
+    return card_reports.daily_card_report(cards, as_of)
 
 
 def card_class_balance(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,7 +79,7 @@ def card_text_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def card_profile_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profile every column in one cheap pass, with estimated distinct counts and quartiles."""
-    return profiling.approximate_profile(_cards(spark, data_dir), NUMERIC_COLUMNS, TEXT_COLUMNS)
+    return profiling.approximate_profile(spread_out(_cards(spark, data_dir)), NUMERIC_COLUMNS, TEXT_COLUMNS)
 
 
 def card_numeric_drift(

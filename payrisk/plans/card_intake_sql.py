@@ -1,6 +1,15 @@
 """DuckDB statements of what the feed jobs in :mod:`payrisk.plans.card_intake` return."""
 
-from payrisk.plans.shared_sql import CHECKED_RECORDS, RAW_RECORDS, VALID_PURCHASES, readable_date, stripped, typed
+from payrisk.plans.shared_sql import (
+    CHECKED_RECORDS,
+    RAW_RECORDS,
+    VALID_PURCHASES,
+    half_up,
+    readable_date,
+    stripped,
+    typed,
+)
+from payrisk.sources.card_feed import RECORD_FIELDS
 
 DECODED_RECORDS = f"""
 SELECT message_id, position, coalesce({typed("cc_num")}, 0) AS cc_num, merchant, category, {typed("amt")} AS amt,
@@ -14,6 +23,12 @@ FROM ({RAW_RECORDS})"""
 RECORD_FAULTS = f"""
 SELECT message_id, position, trans_num, merchant, category, bad_fields, valid FROM ({CHECKED_RECORDS})"""
 
+FIELD_QUALITY = f"""
+SELECT CAST(received_at AS DATE) AS date, field, count(*) AS records,
+       count(*) FILTER (list_contains(bad_fields, field)) AS bad_records,
+       {half_up("100 * bad_records", "count(*)", 5)} AS bad_pct
+FROM (SELECT *, unnest({list(RECORD_FIELDS)}) AS field FROM ({CHECKED_RECORDS})) GROUP BY date, field"""
+
 NEW_PURCHASES = f"""
 SELECT trans_num, trans_date_trans_time, cc_num, merchant, category, amt, "first", "last", gender, street, city,
        state, zip, lat, "long", city_pop, job, {readable_date("dob")} AS dob, merch_lat, merch_long, is_fraud,

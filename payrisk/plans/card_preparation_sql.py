@@ -6,7 +6,8 @@ from payrisk.plans.card_preparation import LABEL_CODED, MODE_FILLED, NEIGHBOUR_F
 from payrisk.plans.shared_sql import CARD_FEATURES, finite, readable_date
 
 _CARDS = f"""
-SELECT *, coalesce(trans_date_trans_time::TIMESTAMP < TIMESTAMP '2024-02-12', false) AS is_train FROM ({CARD_FEATURES})"""
+SELECT *, coalesce(trans_date_trans_time::TIMESTAMP < TIMESTAMP '2024-02-12', false) AS is_train
+FROM ({CARD_FEATURES})"""
 
 MODEL_FEATURES = f"""
 SELECT row_id, cc_num, category, amt, ccn_len, bin, distance_km, age, trans_hour, is_fraud FROM ({CARD_FEATURES})"""
@@ -45,7 +46,9 @@ FROM (SELECT *, coalesce(own, fallback, 0) AS code
       FROM labels LEFT JOIN codes USING (feature, value) LEFT JOIN fallbacks USING (feature))
 GROUP BY row_id, dob"""
 
-_FILLED_COLUMNS = ", ".join(f"max(coalesce(value, usual)) FILTER (feature = '{name}') AS {name}" for name in MODE_FILLED)
+_FILLED_COLUMNS = ", ".join(
+    f"max(coalesce(value, usual)) FILTER (feature = '{name}') AS {name}" for name in MODE_FILLED
+)
 MODE_FILLS = f"""
 WITH labels AS (SELECT row_id, is_train, {text_values(MODE_FILLED)} FROM ({_CARDS})),
 modes AS (

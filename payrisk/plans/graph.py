@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from payrisk.operators import fraud_network as network
 from payrisk.operators import graph
 from payrisk.operators.frames import stack
-from payrisk.sources.scratch import folder_or_scratch
+from payrisk.sources.scratch import folder_or_scratch, materialize
 from payrisk.sources.stored import append_missing, read_stored
 from payrisk.sources.tables import monthly_batches, read_table, read_tables
 
@@ -14,9 +14,8 @@ EDGES = "id string, src string, dst string, created_at timestamp"
 VERTICES = "kind string, id string"
 
 
-def merge_graph_batch(payments: DataFrame, output_dir: str) -> None:
-    """Add a batch's frauds to the stored ``edges``, after creating those ``vertices`` that are absent."""
-    edges = graph.fraud_edges(payments)
+def merge_graph_batch(edges: DataFrame, output_dir: str) -> None:
+    """Add a batch of fraud edges to the stored ``edges``, after creating those ``vertices`` that are absent."""
     append_missing(graph.vertices(edges), f"{output_dir}/vertices", ["kind", "id"])
     stored_form = edges.select("transaction_id", "user_id", "merchant_id", "created_at")
     append_missing(stored_form.toDF("id", "src", "dst", "created_at"), f"{output_dir}/edges", ["id"])
@@ -31,7 +30,7 @@ def read_graph(spark: SparkSession, output_dir: str) -> DataFrame:
 def fraud_graph_merge(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Grow the stored fraud graph from the payments, a month at a time, and return it."""
     output = folder_or_scratch(spark, output_dir)
-    for _, batch in monthly_batches(read_table(spark, data_dir, "payments").where("is_fraud"), "created_at"):
+    for _, batch in monthly_batches(materialize(_fraud(spark, data_dir).drop("amount")), "created_at"):
         merge_graph_batch(batch, output)
     return read_graph(spark, output)
 
@@ -49,7 +48,7 @@ def fraud_network(spark: SparkSession, data_dir: str, depth: int = 3) -> DataFra
 
 def fraud_chains(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count for each user the chains of up to three fraud edges that lead to a merchant, with an example."""
-    return graph.fraud_chains(_fraud(spark, data_dir))
+    return graph.fraud_chains(materialize(_fraud(spark, data_dir).drop("amount", "created_at")))
 
 
 def top_fraud_users(spark: SparkSession, data_dir: str) -> DataFrame:

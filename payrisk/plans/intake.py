@@ -10,7 +10,6 @@ from payrisk.operators import intake, payment_events
 from payrisk.operators.graph import fraud_edges
 from payrisk.plans.decision_log import DecisionLog, Period
 from payrisk.session import run_together
-from payrisk.sources.schemas import ddl
 from payrisk.sources.scratch import folder_or_scratch, materialize
 from payrisk.sources.stored import read_batches, write_batch
 from payrisk.sources.tables import read_table, read_tables
@@ -33,6 +32,7 @@ PROCESSED_PAYMENTS = {
     "created_at": "timestamp",
 }
 _BOOKKEEPING = {"ordinal": "int", "velocity_1h": "bigint", "base_risk": "int"}
+_ISSUED = "request_id bigint, user_id string, created_at timestamp, ordinal int"
 _STORED_AS = {"flagged": "is_fraud", "score": "fraud_score", "probability": "ml_fraud_probability"}
 
 
@@ -45,8 +45,8 @@ def validate_payment_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 def assign_payment_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every request that names a user its payment id, numbering collisions within a second."""
     requests = read_table(spark, data_dir, "payment_requests").where(F.isnotnull("user_id"))
-    distinct = materialize(requests.select("request_id", "created_at", "user_id").distinct())
-    return intake.assign_payment_ids(distinct).select("request_id", "transaction_id", "ordinal")
+    distinct = requests.select("request_id", "created_at", "user_id").distinct()
+    return intake.assign_payment_ids(distinct, skewed_like=requests).select("request_id", "transaction_id", "ordinal")
 
 
 def process_payment_requests(
@@ -58,6 +58,8 @@ def process_payment_requests(
     ``payments``, ``quarantine`` (rejected requests with their errors), ``fraud_events``, ``documents``,
     ``audit``, ``messages`` (a folder per topic) and ``fraud_edges``. With ``model_dir`` the newest model
     there scores the requests instead of the fallback rules.
+
+    A rejected request uses up its id too, so every request has the id that :func:`assign_payment_ids` gives it.
     """
     output = folder_or_scratch(spark, output_dir)
     model = ModelRegistry(spark, model_dir).load() if model_dir else None
@@ -67,13 +69,12 @@ def process_payment_requests(
     log = DecisionLog(spark, f"{output}/payments", PROCESSED_PAYMENTS | _BOOKKEEPING, f"{output}/counters")
     batch, period = log.next_batch(), Period.around(requests)
 
-    issued = log.read(period)
-    rejected = read_batches(spark, f"{output}/quarantine", requests.schema, before=batch).where(period.holds)
-    seen = issued.select("request_id").union(rejected.select("request_id"))
-    checked = materialize(intake.validate_payments(requests, users, merchants).join(seen, "request_id", "left_anti"))
+    rejected = read_batches(spark, f"{output}/quarantine", _ISSUED, before=batch).where(period.holds)
+    seen = log.read(period).select(*rejected.columns).union(rejected)
+    new = intake.validate_payments(requests, users, merchants).join(seen, "request_id", "left_anti")
+    checked = materialize(intake.assign_payment_ids(new, seen, skewed_like=requests))
     if not checked.isEmpty():
-        accepted = materialize(intake.assign_payment_ids(checked.where("accepted").select(*requests.columns), issued))
-        decided = log.decide(accepted, users, period, history, model)
+        decided = log.decide(checked.where("accepted").drop("errors", "accepted"), users, period, history, model)
         rounded = decided.withColumn("probability", F.round("probability", 4))
         payments = log.append(rounded.withColumnsRenamed(_STORED_AS), period, batch)
         _write_side_outputs(payments, checked.where("NOT accepted").drop("accepted"), output, batch)

@@ -21,21 +21,16 @@ FROM (SELECT DISTINCT
 
 REQUEST_ERRORS = f"SELECT request_id, currency, device_type, errors, accepted FROM ({CHECKED_REQUESTS})"
 
-
-def _with_ids(requests: str) -> str:
-    return f"""
-    SELECT *, base || if(ordinal > 1, '_' || ordinal, '') AS transaction_id
-    FROM (SELECT *, CAST(row_number() OVER (PARTITION BY base ORDER BY created_at, request_id) AS INT) AS ordinal
-          FROM (SELECT *, 'txn_' || strftime(created_at::TIMESTAMP, '%Y%m%d%H%M%S') || '_' || right(user_id, 4) AS base
-                FROM ({requests})))"""
-
-
-PAYMENT_IDS = f"""
-SELECT request_id, transaction_id, ordinal
-FROM ({_with_ids("SELECT DISTINCT * FROM payment_requests WHERE user_id IS NOT NULL")})"""
+PAYMENT_IDS = """
+SELECT request_id, base || if(ordinal > 1, '_' || ordinal, '') AS transaction_id, ordinal
+FROM (SELECT *, CAST(row_number() OVER (PARTITION BY base ORDER BY created_at, request_id) AS INT) AS ordinal
+      FROM (SELECT DISTINCT request_id, created_at,
+                   'txn_' || strftime(created_at::TIMESTAMP, '%Y%m%d%H%M%S') || '_' || right(user_id, 4) AS base
+            FROM payment_requests WHERE user_id IS NOT NULL))"""
 
 PROCESSED_PAYMENTS = f"""
-WITH RECURSIVE requests AS MATERIALIZED ({_with_ids(f"SELECT * FROM ({CHECKED_REQUESTS}) WHERE accepted")}),
+WITH RECURSIVE requests AS MATERIALIZED (
+    SELECT * FROM ({CHECKED_REQUESTS}) JOIN ({PAYMENT_IDS}) USING (request_id) WHERE accepted),
 paced AS (
     SELECT r.*, u.avg_amount,
            (SELECT count(*) FROM requests e

@@ -21,7 +21,9 @@ from payrisk.sources.tables import read_table
 _log = logging.getLogger(__name__)
 
 
-def train_payment_model(spark: SparkSession, data_dir: str, model_dir: str | None = None, seed: int = SEED) -> DataFrame:
+def train_payment_model(
+    spark: SparkSession, data_dir: str, model_dir: str | None = None, seed: int = SEED
+) -> DataFrame:
     """Train and save the payment model, and give its probability for every labelled payment.
 
     The saved version records the order of the features and the accuracy on the held-out fifth.
@@ -62,9 +64,7 @@ def score_roc_curve(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_model_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Track the quality of the stored probabilities per day against the release gate."""
-    dated = _stored_predictions(spark, data_dir).where(F.isnotnull("date"))
-    gate = evaluation.model_gate(dated, ["date"]).join(evaluation.roc_auc(dated, ["date"]), "date")
-    return gate.select("date", "row_count", "accuracy", "f1", "auc", "passed")
+    return evaluation.daily_gate(_stored_predictions(spark, data_dir).where(F.isnotnull("date")))
 
 
 def _train_and_register(features: DataFrame, registry: ModelRegistry, seed: int) -> DataFrame:

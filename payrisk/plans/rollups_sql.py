@@ -27,7 +27,8 @@ FROM {_DATED} GROUP BY ALL"""
 
 HOURLY_PATTERNS = f"""
 SELECT *, fraud_rate > 30 AS suspicious,
-       if(fraud_rate > 30, lpad(CAST(hour AS VARCHAR), 2, '0') || 'h: ' || round(fraud_rate, 1) || '% fraud', NULL) AS label
+       if(fraud_rate > 30, lpad(CAST(hour AS VARCHAR), 2, '0') || 'h: ' || round(fraud_rate, 1) || '% fraud', NULL)
+           AS label
 FROM (SELECT date, CAST(hour(created_at) AS INT) AS hour, {_COUNT}, {_FRAUDS}, {FRAUD_RATE} AS fraud_rate,
              {MEAN_AMOUNT} AS avg_amount
       FROM {_DATED} GROUP BY ALL)"""

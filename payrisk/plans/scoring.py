@@ -5,14 +5,22 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from payrisk.functions.numeric import money_total
-from payrisk.ml.evaluation import binary_metrics
+from payrisk.ml.evaluation import backtest
 from payrisk.operators import payment_events, signals
 from payrisk.operators.carried_risk import carried_risk_score
-from payrisk.operators.frames import melt, one_row_each, stack
+from payrisk.operators.frames import stack
 from payrisk.operators.ordering import Slices
 from payrisk.operators.risk_cache import live_counters, live_scores
-from payrisk.operators.scoring import DEFAULT_POLICY, RISK_FEATURES, decide, review_queue, risk_features, rule_score
+from payrisk.operators.scoring import (
+    DEFAULT_POLICY,
+    RISK_FEATURES,
+    decide,
+    fallback_score,
+    review_queue,
+    risk_features,
+    rule_points,
+    rule_score,
+)
 from payrisk.operators.velocity import user_slices, velocity_1h
 from payrisk.plans import DEFAULT_AS_OF
 from payrisk.sources.tables import read_table, read_tables
@@ -37,6 +45,12 @@ def payment_rule_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return decided.select("transaction_id", "score", "probability", "flagged", "status", "band")
 
 
+def payment_fallback_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score and decide each payment as the service does with neither a model nor its counters at hand."""
+    decided = decide(fallback_score(stored_payment_features(spark, data_dir)))
+    return decided.select("transaction_id", "score", "probability", "flagged", "status")
+
+
 def payment_carried_risk_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rescore history by the fallback rules, where each flag raises the user's scores for 24 hours."""
     slices = user_slices(read_table(spark, data_dir, "payments"))
@@ -61,11 +75,13 @@ def scorer_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
         "rules": F.col("by_rules"),
         "carried": F.col("flagged"),
     }
-    judged = melt(scored, verdicts, "scorer", ["label", "amount"])
-    predictions = judged.withColumn("prediction", F.col("value").cast("int"))
-    missed = money_total(F.when(F.col("label") > F.col("prediction"), F.col("amount")))
-    metrics = one_row_each(binary_metrics(predictions, ["scorer"], missed_amount=missed), "scorer", verdicts)
-    return metrics.select("scorer", "tp", "fp", "fn", "tn", "precision", "recall", "f1", "missed_amount").fillna(0)
+    return backtest(scored, verdicts, "scorer")
+
+
+def rule_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Judge each of the six rules on its own against the fraud labels, to show which deserve their points."""
+    features = stored_payment_features(spark, data_dir, "is_fraud").withColumn("label", F.col("is_fraud").cast("int"))
+    return backtest(features, {rule: points > 0 for rule, points in rule_points().items()}, "rule")
 
 
 def emit_fraud_events(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -110,9 +126,11 @@ def payment_ip_risk_flags(spark: SparkSession, data_dir: str) -> DataFrame:
 JOBS = (
     payment_risk_features,
     payment_rule_scores,
+    payment_fallback_scores,
     payment_carried_risk_scores,
     manual_review_queue,
     scorer_backtest,
+    rule_backtest,
     emit_fraud_events,
     payment_documents,
     payment_audit_log,

@@ -36,6 +36,11 @@ SELECT transaction_id, score, score / 100 AS probability, score >= 70 AS flagged
        CASE WHEN score >= 70 THEN 'danger' WHEN score >= 40 THEN 'warning' ELSE 'success' END AS band
 FROM ({_RULED})"""
 
+FALLBACK_SCORES = f"""
+SELECT transaction_id, {FALLBACK_POINTS} AS score, score / 100 AS probability, score >= 70 AS flagged,
+       {STATUS} AS status
+FROM ({_PROFILED})"""
+
 CARRIED_RISK_SCORES = f"""
 WITH RECURSIVE points AS (
     SELECT transaction_id AS id, user_id, created_at, {FALLBACK_POINTS} AS rule_points
@@ -55,18 +60,31 @@ SELECT transaction_id, user_id, amount, created_at, score,
        ] IF name IS NOT NULL] AS rules
 FROM ({_RULED}) WHERE by_score OR by_amount"""
 
+_OUTCOMES = """
+       count(*) FILTER (is_fraud AND hit) AS tp, count(*) FILTER (NOT is_fraud AND hit) AS fp,
+       count(*) FILTER (is_fraud AND NOT hit) AS fn, count(*) FILTER (NOT is_fraud AND NOT hit) AS tn,
+       tp / greatest(tp + fp, 1) AS "precision", tp / greatest(tp + fn, 1) AS recall,
+       2 * tp / greatest(2 * tp + fp + fn, 1) AS f1,
+       coalesce(sum(amount) FILTER (is_fraud AND NOT hit), 0) AS missed_amount"""
+
 SCORER_OUTCOMES = f"""
 WITH verdicts AS (
     SELECT is_fraud, amount, unnest(['stored', 'rules', 'carried']) AS scorer,
            unnest([coalesce(fraud_score >= 70, false), r.score >= 70, c.flagged]) AS hit
     FROM ({_RULED}) r JOIN ({CARRIED_RISK_SCORES}) c USING (transaction_id))
-SELECT scorer, count(*) FILTER (is_fraud AND hit) AS tp, count(*) FILTER (NOT is_fraud AND hit) AS fp,
-       count(*) FILTER (is_fraud AND NOT hit) AS fn, count(*) FILTER (NOT is_fraud AND NOT hit) AS tn,
-       tp / greatest(tp + fp, 1) AS "precision", tp / greatest(tp + fn, 1) AS recall,
-       2 * tp / greatest(2 * tp + fp + fn, 1) AS f1,
-       coalesce(sum(amount) FILTER (is_fraud AND NOT hit), 0) AS missed_amount
+SELECT scorer, {_OUTCOMES}
 FROM (SELECT unnest(['stored', 'rules', 'carried']) AS scorer) LEFT JOIN verdicts USING (scorer) GROUP BY scorer"""
 
+RULE_OUTCOMES = f"""
+WITH verdicts AS (
+    SELECT is_fraud, amount,
+           unnest(['high_amount', 'very_high_amount', 'unusual_amount', 'velocity', 'unusual_hour',
+                   'new_user_amount']) AS rule,
+           unnest([amount > 500, amount > 1000, avg_amount > 0 AND amount > 3 * avg_amount, velocity_1h >= 3,
+                   coalesce(hour BETWEEN 3 AND 6, false), user_total_tx < 5 AND amount > 300]) AS hit
+    FROM ({_PROFILED}))
+SELECT rule, {_OUTCOMES} FROM verdicts GROUP BY rule"""
+
 FRAUD_EVENTS = f"""
 WITH frauds AS (SELECT * FROM ({_PACED}) WHERE is_fraud)
 SELECT transaction_id, 'amount_threshold_exceeded' AS rule_triggered, 'high' AS severity,
@@ -108,7 +126,8 @@ usual AS (
     GROUP BY p.transaction_id, e.device_type
     QUALIFY row_number() OVER (PARTITION BY p.transaction_id ORDER BY count(*) DESC, e.device_type) = 1)
 SELECT transaction_id,
-       card_last4 IS NOT NULL AND NOT EXISTS (FROM timed e WHERE {_EARLIER} AND e.card_last4 = p.card_last4) AS new_card,
+       card_last4 IS NOT NULL
+           AND NOT EXISTS (FROM timed e WHERE {_EARLIER} AND e.card_last4 = p.card_last4) AS new_card,
        category IS NOT NULL AND NOT EXISTS (FROM timed e WHERE {_EARLIER} AND e.category = p.category) AS new_category,
        coalesce(ip_address <> lag(ip_address) OVER (PARTITION BY user_id ORDER BY created_at, transaction_id), false)
            AS ip_changed,

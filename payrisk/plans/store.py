@@ -42,6 +42,11 @@ def merchant_loss_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return payment_reports.merchant_losses(*tables)
 
 
+def refresh_user_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Recompute the payment count and mean amount that scoring reads from each profile, and mark stale ones."""
+    return payment_reports.current_profiles(*read_tables(spark, data_dir, "user_profiles", "payments"))
+
+
 def payments_detailed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show each payment with its user, its merchant and its number of fraud events."""
     tables = read_tables(spark, data_dir, "payments", "user_profiles", "merchants", "fraud_events")
@@ -93,6 +98,7 @@ JOBS = (
     merchant_fraud_stats,
     top_merchants,
     merchant_loss_report,
+    refresh_user_profiles,
     payments_detailed,
     disputed_payment_lookup,
     list_payments_page,

@@ -26,6 +26,15 @@ SELECT merchant_id, CAST(row_number() OVER (ORDER BY s.total_amount DESC NULLS L
        fraud_transactions, CAST(coalesce(fraud_rate, 0) AS DECIMAL(5, 2)) AS fraud_rate
 FROM ({MERCHANT_FRAUD_STATS}) s QUALIFY rank <= 10"""
 
+CURRENT_PROFILES = f"""
+SELECT *, (total_transactions IS DISTINCT FROM stored_total_transactions)
+          OR (avg_amount IS DISTINCT FROM stored_avg_amount) AS is_stale
+FROM (
+    SELECT user_id, count(amount) AS total_transactions, {half_up("sum(amount)", "count(amount)", 15)} AS avg_amount,
+           u.total_transactions AS stored_total_transactions, u.avg_amount AS stored_avg_amount
+    FROM user_profiles u LEFT JOIN (FROM payments WHERE status = 'succeeded' AND is_fraud IS NOT TRUE) USING (user_id)
+    GROUP BY user_id, u.total_transactions, u.avg_amount)"""
+
 MERCHANT_LOSSES = """
 WITH volumes AS (
     SELECT merchant_id, count(*) AS payments, sum(amount) AS paid, sum(amount) FILTER (is_fraud) AS lost
@@ -63,7 +72,8 @@ WHERE transaction_id IN (SELECT transaction_id FROM disputes)"""
 
 PAYMENT_PAGES = """
 SELECT page,
-       CAST(row_number() OVER (PARTITION BY page ORDER BY created_at DESC NULLS LAST, transaction_id) AS INT) AS position,
+       CAST(row_number() OVER (PARTITION BY page ORDER BY created_at DESC NULLS LAST, transaction_id) AS INT)
+           AS position,
        transaction_id, user_id, merchant_id, amount, currency, status, is_fraud, fraud_score,
        created_at::TIMESTAMP AS created_at
 FROM (SELECT 'all' AS page, 0 AS skipped, * FROM payments UNION ALL SELECT 'fraud', 20, * FROM payments WHERE is_fraud)

@@ -31,6 +31,13 @@ def names_matching(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.globStatus(location) or [])
 
 
+def first_match(spark: SparkSession, pattern: str) -> str | None:
+    """The whole path of one thing that a glob matches, if there is any."""
+    file_system, location = locate(spark, pattern)
+    matches = file_system.globStatus(location)
+    return matches[0].getPath().toString() if matches else None
+
+
 def first_line(spark: SparkSession, path: str) -> str | None:
     """The first line of a text file, compressed or not; ``None`` if the file is empty."""
     file_system, location = locate(spark, path)

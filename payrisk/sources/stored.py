@@ -116,12 +116,13 @@ def replace_day_partitions(rows: DataFrame, path: str, days: DayRange, sort_by:
     spark = rows.sparkSession
     for month in files.names_matching(spark, f"{path}/month=*"):
         finish_replacements_in(spark, f"{path}/{month}")
-    outdated = {day for day in stored_days(spark, path) if day in days}
-    if outdated:
-        outdated -= {row.date for row in rows.select("date").distinct().collect()}
+    folders = [f"{path}/month={day:%Y-%m}/date={day}" for day in stored_days(spark, path) if day in days]
+    old_files = {folder: files.first_match(spark, f"{folder}/part-*") for folder in folders}
     write_day_partitions(rows, path, sort_by)
-    for day in outdated:
-        rows.drop("date").limit(0).write.mode("overwrite").parquet(f"{path}/month={day:%Y-%m}/date={day}")
+    # A day whose old files the write has left in place has no rows any more.
+    for folder, file in old_files.items():
+        if file and files.exists(spark, file):
+            rows.drop("date").limit(0).write.mode("overwrite").parquet(folder)
 
 
 def replace_day_rows(rows: DataFrame, path: str, days: DayRange) -> None:

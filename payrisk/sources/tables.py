@@ -17,9 +17,12 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One input table with its declared schema."""
-    return spark.read.schema(ddl(TABLES[name])).parquet(table_path(data_dir, name))
+def read_table(spark: SparkSession, data_dir: str, name: str, optional: Sequence[str] = ()) -> DataFrame:
+    """One input table with its declared schema, and with those ``optional`` columns that its files have."""
+    path = table_path(data_dir, name)
+    found = spark.read.parquet(path).dtypes if optional else []
+    extra = {column: data_type for column, data_type in found if column in optional}
+    return spark.read.schema(ddl(TABLES[name] | extra)).parquet(path)
 
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
@@ -27,9 +30,7 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
     return [read_table(spark, data_dir, name) for name in names]
 
 
-def stream_table(
-    spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None
-) -> DataFrame:
+def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
     """An input table as a stream of the files that land in it, oldest first."""
     reader = spark.readStream.schema(ddl(TABLES[name]))
     if files_per_batch:

@@ -8,11 +8,18 @@ from payrisk.session import build_session
 from tests.awkward import awkward_tables
 from tests.support import AS_IF_LARGE, Record, settings, write_tables
 
+SETTINGS = {
+    "spark.sql.shuffle.partitions": "8",
+    "spark.ui.showConsoleProgress": "false",
+    "spark.driver.memory": "6g",
+    # On a few hundred rows, no code runs long enough to repay the optimising compiler.
+    "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=768m -XX:+UseParallelGC",
+}
+
 
 @pytest.fixture(scope="session")
 def spark() -> SparkSession:
-    tuned = {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "6g", "spark.ui.showConsoleProgress": "false"}
-    session = build_session("payrisk-tests", "local[*]", tuned)
+    session = build_session("payrisk-tests", "local[*]", SETTINGS)
     session.sparkContext.setLogLevel("ERROR")
     return session
 

@@ -3,6 +3,7 @@
 import math
 import os
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 from datetime import UTC, datetime
 from decimal import Decimal
@@ -52,6 +53,16 @@ def settings(spark: SparkSession, changed: Mapping[str, str]) -> Iterator[None]:
                 spark.conf.set(name, value)
 
 
+def run_selected_jobs(request: pytest.FixtureRequest, run: Callable) -> dict[Callable, Future]:
+    """``run(job)`` for the ``job`` of every selected test that uses this fixture, several at a time.
+
+    One job on small tables leaves most cores idle. A job's error is raised when its result is asked for.
+    """
+    tests = [test for test in request.session.items if request.fixturename in test.fixturenames]
+    with ThreadPoolExecutor(max_workers=6) as pool:
+        return {job: pool.submit(run, job) for job in (test.callspec.params["job"] for test in tests)}
+
+
 class Stopped(Exception):
     """Stands for a job being killed."""
 

@@ -25,7 +25,9 @@ def database_url(spark, tmp_path) -> str:
 def test_every_value_survives_csv(spark, awkward, as_if_large, tmp_path):
     cards = awkward["card_history"]
     write_csv(frame(spark, "card_history", cards), f"{tmp_path}/with space")
-    expected = frame(spark, "card_history", [{name: value for name, value in row.items() if value != ""} for row in cards])
+    expected = frame(
+        spark, "card_history", [{name: value for name, value in row.items() if value != ""} for row in cards]
+    )
     assert_same_rows(read_cards_csv(spark, f"{tmp_path}/with space"), expected.withColumn("dob", read_date("dob")))
 
 

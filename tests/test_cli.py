@@ -8,7 +8,9 @@ from tests.support import assert_same_rows, run_sql
 
 
 def test_options_are_parsed_by_the_types_of_the_parameters():
-    options = cli.build_parser().parse_args(["nightly_fact_load", "--data-dir", "in", "--day", "2024-02-01", "--resume"])
+    options = cli.build_parser().parse_args(
+        ["nightly_fact_load", "--data-dir", "in", "--day", "2024-02-01", "--resume"]
+    )
     assert (options.day, options.last_day, options.resume) == (date(2024, 2, 1), None, True)
     options = cli.build_parser().parse_args(["reply_text_descriptors", "--data-dir", "in", "--refusal", "no", "never"])
     assert options.refusal == ["no", "never"]
@@ -25,7 +27,9 @@ def test_every_job_explains_itself(capsys):
 def test_a_job_runs_and_saves_its_result(spark, small_dir, tmp_path):
     target = str(tmp_path / "result")
     assert cli.main(["daily_stats", "--data-dir", small_dir, "--day", "2024-02-01", "--save-to", target]) == 0
-    assert_same_rows(spark.read.parquet(target), run_sql(small_dir, f"{rollups_sql.DAILY_STATS} HAVING date = '2024-02-01'"))
+    assert_same_rows(
+        spark.read.parquet(target), run_sql(small_dir, f"{rollups_sql.DAILY_STATS} HAVING date = '2024-02-01'")
+    )
 
 
 def test_quality_errors_fail_the_command(spark, awkward_dir):

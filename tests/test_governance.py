@@ -43,9 +43,13 @@ def test_a_purge_survives_a_stop_and_leaves_no_expired_row_on_disk(spark, tmp_pa
     privacy.retention_purge(spark, str(tmp_path), LEAP_DAY)
     again = by_key(privacy.retention_purge(spark, str(tmp_path), LEAP_DAY), "kind")
 
-    assert {kind: (row["purged_rows"], row["kept_rows"]) for kind, row in again.items()} == {"predictions": (0, 3), "audit": (0, 5)}
+    assert {
+        kind: (row["purged_rows"], row["kept_rows"]) for kind, row in again.items()
+    } == {"predictions": (0, 3), "audit": (0, 5)}
     assert again["predictions"]["oldest_kept"] == utc("2022-02-28 00:00")
-    assert_same_rows(spark.read.parquet(f"{tmp_path}/predictions").drop("month"), frame(spark, "payments", ARCHIVED[2:]))
+    assert_same_rows(
+        spark.read.parquet(f"{tmp_path}/predictions").drop("month"), frame(spark, "payments", ARCHIVED[2:])
+    )
     assert values_in_any_file(tmp_path / "predictions", "transaction_id") == {"on the limit", "recent", "undated"}
     assert recent_files == set(tmp_path.glob("*/month=2024-01/*"))
 
@@ -63,7 +67,9 @@ def test_an_erasure_survives_a_stop_and_leaves_no_trace_on_disk(spark, awkward,
     assert by_key(privacy.erase_closed_users(spark, store), "table_name", "erased_rows") == dict.fromkeys(tables, 0)
 
     for name, rows in tables.items():
-        survivors = [row for row in rows if row.get("user_id") not in closed and row.get("transaction_id") not in theirs]
+        survivors = [
+            row for row in rows if row.get("user_id") not in closed and row.get("transaction_id") not in theirs
+        ]
         assert 0 < len(survivors) < len(rows)
         assert_same_rows(read_table(spark, store, name), frame(spark, name, survivors))
     assert not values_in_any_file(tmp_path, "user_id") & closed

@@ -19,7 +19,9 @@ def sparse_payments(seed: int, frauds: int, others: int) -> list[dict]:
     def vertex() -> str:
         return "hub" if random.random() < 0.15 else str(random.randrange(70))
 
-    return [payment(f"p{n}", user_id=vertex(), merchant_id=vertex(), is_fraud=n < frauds) for n in range(frauds + others)]
+    return [
+        payment(f"p{n}", user_id=vertex(), merchant_id=vertex(), is_fraud=n < frauds) for n in range(frauds + others)
+    ]
 
 
 def distances(payments: list[dict], depth: int) -> dict[tuple[str, str], int]:
@@ -64,7 +66,9 @@ def test_chain_counts_equal_a_listing_of_all_chains(spark, as_if_large):
     chains = defaultdict(list)
     for first in edges:
         for second in (edge for edge in edges if edge["merchant_id"] == first["merchant_id"] and edge is not first):
-            for third in (edge for edge in edges if edge["user_id"] == second["user_id"] and edge not in (first, second)):
+            for third in (
+                edge for edge in edges if edge["user_id"] == second["user_id"] and edge not in (first, second)
+            ):
                 chains[first["user_id"]].append([edge["transaction_id"] for edge in (first, second, third)])
 
     found = by_key(graph.fraud_chains(graph.fraud_edges(frame(spark, "payments", edges))), "user_id")

@@ -1,12 +1,15 @@
 """Hot keys are spread over tasks, and spreading them changes no result."""
 
+from collections import Counter
+
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from payrisk.operators.ordering import UNSLICED, find_slices, first_per_key, fold_earlier, with_rank
 from payrisk.operators.skew import lookup_join, max_slices
-from tests.support import assert_same_rows, by_key, settings
+from payrisk.operators.velocity import velocity_1h
+from tests.support import assert_same_rows, by_key, records, settings
 
 ROWS = 6_000
 
@@ -68,3 +71,19 @@ def test_salted_joins_leave_no_task_with_the_whole_hot_key(spark, skewed):
         sizes = [task["count"] for task in joined.groupBy(F.spark_partition_id()).count().collect()]
     assert sum(sizes) == ROWS
     assert max(sizes) < ROWS / 4
+
+
+def test_a_lookup_reaches_every_slice_of_a_hot_key(spark, skewed):
+    lookup = spark.range(300).selectExpr("if(id = 0, 'hot', concat('key', id)) AS key", "id AS found")
+    slices = find_slices(skewed, ["key"], ["at", "id"])
+    joined = slices.join(slices.numbered(skewed), lookup, "key", "left").drop("_slice")
+    assert_same_rows(joined, skewed.join(lookup, "key", "left"))
+
+
+def test_velocity_spreads_a_burst_of_a_third_of_all_payments(spark, skewed):
+    payments = skewed.selectExpr("id", "coalesce(key, string(id)) AS user_id", "timestamp_seconds(at) AS created_at")
+    with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        paced = records(velocity_1h(payments, "id").withColumn("task", F.spark_partition_id()))
+    burst = {row["id"]: row["velocity_1h"] for row in paced if row["user_id"] == "hot"}
+    assert burst == {number: number // 3 for number in range(0, ROWS, 3)}
+    assert max(Counter(row["task"] for row in paced).values()) < ROWS / 4

@@ -38,7 +38,9 @@ def test_runs_in_instalments_with_a_stop_equal_one_run(spark, awkward, tmp_path)
     assert by_key(stored("messages"), "key", "topic") == topics
 
     rejected = run_sql(data, f"{intake_sql.REQUEST_ERRORS} WHERE NOT accepted")
-    assert by_key(stored("quarantine"), "request_id", "errors") == {row["request_id"]: row["errors"] for row in rejected}
+    assert by_key(stored("quarantine"), "request_id", "errors") == {
+        row["request_id"]: row["errors"] for row in rejected
+    }
 
     events = Counter((row["transaction_id"], row["rule_triggered"]) for row in records(stored("fraud_events")))
     large = {row["transaction_id"] for row in payments if row["is_fraud"] and row["amount"] > 500}
@@ -55,6 +57,15 @@ def test_a_late_request_does_not_reuse_an_issued_id(spark, tmp_path):
     assert by_key(stored, "request_id", "transaction_id") == {0: "txn_20240229101500_u1", 1: "txn_20240229101500_u1_2"}
 
 
+def test_a_rejected_request_uses_up_its_id_also_for_later_runs(spark, tmp_path):
+    data, output = write_tables(tmp_path / "data", ACCOUNTS), str(tmp_path / "out")
+    for amounts in ({1: "0", 2: "5", 3: "0"}, {4: "5"}):
+        requests = [payment("", "2024-02-29 10:15", amount, request_id=number) for number, amount in amounts.items()]
+        write_table(tmp_path / "data", "payment_requests", requests)
+        stored = by_key(process_payment_requests(spark, data, output), "request_id", "transaction_id")
+    assert stored == {2: "txn_20240229101500_u1_2", 4: "txn_20240229101500_u1_4"}
+
+
 def test_an_empty_model_folder_is_an_error(spark, small_dir, tmp_path):
     with pytest.raises(FileNotFoundError, match="No saved model"):
         process_payment_requests(spark, small_dir, model_dir=str(tmp_path))

@@ -24,7 +24,7 @@ from payrisk.sources import files
 from payrisk.sources.card_feed import feed_purchases
 from payrisk.sources.tables import small_table
 from tests.awkward import feed_body, feed_record
-from tests.support import assert_same_rows, by_key, frame, records, run_sql, stopped_at, write_tables
+from tests.support import assert_same_rows, by_key, frame, records, run_selected_jobs, run_sql, stopped_at, write_tables
 
 
 def auc(labels, scores) -> float:
@@ -46,6 +46,11 @@ def ring(spark):
     return small_table(spark, rows, "id int, x double, y double, label int").coalesce(1)
 
 
+@pytest.fixture(scope="module")
+def card_scores(request, spark, medium_dir):
+    return run_selected_jobs(request, lambda job: job(spark, medium_dir).toPandas())
+
+
 @pytest.mark.parametrize(
     ("job", "output", "threshold", "least_auc"),
     [
@@ -56,8 +61,8 @@ def ring(spark):
         (card_studies.explore_and_fit_card_model, "probability", 0.5, 0.72),
     ],
 )
-def test_card_models_rank_held_out_frauds(spark, medium_dir, splits, job, output, threshold, least_auc):
-    scored = job(spark, medium_dir).toPandas()
+def test_card_models_rank_held_out_frauds(card_scores, splits, job, output, threshold, least_auc):
+    scored = card_scores[job].result()
     assert len(scored) == len(splits) and dict(zip(scored.row_id, scored.split)) == splits
     assert np.isfinite(scored[output]).all()
     assert (scored.prediction == (scored[output] > threshold)).all()
@@ -105,6 +110,16 @@ def test_the_newest_complete_version_is_served(spark, ring, tmp_path):
     assert registry.register(model) == 4
 
 
+def test_a_model_that_loads_differently_is_not_registered(spark, ring, tmp_path, monkeypatch):
+    encoder, registry = FeatureEncoder.unscaled(["x"]), ModelRegistry(spark, str(tmp_path))
+    fitted = train_logistic(to_examples(ring, encoder))
+    monkeypatch.setattr(ModelRegistry, "_restore", lambda *_: FraudModel(FeatureEncoder.unscaled(["y"]), fitted))
+    with pytest.raises(RuntimeError, match="scores differently"):
+        registry.register(FraudModel(encoder, fitted), check_on=ring)
+    with pytest.raises(NoSavedModel):
+        registry.describe()
+
+
 def test_selection_registers_the_best_model_with_its_reports(spark, medium_dir, splits, tmp_path):
     ranking = by_key(card_models.train_and_select_card_model(spark, medium_dir, str(tmp_path)), "rank")
     ordered, test_rows = [ranking[rank] for rank in (1, 2, 3)], math.ceil(len(splits) / 5)
@@ -115,7 +130,9 @@ def test_selection_registers_the_best_model_with_its_reports(spark, medium_dir,
 
     registry = ModelRegistry(spark, str(tmp_path))
     assert (registry.describe()["stage"], registry.describe()["details"]) == ("staging", ranking[1])
-    cards = predict_cards(spark.read.parquet(f"{medium_dir}/card_history.parquet"), registry.load(), DEFAULT_AS_OF).toPandas()
+    cards = predict_cards(
+        spark.read.parquet(f"{medium_dir}/card_history.parquet"), registry.load(), DEFAULT_AS_OF
+    ).toPandas()
     held_out = cards[cards.row_id.map(splits) == "test"]
     assert auc(held_out.is_fraud, held_out.probability) == pytest.approx(ranking[1]["test_auc"])
     assert (held_out.is_fraud == held_out.prediction).mean() == pytest.approx(ranking[1]["test_accuracy"])
@@ -173,7 +190,9 @@ def test_grid_search(spark, medium_dir, tmp_path):
 
 
 def test_the_study_copes_with_awkward_rows(spark, awkward, awkward_dir, tmp_path):
-    probabilities = by_key(card_studies.explore_and_fit_card_model(spark, awkward_dir, str(tmp_path)), "row_id", "probability")
+    probabilities = by_key(
+        card_studies.explore_and_fit_card_model(spark, awkward_dir, str(tmp_path)), "row_id", "probability"
+    )
     assert probabilities.keys() == {row["row_id"] for row in awkward["card_history"] if row["is_fraud"] in (0, 1)}
     assert all(0 <= probability <= 1 for probability in probabilities.values())
     sizes = {"column_profile": 11, "class_balance": 2, "accuracy": 2, "confusion_matrices": 8}
@@ -192,6 +211,17 @@ def test_feed_predictions(spark, medium_dir, tmp_path):
     assert auc(actual, [row["probability"] for row in scored]) >= 0.75
     assert 2 * (actual * predicted).sum() / (actual + predicted).sum() >= 0.2
 
+    days = {row["message_id"]: row["received_at"].date() for row in run_sql(medium_dir, "FROM card_feed")}
+    outcomes = pd.DataFrame(scored).assign(actual=actual)
+    gate = by_key(card_models.card_feed_model_gate(spark, medium_dir, str(tmp_path)), "date")
+    for day, rows in outcomes.groupby(outcomes.message_id.map(days)):
+        judged = gate.pop(day)
+        assert judged["row_count"] == len(rows)
+        assert judged["accuracy"] == pytest.approx((rows.actual == rows.prediction).mean())
+        if rows.actual.nunique() == 2:
+            assert judged["auc"] == pytest.approx(auc(rows.actual, rows.probability))
+    assert not gate
+
     odd = [feed_record(category="never seen", dob="unknown", amt=9999.0, is_fraud=label) for label in (0, 1)]
     messages = frame(spark, "card_feed", [{"message_id": 1, "body": feed_body(*odd)}])
     first, second = predict_cards(feed_purchases(messages), model, DEFAULT_AS_OF).select("probability").collect()
@@ -228,7 +258,9 @@ def test_the_payment_model_is_linear_saved_and_falls_back_to_the_rules(spark, me
     assert requests.ml_fraud_probability.nunique() > 101
 
 
-@pytest.mark.parametrize(("tp", "fp", "fn", "tn", "passed"), [(17, 3, 3, 52, True), (17, 3, 3, 51, False), (0, 0, 0, 9, False)])
+@pytest.mark.parametrize(
+    ("tp", "fp", "fn", "tn", "passed"), [(17, 3, 3, 52, True), (17, 3, 3, 51, False), (0, 0, 0, 9, False)]
+)
 def test_the_gate_is_judged_on_exact_fractions(spark, tp, fp, fn, tn, passed):
     rows = [(1, 1)] * tp + [(0, 1)] * fp + [(1, 0)] * fn + [(0, 0)] * tn
     assert evaluation.model_gate(small_table(spark, rows, "label int, prediction int")).first().passed is passed

@@ -117,5 +117,7 @@ def test_neighbour_fills_equal_a_comparison_with_every_donor(spark, as_if_large,
         filled = donors[nearest, column].mean() if nearest.size else np.nanmean(donors[:, column])
         expected.append({"id": int(row), "feature": names[column], "filled": float(filled)})
 
-    rows = small_table(spark, [(n, *point) for n, point in enumerate(points)], "id bigint, a double, b double, c double, d double")
+    rows = small_table(
+        spark, [(n, *point) for n, point in enumerate(points)], "id bigint, a double, b double, c double, d double"
+    )
     assert_same_rows(neighbour_fills(rows.where("id < 1200"), rows, names, "id"), expected)

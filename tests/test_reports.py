@@ -17,7 +17,9 @@ from tests.support import assert_same_rows, by_key, frame, payment, records, run
 
 
 def evidence_rows(spark, evidence: str | None) -> dict:
-    rows = by_key(flatten_disputes(frame(spark, "disputes", [{"dispute_id": "d", "evidence": evidence}])), "evidence_key")
+    rows = by_key(
+        flatten_disputes(frame(spark, "disputes", [{"dispute_id": "d", "evidence": evidence}])), "evidence_key"
+    )
     return {
         key: (row["value_type"], row["value_text"], row["value_number"], json.loads(row["value_json"] or "null"))
         for key, row in rows.items()
@@ -46,7 +48,9 @@ def test_a_repeated_evidence_key_keeps_its_last_value(spark):
 
 
 # The broken documents are made up for the test.
-@pytest.mark.parametrize("evidence", [None, "", "{}", "null", '[{"a": 1}]', '"a"', '{"a": 1', '{"a": 1} x', "{'a': 1}", '{"a": 1}, {}'])
+@pytest.mark.parametrize(
+    "evidence", [None, "", "{}", "null", '[{"a": 1}]', '"a"', '{"a": 1', '{"a": 1} x', "{'a': 1}", '{"a": 1}, {}']
+)
 def test_unusable_evidence_keeps_one_empty_row(spark, evidence):
     assert evidence_rows(spark, evidence) == {None: (None, None, None, None)}
 
@@ -114,15 +118,21 @@ def test_the_approximate_profile_is_close(spark, request, tables):
 
 
 def test_correlations_merge_exactly_across_tasks(spark):
-    rows = spark.range(0, 900, 1, 9).selectExpr("1e15 + id AS huge", "-id AS falling", "0.1 AS constant", "id div 100 AS step")
+    rows = spark.range(0, 900, 1, 9).selectExpr(
+        "1e15 + id AS huge", "-id AS falling", "0.1 AS constant", "id div 100 AS step"
+    )
     matrix = correlation_matrix(rows, rows.columns).where("feature_a = 'huge'")
     step = math.sqrt(100**2 * (9**2 - 1) / (900**2 - 1))
     assert by_key(matrix, "feature_b", "r") == pytest.approx({"huge": 1, "falling": -1, "constant": None, "step": step})
 
 
 def test_drift_of_equal_disjoint_and_absent_values(spark):
-    baseline = spark.range(200).selectExpr("id % 7 AS same", "id % 7 AS moved", "id AS gone", "CAST(NULL AS INT) AS new")
-    current = spark.range(200).selectExpr("id % 7 AS same", "id % 7 + 7 AS moved", "CAST(NULL AS INT) AS gone", "id AS new")
+    baseline = spark.range(200).selectExpr(
+        "id % 7 AS same", "id % 7 AS moved", "id AS gone", "CAST(NULL AS INT) AS new"
+    )
+    current = spark.range(200).selectExpr(
+        "id % 7 AS same", "id % 7 + 7 AS moved", "CAST(NULL AS INT) AS gone", "id AS new"
+    )
     verdicts = {"same": False, "moved": True, "gone": None, "new": None}
     numbers = numeric_drift(baseline, current, baseline.columns)
     assert by_key(numbers, "feature", "ks_statistic") == {"same": 0, "moved": 1, "gone": None, "new": None}

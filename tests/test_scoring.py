@@ -58,7 +58,9 @@ def test_both_rule_sets_at_their_limits(spark):
     for n, (*_, rule_points, fallback_points) in enumerate(LIMIT_CASES):
         assert (by_rules[f"case{n}"]["score"], by_fallback[f"case{n}"]) == (rule_points, fallback_points + 2)
     decisions = [(by_rules[f"case{n}"]["status"], by_rules[f"case{n}"]["band"]) for n in (1, 3, 2, 6)]
-    assert decisions == [("succeeded", "success"), ("succeeded", "warning"), ("pending", "danger"), ("failed", "danger")]
+    assert decisions == [
+        ("succeeded", "success"), ("succeeded", "warning"), ("pending", "danger"), ("failed", "danger")
+    ]
 
 
 def test_thresholds_follow_the_policy(spark):
@@ -71,7 +73,9 @@ def test_thresholds_follow_the_policy(spark):
 @pytest.mark.parametrize(("pause", "score"), [(DAY - timedelta(microseconds=1), 70), (DAY, 65)])
 def test_five_flags_lift_65_points_until_they_lapse(spark, pause, score):
     noon = utc("2024-02-01 12:00")
-    rows = [(f"flag{n}", "u1", noon, 600, 100, 1, 1, 0) for n in range(5)] + [("next", "u1", noon + pause, 600, 0, 1, 1, 0)]
+    rows = [
+        (f"flag{n}", "u1", noon, 600, 100, 1, 1, 0) for n in range(5)
+    ] + [("next", "u1", noon + pause, 600, 0, 1, 1, 0)]
     assert by_key(carried_risk_score(small_table(spark, rows, FEATURES)), "transaction_id", "score")["next"] == score
 
 
@@ -85,7 +89,13 @@ def test_sliced_counters_equal_a_row_by_row_walk(spark, as_if_large, seed):
             heat = random.choice([0.05, 0.3, 0.7]) if random.random() < 0.02 else heat
             hits = [int(random.random() < (0.2 if user == "calm" else heat)) for _ in range(4)]
             rows.append((f"{user}-{n:04}", user, at, 100 * hits[0], 1, *hits[1:]))
-    state = {"hot": (90, start), "late": (45, start + 30 * DAY), "u1": (15, start - DAY), "u2": (15, start), "idle": (1, start)}
+    state = {
+        "hot": (90, start),
+        "late": (45, start + 30 * DAY),
+        "u1": (15, start - DAY),
+        "u2": (15, start),
+        "idle": (1, start),
+    }
     counters = small_table(spark, [(user, *kept) for user, kept in state.items()], COUNTERS)
 
     expected = {}

@@ -1,5 +1,6 @@
 """Stored tables and scratch space survive stops and reruns."""
 
+from datetime import date
 from pathlib import Path
 from urllib.parse import urlparse
 
@@ -9,6 +10,7 @@ from pyspark.sql.readwriter import DataFrameWriter
 from payrisk.session import run_together
 from payrisk.sources import files, stored
 from payrisk.sources.scratch import CHECKPOINT_SETTING, materialize, scratch_scope, shared_folder
+from payrisk.sources.snapshot import Snapshot
 from tests.support import stopped_at
 
 
@@ -29,6 +31,27 @@ def test_a_repeated_batch_replaces_itself(spark, tmp_path):
     assert stored.read_batches(spark, f"{tmp_path}/t", "id bigint", before=1).collect() == [(0,)]
 
 
+def test_dated_batches_are_read_by_day_and_number(spark, tmp_path):
+    table, second = f"{tmp_path}/t", date(2024, 2, 2)
+    for batch in (0, 1):
+        rows = spark.range(2).selectExpr(f"{10 * batch} + id AS id", "DATE '2024-02-01' + int(id) AS date")
+        stored.write_dated_batch(rows, table, "date", batch)
+    one_day = stored.read_dated_batches(spark, table, "id bigint", [second])
+    assert sorted(one_day.collect()) == [(1, second), (11, second)]
+    assert all(f"date={second}" in file for file in one_day.inputFiles())
+    assert stored.read_dated_batches(spark, table, "id bigint", [second], range(1)).collect() == [(1, second)]
+    assert stored.read_dated_batches(spark, table, "id bigint", []).isEmpty()
+
+
+def test_a_snapshot_merges_numbered_batches_once_and_its_records_do_not_grow(spark, tmp_path):
+    snapshot = Snapshot(spark, str(tmp_path), "id bigint")
+    for batch in (0, 1, 1, 2, 0, 4):
+        snapshot.merge(batch, spark.range(batch, batch + 1).union)
+    assert sorted(row.id for row in snapshot.read().collect()) == [0, 1, 2, 4]
+    assert snapshot.next_number() == 5
+    assert len({record.stat().st_size for record in tmp_path.glob("*/_commit.json")}) == 1
+
+
 def test_a_replacement_that_stopped_is_finished_from_its_staged_rows(spark, tmp_path):
     table = f"{tmp_path}/t"
     spark.range(4).write.parquet(table)

@@ -1,21 +1,29 @@
 """Streams give the same result over several batches, with a stop in the middle of one and a restart."""
 
 import json
-from datetime import timedelta
 from decimal import Decimal
 from random import Random
 
 import pytest
 
 from payrisk.plans import card_models, rollups_sql
-from payrisk.plans.decision_log import DecisionLog
 from payrisk.plans.shared_sql import CHECKED_RECORDS, VALID_PURCHASES
 from payrisk.sources import files
 from payrisk.sources.card_csv import CSV_READ_OPTIONS
 from payrisk.sources.schemas import CARD_FEED, ddl
 from payrisk.sources.snapshot import Snapshot
 from payrisk.streaming import cards, cards_sql, payments, payments_sql
-from tests.support import assert_same_rows, by_key, payment, records, run_sql, stopped_at, utc, write_table, write_tables
+from tests.support import (
+    assert_same_rows,
+    by_key,
+    payment,
+    records,
+    run_sql,
+    stopped_at,
+    utc,
+    write_table,
+    write_tables,
+)
 
 
 @pytest.fixture
@@ -43,7 +51,9 @@ def before_any_commit():
 
 def test_payment_scoring(interrupted, awkward, awkward_dir):
     requests = sorted(awkward["payment_requests"], key=lambda row: (row["created_at"], row["request_id"]))
-    result = interrupted(payments.stream_payment_scoring, "payment_requests", requests + requests[:9], before_any_commit())
+    result = interrupted(
+        payments.stream_payment_scoring, "payment_requests", requests + requests[:9], before_any_commit()
+    )
     assert_same_rows(result, run_sql(awkward_dir, payments_sql.REQUEST_DECISIONS))
 
 
@@ -122,7 +132,9 @@ def test_card_scoring_and_all_its_outputs(spark, interrupted, awkward, awkward_d
     model_dir, output = str(tmp_path / "model"), tmp_path / "out"
     card_models.train_card_forest(spark, awkward_dir, model_dir)
     before_alerts = stopped_at(cards, "write_batch", lambda rows, path, batch: path.endswith("alerts"))
-    stored = records(interrupted(cards.stream_card_scoring, "card_feed", awkward["card_feed"], before_alerts, model_dir=model_dir))
+    stored = records(
+        interrupted(cards.stream_card_scoring, "card_feed", awkward["card_feed"], before_alerts, model_dir=model_dir)
+    )
 
     in_one_go = records(card_models.predict_card_feed(spark, awkward_dir, model_dir))
     predictions = {(row["message_id"], row["position"]): row["prediction"] for row in in_one_go}
@@ -139,9 +151,13 @@ def test_card_scoring_and_all_its_outputs(spark, interrupted, awkward, awkward_d
 
     alerts = by_key(spark.read.parquet(f"{output}/alerts"), "trans_num")
     assert set() < alerts.keys() == {row["trans_num"] for row in stored if row["alert"]}
-    assert_same_rows(spark.read.schema(ddl(CARD_FEED)).json(f"{output}/archive").select(*CARD_FEED), awkward["card_feed"])
+    assert_same_rows(
+        spark.read.schema(ddl(CARD_FEED)).json(f"{output}/archive").select(*CARD_FEED), awkward["card_feed"]
+    )
     exported = spark.read.options(**CSV_READ_OPTIONS).csv(f"{output}/scored_csv")
-    assert (exported.count(), exported.where("prediction = '1'").count()) == (len(predictions), sum(predictions.values()))
+    assert (
+        exported.count(), exported.where("prediction = '1'").count()
+    ) == (len(predictions), sum(predictions.values()))
     invalid = run_sql(awkward_dir, f"SELECT message_id, position, bad_fields FROM ({CHECKED_RECORDS}) WHERE NOT valid")
     assert_same_rows(spark.read.parquet(f"{output}/invalid_records").select(*invalid[0]), invalid)
     undecodable = by_key(spark.read.parquet(f"{output}/undecodable_messages"), "message_id")

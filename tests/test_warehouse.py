@@ -24,13 +24,17 @@ ORIGINAL = [
     payment("orphan", "2024-02-02 11:00", user_id="nobody"),
     payment("c", "2024-02-03 10:00", is_fraud=True),
 ]
-CORRECTED = [payment("a", "2024-02-01 10:00", "99"), payment("b", "2024-02-02 10:00", "20"), payment("late", "2024-02-02 09:00")]
+CORRECTED = [
+    payment("a", "2024-02-01 10:00", "99"), payment("b", "2024-02-02 10:00", "20"), payment("late", "2024-02-02 09:00")
+]
 
 
 @pytest.fixture
 def sources(tmp_path) -> list[str]:
     """The store at two times: later a payment has changed, one has come late and a day has emptied."""
-    return [write_tables(tmp_path / f"v{n}", ACCOUNTS | {"payments": rows}) for n, rows in enumerate([ORIGINAL, CORRECTED])]
+    return [
+        write_tables(tmp_path / f"v{n}", ACCOUNTS | {"payments": rows}) for n, rows in enumerate([ORIGINAL, CORRECTED])
+    ]
 
 
 def data_files(folder: Path) -> set[Path]:
@@ -67,6 +71,17 @@ def test_resuming_skips_reported_days_and_finishes_the_rest(spark, sources, tmp_
     assert done < data_files(tmp_path / "out/fact")
 
 
+def test_a_backfill_in_steps_keeps_what_it_finished_before_a_stop(spark, sources, tmp_path):
+    output = str(tmp_path / "out")
+    with stopped_at(warehouse, "load_fact", lambda fact, folder, days: THIRD in days):
+        warehouse.nightly_fact_load(spark, sources[0], output, days_at_once=2)
+    done = data_files(tmp_path / "out/fact")
+    assert by_key(spark.read.parquet(f"{output}/load_report"), "date").keys() == {FIRST, SECOND}
+    fact = warehouse.nightly_fact_load(spark, sources[0], output, resume=True, days_at_once=2)
+    assert_same_rows(fact, run_sql(sources[0], FACT_ROWS))
+    assert done < data_files(tmp_path / "out/fact")
+
+
 def test_rollups_replace_only_their_own_days(spark, sources, tmp_path):
     output = str(tmp_path / "out")
     warehouse.nightly_rollups(spark, sources[0], output)

@@ -15,6 +15,7 @@ from pyspark.ml.classification import (
     RandomForestClassificationModel,
     RandomForestClassifier,
 )
+from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -53,6 +54,13 @@ def to_examples(rows: DataFrame, encoder: FeatureEncoder, *keep: str) -> DataFra
     return rows.select(*keep, encoder.vector().alias("features"), "label", F.lit(1.0).alias("weight"))
 
 
+def compressed(examples: DataFrame, encoder: FeatureEncoder) -> DataFrame:
+    """The examples with sparse vectors wherever these are smaller, which pays once they are stored and reread."""
+    sized = examples.withMetadata("features", {"ml_attr": {"num_attrs": len(encoder.feature_names)}})
+    packer = VectorAssembler(inputCols=["dense"], outputCol="features")
+    return packer.transform(sized.withColumnRenamed("features", "dense")).select(*examples.columns)
+
+
 def class_weights(examples: DataFrame, weights: Mapping[int, float] | None = None) -> DataFrame:
     """Weigh examples by class: as given, or by default so that both classes carry the same total."""
     if weights is None:

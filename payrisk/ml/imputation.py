@@ -34,7 +34,8 @@ def neighbour_fills(
     donors = materialize(spread_out(train.select(key, *numbers)))
     missing = F.array_compact(F.array(*[F.when(F.isnull(name), place) for place, name in enumerate(columns)]))
     gaps = materialize(rows.select(key, *numbers).withColumn("target", F.explode(missing)))
-    local_means = nearest_donors(donors, gaps, key, columns, k).groupBy(key, "target").agg(F.avg("value").alias("mean"))
+    nearest = nearest_donors(donors, gaps, key, columns, k)
+    local_means = nearest.groupBy(key, "target").agg(F.avg("value").alias("mean"))
     training_means = donors.agg(F.array(*[F.avg(name) for name in columns])).scalar()
     return gaps.join(local_means, [key, "target"], "left").select(
         key,

@@ -1,8 +1,12 @@
 """Exact nearest-neighbour search for filling gaps, without comparing every row with every donor.
 
 Rows are compared by the mean squared difference over the features that both have. A sample of the donors
-divides space into cells of similar size. A gap first searches the cell it falls into; its k-th neighbour
-there limits how far the true neighbours can be, and it then visits only the other cells within that reach.
+divides space into cells of similar size. A gap's k-th neighbour in the sample limits how far its true
+neighbours can be, so it visits only the cells within that reach, and one shuffle brings each cell's donors
+and visitors together.
+
+A *pattern* is a set of features, one bit each. Cells cut along a feature that a gap lacks cannot tell it where
+to look, so every common pattern of missing features gets cells of its own that ignore them.
 """
 
 from collections.abc import Iterator, Sequence
@@ -12,15 +16,16 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from payrisk.ml.kd_forest import KdForest
-from payrisk.operators.skew import sample_for_slicing
+from payrisk.ml.kd_tree import KdTree, thinned
+from payrisk.operators.skew import sample_for_slicing, spread_out
 from payrisk.sources.scratch import materialize
 
 MAX_FEATURES = 12
+# Fewer gaps than this search in vain more cheaply than all donors are shuffled once more for their sake.
+_COMMON_PATTERN_GAPS = 200
 _GAPS_PER_TASK = 20_000
-_GAPS_PER_STEP = 256
-_PAIRS_PER_STEP = 500_000
 _MIN_LEAF_SIZE = 24
+_CELL_BITS = 32
 
 
 def nearest_donors(donors: DataFrame, gaps: DataFrame, key: str, features: Sequence[str], k: int) -> DataFrame:
@@ -32,78 +37,82 @@ def nearest_donors(donors: DataFrame, gaps: DataFrame, key: str, features: Seque
     if len(features) > MAX_FEATURES:
         raise ValueError(f"Neighbour search takes at most {MAX_FEATURES} features")
     features = list(features)
-    cells = _CellMap(donors, key, features, k)
+    missing = sum(F.isnull(name).cast("int") * 2**place for place, name in enumerate(features))
+    gaps = gaps.where(F.coalesce(*features).isNotNull())
+    gap_counts, donor_counts = (dict(rows.groupBy(missing).count().collect()) for rows in (gaps, donors))
+    common = [pattern for pattern, count in gap_counts.items() if count >= _COMMON_PATTERN_GAPS]
+    rare_targets = [1 << int(place) for pattern in gap_counts.keys() - common for place in _places(pattern)]
+    ignored = F.when(missing.isin(common), missing).otherwise(F.expr("shiftleft(1, target)"))
+    cells = _CellMap(donors, key, features, k, sorted({*common, *rare_targets}), sorted(donor_counts))
+
     key_type = donors.schema[key].dataType.simpleString()
-    located = ", ".join([f"`{key}` {key_type}", *(f"`{name}` double" for name in features), "target int", "cell long"])
-    placed_donors = donors.mapInPandas(cells.place_donors, located)
-
-    def search(visits: DataFrame) -> DataFrame:
-        # One row per cell: a cell that many gaps visit is searched by several tasks.
-        shares = F.broadcast(visits.groupBy("cell").agg(F.ceil(F.count("*") / _GAPS_PER_TASK).alias("tasks")))
-        seekers = visits.join(shares, "cell").withColumn("task", F.pmod(F.xxhash64(key), "tasks"))
-        offered = placed_donors.join(shares, "cell").withColumn("task", F.explode(F.expr("sequence(0, tasks - 1)")))
-        return (
-            seekers.drop("tasks")
-            .groupBy("cell", "task")
-            .cogroup(offered.drop("tasks").groupBy("cell", "task"))
-            .applyInPandas(
-                lambda left, right: _search_cell(left, right, key, features, k),
-                f"`{key}` {key_type}, target int, distance double, donor {key_type}, value double",
-            )
+    located = ", ".join([f"`{key}` {key_type}", *(f"`{name}` double" for name in features), "cell long"])
+    routed = f"{located}, target int, ignored int, reach double"
+    visits = materialize(spread_out(gaps).withColumn("ignored", ignored).mapInPandas(cells.route, routed))
+    # One row per cell: a cell that many gaps visit is searched by several tasks.
+    shares = F.broadcast(visits.groupBy("cell").agg(F.ceil(F.count("*") / _GAPS_PER_TASK).alias("tasks")))
+    seekers = visits.join(shares, "cell").withColumn("task", F.pmod(F.xxhash64(key), "tasks"))
+    placed = donors.mapInPandas(cells.place, located).join(shares, "cell")
+    offered = placed.withColumn("task", F.explode(F.expr("sequence(0, tasks - 1)"))).drop("tasks")
+    found = (
+        seekers.drop("tasks")
+        .groupBy("cell", "task")
+        .cogroup(offered.groupBy("cell", "task"))
+        .applyInPandas(
+            lambda visitors, residents: _search_cell(visitors, residents, key, features, k),
+            f"`{key}` {key_type}, target int, distance double, donor {key_type}, value double",
         )
-
-    def routed(rows: DataFrame) -> DataFrame:
-        return materialize(rows.mapInPandas(cells.route, f"{located}, reach double"))
-
-    at_home = routed(gaps.where(F.coalesce(*features).isNotNull()))
-    found_at_home = materialize(search(at_home))
-    reach = found_at_home.groupBy(key, "target").agg(F.when(F.count("*") == k, F.max("distance")).alias("reach"))
-    found_nearby = search(routed(at_home.drop("reach").join(reach, [key, "target"], "left")))
+    )
     place = F.row_number().over(Window.partitionBy(key, "target").orderBy("distance", "donor"))
-    ranked = found_at_home.union(found_nearby).withColumn("place", place)
-    return ranked.where(F.col("place") <= k).select(key, "target", "value")
+    return found.withColumn("place", place).where(F.col("place") <= k).select(key, "target", "value")
 
 
 class _CellMap:
-    """A tree of cells for each feature to fill and each combination of features that donors have."""
+    """A tree of cells over the sample for each pattern to ignore and each pattern that donors lack."""
 
-    def __init__(self, donors: DataFrame, key: str, features: list[str], k: int) -> None:
+    def __init__(
+        self, donors: DataFrame, key: str, features: list[str], k: int, ignored: list[int], lacking: list[int]
+    ) -> None:
         self._key, self._features, self._k = key, features, k
-        pattern = sum(F.isnotnull(name).cast("int") * 2**place for place, name in enumerate(features))
-        patterns = [mask for _, mask in sorted((-n, mask) for mask, n in donors.groupBy(pattern).count().collect())]
-        # The commonest pattern comes first and is where a gap starts its search.
-        self._trees = [(target, mask) for target in range(len(features)) for mask in patterns if mask >> target & 1]
         sample = sample_for_slicing(donors.select(*features))
         points = self._points(sample.rows.toArrow().to_pandas()) if sample else np.empty((0, len(features)))
-        masks = _patterns(points)
-        point_sets = [_thinned(points[masks == mask], target, k)[1] for target, mask in self._trees]
-        self._forest = KdForest(point_sets or [points], sample.hot_from // 2 if sample else 0, k)
-
-    def place_donors(self, batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        """Each donor once per feature that it can fill, with its cell."""
+        cell_size, patterns = sample.hot_from // 2 if sample else 1, _missing(points)
+        self._trees: list[tuple[int, int, KdTree]] = []
+        for unused in ignored:
+            for absent in lacking:
+                axes = _axes(len(features), unused | absent)
+                if unused & ~absent and axes.size:
+                    rows = thinned(points, np.flatnonzero(patterns == absent), axes, k)
+                    self._trees.append((unused, absent, KdTree(points, rows, axes, cell_size, k)))
+
+    def place(self, batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        """Each donor with its cell in every tree of its kind."""
         for batch in batches:
-            batch = batch.sort_values(self._key)
-            points = self._points(batch)
-            masks = _patterns(points)
-            for root, (target, mask) in enumerate(self._trees):
-                rows = np.flatnonzero(masks == mask)
-                if rows.size:
-                    kept, positions = _thinned(points[rows], target, self._k)
-                    yield batch.iloc[rows[kept]].assign(target=target, cell=self._forest.leaf_of(positions, root))
+            donors = batch.sort_values(self._key)
+            points = self._points(donors)
+            patterns, rows, cells = _missing(points), [], []
+            for number, (unused, absent, tree) in enumerate(self._trees):
+                axes = _axes(points.shape[1], unused | absent)
+                rows.append(thinned(points, np.flatnonzero(patterns == absent), axes, self._k))
+                cells.append(tree.leaf_of(points[rows[-1]]) + (number << _CELL_BITS))
+            if rows:
+                yield donors.iloc[np.concatenate(rows)].assign(cell=np.concatenate(cells))
 
     def route(self, batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        """Send a new gap to its own cell, and one that has been there to the other cells within its reach."""
+        """Each gap with its ``reach``, once for every cell in which one of its nearest donors may lie."""
         for batch in batches:
-            for target, gaps in batch.groupby("target"):
-                points = self._points(gaps)
-                roots = [root for root, tree in enumerate(self._trees) if tree[0] == target]
-                if "cell" in gaps:
-                    gaps = gaps.fillna({"reach": np.inf})
-                    for root in roots:
-                        rows, cells = self._forest.leaves_within(points, gaps["reach"].to_numpy(), root)
-                        yield gaps.iloc[rows].assign(cell=cells)[cells != gaps["cell"].to_numpy()[rows]]
-                elif roots:
-                    yield gaps.assign(cell=self._forest.leaf_of(points, roots[0]), reach=np.inf)
+            for (ignored, target), gaps in batch.groupby(["ignored", "target"]):
+                trees = {
+                    number: tree
+                    for number, (unused, absent, tree) in enumerate(self._trees)
+                    if unused == ignored and not absent >> target & 1
+                }
+                points, reach = self._points(gaps), np.full(len(gaps), np.inf)
+                for tree in trees.values():
+                    tree.nearest(points, self._k, reach).tighten(reach, self._k)
+                for number, tree in trees.items():
+                    rows, leaves = tree.leaves_within(points, reach)
+                    yield gaps.iloc[rows].assign(cell=leaves + (number << _CELL_BITS), reach=reach[rows])
 
     def _points(self, rows: pd.DataFrame) -> np.ndarray:
         return rows[self._features].to_numpy(dtype=float)
@@ -113,62 +122,25 @@ def _search_cell(gaps: pd.DataFrame, donors: pd.DataFrame, key: str, features: l
     """The ``k`` nearest donors of one cell for each gap that visits it."""
     if gaps.empty or donors.empty:
         return pd.DataFrame()
-    target = int(gaps["target"].iloc[0])
     donors = donors.sort_values(key)
-    kept, positions = _thinned(donors[features].to_numpy(dtype=float), target, k)
+    points, queries = (rows[features].to_numpy(dtype=float) for rows in (donors, gaps))
+    axes = _axes(len(features), gaps["ignored"].iloc[0] | _missing(points[:1])[0])
+    rows = thinned(points, np.arange(len(points)), axes, k)
     # The fewer the gaps, the less a deep tree repays building it.
-    leaf_size = max(_MIN_LEAF_SIZE, int(16 * np.sqrt(len(positions) / len(gaps))))
-    tree = KdForest([positions], leaf_size, k)
-    leaves = tree.leaf_of(positions)
-    by_leaf = np.argsort(leaves)
-    leaves = leaves[by_leaf]
-    points, reach = gaps[features].to_numpy(dtype=float), gaps["reach"].to_numpy(copy=True)
-
-    def best_in(rows: np.ndarray, visited: np.ndarray) -> pd.DataFrame:
-        starts, stops = leaves.searchsorted(visited), leaves.searchsorted(visited, "right")
-        sizes = stops - starts
-        gap, donor = np.repeat(rows, sizes), by_leaf[np.repeat(stops - sizes.cumsum(), sizes) + np.arange(sizes.sum())]
-        distance = pd.DataFrame((points[gap] - positions[donor]) ** 2).mean(axis=1)
-        return _closest(pd.DataFrame({"gap": gap, "distance": distance, "donor": donor})[distance <= reach[gap]], k)
-
-    found, leaves_per_step = [], max(1, _PAIRS_PER_STEP // leaf_size)
-    for step in _steps(len(points), _GAPS_PER_STEP):
-        kth = best_in(step, tree.leaf_of(points[step])).groupby("gap").nth(k - 1)
-        reach[kth["gap"]] = kth["distance"]
-        rows, visited = tree.leaves_within(points[step], reach[step])
-        found += [best_in(step[rows[part]], visited[part]) for part in _steps(len(rows), leaves_per_step)]
-    best = _closest(pd.concat(found), k)
-    chosen = donors.iloc[kept[best["donor"]]]
-    return pd.DataFrame(
-        {
-            key: gaps[key].to_numpy()[best["gap"]],
-            "target": target,
-            "distance": best["distance"].to_numpy(),
-            "donor": chosen[key].to_numpy(),
-            "value": chosen[features[target]].to_numpy(),
-        }
-    )
-
-
-def _closest(candidates: pd.DataFrame, k: int) -> pd.DataFrame:
-    return candidates.sort_values(["gap", "distance", "donor"]).groupby("gap").head(k)
+    leaf_size = max(_MIN_LEAF_SIZE, int(16 * np.sqrt(len(rows) / len(gaps))))
+    gap, distance, donor = KdTree(points, rows, axes, leaf_size, k).nearest(queries, k, gaps["reach"].to_numpy())
+    targets = gaps["target"].to_numpy()[gap]
+    found = {"target": targets, "distance": distance, "donor": donors[key].to_numpy()[donor]}
+    return pd.DataFrame({key: gaps[key].to_numpy()[gap], **found, "value": points[donor, targets]})
 
 
-def _steps(total: int, size: int) -> list[np.ndarray]:
-    return [np.arange(start, min(start + size, total)) for start in range(0, total, size)]
+def _missing(points: np.ndarray) -> np.ndarray:
+    return np.isnan(points) @ 2 ** np.arange(points.shape[1])
 
 
-def _patterns(points: np.ndarray) -> np.ndarray:
-    return np.isfinite(points) @ 2 ** np.arange(points.shape[1])
+def _places(pattern: int) -> np.ndarray:
+    return np.flatnonzero(pattern >> np.arange(MAX_FEATURES) & 1)
 
 
-def _thinned(points: np.ndarray, target: int, k: int) -> tuple[np.ndarray, np.ndarray]:
-    """The rows and positions of donors for ``target``. Of those at one position only the first k can win."""
-    positions = points.copy()
-    positions[:, target] = np.nan
-    bits = np.nan_to_num(positions).view(np.uint64)
-    order = np.argsort(bits @ np.arange(1, 2 * bits.shape[1], 2, dtype=np.uint64), kind="stable")
-    run = np.cumsum((bits[order] != bits[np.roll(order, 1)]).any(axis=1))
-    surplus = order[k:][run[k:] == run[:-k]]
-    kept = np.delete(np.arange(len(points)), surplus)
-    return kept, positions[kept]
+def _axes(feature_count: int, left_out: int) -> np.ndarray:
+    return _places(2**feature_count - 1 - left_out)

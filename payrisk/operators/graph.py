@@ -53,11 +53,11 @@ def fraud_chains(fraud: DataFrame) -> DataFrame:
     degrees: having reached a merchant, a chain takes another of its edges to some user and leaves that
     user by any edge not used yet.
     """
-    lowest_three = F.row_number().over(Window.partitionBy("user_id").orderBy("transaction_id")) <= 3
-    spares = fraud.withColumn("spare", lowest_three).where("spare").groupBy("user_id")
-    users = fraud.groupBy("user_id").agg(F.count("*").alias("degree")).join(
-        spares.agg(F.sort_array(F.collect_list("transaction_id")).alias("spare_edges")), "user_id"
-    )
+    # Spark applies this limit before the shuffle too, so a busy user sends three edges per task.
+    place = F.row_number().over(Window.partitionBy("user_id").orderBy("transaction_id"))
+    lowest_three = fraud.withColumn("place", place).where("place <= 3")
+    spares = lowest_three.groupBy("user_id").agg(F.sort_array(F.collect_list("transaction_id")).alias("spare_edges"))
+    users = fraud.groupBy("user_id").agg(F.count("*").alias("degree")).join(spares, "user_id")
     pairs = fraud.groupBy("user_id", "merchant_id").agg(
         F.count("*").alias("parallel"), F.min("transaction_id").alias("edge"), F.max("transaction_id").alias("twin")
     )

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from payrisk.functions.times import utc_date
 from payrisk.ml import evaluation
-from payrisk.ml.classifiers import to_examples, train_logistic, training_table
+from payrisk.ml.classifiers import to_examples, train_logistic
 from payrisk.ml.encoding import FeatureEncoder
 from payrisk.ml.model import FraudModel, model_score
 from payrisk.ml.registry import ModelRegistry
@@ -72,7 +72,7 @@ def _train_and_register(features: DataFrame, registry: ModelRegistry, seed: int)
     labelled = features.dropna(subset=["created_at", "is_fraud"]).select(
         "transaction_id", F.col("is_fraud").cast("int").alias("label"), *RISK_FEATURES
     )
-    rows = training_table(random_split(labelled, "transaction_id", seed=seed), "transaction_id")
+    rows = random_split(labelled, "transaction_id", seed=seed)
     encoder = FeatureEncoder.unscaled(RISK_FEATURES)
     model = FraudModel(encoder, train_logistic(to_examples(rows.where("split = 'train'"), encoder), max_iter=1000))
     held_out = rows.where("split = 'test'")

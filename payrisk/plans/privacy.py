@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from payrisk.functions.times import as_utc, utc_month
 from payrisk.operators import privacy
 from payrisk.operators.frames import collected, stack
+from payrisk.operators.skew import spread_out
 from payrisk.session import run_together
 from payrisk.sources import files
 from payrisk.sources.scratch import folder_or_scratch, materialize
@@ -30,7 +31,7 @@ def pseudonymize_cards(
 
     The salt defaults to the environment variable ``PAYRISK_SALT``.
     """
-    published = privacy.pseudonymize_cards(read_table(spark, data_dir, "card_history"), _salt(salt))
+    published = privacy.pseudonymize_cards(spread_out(read_table(spark, data_dir, "card_history")), _salt(salt))
     return write_report(published, f"{folder_or_scratch(spark, output_dir)}/pseudonymized_cards")
 
 
@@ -41,7 +42,7 @@ def pseudonymize_payments(
 
     The salt defaults to the environment variable ``PAYRISK_SALT``.
     """
-    published = privacy.pseudonymize_payments(read_table(spark, data_dir, "payments"), _salt(salt))
+    published = privacy.pseudonymize_payments(spread_out(read_table(spark, data_dir, "payments")), _salt(salt))
     return write_report(published, f"{folder_or_scratch(spark, output_dir)}/pseudonymized_payments")
 
 

@@ -78,7 +78,7 @@ def read_dated_batches(
     spark: SparkSession, path: str, schema: Schema, days: Container[date], batches: range | None = None
 ) -> DataFrame:
     """Some days' rows stored by :func:`write_dated_batch` under ``date``. Other days' folders are not even listed."""
-    dated = files.names_matching(spark, f"{path}/date=*")
+    dated = files.names_matching(spark, f"{path}/date=[0-9]*")
     folders = [f"{path}/{name}" for name in dated if date.fromisoformat(name.removeprefix("date=")) in days]
     if not folders:
         return small_table(spark, [], schema)

@@ -100,7 +100,9 @@ def test_fitted_values_are_stored_beside_the_encodings(spark, awkward_dir, tmp_p
     assert sum(reported.values()) == sum(unseen.values()) > 0
 
 
-def test_neighbour_fills_equal_a_comparison_with_every_donor(spark, as_if_large, monkeypatch):
+@pytest.mark.parametrize("common_from", [1, 200])
+def test_neighbour_fills_equal_a_comparison_with_every_donor(spark, as_if_large, monkeypatch, common_from):
+    monkeypatch.setattr(neighbours, "_COMMON_PATTERN_GAPS", common_from)
     monkeypatch.setattr(neighbours, "_GAPS_PER_TASK", 100)
     random, names = Random(5), ["a", "b", "c", "d"]
     points = np.array([[random.randrange(30), random.randrange(3) * 1000, random.random(), n % 7] for n in range(1500)])

@@ -54,6 +54,8 @@ _MODULES = (
 )
 JOBS: dict[str, Callable[..., DataFrame]] = {job.__name__: job for module in _MODULES for job in module.JOBS}
 
+_log = logging.getLogger(__name__)
+
 
 def build_parser() -> argparse.ArgumentParser:
     """One sub-command per job."""
@@ -74,6 +76,8 @@ def main(argv: Sequence[str] | None = None) -> int:
     job, save_to = JOBS[options.pop("job")], options.pop("save_to")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("payrisk").setLevel(logging.INFO)
+    if "as_of" in options and options["as_of"] is inspect.signature(job).parameters["as_of"].default:
+        _log.warning("No --as-of was given: running as of %s", options["as_of"])
 
     result = job(build_session(f"payrisk {job.__name__}"), **options)
     if save_to:

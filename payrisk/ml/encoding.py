@@ -13,6 +13,7 @@ from payrisk.operators.frames import melt, one_row_each
 from payrisk.operators.ordering import with_rank
 from payrisk.operators.skew import HotKeys, lookup_join
 from payrisk.sources.scratch import materialize
+from payrisk.sources.sizes import measured
 from payrisk.sources.tables import small_table
 
 MAX_INDICATORS = 2_000
@@ -102,7 +103,8 @@ def label_encode(rows: DataFrame, codes: DataFrame, columns: Sequence[str], key:
     encoded = labelled = rows.withColumns({f"_{name}": _label(name) for name in columns})
     for name in columns:
         table = codes.where(F.col("column_name") == name).select("value", "code").toDF(f"_{name}", f"{name}_code")
-        encoded = lookup_join(encoded, table, f"_{name}", "left", spread_by=key, hot=HotKeys(labelled, f"_{name}"))
+        hot = HotKeys(labelled, f"_{name}")
+        encoded = lookup_join(encoded, measured(table), f"_{name}", "left", spread_by=key, hot=hot)
     return encoded.select(
         *rows.columns,
         *[F.coalesce(f"{name}_code", F.lit(fallbacks.get(name, 0))).alias(f"{name}_code") for name in columns],

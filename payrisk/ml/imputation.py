@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from payrisk.functions.numeric import finite
 from payrisk.ml.neighbours import nearest_donors
 from payrisk.operators.frames import melt
-from payrisk.operators.skew import spread_out
 from payrisk.sources.scratch import materialize
+from payrisk.sources.sizes import measured, spread_out
 
 NEIGHBOURS = 5
 
@@ -52,4 +52,4 @@ def impute_knn(train: DataFrame, rows: DataFrame, columns: Sequence[str], key: s
         .agg(F.map_from_entries(F.collect_list(F.struct("feature", "filled"))).alias("_fills"))
     )
     closed = {name: F.coalesce(finite(name), F.try_element_at("_fills", F.lit(name))) for name in columns}
-    return rows.join(fills, key, "left").withColumns(closed).drop("_fills")
+    return rows.join(measured(fills), key, "left").withColumns(closed).drop("_fills")

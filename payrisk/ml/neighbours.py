@@ -17,8 +17,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from payrisk.ml.kd_tree import KdTree, thinned
-from payrisk.operators.skew import sample_for_slicing, spread_out
+from payrisk.operators.skew import sample_for_slicing
 from payrisk.sources.scratch import materialize
+from payrisk.sources.sizes import spread_out
 
 MAX_FEATURES = 12
 # Fewer gaps than this search in vain more cheaply than all donors are shuffled once more for their sake.

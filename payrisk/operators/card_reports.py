@@ -12,6 +12,7 @@ from payrisk.operators.frames import with_totals
 from payrisk.operators.ordering import fold_earlier, with_rank
 from payrisk.operators.skew import HotKeys, lookup_join
 from payrisk.sources.scratch import materialize
+from payrisk.sources.sizes import measured
 
 
 def previous_day_cards(cards: DataFrame, as_of: datetime) -> DataFrame:
@@ -82,6 +83,7 @@ def merchant_map_points(cards: DataFrame) -> DataFrame:
     points = cards.where(lat.isNotNull() & long.isNotNull()).select(
         "row_id", "merchant", "merch_lat", "merch_long", "amt", "is_fraud", layer
     )
-    described = lookup_join(points, merchants, "merchant", "left", spread_by="row_id", hot=HotKeys(cards, "merchant"))
+    busy = HotKeys(cards, "merchant")
+    described = lookup_join(points, measured(merchants), "merchant", "left", spread_by="row_id", hot=busy)
     centre = cards.agg(F.avg(lat).alias("center_lat"), F.avg(long).alias("center_long"))
     return with_totals(described.select(*points.columns, "merchant_transactions", "merchant_frauds"), centre)

@@ -5,9 +5,10 @@ from pyspark.sql import functions as F
 
 from payrisk.operators.frames import stack
 from payrisk.operators.ordering import first_per_key
-from payrisk.operators.skew import fits_broadcast, lookup_join
+from payrisk.operators.skew import lookup_join
 from payrisk.sources.card_feed import FEED_ORDER
 from payrisk.sources.scratch import materialize
+from payrisk.sources.sizes import fits_broadcast
 
 
 def judge_bulk_rows(rows: DataFrame, stored: DataFrame) -> DataFrame:

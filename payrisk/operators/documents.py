@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from payrisk.functions.json_text import string_members, typed_members
 from payrisk.functions.numeric import share
-from payrisk.operators.skew import spread_out
+from payrisk.sources.sizes import spread_out
 
 # The default word lists for sentiment and refusals.
 POSITIVE_WORDS = ("thanks", "glad", "resolved", "happy")

@@ -12,6 +12,7 @@ from payrisk.operators.components import connected_components
 from payrisk.operators.ordering import with_rank
 from payrisk.operators.skew import HotKeys, lookup_join
 from payrisk.sources.scratch import materialize
+from payrisk.sources.sizes import measured
 
 
 def fraud_edges(payments: DataFrame) -> DataFrame:
@@ -82,7 +83,7 @@ def fraud_chains(fraud: DataFrame) -> DataFrame:
         via_self > 0, completed(F.col("twin"), F.col("spare_edges"))
     )
     return (
-        lookup_join(pairs, merchants, "merchant_id", spread_by="user_id")
+        lookup_join(pairs, measured(merchants), "merchant_id", spread_by="user_id")
         .groupBy("user_id")
         .agg(
             F.sum(parallel).alias("chains_1"),
@@ -109,4 +110,5 @@ def fraud_rings(fraud: DataFrame) -> DataFrame:
         F.sum(F.when(is_user, F.col("edges"))).alias("ring_payments"),
         money_total(F.when(is_user, F.col("amount"))).alias("ring_amount"),
     )
-    return lookup_join(members, rings, "component", spread_by="vertex").select("kind", "id", *rings.columns[1:])
+    described = lookup_join(members, measured(rings), "component", spread_by="vertex")
+    return described.select("kind", "id", *rings.columns[1:])

@@ -14,7 +14,8 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from payrisk.functions import ColumnLike, as_column
-from payrisk.operators.skew import fits_broadcast, sample_for_slicing
+from payrisk.operators.skew import sample_for_slicing
+from payrisk.sources.sizes import fits_broadcast
 
 UNSLICED = -1
 

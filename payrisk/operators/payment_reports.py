@@ -48,23 +48,20 @@ def payments_detailed(
     """Each payment between known accounts with its user, its merchant and its number of fraud events."""
     payers = users.select("user_id", "email", F.col("name").alias("user_name"), F.col("country").alias("user_country"))
     payees = _merchant_details(merchants)
-    events = fraud_events.groupBy("transaction_id").count()
-    return (
-        join_accounts(payments, payers, payees)
-        .join(events, "transaction_id", "left")
-        .select(
-            "transaction_id",
-            "amount",
-            "currency",
-            "status",
-            "created_at",
-            "is_fraud",
-            "fraud_score",
-            "ml_fraud_probability",
-            *payers.columns,
-            *payees.columns,
-            F.coalesce("count", F.lit(0)).alias("fraud_events_count"),
-        )
+    # The events are joined first, while the rows are still narrow.
+    counted = payments.join(fraud_events.groupBy("transaction_id").count(), "transaction_id", "left")
+    return join_accounts(counted, payers, payees, skewed_like=payments).select(
+        "transaction_id",
+        "amount",
+        "currency",
+        "status",
+        "created_at",
+        "is_fraud",
+        "fraud_score",
+        "ml_fraud_probability",
+        *payers.columns,
+        *payees.columns,
+        F.coalesce("count", F.lit(0)).alias("fraud_events_count"),
     )
 
 

@@ -9,9 +9,12 @@ from payrisk.functions.json_text import string_members
 from payrisk.functions.times import micros, utc_date
 from payrisk.operators.ordering import Slices, find_slices, fold_earlier
 from payrisk.operators.scoring import DEFAULT_POLICY
-from payrisk.operators.skew import HotKeys, lookup_join, spread_out
+from payrisk.operators.skew import HotKeys, lookup_join
 from payrisk.operators.velocity import count_recent, user_slices
 from payrisk.sources.scratch import materialize
+from payrisk.sources.sizes import spread_out
+
+ADDRESSES = "ip_address string, exit_node boolean, high_risk boolean, ip_country string"
 
 _SATURDAY = 5
 _ORDER = ["_micros", "transaction_id"]
@@ -79,7 +82,7 @@ def timing_flags(
 
 
 def address_reputation(fraud_events: DataFrame) -> DataFrame:
-    """What past fraud events say about each ``ip_address``: ``exit_node``, ``high_risk``, ``ip_country``."""
+    """What past fraud events say about each address, as ``ADDRESSES``."""
     # Only a text that spells the key, plainly or with an escape, is worth parsing.
     may_name_one = F.col("details").contains('"ip"') | F.col("details").contains("\\u")
     sightings = spread_out(fraud_events.where(may_name_one)).select(
@@ -98,7 +101,7 @@ def address_reputation(fraud_events: DataFrame) -> DataFrame:
 
 
 def ip_risk_flags(payments: DataFrame, users: DataFrame, addresses: DataFrame) -> DataFrame:
-    """Flag each payment by its address. ``addresses`` has the layout of :func:`address_reputation`."""
+    """Flag each payment by its address. ``addresses`` has one row of ``ADDRESSES`` for each that is known."""
     located = payments
     for lookup, key in ((addresses, "ip_address"), (users.select("user_id", "country"), "user_id")):
         located = lookup_join(located, lookup, key, "left", spread_by="transaction_id", hot=HotKeys(payments, key))

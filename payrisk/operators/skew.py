@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from payrisk.functions import ColumnLike
+from payrisk.sources.sizes import estimated_bytes, fits_broadcast, shuffle_partitions
 from payrisk.sources.tables import small_table
 
 MIN_SLICE_ROWS_SETTING = "spark.payrisk.minSliceRows"
@@ -22,8 +23,6 @@ _SLICES_PER_PARTITION = 4
 _MIN_SLICES = 128
 _SAMPLES_PER_SLICE = 32
 _NARROW_ROW_BYTES = 32
-_MIN_TASK_BYTES = 128 * 1024
-_ROW_GROUP_BYTES = 128 * 1024**2
 
 
 @dataclass(frozen=True)
@@ -37,7 +36,7 @@ class Sample:
 
 def max_slices(spark: SparkSession) -> int:
     """Into how many slices a table is cut at most. This bounds every table of hot keys or cut points."""
-    return max(_MIN_SLICES, _SLICES_PER_PARTITION * _partitions(spark))
+    return max(_MIN_SLICES, _SLICES_PER_PARTITION * shuffle_partitions(spark))
 
 
 def sample_for_slicing(rows: DataFrame) -> Sample | None:
@@ -51,7 +50,7 @@ def sample_for_slicing(rows: DataFrame) -> Sample | None:
     if total < 2 * slice_rows:
         return None
     per_slice = min(_SAMPLES_PER_SLICE, slice_rows)
-    fraction, half_a_partition = per_slice / slice_rows, total / _partitions(spark) / 2
+    fraction, half_a_partition = per_slice / slice_rows, total / shuffle_partitions(spark) / 2
     hot_from = max(2 * per_slice, round(fraction * half_a_partition))
     return Sample(rows.sample(fraction=fraction, seed=0), per_slice, hot_from)
 
@@ -73,28 +72,6 @@ class HotKeys:
         return {key_hash: count // sample.per_slice for key_hash, count in hot.collect()}
 
 
-def estimated_bytes(rows: DataFrame) -> int:
-    """The size that Spark plans with: that of the files read, scaled to the columns that are kept."""
-    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-
-
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether Spark's size estimate is within ``spark.sql.autoBroadcastJoinThreshold``."""
-    return estimated_bytes(rows) <= rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-
-
-def spread_out(rows: DataFrame) -> DataFrame:
-    """Deal a modest input out to all cores, ahead of work that costs far more than a shuffle.
-
-    A few files or row groups are read by as few tasks. An input that fills every core is left as it is.
-    """
-    if rows.isStreaming:
-        return rows.repartition(_partitions(rows.sparkSession))
-    cores, size = rows.sparkSession.sparkContext.defaultParallelism, estimated_bytes(rows)
-    tasks = min(cores, size // _MIN_TASK_BYTES)
-    return rows.repartition(tasks) if tasks > 1 and size < cores * _ROW_GROUP_BYTES else rows
-
-
 def lookup_join(
     rows: DataFrame,
     lookup: DataFrame,
@@ -123,7 +100,3 @@ def lookup_join(
     spread = salted(rows, lambda count: F.pmod(F.xxhash64(spread_by), count))
     repeated = salted(lookup, lambda count: F.explode(F.sequence(F.lit(0), count - 1)))
     return spread.join(repeated, [key, "_salt"], how).drop("_salt")
-
-
-def _partitions(spark: SparkSession) -> int:
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -9,9 +9,9 @@ from payrisk.functions.times import instant
 from payrisk.operators import card_reports, drift, profiling
 from payrisk.operators.card_features import with_features
 from payrisk.operators.correlation import correlation_matrix
-from payrisk.operators.skew import spread_out
 from payrisk.plans import DEFAULT_AS_OF
 from payrisk.sources.schemas import CARD_HISTORY
+from payrisk.sources.sizes import spread_out
 from payrisk.sources.tables import read_table
 
 TEXT_COLUMNS = tuple(name for name, data_type in CARD_HISTORY.items() if data_type == "string")

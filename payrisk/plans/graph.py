@@ -58,7 +58,7 @@ def top_fraud_users(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fraud_rings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group users and merchants into the rings that fraud edges link over any number of hops."""
-    return graph.fraud_rings(_fraud(spark, data_dir))
+    return graph.fraud_rings(materialize(_fraud(spark, data_dir).select("user_id", "merchant_id", "amount")))
 
 
 def _fraud(spark: SparkSession, data_dir: str) -> DataFrame:

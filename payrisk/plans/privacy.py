@@ -11,10 +11,10 @@ from pyspark.sql import functions as F
 from payrisk.functions.times import as_utc, utc_month
 from payrisk.operators import privacy
 from payrisk.operators.frames import collected, stack
-from payrisk.operators.skew import spread_out
 from payrisk.session import run_together
 from payrisk.sources import files
 from payrisk.sources.scratch import folder_or_scratch, materialize
+from payrisk.sources.sizes import spread_out
 from payrisk.sources.stored import finish_replacements_in, replace_rows, write_report
 from payrisk.sources.tables import read_table, small_table, table_path
 
@@ -67,8 +67,8 @@ def retention_purge(spark: SparkSession, archive_dir: str, as_of: datetime) -> D
 def erase_closed_users(spark: SparkSession, store_dir: str) -> DataFrame:
     """Erase the users who closed their account from the tables in ``store_dir``, with all that is theirs.
 
-    The tables are rewritten in place, dependent ones first; run the job again after a stop. One row per
-    table gives the ``erased_rows`` of this run, and is also appended to ``erasure_report``.
+    A table that loses rows is rewritten in place as one flat folder, dependent tables first; run the job again
+    after a stop. One row per table gives the ``erased_rows`` of this run, and is appended to ``erasure_report``.
     """
     finish_replacements_in(spark, store_dir)
     tables = {name: _every_column(spark, table_path(store_dir, name)) for name in privacy.ERASURE_LINKS}

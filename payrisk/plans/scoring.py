@@ -23,6 +23,7 @@ from payrisk.operators.scoring import (
 )
 from payrisk.operators.velocity import user_slices, velocity_1h
 from payrisk.plans import DEFAULT_AS_OF
+from payrisk.sources.sizes import measured
 from payrisk.sources.tables import read_table, read_tables
 
 _SCORED_COLUMNS = ("transaction_id", "user_id", "amount", "created_at")
@@ -117,10 +118,17 @@ def payment_timing_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     return signals.timing_flags(read_table(spark, data_dir, "payments"))
 
 
-def payment_ip_risk_flags(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Flag payments from addresses that past fraud events know as exit nodes, risky or foreign."""
-    payments, users, events = read_tables(spark, data_dir, "payments", "user_profiles", "fraud_events")
-    return signals.ip_risk_flags(payments, users, signals.address_reputation(events))
+def payment_ip_risk_flags(spark: SparkSession, data_dir: str, address_list: str | None = None) -> DataFrame:
+    """Flag payments from exit nodes, from risky addresses and from a country other than the user's.
+
+    ``address_list`` is a Parquet table with one row per ``ip_address`` and its ``exit_node``, ``high_risk`` and
+    ``ip_country``. Without one, addresses are judged by what past fraud events say about them.
+    """
+    if address_list:
+        addresses = spark.read.schema(signals.ADDRESSES).parquet(address_list)
+    else:
+        addresses = measured(signals.address_reputation(read_table(spark, data_dir, "fraud_events")))
+    return signals.ip_risk_flags(*read_tables(spark, data_dir, "payments", "user_profiles"), addresses)
 
 
 JOBS = (

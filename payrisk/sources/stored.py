@@ -12,6 +12,7 @@ from pyspark.sql.types import StructType
 
 from payrisk.functions.times import DayRange, utc_midnight
 from payrisk.sources import files
+from payrisk.sources.sizes import fits_broadcast
 from payrisk.sources.tables import small_table
 
 Schema = StructType | str
@@ -38,12 +39,18 @@ def write_once(rows: DataFrame, path: str) -> DataFrame:
 
 
 def append_missing(rows: DataFrame, path: str, keys: Sequence[str]) -> None:
-    """Append the rows whose key is not stored yet. Null equals null here."""
+    """Append the rows whose key is not stored yet. Null equals null here.
+
+    A small batch first narrows the keys of a large table to its own, so that the table is not shuffled.
+    """
     spark = rows.sparkSession
     if files.exists(spark, path):
-        stored = spark.read.schema(rows.schema).parquet(path)
+        stored, offered = spark.read.schema(rows.schema).parquet(path), rows.select(*keys)
         known = stored.select(*[F.col(key).alias(f"_stored_{key}") for key in keys])
-        rows = rows.join(known, [F.col(key).eqNullSafe(F.col(f"_stored_{key}")) for key in keys], "left_anti")
+        same_key = [F.col(key).eqNullSafe(F.col(f"_stored_{key}")) for key in keys]
+        if not fits_broadcast(known) and fits_broadcast(offered):
+            known = known.join(offered, same_key, "left_semi")
+        rows = rows.join(known, same_key, "left_anti")
     rows.write.mode("append").parquet(path)
 
 

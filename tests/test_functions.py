@@ -33,9 +33,8 @@ def test_money_means_round_once_from_the_exact_quotient(spark):
     random = Random(1)
     cases = [(Decimal(random.randint(-(10**14), 10**14)) / 100, random.randint(1, 10**n)) for n in range(13)]
     cases += [(Decimal("0.01"), 2), (Decimal("-0.01"), 2), (Decimal("4999999999.99"), 10**12)]
-    means = small_table(
-        spark, cases, "total decimal(38,2), n bigint"
-    ).withColumn("mean", numeric.money_mean("total", "n"))
+    totals = small_table(spark, cases, "total decimal(38,2), n bigint")
+    means = totals.withColumn("mean", numeric.money_mean("total", "n"))
     with localcontext(prec=60):
         for row in records(means):
             assert row["mean"] == (row["total"] / row["n"]).quantize(Decimal("0.01"), ROUND_HALF_UP)

@@ -66,9 +66,8 @@ def test_chain_counts_equal_a_listing_of_all_chains(spark, as_if_large):
     chains = defaultdict(list)
     for first in edges:
         for second in (edge for edge in edges if edge["merchant_id"] == first["merchant_id"] and edge is not first):
-            for third in (
-                edge for edge in edges if edge["user_id"] == second["user_id"] and edge not in (first, second)
-            ):
+            onward = [edge for edge in edges if edge["user_id"] == second["user_id"] and edge not in (first, second)]
+            for third in onward:
                 chains[first["user_id"]].append([edge["transaction_id"] for edge in (first, second, third)])
 
     found = by_key(graph.fraud_chains(graph.fraud_edges(frame(spark, "payments", edges))), "user_id")

@@ -145,6 +145,11 @@ def test_selection_registers_the_best_model_with_its_reports(spark, medium_dir,
     assert json.loads(run["parameters"])
 
 
+def test_a_trial_run_trains_on_four_fifths_of_its_sample(spark, medium_dir):
+    with stopped_at(card_models, "fit_models", lambda train, learners: train.count() == 400):
+        card_models.train_and_select_card_model(spark, medium_dir, sample_size=500)
+
+
 @pytest.mark.parametrize("job", [card_models.train_and_select_card_model, card_studies.compare_balanced_card_models])
 def test_training_refuses_a_class_of_one(spark, tmp_path, job):
     data_dir = write_tables(tmp_path, {"card_history": [{"row_id": n, "is_fraud": int(n == 0)} for n in range(20)]})

@@ -5,8 +5,9 @@ from datetime import date
 
 import pytest
 
-from payrisk.operators.skew import MIN_SLICE_ROWS_SETTING, spread_out
+from payrisk.operators.skew import MIN_SLICE_ROWS_SETTING
 from payrisk.plans import card_intake, card_preparation, ci_logs, rollups, scoring, store
+from payrisk.sources.sizes import spread_out
 from tests.support import settings
 
 

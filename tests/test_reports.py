@@ -89,12 +89,14 @@ def test_the_check_groups_make_up_the_report(spark, awkward, awkward_dir):
     assert_same_rows([row for group in groups for row in records(group)], expected)
 
 
-def test_the_daily_card_report_prefers_predictions(spark):
+def test_the_daily_card_report_prefers_predictions(spark, tmp_path):
     made = {"trans_date_trans_time": utc("2024-02-29 10:00")}
     cards = frame(spark, "card_history", [made | {"row_id": n, "amt": 10.0**n, "is_fraud": n} for n in (0, 1)])
     assert daily_card_report(cards, DEFAULT_AS_OF).first().day_fraud_amount == 10
     scored = cards.withColumn("prediction", 1 - F.col("is_fraud"))
     assert daily_card_report(scored, DEFAULT_AS_OF).first().day_fraud_amount == 1
+    scored.write.parquet(f"{tmp_path}/card_history.parquet")
+    assert card_analysis.daily_card_report(spark, str(tmp_path)).first().day_fraud_amount == 1
 
 
 @pytest.mark.parametrize("tables", ["awkward_dir", "medium_dir"])

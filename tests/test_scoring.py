@@ -7,10 +7,11 @@ import pytest
 
 from payrisk.operators.carried_risk import COUNTERS, advance_counters, carried_risk_score
 from payrisk.operators.scoring import RiskPolicy, decide, fallback_score, risk_features, rule_score
+from payrisk.operators.signals import ADDRESSES, address_reputation
 from payrisk.operators.velocity import velocity_1h
 from payrisk.plans import scoring
 from payrisk.sources.tables import small_table
-from tests.support import by_key, frame, payment, utc
+from tests.support import by_key, frame, payment, utc, write_tables
 
 DAY = timedelta(hours=24)
 FEATURES = (
@@ -73,9 +74,8 @@ def test_thresholds_follow_the_policy(spark):
 @pytest.mark.parametrize(("pause", "score"), [(DAY - timedelta(microseconds=1), 70), (DAY, 65)])
 def test_five_flags_lift_65_points_until_they_lapse(spark, pause, score):
     noon = utc("2024-02-01 12:00")
-    rows = [
-        (f"flag{n}", "u1", noon, 600, 100, 1, 1, 0) for n in range(5)
-    ] + [("next", "u1", noon + pause, 600, 0, 1, 1, 0)]
+    rows = [(f"flag{n}", "u1", noon, 600, 100, 1, 1, 0) for n in range(5)]
+    rows.append(("next", "u1", noon + pause, 600, 0, 1, 1, 0))
     assert by_key(carried_risk_score(small_table(spark, rows, FEATURES)), "transaction_id", "score")["next"] == score
 
 
@@ -112,6 +112,21 @@ def test_sliced_counters_equal_a_row_by_row_walk(spark, as_if_large, seed):
     assert {user: (row["counter"], row["last_flagged_at"]) for user, row in advanced.items()} == state
 
 
+def test_an_address_list_takes_the_place_of_past_events(spark, tmp_path):
+    # The addresses are made up for the test.
+    payments = [payment("listed", ip_address="192.0.2.1"), payment("unlisted", ip_address="192.0.2.2")]
+    data_dir = write_tables(tmp_path, {"payments": payments, "user_profiles": [{"user_id": "u1", "country": "FR"}]})
+    small_table(spark, [("192.0.2.1", True, False, "DE")], ADDRESSES).write.parquet(f"{tmp_path}/addresses")
+    flags = scoring.payment_ip_risk_flags(spark, data_dir, f"{tmp_path}/addresses")
+    assert sorted(flags.collect()) == [("listed", True, False, "DE", True), ("unlisted", False, False, None, False)]
+
+
+def test_an_address_is_found_however_its_key_is_spelt(spark):
+    details = ['{"ip": "a"}', '{"\\u0069p": "b"}', '{"ip": 1}', '{"peer": {"ip": "c"}}', None]
+    events = frame(spark, "fraud_events", [{"rule_triggered": "exit_node", "details": text} for text in details])
+    assert by_key(address_reputation(events), "ip_address", "exit_node") == {"a": True, "b": True}
+
+
 def test_documents_parse_back_to_their_payments(spark, awkward, awkward_dir):
     documents = by_key(scoring.payment_documents(spark, awkward_dir), "transaction_id", "document")
     assert len(documents) == len(awkward["payments"])

@@ -11,7 +11,7 @@ from payrisk.session import run_together
 from payrisk.sources import files, stored
 from payrisk.sources.scratch import CHECKPOINT_SETTING, materialize, scratch_scope, shared_folder
 from payrisk.sources.snapshot import Snapshot
-from tests.support import stopped_at
+from tests.support import settings, stopped_at
 
 
 def ids(spark, path) -> list:
@@ -24,6 +24,13 @@ def test_append_missing_adds_each_key_once(spark, tmp_path):
     assert ids(spark, tmp_path / "t") == [1, 2, None]
 
 
+def test_a_small_batch_is_merged_into_a_table_too_large_to_broadcast(spark, tmp_path):
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1000"}):
+        for first, stop in ((0, 5000), (4998, 5002)):
+            stored.append_missing(spark.range(first, stop), f"{tmp_path}/t", ["id"])
+    assert ids(spark, tmp_path / "t") == sorted(range(5002), key=str)
+
+
 def test_a_repeated_batch_replaces_itself(spark, tmp_path):
     for batch, first in ((0, 0), (1, 10), (1, 20)):
         stored.write_batch(spark.range(first, first + 1), f"{tmp_path}/t", batch)

@@ -24,7 +24,8 @@ from payrisk.ml.sampling import SEED, class_sizes
 from payrisk.sources.scratch import materialize
 from payrisk.sources.tables import small_table
 
-FOREST_DEPTH = 10
+# Each level is a pass over all rows that costs more than the last, and further ones barely improve the ranking.
+FOREST_DEPTH = 8
 # Frauds sit in the tails of a feature, which the default of 32 quantile bins cuts too coarsely.
 _TREE_BINS = 64
 _MIN_TASK_ROWS = 10_000

@@ -68,10 +68,8 @@ class ModelRegistry:
             "feature_map": asdict(model.classifier.feature_map) if is_kernel else None,
             "details": dict(details or {}),
         }
-        if check_on is not None:
-            expected = model.score(check_on).select(*check_on.columns, F.col(model.output).alias("expected"))
-            if not self._restore(description).score(expected).where(f"abs({model.output} - expected) > 1e-9").isEmpty():
-                raise RuntimeError(f"The model saved in {folder} scores differently once loaded")
+        if check_on is not None and _disagreements(model, self._restore(description), check_on):
+            raise RuntimeError(f"The model saved in {folder} scores differently once loaded")
         files.create_json(self.spark, f"{folder}/model.json", description)
         return version
 
@@ -104,3 +102,10 @@ class ModelRegistry:
     def _numbers(self) -> list[int]:
         names = files.names_matching(self.spark, f"{self.path}/version-[0-9]*")
         return [int(name.removeprefix("version-")) for name in names]
+
+
+def _disagreements(model: FraudModel, loaded: FraudModel, rows: DataFrame) -> int:
+    expected = model.score(rows).select(*rows.columns, F.col(model.output).alias("expected"))
+    # In a filter, Spark would run both models several times per row.
+    differs = F.abs(F.col(model.output) - F.col("expected")) > 1e-9
+    return loaded.score(expected).agg(F.count_if(differs)).first()[0]

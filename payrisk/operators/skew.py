@@ -4,6 +4,7 @@ A key is hot when it would fill half a shuffle partition. Hot keys are found in
 depends only on ``spark.sql.shuffle.partitions``. The sample decides where rows go, never what comes out.
 """
 
+import json
 import math
 from collections.abc import Callable
 from dataclasses import dataclass
@@ -14,7 +15,6 @@ from pyspark.sql import functions as F
 
 from payrisk.functions import ColumnLike
 from payrisk.sources.sizes import estimated_bytes, fits_broadcast, shuffle_partitions
-from payrisk.sources.tables import small_table
 
 MIN_SLICE_ROWS_SETTING = "spark.payrisk.minSliceRows"
 _MIN_SLICE_ROWS = 5_000
@@ -91,7 +91,9 @@ def lookup_join(
     if not slices_filled:
         return rows.join(lookup, key, how)
 
-    ways = F.broadcast(small_table(rows.sparkSession, slices_filled.items(), "_key_hash bigint, _ways bigint"))
+    listed = json.dumps([{"_key_hash": key_hash, "_ways": count} for key_hash, count in slices_filled.items()])
+    entries = F.from_json(F.lit(listed), "array<struct<_key_hash: bigint, _ways: bigint>>")
+    ways = F.broadcast(rows.sparkSession.range(1, numPartitions=1).select(F.inline(entries)))
 
     def salted(side: DataFrame, salt: Callable[[Column], Column]) -> DataFrame:
         with_ways = side.join(ways, F.xxhash64(key) == F.col("_key_hash"), "left")

@@ -6,6 +6,7 @@ from payrisk.sources.scratch import materialize
 
 _MIN_TASK_BYTES = 128 * 1024
 _ROW_GROUP_BYTES = 128 * 1024**2
+_MAX_BROADCAST_KEYS = 1_000_000
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
@@ -20,7 +21,7 @@ def estimated_bytes(rows: DataFrame) -> int:
 
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether Spark's size estimate is within ``spark.sql.autoBroadcastJoinThreshold``."""
-    return estimated_bytes(rows) <= rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return estimated_bytes(rows) <= _broadcast_threshold(rows.sparkSession)
 
 
 def measured(lookup: DataFrame) -> DataFrame:
@@ -31,6 +32,15 @@ def measured(lookup: DataFrame) -> DataFrame:
     return lookup if fits_broadcast(lookup) else materialize(lookup)
 
 
+def broadcast_if_few(keys: DataFrame) -> DataFrame:
+    """A table of short keys, marked for broadcast if a count shows a million rows at most.
+
+    This spares wide rows a shuffle. More keys, or a session that forbids broadcasts, leave the join to Spark.
+    """
+    allowed = _broadcast_threshold(keys.sparkSession) >= 0
+    return keys.hint("broadcast") if allowed and keys.count() <= _MAX_BROADCAST_KEYS else keys
+
+
 def spread_out(rows: DataFrame) -> DataFrame:
     """Deal a modest input out to all cores, ahead of work that costs far more than a shuffle.
 
@@ -41,3 +51,7 @@ def spread_out(rows: DataFrame) -> DataFrame:
     cores, size = rows.sparkSession.sparkContext.defaultParallelism, estimated_bytes(rows)
     tasks = min(cores, size // _MIN_TASK_BYTES)
     return rows.repartition(tasks) if tasks > 1 and size < cores * _ROW_GROUP_BYTES else rows
+
+
+def _broadcast_threshold(spark: SparkSession) -> int:
+    return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()

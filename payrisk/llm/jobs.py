@@ -1,14 +1,16 @@
 """The text operators applied to the tables of a data folder, each giving a compact report.
 
 ``documents`` has ``doc_id``, ``text`` and ``lang``. ``labels`` has ``quality`` and ``toxic`` for some of them.
+``conversations`` has ``conv_id``, ``turn``, ``role`` and ``text``.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from payrisk.llm import language, packing, quality, simhash, toxicity
+from payrisk.llm import language, packing, pii, quality, quotations, repeats, simhash, toxicity
 from payrisk.llm.bpe import BytePairCodec
 from payrisk.llm.exact_dedup import find_exact_copies
+from payrisk.llm.pii_candidates import BASE_KINDS
 from payrisk.sources.sizes import broadcast_if_few, estimated_bytes, spread_out
 from payrisk.sources.tables import table_path
 
@@ -37,6 +39,24 @@ def document_quality(spark: SparkSession, data_dir: str, min_log_ratio: float =
     return judged.select("doc_id", *measures, "base_failed", "kept", "log_ratio")
 
 
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List every document's personal data as ``kind:start:end``, with counts and a checksum of the base spans."""
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("base", lambda span: span["kind"] == kind)).cast("bigint").alias(f"n_{kind}")
+
+    found = pii.find_personal_data(read_texts(spark, data_dir), pii.default_detector())
+    return found.withColumn("base", F.filter("spans", lambda span: span["is_base"])).select(
+        "doc_id",
+        *map(count, BASE_KINDS),
+        F.sha2(listed(F.col("base")), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+    )
+
+
 def exact_copies(spark: SparkSession, data_dir: str, index_dir: str | None = None, batches: int = 2) -> DataFrame:
     """Add the documents to a digest index, and name for each the one document of its text that stays."""
     found = find_exact_copies(read_texts(spark, data_dir), index_dir, batches)
@@ -55,6 +75,17 @@ def near_copies(
     return rows.select("doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id")
 
 
+def repeated_passages(spark: SparkSession, data_dir: str, window: int = repeats.WINDOW) -> DataFrame:
+    """Say how much of every document is repeated anywhere, with a checksum of the bytes that are left."""
+    return repeats.remove_repeats(read_texts(spark, data_dir), window).select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
+        F.size("spans").cast("bigint").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
 def token_digests(spark: SparkSession, data_dir: str, tokenizer: str | None = None) -> DataFrame:
     """Encode and decode every document, and give its token count and checksums of its ids and decoded text."""
     codec = BytePairCodec(tokenizer)
@@ -96,5 +127,10 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.select("doc_id", "held_out", "lang_pred", "score", "accepted")
 
 
+def reply_ordered_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write out every conversation in reply order and without quotations."""
+    return quotations.format_conversations(quotations.link_replies(read_texts(spark, data_dir, "conversations")))
+
+
 def _fold(folds: int) -> Column:
     return F.crc32(F.col("doc_id").cast("string")) % folds

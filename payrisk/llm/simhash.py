@@ -39,7 +39,7 @@ def fingerprints(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFra
         return F.call_function("shiftleft", low + F.shiftleft(high, 32), bit)
 
     fingerprint = F.aggregate(F.transform("sums", two_bits), F.lit(0).cast("bigint"), lambda a, b: a.bitwiseOR(b))
-    return tallies.select("doc_id", "text_key", "copies", fingerprint.alias("fingerprint"))
+    return tallies.select("doc_id", "text_key", "copies", F.coalesce(fingerprint, F.lit(0)).alias("fingerprint"))
 
 
 def find_near_copies(

@@ -6,8 +6,10 @@ number per word. A task therefore takes the kernel once per distinct word.
 
 Labels may be given for single sentences or for whole documents. Every sentence of a clean text is clean. Which
 sentences make a text toxic is settled while training, as in multiple-instance learning (Andrews et al., 2002).
+The last fit adds virtual examples: clean sentences into which a learned insult is put with a stray letter.
 """
 
+import string
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -18,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from payrisk.functions import ColumnLike
-from payrisk.llm.batches import Memo, cut_texts, letters_only, over_texts
+from payrisk.llm.batches import Memo, cut_texts, letters_only, over_texts, scrambled
 from payrisk.llm.ragged import blocks, flat_bytes, from_bytes, offsets_of, owners, ranges, reduced
 from payrisk.llm.string_kernel import Landmarks, diverse_words
 from payrisk.llm.training import Sample, fit_log_odds, labelled_sample, sigmoid
@@ -139,31 +141,50 @@ def train(sample: Sample, landmark_count: int = LANDMARKS) -> ToxicityModel:
     coded = letters_only(chunks.dictionary).dictionary_encode()
     vocabulary, word = coded.dictionary, coded.indices.to_numpy()[chunks.indices.to_numpy()]
     text_of_sentence = owners(np.diff(sentences.text_offsets))
-    text_of_word = np.repeat(text_of_sentence, np.diff(sentences.offsets))
-    is_word = pc.binary_length(vocabulary).to_numpy()[word] > 0
+    in_toxic, lengths = is_toxic[text_of_sentence], np.diff(sentences.offsets)
+    # A sentence counts once per class, or the ordinary words of a much copied toxic text would pass for insults.
+    is_original = _first_occurrences(reduced(np.add, scrambled(word.astype(np.uint32) + 1), sentences.offsets) + in_toxic)
+    counted = (pc.binary_length(vocabulary).to_numpy()[word] > 0) & np.repeat(is_original, lengths)
+    text_of_word = np.repeat(text_of_sentence, lengths)[counted]
     prior = float(sample.weights[is_toxic].sum() / max(1, sample.weights.sum()))
-    if len(np.unique(is_toxic[text_of_word[is_word]])) < 2:
+    if len(np.unique(is_toxic[text_of_word])) < 2:
         return ToxicityModel(prior)
 
-    suspicion, in_clean = _word_counts(word[is_word], text_of_word[is_word], is_toxic, len(vocabulary))
+    suspicion, in_clean = _word_counts(word[counted], text_of_word, is_toxic, len(vocabulary))
     landmarks = _choose_landmarks(vocabulary, suspicion, in_clean, landmark_count)
     whitening = landmarks.whitening()
     of_words = landmarks.kernel(vocabulary) @ whitening
     features = _sentence_sums(of_words, *_distinct_per_sentence(word, sentences.offsets))
 
-    in_toxic = is_toxic[text_of_sentence]
     margins = reduced(np.maximum, suspicion[word], sentences.offsets) - suspicion.max() - 1
     for _ in range(_RELABELLINGS):
         is_worst = margins == reduced(np.maximum, margins, sentences.text_offsets)[text_of_sentence]
-        signs = np.where(in_toxic, is_worst | (margins > -0.5), -1)
+        signs = np.where(in_toxic, is_worst | (margins > -0.5), -1) * is_original
         weights, bias = _fit_machine(features, signs)
         margins = features @ weights + bias
-    calibration = fit_log_odds(
-        _evidence(margins, sentences.text_offsets), is_toxic, sample.weights / sample.weights.mean()
-    )
+
+    if (insults := np.flatnonzero((of_words @ weights + bias > 0.5) & (in_clean == 0) & (suspicion > 0))).size:
+        random, chances = np.random.default_rng(0), suspicion[insults] ** 2
+        drawn = random.choice(insults, np.count_nonzero(signs == 1), p=chances / chances.sum())
+        disguised = landmarks.kernel(_with_a_stray_letter(vocabulary.take(drawn), random)) @ whitening
+        virtual = disguised + features[random.choice(np.flatnonzero(signs == -1), len(drawn))]
+        weights, bias = _fit_machine(np.vstack([features, virtual]), np.append(signs, np.ones_like(drawn)))
+
+    evidence = _evidence(features @ weights + bias, sentences.text_offsets)
+    calibration = fit_log_odds(evidence, is_toxic, sample.weights / sample.weights.mean())
     return ToxicityModel(prior, landmarks, whitening @ weights, bias, calibration)
 
 
+def _first_occurrences(values: np.ndarray) -> np.ndarray:
+    return np.bincount(np.unique(values, return_index=True)[1], minlength=len(values)) > 0
+
+
+def _with_a_stray_letter(words: pa.Array, random: np.random.Generator) -> pa.Array:
+    places = random.integers(pc.utf8_length(words).to_numpy() + 1)
+    letters = random.choice(list(string.ascii_lowercase), len(words))
+    return pa.array([word[:at] + letter + word[at:] for word, at, letter in zip(words.to_pylist(), places, letters)])
+
+
 def _at_most_apart(offsets: np.ndarray, step: int) -> np.ndarray:
     too_long = np.flatnonzero(np.diff(offsets) > step)
     extra = (offsets[too_long + 1] - offsets[too_long] - 1) // step

@@ -134,3 +134,17 @@ def reply_ordered_conversations(spark: SparkSession, data_dir: str) -> DataFrame
 
 def _fold(folds: int) -> Column:
     return F.crc32(F.col("doc_id").cast("string")) % folds
+
+
+JOBS = (
+    document_quality,
+    personal_data,
+    exact_copies,
+    near_copies,
+    repeated_passages,
+    token_digests,
+    packed_pieces,
+    toxicity_scores,
+    document_languages,
+    reply_ordered_conversations,
+)

@@ -84,7 +84,9 @@ def close_links(distinct: DataFrame, max_distance: int, crowded_from: int = CROW
     ]
     entries = distinct.select("fingerprint", F.inline(F.array(*keys)))
     bounded = stack(_in_bounded_buckets(entries, max_distance, crowded_from))
-    buckets = bounded.repartition("bucket").groupBy("bucket", "start").agg(F.collect_list("fingerprint").alias("members"))
+    # Nearly every entry has a bucket of its own, so there is nothing to gain from grouping before the shuffle.
+    grouped = bounded.repartition("bucket").groupBy("bucket", "start")
+    buckets = grouped.agg(F.collect_list("fingerprint").alias("members"))
 
     def links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         edges = [np.empty((2, 0), np.int64)]

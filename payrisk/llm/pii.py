@@ -29,7 +29,7 @@ PRECISION = 0.95
 
 _LEAST_THRESHOLD = 0.3
 _SPANS = "array<struct<kind: string, start: int, end: int, score: double, is_base: boolean>>"
-_SPAN_FIELDS = {"kind": pa.string(), "start": pa.int32(), "end": pa.int32(), "score": pa.float64(), "is_base": pa.bool_()}
+_SPAN_FIELDS = dict(kind=pa.string(), start=pa.int32(), end=pa.int32(), score=pa.float64(), is_base=pa.bool_())
 
 # A span, its score, and whether a base pattern found it.
 Finding = tuple[Span, float, bool]

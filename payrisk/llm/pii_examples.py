@@ -30,7 +30,7 @@ _CHOICES = {
 
 # A kind (None for look-alikes), the words that may come before the value, and the value's templates.
 _FORMS = (
-    ("email", "||mail |contact: |write to ", "~~~~.##@~~~~#.~~~|~~~~~ [at] ~~~~ [dot] ~~|~~~(at)~~~~~~.~~~|é~~~@~~~~.~~"),
+    ("email", "||mail |write to ", "~~~~.##@~~~~#.~~~|~~~~~ [at] ~~~~ [dot] ~~|~~~(at)~~~~~~.~~~|é~~~@~~~~.~~"),
     ("email", "||mail |contact: ", "~~~~~ at ~~~~~ dot ~~~|~~~.~~~~~~ @ ~~~~.~~.~~|~~~~~~~~#[at]~~~~~~~[dot]~~~"),
     ("ip", "|||ip |host=|login from ", "?.?.?.?|?.?.?.?|%#.?.?.#|2&&&:&&&::&&&&:&|&&&&:&&&&:&&:&&&&:&:&&&:&&&&:&&&&"),
     ("card", "|||card |paid with ", "4###############|4### #### #### ####|5###-####-####-####|37## ###### #####"),
@@ -41,14 +41,14 @@ _FORMS = (
     ("national_id", "|SSN |social security no. ", "%##-##-####|0##-##-####|1##-##-####"),
     ("national_id", "SSN: |tax id ", "#########|### ## ####"),
     ("iban", "|IBAN |account ", "DE00 #### #### #### #### ##|FR00#######################|GB00ABCD##############"),
-    ("secret", "|||key |Bearer ", "AKIA^^^^^^^%^^^^^^^^|~~~_*****************#******************|~~-***********#************"),
+    ("secret", "|||key |Bearer ", f"AKIA^^^^^^^%^^^^^^^^|~~~_***#{'*' * 32}|~~-***#{'*' * 20}"),
     ("secret", 'password=|token = "|api_key: |secret=|pwd: ', f"{'&' * 18}|{'&' * 40}|********|~~~~~~##!|{'*' * 24}"),
-    (None, "||order |invoice |tracking |ref: ", "%#######|%########|%#########|%###########|%##-#######-#######|20##-######"),
+    (None, "||order |invoice |ref: ", "%#######|%########|%#########|%###########|%##-#######-#######|20##-######"),
     (None, "||date: |on ", "20##-0%-1#|1#.0%.20##|0%/2#/19##|20##-0%-2# 1#:3#:0#|19##-20##|1#:4#:2#"),
     (None, "||version |build ", "#.##.#|#.#.%###.###|1#.#.%####.%###|v#.#.#-%#####"),
     (None, "||total |about ", "% ### ###|%#.###.###|%.###.###.%##0|#.########|-##.###### ##.######|(19##) %##-%##"),
     (None, "|ISBN |serial ", "978-#-###-#####-#|978##########|^^##^^^^####^^^^ ^^"),
-    (None, "", "## ## ## ## ## ##|# # # # # # # #|19## 19## 20## 20##|### ### ### ###|#.# #.# ##.# #.##|%###############"),
+    (None, "", "## ## ## ## ## ##|# # # # # # # #|19## 19## 20## 20##|### ### ### ###|#.# ##.# #.##|%###############"),
     (None, "|commit |sha: |checksum=", f"{'&' * 40}|{'&' * 32}|&&&&&&&&-&&&&-4&&&-&&&&-&&&&&&&&&&&&"),
     (None, "~~~~: |~~~~~=|note: |see https:|size=", "~~~~~~~|~~~~~~~~~~~|//~~~~~.~~~/~~~~#|~~~~_~~~~|%#####|~~~~~(~~)"),
     (None, "", "~~~~~~_~~~~~_v#_~~~~|~~~~~-~~~~~~-20##-~~~|~~~~~~~~~~~~~~~##|&&:&&:&&|~~~~@#.#.#"),

@@ -153,7 +153,7 @@ def _cleared_windows(strings: DataFrame, window: int, collection_strings: int) -
         start = places["start"].to_numpy() + starts - offsets[string[starts]]
         return places.select(_KEY).append_column("start", [start]).append_column("windows", [counts])
 
-    dealt = strings.withColumn("anchor", F.pmod(F.xxhash64("anchor"), collections)).withColumnRenamed("anchor", "number")
+    dealt = strings.withColumn("number", F.pmod(F.xxhash64("anchor"), collections)).drop("anchor")
     # Indexing costs far more than the bytes suggest, so Spark must not merge these partitions.
     grouped = dealt.repartition(shuffle_partitions(spark), "number").groupBy("number")
     return grouped.applyInArrow(cleared, "id bigint, variant int, start bigint, windows bigint")

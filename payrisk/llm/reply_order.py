@@ -28,7 +28,8 @@ def with_reply_position(outline: DataFrame) -> DataFrame:
     starts = branches.join(totals.withColumnRenamed("step", "head"), ["thread", "head"]).select(
         F.struct("thread", "head").alias("branch"), (F.col("total") - F.col("length")).alias("earlier")
     )
-    placed = lookup_join(messages.withColumn("branch", F.struct("thread", "head")), starts, "branch", spread_by="number")
+    keyed = messages.withColumn("branch", F.struct("thread", "head"))
+    placed = lookup_join(keyed, starts, "branch", spread_by="number")
     position = F.col("earlier") + F.col("number") - F.col("head") + 1
     return placed.select(*outline.columns, position.alias("position"))
 
@@ -36,7 +37,7 @@ def with_reply_position(outline: DataFrame) -> DataFrame:
 def _forks(forking: DataFrame, messages: DataFrame) -> DataFrame:
     """Each forking branch's ``head``, the ``trunk`` that it forks from, and its ``rank`` among that trunk's forks."""
     wanted = forking.select("thread", "head", "parent", F.struct("thread", F.col("parent").alias("n")).alias("message"))
-    trunks = messages.select(F.struct("thread", F.col("number").alias("n")).alias("message"), F.col("head").alias("trunk"))
+    trunks = messages.selectExpr("struct(thread, number AS n) AS message", "head AS trunk")
     rank = F.struct((-F.col("parent")).alias("lateness"), "head").alias("rank")
     return materialize(lookup_join(wanted, trunks, "message", spread_by="head").select("thread", "head", "trunk", rank))
 

@@ -143,7 +143,8 @@ def train(sample: Sample, landmark_count: int = LANDMARKS) -> ToxicityModel:
     text_of_sentence = owners(np.diff(sentences.text_offsets))
     in_toxic, lengths = is_toxic[text_of_sentence], np.diff(sentences.offsets)
     # A sentence counts once per class, or the ordinary words of a much copied toxic text would pass for insults.
-    is_original = _first_occurrences(reduced(np.add, scrambled(word.astype(np.uint32) + 1), sentences.offsets) + in_toxic)
+    sentence_hashes = reduced(np.add, scrambled(word.astype(np.uint32) + 1), sentences.offsets)
+    is_original = _first_occurrences(sentence_hashes + in_toxic)
     counted = (pc.binary_length(vocabulary).to_numpy()[word] > 0) & np.repeat(is_original, lengths)
     text_of_word = np.repeat(text_of_sentence, lengths)[counted]
     prior = float(sample.weights[is_toxic].sum() / max(1, sample.weights.sum()))

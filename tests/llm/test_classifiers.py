@@ -59,7 +59,7 @@ def test_disguised_insults_are_caught_and_look_alikes_are_not(spark, insult_mode
     docs = documents(spark, enumerate(f"{start} {ending} tare" for ending in toxic + clean))
     predicted = by_key(toxicity.score_toxicity(docs, insult_model), "doc_id", "predicted")
     assert predicted == dict(enumerate([1] * len(toxic) + [0] * len(clean)))
-    assert by_key(toxicity.drop_toxic(docs, insult_model), "doc_id").keys() == {n for n in predicted if not predicted[n]}
+    assert set(by_key(toxicity.drop_toxic(docs, insult_model), "doc_id")) == {n for n in predicted if not predicted[n]}
 
 
 def test_odd_rows_are_scored_as_harmless(spark, insult_model):

@@ -7,7 +7,8 @@ from tests.support import assert_same_rows, by_key, records
 def test_odd_rows_and_a_hot_group_equal_the_sql(spark, as_if_large):
     hot = [(n, "Same" if n % 2 else "sAME") for n in range(100, 400)]
     docs = documents(spark, [*odd_documents(), *hot, (20, "Éa"), (21, "éa"), (22, "ÉA"), (23, "K"), (24, "k")])
-    found = find_exact_copies(docs, batches=3).selectExpr("* EXCEPT (digest, text_key)", "lower(hex(digest)) text_sha256")
+    in_hex = "lower(hex(digest)) AS text_sha256"
+    found = find_exact_copies(docs, batches=3).selectExpr("* EXCEPT (digest, text_key)", in_hex)
     assert_same_rows(found, sql_rows(docs, jobs_sql.EXACT_COPIES))
 
 

@@ -59,7 +59,7 @@ def test_the_plan_holds_every_token_of_odd_rows(spark, codec):
 
 
 def test_shards_waste_little_and_ignore_the_order_of_the_input(spark):
-    pieces = spark.range(12_000).selectExpr("id AS doc_id", "0 AS piece", "1 + pmod(hash(id), 900) AS length", "7 offset")
+    pieces = spark.range(12_000).selectExpr("id doc_id", "0 piece", "1 + pmod(hash(id), 900) length", "7 offset")
     placed = records(packing.pack_pieces(pieces, shard_pieces=3_000))
     used = filled(placed, 2048)
     assert len(used) <= 1.01 * math.ceil(used.total() / 2048)

@@ -29,7 +29,9 @@ def by_plain_patterns(text: str) -> list[tuple[int, int, int]]:
         luhn = sum(digit * (1 + n % 2) - 9 * (n % 2 and digit > 4) for n, digit in enumerate(reversed(digits)))
         if kind == "ip":
             return max(map(int, value.split("."))) <= 255
-        return {"email": True, "card": 14 <= len(digits) <= 19 and luhn % 10 == 0, "phone": 10 <= len(digits) <= 15}[kind]
+        if kind == "card":
+            return 14 <= len(digits) <= 19 and luhn % 10 == 0
+        return kind == "email" or 10 <= len(digits) <= 15
 
     matches = [(kind, found) for kind, pattern in enumerate(PLAIN_PATTERNS) for found in re.finditer(pattern, text)]
     return sorted((found.start(), kind, found.end()) for kind, found in matches if passes(BASE_KINDS[kind], found[0]))
@@ -37,7 +39,7 @@ def by_plain_patterns(text: str) -> list[tuple[int, int, int]]:
 
 def test_base_spans_equal_the_plain_patterns():
     random = Random(0)
-    parts = ["a", "@", "b.c", ".", "-", " ", "+", "1", "0255", "256", "1.2", "4242424242424242", "+1 (234) 567", "é", "_"]
+    parts = [*"a@.- +1é_", "b.c", "0255", "256", "1.2", "4242424242424242", "+1 (234) 567"]
     for _ in range(20_000):
         line = "".join(random.choices(parts, k=random.randrange(12)))
         assert sorted(base_spans(line)) == by_plain_patterns(line), line

@@ -32,7 +32,7 @@ def in_order(linked, conv_id) -> list[dict]:
 
 def test_partial_rewrapped_and_nested_quotations_and_odd_rows(spark):
     long_text = prose(Random(0), 20_000)
-    odd = [(None, None, None, "> " + QUESTION), (None, 0, "b", None), (None, 0, "a", QUESTION), (None, 0, "a", QUESTION)]
+    odd = [(None, None, None, "> " + QUESTION), (None, 0, "b", None), *[(None, 0, "a", QUESTION)] * 2]
     odd += [(2, 0, "a", "> " + QUESTION), (2, 1, "a", long_text + ". The very last words."), (2, 2, "b", "")]
     odd += [(2, 3, "b", "> the very last words")]
     replies = link_replies(messages(spark, [*((1, n, "user", text) for n, text in enumerate(THREAD)), *odd]))

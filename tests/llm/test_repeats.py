@@ -45,7 +45,7 @@ def test_the_index_equals_a_sort_of_all_suffixes(tmp_path, limit, block):
             )
         )
         common = (0, *(min(limit, len(os.path.commonprefix(pair))) for pair in zip(suffixes, suffixes[1:])))
-        assert [tuple(column) for column in build_index(data, offsets, limit, folder, block)] == [symbols, common, starts]
+        assert list(map(tuple, build_index(data, offsets, limit, folder, block))) == [symbols, common, starts]
     assert not list(tmp_path.iterdir())
 
 

@@ -29,10 +29,9 @@ def join_accounts(
 
     Hot accounts are looked for in ``skewed_like`` if that is cheaper to sample than the payments.
     """
-    joined = payments
+    joined, hot = payments, HotKeys.of_columns(skewed_like or payments, ["user_id", "merchant_id"])
     for accounts, key in ((users, "user_id"), (merchants, "merchant_id")):
-        hot = HotKeys(skewed_like or payments, key)
-        joined = lookup_join(joined, accounts, key, spread_by="transaction_id", hot=hot)
+        joined = lookup_join(joined, accounts, key, spread_by="transaction_id", hot=hot[key])
     return joined
 
 

@@ -21,9 +21,10 @@ def distinct_requests(requests: DataFrame) -> DataFrame:
 def validate_payments(requests: DataFrame, users: DataFrame, merchants: DataFrame) -> DataFrame:
     """Each distinct request with its defaults filled in, every reason to reject it, and ``accepted``."""
     checked = distinct_requests(requests).fillna(REQUEST_DEFAULTS)
+    hot = HotKeys.of_columns(requests, ["user_id", "merchant_id"])
     for accounts, key in ((users, "user_id"), (merchants, "merchant_id")):
         known = accounts.select(key, F.lit(True).alias(f"_known_{key}"))
-        checked = lookup_join(checked, known, key, "left", spread_by="request_id", hot=HotKeys(requests, key))
+        checked = lookup_join(checked, known, key, "left", spread_by="request_id", hot=hot[key])
 
     def unknown(key: str) -> Column:
         return F.isnotnull(key) & F.isnull(f"_known_{key}")

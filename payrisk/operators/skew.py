@@ -6,9 +6,9 @@ depends only on ``spark.sql.shuffle.partitions``. The sample decides where rows
 
 import json
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cache, partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -59,17 +59,29 @@ class HotKeys:
     """The hot values of one column, looked for when first needed."""
 
     def __init__(self, rows: DataFrame, key: str) -> None:
-        self._values = rows.select(key)
-        self._hash = F.xxhash64(key)
+        self._key, self._search = key, cache(partial(_slices_filled, rows, [key]))
 
-    @cached_property
+    @classmethod
+    def of_columns(cls, rows: DataFrame, keys: Sequence[str]) -> dict[str, "HotKeys"]:
+        """The hot values of several columns, which are all found in one sample."""
+        search, found = cache(partial(_slices_filled, rows, keys)), {key: cls(rows, key) for key in keys}
+        for hot in found.values():
+            hot._search = search
+        return found
+
+    @property
     def slices_filled(self) -> dict[int, int]:
         """How many slices each hot key fills, by the key's hash."""
-        sample = sample_for_slicing(self._values)
-        if sample is None:
-            return {}
-        hot = sample.rows.groupBy(self._hash).count().where(F.col("count") >= sample.hot_from)
-        return {key_hash: count // sample.per_slice for key_hash, count in hot.collect()}
+        return self._search()[self._key]
+
+
+def _slices_filled(rows: DataFrame, keys: Sequence[str]) -> dict[str, dict[int, int]]:
+    filled = {key: {} for key in keys}
+    if sample := sample_for_slicing(rows.select(*keys)):
+        counts = sample.rows.select(F.posexplode(F.array(*map(F.xxhash64, keys)))).groupBy("pos", "col").count()
+        for place, key_hash, count in counts.where(F.col("count") >= sample.hot_from).collect():
+            filled[keys[place]][key_hash] = count // sample.per_slice
+    return filled
 
 
 def lookup_join(

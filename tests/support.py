@@ -82,6 +82,20 @@ def stopped_at(owner: Any, name: str, when: Callable[..., bool] = lambda *args,
         yield
 
 
+@contextmanager
+def calls_of(owner: Any, name: str) -> Iterator[list[tuple]]:
+    """The positional arguments of every call of ``owner.name`` within the block."""
+    original, calls = getattr(owner, name), []
+
+    def recorded(*args, **kwargs):
+        calls.append(args)
+        return original(*args, **kwargs)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(owner, name, recorded)
+        yield calls
+
+
 def payment(transaction_id: str, created_at: str | None = "2024-02-01 12:00", amount: str = "10", **changed) -> Record:
     """An ordinary payment, with some columns changed."""
     usual = {"user_id": "u1", "merchant_id": "m1", "currency": "EUR", "status": "succeeded", "payment_method": "card"}

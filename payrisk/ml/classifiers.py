@@ -15,51 +15,40 @@ from pyspark.ml.classification import (
     RandomForestClassificationModel,
     RandomForestClassifier,
 )
-from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from payrisk.ml.encoding import FeatureEncoder
 from payrisk.ml.sampling import SEED, class_sizes
+from payrisk.operators.ordering import top_ranked
 from payrisk.sources.scratch import materialize
 from payrisk.sources.tables import small_table
 
-# Each level is a pass over all rows that costs more than the last, and further ones barely improve the ranking.
-FOREST_DEPTH = 8
+# Each level is a pass over all rows that costs more than the last. Every job with a forest takes it as ``depth``.
+FOREST_DEPTH = 10
 # Frauds sit in the tails of a feature, which the default of 32 quantile bins cuts too coarsely.
 _TREE_BINS = 64
+_TASKS_FOR_SMALL_TABLES = 8
 _MIN_TASK_ROWS = 10_000
 _MAX_TASK_ROWS = 2_000_000
 
 
-def training_table(rows: DataFrame, key: str) -> DataFrame:
-    """Store the rows for repeated fitting, in a layout that depends on their keys and not on their source.
+def training_table(rows: DataFrame, key: str, total: int | None = None) -> DataFrame:
+    """Store the rows for repeated fitting. Pass their ``total`` if it is known."""
+    return materialize(rows.repartition(_tasks(total or rows.count()), key).sortWithinPartitions(key))
 
-    A fit runs hundreds of short jobs, so a small table gets few tasks.
-    """
-    total = rows.count()
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    tasks = max(1, min(cores, total // _MIN_TASK_ROWS), math.ceil(total / _MAX_TASK_ROWS))
-    return materialize(rows.repartition(tasks, key).sortWithinPartitions(key))
 
-
-def require_trainable(rows: DataFrame, label: str = "is_fraud") -> None:
-    """Raise unless both classes have two rows or more."""
+def trainable_sizes(rows: DataFrame, label: str = "is_fraud") -> dict[int | None, int]:
+    """The :func:`class_sizes`. Raises unless both classes have two rows or more."""
     sizes = class_sizes(rows, label)
     if min(sizes[0], sizes[1]) < 2:
         raise ValueError(f"Training needs two rows of each class; found {sizes[0]} legitimate, {sizes[1]} fraud")
+    return sizes
 
 
 def to_examples(rows: DataFrame, encoder: FeatureEncoder, *keep: str) -> DataFrame:
     """Rows with a ``label`` as examples of equal weight."""
-    return rows.select(*keep, encoder.vector().alias("features"), "label", F.lit(1.0).alias("weight"))
-
-
-def compressed(examples: DataFrame, encoder: FeatureEncoder) -> DataFrame:
-    """The examples with sparse vectors wherever these are smaller, which pays once they are stored and reread."""
-    sized = examples.withMetadata("features", {"ml_attr": {"num_attrs": len(encoder.feature_names)}})
-    packer = VectorAssembler(inputCols=["dense"], outputCol="features")
-    return packer.transform(sized.withColumnRenamed("features", "dense")).select(*examples.columns)
+    return encoder.encode(rows).select(*keep, "features", "label", F.lit(1.0).alias("weight"))
 
 
 def class_weights(examples: DataFrame, weights: Mapping[int, float] | None = None) -> DataFrame:
@@ -92,7 +81,7 @@ def train_forest(
     learner = RandomForestClassifier(
         numTrees=trees, maxDepth=depth, featureSubsetStrategy="sqrt", maxBins=_TREE_BINS, seed=seed
     )
-    return learner.setWeightCol("weight").fit(_binary(examples))
+    return learner.setWeightCol("weight").fit(_binary(_in_fixed_layout(examples)))
 
 
 def train_boosted(
@@ -100,15 +89,26 @@ def train_boosted(
 ) -> GBTClassificationModel:
     """Gradient-boosted trees under logistic loss."""
     learner = GBTClassifier(maxIter=trees, maxDepth=depth, stepSize=rate, maxBins=_TREE_BINS, seed=seed)
-    return learner.setWeightCol("weight").fit(_binary(examples))
+    return learner.setWeightCol("weight").fit(_binary(_in_fixed_layout(examples)))
+
+
+def feature_importance(forest: RandomForestClassificationModel, layout: DataFrame, limit: int = 10) -> DataFrame:
+    """Rank the features of an encoder's ``layout`` by their share of the forest's impurity decrease."""
+    used = [(place, share) for place, share in enumerate(forest.featureImportances.toArray().tolist()) if share]
+    shares = layout.join(small_table(layout.sparkSession, used, "place int, importance double"), "place", "left")
+    ranked = top_ranked(shares.fillna(0.0, ["importance"]), [F.desc("importance"), "feature"], limit)
+    return ranked.select("rank", "feature", "importance")
+
+
+def _tasks(rows: int) -> int:
+    """A fit runs hundreds of short jobs, so a small table gets few tasks."""
+    return max(1, min(_TASKS_FOR_SMALL_TABLES, rows // _MIN_TASK_ROWS), math.ceil(rows / _MAX_TASK_ROWS))
 
 
-def feature_importance(examples: DataFrame, encoder: FeatureEncoder, limit: int = 10, seed: int = SEED) -> DataFrame:
-    """Fit a forest and rank the features by their share of its impurity decrease."""
-    shares = train_forest(examples, seed=seed).featureImportances.toArray().tolist()
-    ordered = sorted(zip(encoder.feature_names, shares, strict=True), key=lambda pair: (-pair[1], pair[0]))
-    ranked = [(rank, *pair) for rank, pair in enumerate(ordered[:limit], start=1)]
-    return small_table(examples.sparkSession, ranked, "rank int, feature string, importance double")
+def _in_fixed_layout(examples: DataFrame) -> DataFrame:
+    """Trees draw rows partition by partition. Laid out by content, one seed gives one model on any cluster."""
+    content = F.xxhash64(*examples.columns)
+    return examples.repartition(_tasks(examples.count()), content).sortWithinPartitions(content)
 
 
 def _binary(examples: DataFrame) -> DataFrame:

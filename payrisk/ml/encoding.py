@@ -1,85 +1,120 @@
 """Turning text and numbers into model inputs. Everything is learned from training rows alone."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field, fields
+from functools import partial
 
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.feature import OneHotEncoder, VectorAssembler
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from payrisk.functions import ColumnLike, as_column
 from payrisk.functions.numeric import finite
 from payrisk.functions.text import names_where, read_date
-from payrisk.operators.frames import melt, one_row_each
+from payrisk.operators.frames import melt, one_row_each, stack
 from payrisk.operators.ordering import with_rank
 from payrisk.operators.skew import HotKeys, lookup_join
+from payrisk.session import run_together
 from payrisk.sources.scratch import materialize
 from payrisk.sources.sizes import measured
 from payrisk.sources.tables import small_table
 
-MAX_INDICATORS = 2_000
 NULL_LABEL = "nan"
 
 
 @dataclass(frozen=True)
 class FeatureEncoder:
-    """Indicators for text columns followed by standardised numbers.
+    """Indicators for text columns followed by standardised numbers, as sparse vectors where these are smaller.
 
-    ``indicators`` lists the values that get an indicator per column; null and any other value give all
-    zeros. ``scales`` holds the mean and deviation per number; a missing number takes the mean, which is 0.
+    ``scales`` holds the mean and deviation per number; a missing number takes the mean, or 0 with
+    ``missing_as_zero``. ``codes`` is the code table of all text columns, which may be of any size. Of these,
+    ``indicators`` says how many indicators each gets; null and unseen values give all zeros. Those that are
+    ``label_coded`` become the number ``<column>_code`` instead.
     """
 
-    indicators: dict[str, list[str]]
     scales: dict[str, Sequence[float | None]]
+    indicators: dict[str, int] = field(default_factory=dict)
+    label_coded: Sequence[str] = ()
+    missing_as_zero: bool = False
+    codes: DataFrame | None = None
 
     @classmethod
     def fit(cls, train: DataFrame, text: Sequence[str] = (), numbers: Sequence[str] = ()) -> "FeatureEncoder":
         """Learn every text value but the lowest, and each number's mean and population deviation."""
-        return cls(_fit_indicators(train, text), _fit_scales(train, numbers))
+        if not text:
+            return cls(_fit_scales(train, numbers))
+        values = melt(train, {name: F.col(name) for name in text}, "column_name").where(F.isnotnull("value"))
+        fits = [partial(_fit_scales, train, numbers), partial(_code_table, values)]
+        scales, codes = run_together(train.sparkSession, fits)
+        highest = dict(codes.groupBy("column_name").max("code").collect())
+        return cls(scales, {name: highest[name] for name in text if highest.get(name)}, codes=codes)
 
     @classmethod
     def unscaled(cls, numbers: Sequence[str]) -> "FeatureEncoder":
         """Pass the numbers on as they are, missing ones as 0."""
-        return cls({}, {name: (0.0, 1.0) for name in numbers})
+        return cls({name: (0.0, 1.0) for name in numbers})
 
     @property
-    def feature_names(self) -> list[str]:
-        """The name of each place in the vector."""
-        indicated = [f"{column}_{value}" for column, values in self.indicators.items() for value in values]
-        return [*indicated, *self.scales]
+    def width(self) -> int:
+        """The number of places in the vector."""
+        return sum(self.indicators.values()) + len(self.scales)
+
+    def settings(self) -> dict:
+        """All fields but the code table."""
+        return {each.name: getattr(self, each.name) for each in fields(self) if each.name != "codes"}
 
     def layout(self, spark: SparkSession) -> DataFrame:
         """One row per place in the vector, with its name and the category or scale fitted for it."""
-        fitted = [(value, None, None) for values in self.indicators.values() for value in values]
-        fitted += [(None, *scale) for scale in self.scales.values()]
-        places = [(place, name, *fitted[place]) for place, name in enumerate(self.feature_names)]
-        return small_table(spark, places, "place int, feature string, category string, mean double, deviation double")
-
-    def values(self) -> Column:
-        """The encoded row as an array of doubles without nulls."""
-        scaled = [standard_scale(name, *scale) for name, scale in self.scales.items()]
-        parts = [one_hot(column, values) for column, values in self.indicators.items() if values]
-        return F.concat(*parts, F.array(*scaled).cast("array<double>"))
-
-    def vector(self) -> Column:
-        """The encoded row as an MLlib vector."""
-        return array_to_vector(self.values())
-
-
-def one_hot(column: str, values: Sequence[str]) -> Column:
-    """One indicator per listed value."""
-    return F.transform(F.lit(list(values)), lambda value: value.eqNullSafe(F.col(column)).cast("double"))
-
-
-def standard_scale(column: str, mean: float | None, deviation: float | None) -> Column:
+        parts, first = [], 0
+        for column, count in self.indicators.items():
+            of_column = self.codes.where((F.col("column_name") == column) & (F.col("code") > 0))
+            name = F.concat(F.lit(f"{column}_"), "value")
+            listed = of_column.select(F.col("code") + (first - 1), name, "value")
+            parts.append(listed.toDF("place", "feature", "category"))
+            first += count
+        numbers = [(place, name, None, *scale) for place, (name, scale) in enumerate(self.scales.items(), first)]
+        schema = "place int, feature string, category string, mean double, deviation double"
+        return stack([small_table(spark, numbers, schema), *parts])
+
+    def encode(self, rows: DataFrame) -> DataFrame:
+        """The rows with their ``features``, an MLlib vector without gaps."""
+        texts, whole_row = {name: F.col(name) for name in self.indicators}, F.struct(*rows.columns)
+        coded = label_encode(rows, self.codes, self.label_coded, whole_row) if self.label_coded else rows
+        values = {name: F.coalesce(finite(name), F.lit(0.0)) if self.missing_as_zero else name for name in self.scales}
+        scaled = {f"_scaled_{name}": standard_scale(values[name], *scale) for name, scale in self.scales.items()}
+        if not texts:
+            return coded.select(*rows.columns, array_to_vector(F.array(*scaled.values())).alias("features"))
+        parts = one_hot(_with_codes(coded, self.codes, texts, whole_row), self.indicators).withColumns(scaled)
+        inputs = [*(f"{name}_indicators" for name in texts), *scaled]
+        assembler = VectorAssembler(inputCols=inputs, outputCol="features")
+        features = F.col("features").alias("features", metadata={"ml_attr": {"num_attrs": self.width}})
+        return assembler.transform(parts).select(*rows.columns, features)
+
+
+def one_hot(coded: DataFrame, counts: dict[str, int]) -> DataFrame:
+    """Turn each ``<column>_code`` into the sparse vector ``<column>_indicators``. Code 0 and null give all zeros."""
+
+    def place(name: str, count: int) -> Column:
+        # MLlib gives no indicator to the last of the declared values.
+        index = F.when(F.col(f"{name}_code") > 0, F.col(f"{name}_code") - 1).otherwise(count)
+        return index.alias(f"_place_{name}", metadata={"ml_attr": {"type": "nominal", "num_vals": count + 1}})
+
+    placed, places = coded.select("*", *map(place, counts, counts.values())), [f"_place_{name}" for name in counts]
+    encoder = OneHotEncoder(inputCols=places, outputCols=[f"{name}_indicators" for name in counts])
+    return encoder.fit(placed).transform(placed).drop(*places)
+
+
+def standard_scale(column: ColumnLike, mean: float | None, deviation: float | None) -> Column:
     """``(value - mean) / deviation``. A constant divides by 1; a missing value or mean gives 0."""
-    return F.coalesce(finite((F.col(column).cast("double") - F.lit(mean)) / (deviation or 1.0)), F.lit(0.0))
+    return F.coalesce(finite((as_column(column).cast("double") - F.lit(mean)) / (deviation or 1.0)), F.lit(0.0))
 
 
 def assemble_features(train: DataFrame, rows: DataFrame, columns: Sequence[str]) -> tuple[DataFrame, FeatureEncoder]:
-    """Fit an encoder on ``columns``, telling text from numbers by type, and add ``features`` to ``rows``."""
+    """Fit an encoder on ``columns``, telling text from numbers by type, and add the array ``features`` to ``rows``."""
     text = [name for name, data_type in train.select(*columns).dtypes if data_type == "string"]
     encoder = FeatureEncoder.fit(train, text, [name for name in columns if name not in text])
-    return rows.withColumn("features", encoder.values()), encoder
+    return encoder.encode(rows).withColumn("features", vector_to_array("features")), encoder
 
 
 def fit_label_codes(train: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -87,25 +122,17 @@ def fit_label_codes(train: DataFrame, columns: Sequence[str]) -> DataFrame:
 
     It stays a table, since a column such as the merchant has as many values as the data is large.
     """
-    values = melt(train, {name: _label(name) for name in columns}, "column_name")
-    counts = materialize(values.groupBy("column_name", "value").count())
-    ranked = with_rank(counts, ["column_name"], ["value"], "code")
-    return materialize(ranked.withColumn("code", (F.col("code") - 1).cast("int")))
+    return _code_table(melt(train, {name: _label(name) for name in columns}, "column_name"))
 
 
-def label_encode(rows: DataFrame, codes: DataFrame, columns: Sequence[str], key: str) -> DataFrame:
+def label_encode(rows: DataFrame, codes: DataFrame, columns: Sequence[str], key: ColumnLike) -> DataFrame:
     """Add ``<column>_code`` for each column, and ``unseen``, the columns whose value has no code.
 
     An unseen value takes the code of the most frequent training value.
     """
     commonest = codes.groupBy("column_name").agg(F.min_by("code", F.struct(-F.col("count"), "code")))
     fallbacks = dict(commonest.collect())
-    encoded = labelled = rows.withColumns({f"_{name}": _label(name) for name in columns})
-    for name in columns:
-        table = codes.where(F.col("column_name") == name).select("value", "code").toDF(f"_{name}", f"{name}_code")
-        hot = HotKeys(labelled, f"_{name}")
-        encoded = lookup_join(encoded, measured(table), f"_{name}", "left", spread_by=key, hot=hot)
-    return encoded.select(
+    return _with_codes(rows, codes, {name: _label(name) for name in columns}, key).select(
         *rows.columns,
         *[F.coalesce(f"{name}_code", F.lit(fallbacks.get(name, 0))).alias(f"{name}_code") for name in columns],
         names_where({name: F.isnull(f"{name}_code") for name in columns}).alias("unseen"),
@@ -127,14 +154,20 @@ def _label(column: str) -> Column:
     return F.coalesce(column, F.lit(NULL_LABEL))
 
 
-def _fit_indicators(train: DataFrame, columns: Sequence[str]) -> dict[str, list[str]]:
-    if not columns:
-        return {}
-    values = melt(train, {name: F.col(name) for name in columns}, "column").where(F.isnotnull("value")).distinct()
-    found = values.limit(MAX_INDICATORS + 1).collect()
-    if len(found) > MAX_INDICATORS:
-        raise ValueError(f"{list(columns)} have over {MAX_INDICATORS} values; use label codes, not indicators")
-    return {name: sorted(value for column, value in found if column == name)[1:] for name in columns}
+def _code_table(values: DataFrame) -> DataFrame:
+    counts = materialize(values.groupBy("column_name", "value").count())
+    ranked = with_rank(counts, ["column_name"], ["value"], "code")
+    return materialize(ranked.withColumn("code", (F.col("code") - 1).cast("int")))
+
+
+def _with_codes(rows: DataFrame, codes: DataFrame, texts: dict[str, Column], spread_by: ColumnLike) -> DataFrame:
+    """Add ``<name>_code`` for each of the texts, null for a value that the code table lacks."""
+    coded = rows.withColumns({f"_{name}": text for name, text in texts.items()})
+    hot = HotKeys.of_columns(coded, [f"_{name}" for name in texts])
+    for name in texts:
+        table = codes.where(F.col("column_name") == name).select("value", "code").toDF(f"_{name}", f"{name}_code")
+        coded = lookup_join(coded, measured(table), f"_{name}", "left", spread_by=spread_by, hot=hot[f"_{name}"])
+    return coded
 
 
 def _fit_scales(train: DataFrame, columns: Sequence[str]) -> dict[str, Sequence[float | None]]:

@@ -5,11 +5,12 @@ features for large-scale kernel machines", 2007) map each row on its own into a
 approximate the kernel, and a linear classifier is fitted there.
 """
 
+import logging
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.classification import LinearSVC, LinearSVCModel
+from pyspark.ml.classification import LinearSVC, LinearSVCModel, LogisticRegression
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,6 +18,12 @@ from pyspark.sql import functions as F
 from payrisk.ml.classifiers import mllib_penalty
 from payrisk.ml.sampling import SEED
 
+TOLERANCE = 1e-4
+MAX_ITERATIONS = 10_000
+_LEAST_SLOPE = 1e-3
+
+_log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class FourierMap:
@@ -46,20 +53,42 @@ class FourierMap:
 
 @dataclass(frozen=True)
 class KernelSvm:
-    """A linear classifier over Fourier features. It transforms rows as MLlib's classifiers do."""
+    """A linear classifier over Fourier features. Its margin times ``slope`` gives the log-odds of fraud."""
 
     feature_map: FourierMap
     linear: LinearSVCModel
+    slope: float
 
     def transform(self, rows: DataFrame) -> DataFrame:
-        """Add MLlib's ``rawPrediction`` and ``prediction``."""
-        return self.linear.transform(self.feature_map.transform(rows))
-
-
-def train_svm(examples: DataFrame, c: float = 1.0, directions: int = 128, seed: int = SEED) -> KernelSvm:
-    """Fit on all examples, with a gamma of 1 over the feature count times the variance of all values."""
+        """Add ``rawPrediction``, ``probability`` and ``prediction``, as MLlib's classifiers do."""
+        fraud = 1 / (1 + F.exp(-self.slope * vector_to_array("rawPrediction")[1]))
+        scored = self.linear.transform(self.feature_map.transform(rows))
+        return scored.withColumn("probability", array_to_vector(F.array(1 - fraud, fraud)))
+
+
+def train_svm(
+    examples: DataFrame,
+    c: float = 1.0,
+    directions: int = 128,
+    seed: int = SEED,
+    tolerance: float = TOLERANCE,
+    max_iter: int = MAX_ITERATIONS,
+) -> KernelSvm:
+    """Fit on all examples until the objective moves by less than ``tolerance``, then calibrate the margins.
+
+    Gamma is 1 over the feature count times the variance of all values. The calibration is a logistic fit through
+    the origin with the examples' weights, so a probability is above one half where the margin is positive.
+    """
     values = examples.select(F.posexplode(vector_to_array("features")).alias("place", "value"))
     inputs, variance = values.agg(F.max("place") + 1, F.var_pop("value")).first()
-    learner = LinearSVC(regParam=mllib_penalty(examples, c), standardization=False, weightCol="weight")
     feature_map = FourierMap(1 / (inputs * variance) if variance else 1.0, inputs, directions, seed)
-    return KernelSvm(feature_map, learner.fit(feature_map.transform(examples)))
+    settings = {"regParam": mllib_penalty(examples, c), "standardization": False, "weightCol": "weight"}
+    mapped = feature_map.transform(examples)
+    linear = LinearSVC(tol=tolerance, maxIter=max_iter, **settings).fit(mapped)
+    if linear.summary().totalIterations >= max_iter:
+        _log.warning("The support vector fit has not converged in %d iterations", max_iter)
+
+    margin = array_to_vector(F.slice(vector_to_array("rawPrediction"), 2, 1))
+    calibration = LogisticRegression(fitIntercept=False, family="binomial", **settings)
+    fitted = calibration.fit(linear.transform(mapped).select(margin.alias("features"), "label", "weight"))
+    return KernelSvm(feature_map, linear, max(float(fitted.coefficients[0]), _LEAST_SLOPE))

@@ -34,17 +34,17 @@ class FraudModel:
         fitted = self.classifier.linear if isinstance(self.classifier, KernelSvm) else self.classifier
         return json.dumps({param.name: fitted.getOrDefault(param) for param in fitted.params if fitted.isSet(param)})
 
-    def score(self, rows: DataFrame) -> DataFrame:
-        """Add the :attr:`output` column and ``prediction``, 1 for fraud. Neither is ever null."""
-        scored = self.classifier.transform(rows.withColumn("features", self.encoder.vector()))
-        source, threshold = ("rawPrediction", 0.0) if self.output == "margin" else ("probability", 0.5)
-        ranked = scored.select(*rows.columns, vector_to_array(source)[1].alias(self.output))
-        return ranked.withColumn("prediction", (F.col(self.output) > threshold).cast("int"))
+    def score(self, rows: DataFrame, output: str | None = None) -> DataFrame:
+        """Add the ``output`` column, by default :attr:`output`, and ``prediction``, 1 for fraud. Neither is null."""
+        output, scored = output or self.output, self.classifier.transform(self.encoder.encode(rows))
+        source, threshold = ("rawPrediction", 0.0) if output == "margin" else ("probability", 0.5)
+        ranked = scored.select(*rows.columns, vector_to_array(source)[1].alias(output))
+        return ranked.withColumn("prediction", (F.col(output) > threshold).cast("int"))
 
 
 def predict_cards(cards: DataFrame, model: FraudModel, as_of: datetime) -> DataFrame:
-    """Add the model's output and ``prediction`` to raw purchases, in a table or a stream."""
-    return model.score(with_features(cards, as_of)).select(*cards.columns, model.output, "prediction")
+    """Add ``probability`` and ``prediction`` to raw purchases, with any of the card models."""
+    return model.score(with_features(cards, as_of), "probability").select(*cards.columns, "probability", "prediction")
 
 
 def model_score(features: DataFrame, model: FraudModel, policy: RiskPolicy = DEFAULT_POLICY) -> DataFrame:

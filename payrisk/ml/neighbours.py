@@ -5,7 +5,7 @@ divides space into cells of similar size. A gap's k-th neighbour in the sample l
 neighbours can be, so it visits only the cells within that reach, and one shuffle brings each cell's donors
 and visitors together.
 
-A *pattern* is a set of features, one bit each. Cells cut along a feature that a gap lacks cannot tell it where
+A *pattern* is a set of features, one digit each. Cells cut along a feature that a gap lacks cannot tell it where
 to look, so every common pattern of missing features gets cells of its own that ignore them.
 """
 
@@ -13,18 +13,22 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from payrisk.ml.kd_tree import KdTree, thinned
-from payrisk.operators.skew import sample_for_slicing
+from payrisk.operators.skew import lookup_join
 from payrisk.sources.scratch import materialize
-from payrisk.sources.sizes import spread_out
+from payrisk.sources.sizes import shuffle_partitions, spread_out
 
-MAX_FEATURES = 12
 # Fewer gaps than this search in vain more cheaply than all donors are shuffled once more for their sake.
 _COMMON_PATTERN_GAPS = 200
 _GAPS_PER_TASK = 20_000
+_DONORS_PER_TASK = 200_000
+_SAMPLED_PER_CELL = 64
+_SAMPLE_ONE_IN = 4
+# Bounds the cell map that every task receives to some tens of megabytes. Beyond it cells grow, but tasks do not.
+_MAX_MAP_VALUES = 4_000_000
 _MIN_LEAF_SIZE = 24
 _CELL_BITS = 32
 
@@ -35,30 +39,36 @@ def nearest_donors(donors: DataFrame, gaps: DataFrame, key: str, features: Seque
     Both tables hold ``key`` and the features as doubles or nulls. ``target`` is the place of the gap's
     missing feature. Only donors that have it and share another feature with the gap are considered.
     """
-    if len(features) > MAX_FEATURES:
-        raise ValueError(f"Neighbour search takes at most {MAX_FEATURES} features")
     features = list(features)
-    missing = sum(F.isnull(name).cast("int") * 2**place for place, name in enumerate(features))
+    missing = F.concat(*[F.isnull(name).cast("int").cast("string") for name in features])
     gaps = gaps.where(F.coalesce(*features).isNotNull())
     gap_counts, donor_counts = (dict(rows.groupBy(missing).count().collect()) for rows in (gaps, donors))
     common = [pattern for pattern, count in gap_counts.items() if count >= _COMMON_PATTERN_GAPS]
-    rare_targets = [1 << int(place) for pattern in gap_counts.keys() - common for place in _places(pattern)]
-    ignored = F.when(missing.isin(common), missing).otherwise(F.expr("shiftleft(1, target)"))
-    cells = _CellMap(donors, key, features, k, sorted({*common, *rare_targets}), sorted(donor_counts))
+    single = ["0" * place + "1" + "0" * (len(features) - place - 1) for place in range(len(features))]
+    rare_targets = [single[place] for pattern in gap_counts.keys() - common for place in np.flatnonzero(_mask(pattern))]
+    ignored = F.when(missing.isin(common), missing).otherwise(F.get(F.lit(single), "target"))
+    cells = _CellMap(donors, key, features, k, sorted({*common, *rare_targets}), donor_counts)
 
     key_type = donors.schema[key].dataType.simpleString()
     located = ", ".join([f"`{key}` {key_type}", *(f"`{name}` double" for name in features), "cell long"])
-    routed = f"{located}, target int, ignored int, reach double"
+    routed = f"{located}, target int, ignored string, reach double"
     visits = materialize(spread_out(gaps).withColumn("ignored", ignored).mapInPandas(cells.route, routed))
-    # One row per cell: a cell that many gaps visit is searched by several tasks.
-    shares = F.broadcast(visits.groupBy("cell").agg(F.ceil(F.count("*") / _GAPS_PER_TASK).alias("tasks")))
-    seekers = visits.join(shares, "cell").withColumn("task", F.pmod(F.xxhash64(key), "tasks"))
-    placed = donors.mapInPandas(cells.place, located).join(shares, "cell")
-    offered = placed.withColumn("task", F.explode(F.expr("sequence(0, tasks - 1)"))).drop("tasks")
+    placed = materialize(donors.mapInPandas(cells.place, located))
+
+    def parts(rows: DataFrame, per_task: int, name: str) -> DataFrame:
+        return rows.groupBy("cell").agg(F.ceil(F.count("*") / per_task).alias(name))
+
+    # A crowded cell is searched by a grid of tasks, each with one part of its gaps and one part of its donors.
+    grid = materialize(parts(visits, _GAPS_PER_TASK, "row").join(parts(placed, _DONORS_PER_TASK, "column"), "cell"))
+
+    def dealt(rows: DataFrame, own: str, other: str) -> GroupedData:
+        sized = lookup_join(rows, grid, "cell", spread_by=key).withColumn(own, F.pmod(F.xxhash64(key), own))
+        repeated = sized.withColumn(other, F.explode(F.sequence(F.lit(0), F.col(other) - 1)))
+        return repeated.groupBy("cell", "row", "column")
+
     found = (
-        seekers.drop("tasks")
-        .groupBy("cell", "task")
-        .cogroup(offered.groupBy("cell", "task"))
+        dealt(visits, "row", "column")
+        .cogroup(dealt(placed, "column", "row"))
         .applyInPandas(
             lambda visitors, residents: _search_cell(visitors, residents, key, features, k),
             f"`{key}` {key_type}, target int, distance double, donor {key_type}, value double",
@@ -72,29 +82,30 @@ class _CellMap:
     """A tree of cells over the sample for each pattern to ignore and each pattern that donors lack."""
 
     def __init__(
-        self, donors: DataFrame, key: str, features: list[str], k: int, ignored: list[int], lacking: list[int]
+        self, donors: DataFrame, key: str, features: list[str], k: int, ignored: list[str], lacking: dict[str, int]
     ) -> None:
         self._key, self._features, self._k = key, features, k
-        sample = sample_for_slicing(donors.select(*features))
-        points = self._points(sample.rows.toArrow().to_pandas()) if sample else np.empty((0, len(features)))
-        cell_size, patterns = sample.hot_from // 2 if sample else 1, _missing(points)
-        self._trees: list[tuple[int, int, KdTree]] = []
+        total = sum(lacking.values())
+        wanted = max(shuffle_partitions(donors.sparkSession), total / _DONORS_PER_TASK * 2) * _SAMPLED_PER_CELL
+        sampled = min(wanted, total // _SAMPLE_ONE_IN, _MAX_MAP_VALUES // (len(features) + len(ignored)))
+        sample = donors.select(*features).sample(sampled / max(total, 1), seed=0)
+        points = self._points(sample.toArrow().to_pandas())
+        self._trees: list[tuple[str, str, KdTree]] = []
         for unused in ignored:
-            for absent in lacking:
-                axes = _axes(len(features), unused | absent)
-                if unused & ~absent and axes.size:
-                    rows = thinned(points, np.flatnonzero(patterns == absent), axes, k)
-                    self._trees.append((unused, absent, KdTree(points, rows, axes, cell_size, k)))
+            for absent in sorted(lacking):
+                axes = _axes(unused, absent)
+                if (_mask(unused) & ~_mask(absent)).any() and axes.size:
+                    rows = thinned(points, _lacking(points, absent), axes, k)
+                    self._trees.append((unused, absent, KdTree(points, rows, axes, _SAMPLED_PER_CELL, k)))
 
     def place(self, batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         """Each donor with its cell in every tree of its kind."""
         for batch in batches:
             donors = batch.sort_values(self._key)
             points = self._points(donors)
-            patterns, rows, cells = _missing(points), [], []
+            rows, cells = [], []
             for number, (unused, absent, tree) in enumerate(self._trees):
-                axes = _axes(points.shape[1], unused | absent)
-                rows.append(thinned(points, np.flatnonzero(patterns == absent), axes, self._k))
+                rows.append(thinned(points, _lacking(points, absent), _axes(unused, absent), self._k))
                 cells.append(tree.leaf_of(points[rows[-1]]) + (number << _CELL_BITS))
             if rows:
                 yield donors.iloc[np.concatenate(rows)].assign(cell=np.concatenate(cells))
@@ -106,7 +117,7 @@ class _CellMap:
                 trees = {
                     number: tree
                     for number, (unused, absent, tree) in enumerate(self._trees)
-                    if unused == ignored and not absent >> target & 1
+                    if unused == ignored and absent[target] == "0"
                 }
                 points, reach = self._points(gaps), np.full(len(gaps), np.inf)
                 for tree in trees.values():
@@ -125,7 +136,7 @@ def _search_cell(gaps: pd.DataFrame, donors: pd.DataFrame, key: str, features: l
         return pd.DataFrame()
     donors = donors.sort_values(key)
     points, queries = (rows[features].to_numpy(dtype=float) for rows in (donors, gaps))
-    axes = _axes(len(features), gaps["ignored"].iloc[0] | _missing(points[:1])[0])
+    axes = np.flatnonzero(~_mask(gaps["ignored"].iloc[0]) & ~np.isnan(points[0]))
     rows = thinned(points, np.arange(len(points)), axes, k)
     # The fewer the gaps, the less a deep tree repays building it.
     leaf_size = max(_MIN_LEAF_SIZE, int(16 * np.sqrt(len(rows) / len(gaps))))
@@ -135,13 +146,13 @@ def _search_cell(gaps: pd.DataFrame, donors: pd.DataFrame, key: str, features: l
     return pd.DataFrame({key: gaps[key].to_numpy()[gap], **found, "value": points[donor, targets]})
 
 
-def _missing(points: np.ndarray) -> np.ndarray:
-    return np.isnan(points) @ 2 ** np.arange(points.shape[1])
+def _mask(pattern: str) -> np.ndarray:
+    return np.array([digit == "1" for digit in pattern])
 
 
-def _places(pattern: int) -> np.ndarray:
-    return np.flatnonzero(pattern >> np.arange(MAX_FEATURES) & 1)
+def _lacking(points: np.ndarray, pattern: str) -> np.ndarray:
+    return np.flatnonzero((np.isnan(points) == _mask(pattern)).all(axis=1))
 
 
-def _axes(feature_count: int, left_out: int) -> np.ndarray:
-    return _places(2**feature_count - 1 - left_out)
+def _axes(unused: str, absent: str) -> np.ndarray:
+    return np.flatnonzero(~_mask(unused) & ~_mask(absent))

@@ -32,7 +32,7 @@ class NoSavedModel(FileNotFoundError):
 
 @dataclass(frozen=True)
 class ModelRegistry:
-    """Each version is a folder with the MLlib model and a ``model.json`` that describes it.
+    """Each version is a folder with the MLlib model, its ``feature_layout`` and ``label_codes``, and a ``model.json``.
 
     The description is written last, so a save that stopped midway is never loaded.
     """
@@ -56,16 +56,18 @@ class ModelRegistry:
         version = max(self._numbers(), default=0) + 1
         folder, is_kernel = self.folder(version), isinstance(model.classifier, KernelSvm)
         classifier = model.classifier.linear if is_kernel else model.classifier
-        writes = [partial(rows.write.parquet, f"{folder}/{name}") for name, rows in (tables or {}).items()]
+        preparation = {"feature_layout": model.encoder.layout(self.spark), "label_codes": model.encoder.codes}
+        stored = preparation | dict(tables or {})
+        writes = [partial(rows.write.parquet, f"{folder}/{name}") for name, rows in stored.items() if rows is not None]
         save = partial(classifier.write().session(self.spark).save, f"{folder}/classifier")
         run_together(self.spark, [save, *writes])
         description = {
             "version": version,
             "stage": stage,
             "classifier": type(classifier).__name__,
-            "feature_names": model.encoder.feature_names,
-            "encoder": asdict(model.encoder),
+            "encoder": model.encoder.settings(),
             "feature_map": asdict(model.classifier.feature_map) if is_kernel else None,
+            "slope": model.classifier.slope if is_kernel else None,
             "details": dict(details or {}),
         }
         if check_on is not None and _disagreements(model, self._restore(description), check_on):
@@ -73,6 +75,10 @@ class ModelRegistry:
         files.create_json(self.spark, f"{folder}/model.json", description)
         return version
 
+    def is_empty(self) -> bool:
+        """Whether no complete version has been saved."""
+        return files.first_match(self.spark, f"{self.path}/version-[0-9]*/model.json") is None
+
     def describe(self, version: int | None = None) -> dict[str, Any]:
         """The description of a version, by default of the newest complete one."""
         for number in [version] if version else sorted(self._numbers(), reverse=True):
@@ -95,8 +101,10 @@ class ModelRegistry:
             reader = _CLASSIFIERS[description["classifier"]].read().session(self.spark)
             classifier = reader.load(f"{self.folder(version)}/classifier")
             if description["feature_map"]:
-                classifier = KernelSvm(FourierMap(**description["feature_map"]), classifier)
-            self._restored[version] = FraudModel(FeatureEncoder(**description["encoder"]), classifier)
+                classifier = KernelSvm(FourierMap(**description["feature_map"]), classifier, description["slope"])
+            path = f"{self.folder(version)}/label_codes"
+            codes = self.spark.read.parquet(path) if files.exists(self.spark, path) else None
+            self._restored[version] = FraudModel(FeatureEncoder(**description["encoder"], codes=codes), classifier)
         return self._restored[version]
 
     def _numbers(self) -> list[int]:

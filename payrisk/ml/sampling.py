@@ -31,13 +31,19 @@ def class_sizes(rows: DataFrame, label: str = "is_fraud") -> dict[int | None, in
 
 
 def stratified_split(
-    rows: DataFrame, key: str, label: str = "is_fraud", test_share: Fraction = TEST_SHARE, seed: int = SEED
+    rows: DataFrame,
+    key: str,
+    label: str = "is_fraud",
+    test_share: Fraction = TEST_SHARE,
+    seed: int = SEED,
+    sizes: dict[int | None, int] | None = None,
 ) -> DataFrame:
     """The rows labelled 0 or 1 with their ``split``, train or test, and their class's ``class_test_rows``.
 
     The test size is rounded up and shared out by largest remainder; a tie favours the frauds.
+    Pass the :func:`class_sizes` if they are known.
     """
-    sizes = class_sizes(rows, label)
+    sizes = sizes or class_sizes(rows, label)
     total = sizes[0] + sizes[1]
     test_rows = math.ceil(total * test_share)
     test_frauds = math.floor(Fraction(test_rows * sizes[1], total or 1) + Fraction(1, 2))

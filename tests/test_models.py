@@ -18,7 +18,7 @@ from payrisk.ml.registry import ModelRegistry, NoSavedModel
 from payrisk.operators.scoring import RISK_FEATURES
 from payrisk.plans import DEFAULT_AS_OF, card_models, card_studies, payment_model, scoring_sql
 from payrisk.plans.card_preparation import card_stratified_split
-from payrisk.plans.intake import process_payment_requests
+from payrisk.plans.intake import process_payment_requests_with_model
 from payrisk.plans.shared_sql import VALID_PURCHASES
 from payrisk.sources import files
 from payrisk.sources.card_feed import feed_purchases
@@ -47,8 +47,20 @@ def ring(spark):
 
 
 @pytest.fixture(scope="module")
-def card_scores(request, spark, medium_dir):
-    return run_selected_jobs(request, lambda job: job(spark, medium_dir).toPandas())
+def model_root(tmp_path_factory):
+    return tmp_path_factory.mktemp("models")
+
+
+@pytest.fixture(scope="module")
+def card_scores(request, spark, medium_dir, model_root):
+    return run_selected_jobs(request, lambda job: job(spark, medium_dir, f"{model_root}/{job.__name__}").toPandas())
+
+
+def assert_servable(spark, data_dir: str, model_dir: str) -> None:
+    served = card_models.predict_card_feed(spark, data_dir, model_dir).toPandas()
+    assert " ".join(served) == "message_id position trans_num amt category probability prediction is_fraud"
+    assert served.probability.between(0, 1).all() and served.probability.nunique() > 20
+    assert (served.prediction == (served.probability > 0.5)).all()
 
 
 @pytest.mark.parametrize(
@@ -61,13 +73,28 @@ def card_scores(request, spark, medium_dir):
         (card_studies.explore_and_fit_card_model, "probability", 0.5, 0.72),
     ],
 )
-def test_card_models_rank_held_out_frauds(card_scores, splits, job, output, threshold, least_auc):
+def test_card_models_rank_held_out_frauds_and_can_be_served(
+    spark, medium_dir, model_root, card_scores, splits, job, output, threshold, least_auc
+):
     scored = card_scores[job].result()
     assert len(scored) == len(splits) and dict(zip(scored.row_id, scored.split)) == splits
     assert np.isfinite(scored[output]).all()
     assert (scored.prediction == (scored[output] > threshold)).all()
     held_out = scored[scored.split == "test"]
     assert auc(held_out.is_fraud, held_out[output]) >= least_auc
+    if job in card_models.JOBS:
+        assert_servable(spark, medium_dir, f"{model_root}/{job.__name__}")
+
+
+def test_the_support_vector_fit_ends_by_its_tolerance(ring):
+    fitted = train_svm(to_examples(ring, FeatureEncoder.unscaled(["x", "y"])), directions=16)
+    assert fitted.linear.summary().totalIterations < fitted.linear.getMaxIter()
+
+
+def test_a_forest_does_not_depend_on_the_layout_of_its_input(ring):
+    examples = to_examples(ring, FeatureEncoder.unscaled(["x", "y"]))
+    one, other = (train_forest(examples.repartition(parts), trees=3) for parts in (1, 5))
+    assert one.featureImportances == other.featureImportances and one.getMaxDepth() >= 10
 
 
 def test_logistic_regression_minimises_the_stated_objective(ring):
@@ -162,7 +189,8 @@ def test_the_balanced_study_exports_its_best_model(spark, medium_dir, tmp_path):
     assert {row["model"] for row in ranking.values()} == {"logistic_regression", "random_forest", "kernel_svm"}
     assert ranking[1]["test_f1"] >= max(0.3, ranking[2]["test_f1"])
     registry = ModelRegistry(spark, str(tmp_path))
-    assert len(registry.describe()["feature_names"]) == 12
+    assert spark.read.parquet(f"{registry.folder(1)}/feature_layout").count() == 12
+    assert_servable(spark, medium_dir, str(tmp_path))
     for table in ("label_codes", "unseen_values", "confusion_matrices"):
         assert not spark.read.parquet(f"{registry.folder(1)}/{table}").isEmpty()
 
@@ -183,6 +211,8 @@ def test_cross_validation(spark, medium_dir, splits):
         assert folds.mean_accuracy.iloc[0] == pytest.approx(fmean(folds.accuracy))
         assert folds.std_accuracy.iloc[0] == pytest.approx(pstdev(folds.accuracy))
         assert fmean(folds.accuracy) >= 0.88
+    forest = results[results.model == "random_forest"]
+    assert fmean(forest.accuracy) > 1 - forest.fold_frauds.sum() / forest.fold_rows.sum()
 
 
 def test_grid_search(spark, medium_dir, tmp_path):
@@ -191,7 +221,8 @@ def test_grid_search(spark, medium_dir, tmp_path):
     assert ordered == sorted(ordered, key=lambda row: (-row["mean_accuracy"], row["c"], row["max_iter"]))
     assert len({(row["c"], row["max_iter"]) for row in ordered}) == 15
     assert grid[1]["is_best"] and grid[1]["mean_accuracy"] >= 0.88
-    assert spark.read.parquet(f"{tmp_path}/confusion_matrices").count() == 8
+    cells = spark.read.parquet(f"{tmp_path}/confusion_matrices").toPandas().set_index(["split", "actual", "predicted"])
+    assert len(cells) == 8 and cells.share_of_actual["test", 1, 1] > max(0.3, 4 * cells.share_of_actual["test", 0, 1])
 
 
 def test_the_study_copes_with_awkward_rows(spark, awkward, awkward_dir, tmp_path):
@@ -227,6 +258,12 @@ def test_feed_predictions(spark, medium_dir, tmp_path):
             assert judged["auc"] == pytest.approx(auc(rows.actual, rows.probability))
     assert not gate
 
+    report = card_models.card_model_performance_report(spark, medium_dir, str(tmp_path)).toPandas()
+    frauds = report.set_index(["dataset", "label"]).loc["feed", "fraud"]
+    assert len(report) == 8 and (report.support == report.predicted_fraud + report.predicted_non_fraud).all()
+    assert (frauds.support, frauds.predicted_fraud) == (actual.sum(), (actual * predicted).sum())
+    assert frauds.precision == pytest.approx(actual[predicted == 1].mean()) and model.classifier.getNumTrees == 100
+
     odd = [feed_record(category="never seen", dob="unknown", amt=9999.0, is_fraud=label) for label in (0, 1)]
     messages = frame(spark, "card_feed", [{"message_id": 1, "body": feed_body(*odd)}])
     first, second = predict_cards(feed_purchases(messages), model, DEFAULT_AS_OF).select("probability").collect()
@@ -240,7 +277,8 @@ def test_the_payment_model_is_linear_saved_and_falls_back_to_the_rules(spark, me
     assert auc(held_out.label, held_out.probability) >= 0.7
 
     registry = ModelRegistry(spark, str(tmp_path))
-    assert registry.describe()["feature_names"] == list(RISK_FEATURES)
+    layout = spark.read.parquet(f"{registry.folder(1)}/feature_layout")
+    assert by_key(layout, "place", "feature") == dict(enumerate(RISK_FEATURES))
     accuracy = ((held_out.probability > 0.5) == held_out.label).mean()
     assert registry.describe()["details"]["test_accuracy"] == pytest.approx(accuracy)
     features = pd.DataFrame(run_sql(medium_dir, scoring_sql.RISK_FEATURES)).set_index("transaction_id").astype(float)
@@ -258,8 +296,10 @@ def test_the_payment_model_is_linear_saved_and_falls_back_to_the_rules(spark, me
             assert (row["scorer"], row["probability"]) == ("logistic_regression", pytest.approx(probability))
             assert (row["score"], row["flagged"]) == (int(100 * row["probability"]), row["probability"] >= 0.7)
 
-    requests = process_payment_requests(spark, medium_dir, model_dir=str(tmp_path)).toPandas()
-    assert (requests.ml_fraud_probability * 100 - requests.fraud_score).between(-1e-9, 1 + 1e-9).all()
+    requests = process_payment_requests_with_model(spark, medium_dir, model_dir=str(tmp_path)).toPandas()
+    assert ((requests.ml_fraud_probability * 100).astype(int) == requests.fraud_score).all()
+    by_size = requests.groupby(requests.amount > 500).ml_fraud_probability.mean()
+    assert by_size[True] >= 3 * by_size[False] and requests.velocity_1h.max() > 0
     assert requests.ml_fraud_probability.nunique() > 101
 
 

@@ -4,14 +4,17 @@ from random import Random
 
 import numpy as np
 import pytest
+from pyspark.sql import GroupedData
 from pyspark.sql import functions as F
 
 from payrisk.ml import encoding, neighbours, sampling
+from payrisk.ml.classifiers import to_examples, train_logistic
 from payrisk.ml.encoding import FeatureEncoder
 from payrisk.ml.imputation import impute_knn, impute_mode, neighbour_fills
+from payrisk.ml.model import FraudModel
 from payrisk.plans import card_preparation
 from payrisk.sources.tables import small_table
-from tests.support import assert_same_rows, by_key, records
+from tests.support import assert_same_rows, by_key, calls_of, records
 
 
 def labelled(spark, frauds: int, others: int, unlabelled: int = 0):
@@ -70,13 +73,24 @@ def test_the_encoder_handles_constant_absent_and_unseen_values(spark):
     train = small_table(spark, [("b", 1.0, 0.1, None), ("a", 3.0, 0.1, math.nan), ("c", None, 0.1, None)], schema)
     rows = small_table(spark, [("c", 4.0, 2.1, 9.0), ("new", math.inf, 0.1, None)], schema)
     encoded, encoder = encoding.assemble_features(train, rows, train.columns)
-    assert encoder.feature_names == ["kind_b", "kind_c", "varied", "constant", "absent"]
+    names = ["kind_b", "kind_c", "varied", "constant", "absent"]
+    assert by_key(encoder.layout(spark), "place", "feature") == dict(enumerate(names))
     assert by_key(encoded, "kind", "features") == {"c": [0, 1, 2, 2, 0], "new": [0, 0, 0, 0, 0]}
 
 
-def test_too_many_indicators_are_refused_rather_than_cut(spark):
-    with pytest.raises(ValueError, match="label codes"):
-        FeatureEncoder.fit(spark.range(encoding.MAX_INDICATORS + 1).selectExpr("string(id) AS name"), text=["name"])
+def test_thousands_of_categories_are_encoded_sparsely_and_learned(spark):
+    rows = spark.range(9_000).selectExpr("string(id % 3000) AS name", "double(id) AS x", "int(id % 2) AS label")
+    encoder = FeatureEncoder.fit(rows, ["name"], ["x"])
+    vector = encoder.encode(rows.where("name = '999'")).first().features
+    assert (vector.size, list(vector.indices)) == (3_000, [2_998, 2_999])
+    model = FraudModel(encoder, train_logistic(to_examples(rows, encoder)))
+    assert model.score(rows).where("prediction = label").count() >= 8_997
+
+
+def test_the_neighbour_search_takes_any_number_of_features(spark):
+    columns = {f"x{n}": F.when((F.col("id") != 10) | F.lit(n < 69), F.col("id") * 1.0) for n in range(70)}
+    rows = spark.range(21).withColumns(columns)
+    assert neighbour_fills(rows, rows, [*columns], "id", k=4).collect() == [(10, "x69", 10)]
 
 
 def test_without_training_rows_codes_are_zero_and_gaps_stay(spark):
@@ -104,6 +118,7 @@ def test_fitted_values_are_stored_beside_the_encodings(spark, awkward_dir, tmp_p
 def test_neighbour_fills_equal_a_comparison_with_every_donor(spark, as_if_large, monkeypatch, common_from):
     monkeypatch.setattr(neighbours, "_COMMON_PATTERN_GAPS", common_from)
     monkeypatch.setattr(neighbours, "_GAPS_PER_TASK", 100)
+    monkeypatch.setattr(neighbours, "_DONORS_PER_TASK", 120)
     random, names = Random(5), ["a", "b", "c", "d"]
     points = np.array([[random.randrange(30), random.randrange(3) * 1000, random.random(), n % 7] for n in range(1500)])
     points[::3, :2], points[::3, 3] = 4, 1
@@ -122,4 +137,6 @@ def test_neighbour_fills_equal_a_comparison_with_every_donor(spark, as_if_large,
     rows = small_table(
         spark, [(n, *point) for n, point in enumerate(points)], "id bigint, a double, b double, c double, d double"
     )
-    assert_same_rows(neighbour_fills(rows.where("id < 1200"), rows, names, "id"), expected)
+    with calls_of(GroupedData, "cogroup") as searches:
+        assert_same_rows(neighbour_fills(rows.where("id < 1200"), rows, names, "id"), expected)
+    assert max(task["count"] for task in searches[0][1].count().collect()) < 150

@@ -4,18 +4,22 @@ They share one folder: ``fact`` and its ``load_report``, the rollups, and ``fact
 """
 
 import logging
+from bisect import bisect
+from collections.abc import Iterator
 from datetime import date, timedelta
 from functools import partial
+from itertools import groupby
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from payrisk.functions.times import DayRange, utc_date, utc_midnight
 from payrisk.operators import rollups
 from payrisk.operators.fact import FACT, payment_fact, reconcile_counts
-from payrisk.operators.frames import collected
+from payrisk.operators.frames import collected, stack
 from payrisk.session import run_together
-from payrisk.sources.compaction import compact_day_partitions, compact_table
+from payrisk.sources import files
+from payrisk.sources.compaction import compact_day_partitions, compact_table, current_months, mark_outdated
 from payrisk.sources.schemas import ddl
 from payrisk.sources.scratch import folder_or_scratch, materialize
 from payrisk.sources.snapshot import Snapshot
@@ -26,7 +30,7 @@ from payrisk.sources.stored import (
     replace_day_rows,
     write_report,
 )
-from payrisk.sources.tables import monthly_batches, read_table, read_tables
+from payrisk.sources.tables import read_table, read_tables, small_table
 
 FACT_SOURCES = ("payments", "user_profiles", "merchants")
 FACT_ORDER = ("created_at", "transaction_id")
@@ -35,18 +39,34 @@ CATEGORY_SUMMARY = (
     "date date, merchant_category string, total_transactions bigint, fraud_transactions bigint, "
     "total_amount decimal(38,2), avg_amount decimal(15,2)"
 )
+_CATEGORY_SHARES = f"{CATEGORY_SUMMARY}, batch date, checksum string"
 
 _log = logging.getLogger(__name__)
 
 
 def read_fact(spark: SparkSession, output_dir: str, days: DayRange = DayRange()) -> DataFrame:
-    """The stored fact rows of ``days``. Other days' folders are not opened."""
-    stored = read_stored(spark, f"{output_dir}/fact", ddl(FACT | {"month": "string", "date": "date"}))
-    return stored.where(days.covers(utc_midnight("date"))).select(*FACT)
+    """The stored fact rows of ``days``, from a month's compacted files where they are current.
+
+    Other days' folders are not opened.
+    """
+    compacted = current_months(spark, f"{output_dir}/fact_compacted")
+    months = [month for month in files.names_matching(spark, f"{output_dir}/fact/month=*") if _overlaps(month, days)]
+    parts = [small_table(spark, [], ddl(FACT))]
+    if by_day := [f"{output_dir}/fact/{month}" for month in months if month not in compacted]:
+        reader = spark.read.schema(ddl(FACT | {"month": "string", "date": "date"}))
+        stored = reader.option("basePath", f"{output_dir}/fact").parquet(*by_day)
+        parts.append(stored.where(days.covers(utc_midnight("date"))).select(*FACT))
+    if whole := [f"{output_dir}/fact_compacted/{month}" for month in months if month in compacted]:
+        parts.append(spark.read.schema(ddl(FACT)).parquet(*whole).where(days.covers("created_at")))
+    return stack(parts)
 
 
 def load_fact(fact: DataFrame, output_dir: str, days: DayRange = DayRange()) -> None:
     """Make these fact rows the stored content of ``days``: by month, then day, in time order."""
+    spark, compacted = fact.sparkSession, f"{output_dir}/fact_compacted"
+    for month in current_months(spark, compacted):
+        if _overlaps(month, days):
+            mark_outdated(spark, compacted, month)
     replace_day_partitions(fact.withColumn("date", utc_date("created_at")), f"{output_dir}/fact", days, FACT_ORDER)
 
 
@@ -63,14 +83,12 @@ def nightly_fact_load(
 
     Loading a day again replaces it. ``load_report`` gets each day's source and loaded counts; a day on
     which they differ is reported as failed but stays loaded. A long backfill can go ``days_at_once`` at a
-    time, and after a stop ``resume`` starts behind the last day of the range that is in the report.
+    time, and after a stop ``resume`` loads just those days of the range that the report lacks.
     """
     output, days = folder_or_scratch(spark, output_dir), DayRange.of(day, last_day)
-    if resume and (days := _unreported(spark, f"{output}/load_report", days)) is None:
-        return read_fact(spark, output)
-
     payments, users, merchants = read_tables(spark, data_dir, *FACT_SOURCES)
-    for step in _steps(payments, days, days_at_once) if days_at_once else [days]:
+    done = _reported_days(spark, f"{output}/load_report", days) if resume else set()
+    for step in _steps(payments, days, done, days_at_once) if done or days_at_once else [days]:
         load_fact(payment_fact(payments, users, merchants, step), output, step)
         _report_load(payments, output, step)
     return read_fact(spark, output)
@@ -104,7 +122,7 @@ def nightly_rollups(
 
     def store_and_compact(rows: DataFrame, name: str, key: str) -> None:
         replace_day_partitions(rows, f"{output}/{name}", days, [key])
-        compact_day_partitions(spark, f"{output}/{name}", [key])
+        compact_day_partitions(spark, f"{output}/{name}", [key], days)
 
     # The two tables with a few rows per day are rewritten whole, which leaves them compact.
     stores = [
@@ -126,10 +144,13 @@ def reconcile_fact_counts(
 
 
 def compact_fact_table(spark: SparkSession, output_dir: str, month_of: date | None = None) -> DataFrame:
-    """Copy one month of the fact table, or every month, into the few sorted files of ``fact_compacted``."""
-    target = f"{output_dir}/fact_compacted"
-    compact_table(spark, f"{output_dir}/fact", target, FACT_ORDER, f"{month_of:%Y-%m}" if month_of else "*")
-    return read_stored(spark, target, ddl(FACT)).select(*FACT)
+    """Rewrite one month of the fact table, or every month, as a few sorted files, and return the table.
+
+    All readers use these files until a day of the month is loaded again. The day folders stay for that purpose.
+    """
+    months = f"{month_of:%Y-%m}" if month_of else "*"
+    compact_table(spark, f"{output_dir}/fact", f"{output_dir}/fact_compacted", FACT_ORDER, months)
+    return read_fact(spark, output_dir)
 
 
 def category_summary(spark: SparkSession, output_dir: str) -> Snapshot:
@@ -146,21 +167,53 @@ def merge_category_batch(summary: Snapshot, fact: DataFrame, batch: int | str) -
 def category_stats_merge(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Merge the payments into the day-by-category summary, one month of ``updated_at`` at a time.
 
-    A month counts once, so run this over months that are complete.
+    Each batch's own totals are kept in ``category_batches``, with a checksum of what they were made from. A batch
+    that has grown or changed since is totalled anew and replaces its earlier share. The others are left alone.
     """
-    summary = category_summary(spark, folder_or_scratch(spark, output_dir))
+    output = folder_or_scratch(spark, output_dir)
+    summary, shares = category_summary(spark, output), Snapshot(spark, f"{output}/category_batches", _CATEGORY_SHARES)
     payments, users, merchants = read_tables(spark, data_dir, *FACT_SOURCES)
-    for name, batch in monthly_batches(payments, "updated_at"):
-        merge_category_batch(summary, payment_fact(batch, users, merchants), name)
+    offered = _batch_checksums(payments, users, merchants)
+    merged = dict(shares.read().select("batch", "checksum").distinct().collect())
+
+    for month in sorted(offered.keys() | merged.keys(), key=lambda month: month or date.max):
+        if offered.get(month) != merged.get(month):
+            batch = payments.where(DayRange.month_of(month).covers("updated_at") if month else F.isnull("updated_at"))
+            marks = {"batch": F.lit(month).cast("date"), "checksum": F.lit(offered.get(month)).cast("string")}
+            share = rollups.category_daily_stats(payment_fact(batch, users, merchants)).withColumns(marks)
+            shares.publish(shares.read().where(~F.col("batch").eqNullSafe(marks["batch"])).unionByName(share))
+    summary.publish(rollups.add_rollups(summary.read().limit(0), shares.read(), ["date", "merchant_category"]))
     return summary.read()
 
 
-def _steps(payments: DataFrame, days: DayRange, size: int) -> list[DayRange]:
-    """The whole range in consecutive parts, each with payments on at most ``size`` days."""
-    busy = payments.where(days.covers("created_at")).select(utc_date("created_at")).distinct()
-    starts = sorted(day for (day,) in busy.collect())[size::size]
-    ends = [start - timedelta(days=1) for start in starts]
-    return [DayRange(*limits) for limits in zip([days.first, *starts], [*ends, days.last], strict=True)]
+def _batch_checksums(payments: DataFrame, users: DataFrame, merchants: DataFrame) -> dict[date | None, str]:
+    """Per month of ``updated_at``, a value that changes with its payments and with the accounts."""
+
+    def checksum(*columns: str) -> Column:
+        return F.concat_ws(":", F.count("*"), F.sum(F.xxhash64(*columns).cast("decimal(38,0)")))
+
+    accounts = users.agg(checksum("user_id")), merchants.agg(checksum("merchant_id", "category"))
+    own = checksum("user_id", "merchant_id", "amount", "is_fraud", "created_at")
+    months = payments.groupBy(F.trunc(utc_date("updated_at"), "month").alias("month")).agg(own.alias("own"))
+    return dict(months.select("month", F.concat_ws(" ", "own", *[table.scalar() for table in accounts])).collect())
+
+
+def _overlaps(month_folder: str, days: DayRange) -> bool:
+    month = DayRange.month_of(date.fromisoformat(f"{month_folder.removeprefix('month=')}-01"))
+    return max(month.first, days.first or date.min) <= min(month.last, days.last or date.max)
+
+
+def _steps(payments: DataFrame, days: DayRange, done: set[date], size: int | None) -> Iterator[DayRange]:
+    """The range without the days that are ``done``, in parts that have payments on up to ``size`` days each."""
+    dates = payments.where(days.covers("created_at")).select(utc_date("created_at")).distinct()
+    due, limits, one_day = sorted({day for (day,) in dates.collect()} - done), sorted(done), timedelta(days=1)
+    for gap, inside in groupby(due, partial(bisect, limits)):
+        first = limits[gap - 1] + one_day if gap else days.first
+        last = limits[gap] - one_day if gap < len(limits) else days.last
+        starts = list(inside)[size::size] if size else []
+        yield from map(DayRange, [first, *starts], [*(start - one_day for start in starts), last])
+    if not due and not done:
+        yield days
 
 
 def _report_load(payments: DataFrame, output: str, days: DayRange) -> None:
@@ -177,14 +230,9 @@ def _report_load(payments: DataFrame, output: str, days: DayRange) -> None:
         _log.warning("%d days hold fewer rows than their source; see %s/load_report", len(failed), output)
 
 
-def _unreported(spark: SparkSession, report_path: str, days: DayRange) -> DayRange | None:
-    """The part of the range after its last reported day; ``None`` if nothing is left."""
+def _reported_days(spark: SparkSession, report_path: str, days: DayRange) -> set[date]:
     finish_replacement(spark, report_path)
-    reported = read_stored(spark, report_path, LOAD_REPORT).where(days.covers(utc_midnight("date")))
-    latest = reported.agg(F.max("date")).first()[0]
-    if latest is None:
-        return days
-    return None if latest == days.last else DayRange(latest + timedelta(days=1), days.last)
+    return {row.date for row in read_stored(spark, report_path, LOAD_REPORT).collect() if row.date in days}
 
 
 JOBS = (nightly_fact_load, nightly_rollups, reconcile_fact_counts, compact_fact_table, category_stats_merge)

@@ -7,9 +7,10 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from payrisk.functions.times import DayRange
 from payrisk.session import run_together
 from payrisk.sources import files
-from payrisk.sources.stored import replace_rows
+from payrisk.sources.stored import replace_rows, stored_days
 
 TARGET_FILE_BYTES = 128 * 1024**2
 
@@ -26,7 +27,7 @@ def compact_table(
 
     ``months`` is a glob such as ``2024-0[12]``. The source is only read, so it is complete whenever the job
     stops, and a month replaces its earlier copy only once it is fully written. A month's files cover
-    separate ranges of ``sort_by``, which lets readers skip most of them.
+    separate ranges of ``sort_by``, which lets readers skip most of them. Months that are current are skipped.
     """
 
     def compact(month: str) -> None:
@@ -34,17 +35,43 @@ def compact_table(
         count = math.ceil(files.bytes_in(spark, f"{source}/{month}") / file_bytes)
         writer = _sorted_files(rows, count, ["month", *sort_by]).write.partitionBy("month")
         writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(target)
+        # A month without rows has replaced nothing, and its old copy stays outdated.
+        if not files.exists(spark, f"{target}/{month}/_outdated.json"):
+            files.create_json(spark, f"{target}/{month}/_complete.json", {})
 
-    run_together(spark, [partial(compact, month) for month in files.names_matching(spark, f"{source}/month={months}")])
+    due = set(files.names_matching(spark, f"{source}/month={months}")) - current_months(spark, target)
+    run_together(spark, [partial(compact, month) for month in sorted(due)])
+
+
+def current_months(spark: SparkSession, target: str) -> set[str]:
+    """The ``month=`` folders that :func:`compact_table` has finished and whose source has not changed since."""
+
+    def has(month: str, marker: str) -> bool:
+        return files.exists(spark, f"{target}/{month}/{marker}.json")
+
+    months = files.names_matching(spark, f"{target}/month=*")
+    return {month for month in months if has(month, "_complete") and not has(month, "_outdated")}
+
+
+def mark_outdated(spark: SparkSession, target: str, month: str) -> None:
+    """Call this before changing the source of a current month."""
+    files.create_json(spark, f"{target}/{month}/_outdated.json", {})
 
 
 def compact_day_partitions(
-    spark: SparkSession, path: str, sort_by: Sequence[str], file_bytes: int = TARGET_FILE_BYTES
+    spark: SparkSession,
+    path: str,
+    sort_by: Sequence[str],
+    days: DayRange = DayRange(),
+    file_bytes: int = TARGET_FILE_BYTES,
 ) -> list[str]:
-    """Rewrite in place each day folder with over twice the files that its size calls for, and name them."""
+    """Rewrite in place each folder of ``days`` with over twice the files that its size calls for, and name them."""
+    folders = [f"{path}/month={day:%Y-%m}/date={day}" for day in stored_days(spark, path) if day in days]
+    if not folders:
+        return []
     needed = F.ceil(F.sum("length") / file_bytes)
     fragmented = (
-        spark.read.load(path, "binaryFile", recursiveFileLookup=True)
+        spark.read.load(path if days == DayRange() else folders, "binaryFile", recursiveFileLookup=True)
         .groupBy(F.regexp_extract("path", r"(month=[^/]+/date=[^/]+)/[^/]+$", 1).alias("folder"))
         .agg(needed.alias("needed"), F.count("*").alias("found"))
         .where("found > 2 * needed")

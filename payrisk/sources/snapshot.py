@@ -50,11 +50,17 @@ class Snapshot:
     def merge(self, batch: int | str, change: Callable[[DataFrame], DataFrame]) -> None:
         """Publish ``change(current rows)``, unless the batch of this number or name was merged before."""
         current = self._latest()
-        if current.holds(batch):
-            return
-        following = current.after(batch)
-        change(self._rows(current)).write.mode("overwrite").parquet(self._slot(following.version))
-        files.create_json(self.spark, f"{self._slot(following.version)}/_commit.json", asdict(following))
+        if not current.holds(batch):
+            self._commit(change(self._rows(current)), current.after(batch))
+
+    def publish(self, rows: DataFrame) -> None:
+        """Make these rows, which may be derived from the current ones, the next version."""
+        current = self._latest()
+        self._commit(rows, replace(current, version=current.version + 1))
+
+    def _commit(self, rows: DataFrame, commit: _Commit) -> None:
+        rows.write.mode("overwrite").parquet(self._slot(commit.version))
+        files.create_json(self.spark, f"{self._slot(commit.version)}/_commit.json", asdict(commit))
 
     def _latest(self) -> _Commit:
         found = (files.read_json(self.spark, f"{self._slot(n)}/_commit.json") for n in range(_SLOTS))

@@ -31,11 +31,15 @@ def write_report(rows: DataFrame, path: str) -> DataFrame:
 
 def write_once(rows: DataFrame, path: str) -> DataFrame:
     """Store the rows unless an earlier run finished doing so, and return the stored table."""
-    if files.exists(rows.sparkSession, f"{path}/_complete.json"):
-        return rows.sparkSession.read.schema(rows.schema).parquet(path)
-    stored = write_report(rows, path)
-    files.create_json(rows.sparkSession, f"{path}/_complete.json", {})
-    return stored
+    return build_once(rows.sparkSession, lambda: rows, path)
+
+
+def build_once(spark: SparkSession, build: Callable[[], DataFrame], path: str) -> DataFrame:
+    """Like :func:`write_once`, for rows that take work even to plan."""
+    marker = f"{path}/_complete.json"
+    if not files.exists(spark, marker):
+        files.create_json(spark, marker, write_report(build(), path).schema.jsonValue())
+    return spark.read.schema(StructType.fromJson(files.read_json(spark, marker))).parquet(path)
 
 
 def append_missing(rows: DataFrame, path: str, keys: Sequence[str]) -> None:

@@ -5,13 +5,14 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql.readwriter import DataFrameWriter
 
+from payrisk.functions.times import DayRange
 from payrisk.operators.fact import payment_fact
 from payrisk.plans import rollups, rollups_sql, warehouse
 from payrisk.plans.shared_sql import FACT_ROWS
 from payrisk.sources import files
 from payrisk.sources.compaction import compact_day_partitions
 from payrisk.sources.tables import read_tables
-from tests.support import assert_same_rows, by_key, payment, records, run_sql, stopped_at, write_tables
+from tests.support import assert_same_rows, by_key, calls_of, payment, records, run_sql, stopped_at, utc, write_tables
 
 FIRST, SECOND, THIRD = (date(2024, 2, day) for day in (1, 2, 3))
 ACCOUNTS = {
@@ -82,6 +83,46 @@ def test_a_backfill_in_steps_keeps_what_it_finished_before_a_stop(spark, sources
     assert done < data_files(tmp_path / "out/fact")
 
 
+def test_a_backfill_after_the_last_night_loads_all_history(spark, small_dir, tmp_path):
+    warehouse.nightly_fact_load(spark, small_dir, str(tmp_path), date(2024, 2, 29))
+    fact = warehouse.nightly_fact_load(spark, small_dir, str(tmp_path), resume=True, days_at_once=45)
+    assert_same_rows(fact, run_sql(small_dir, FACT_ROWS))
+
+
+def test_resuming_fills_a_hole_between_loaded_days(spark, sources, tmp_path):
+    output = str(tmp_path / "out")
+    for day in (FIRST, THIRD):
+        warehouse.nightly_fact_load(spark, sources[0], output, day)
+    done = data_files(tmp_path / "out/fact")
+    fact = warehouse.nightly_fact_load(spark, sources[0], output, resume=True)
+    assert_same_rows(fact, run_sql(sources[0], FACT_ROWS))
+    assert done < data_files(tmp_path / "out/fact")
+
+
+def test_the_category_summary_follows_batches_that_grow_or_vanish(spark, tmp_path):
+    january, february, march = (payment(f"m{n}", updated_at=utc(f"2024-0{n}-05 00:00")) for n in (1, 2, 3))
+    before = [january, february, march, payment("undated")]
+    after = [january, february, march | {"updated_at": february["updated_at"]}, payment("undated"), payment("more")]
+    for n, payments in enumerate([before, after]):
+        data = write_tables(tmp_path / f"v{n}", ACCOUNTS | {"payments": payments})
+        with calls_of(warehouse, "payment_fact") as merged:
+            summary = warehouse.category_stats_merge(spark, data, str(tmp_path / "out"))
+        assert_same_rows(summary, run_sql(data, rollups_sql.CATEGORY_DAILY_STATS))
+    assert len(merged) == 3
+
+
+def test_readers_use_a_compacted_month_until_it_is_loaded_again(spark, sources, tmp_path):
+    output = str(tmp_path / "out")
+    warehouse.nightly_fact_load(spark, sources[0], output)
+    warehouse.compact_fact_table(spark, output)
+    (file,) = warehouse.read_fact(spark, output).inputFiles()
+    assert "fact_compacted" in file
+    assert by_key(warehouse.read_fact(spark, output, DayRange(SECOND, SECOND)), "transaction_id").keys() == {"b"}
+    reloaded = records(warehouse.nightly_fact_load(spark, sources[1], output, SECOND))
+    assert {row["transaction_id"] for row in reloaded} == {"a", "b", "late", "c"}
+    assert_same_rows(warehouse.compact_fact_table(spark, output), reloaded)
+
+
 def test_rollups_replace_only_their_own_days(spark, sources, tmp_path):
     output = str(tmp_path / "out")
     warehouse.nightly_rollups(spark, sources[0], output)

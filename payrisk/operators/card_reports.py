@@ -27,15 +27,17 @@ def daily_card_report(cards: DataFrame, as_of: datetime, id_column: str = "row_i
     Frauds are counted by ``prediction`` where the purchases have been scored, else by their label.
     """
     day = previous_day_cards(cards, as_of)
-    fraud = F.col("prediction" if "prediction" in cards.columns else "is_fraud") == 1
+    verdicts = [name for name in ("is_fraud", "prediction") if name in cards.columns]
+    fraud = F.col(verdicts[-1]) == 1
     totals = day.agg(
         F.count("*").alias("day_transactions"),
         F.coalesce(F.sum(finite("amt")), F.lit(0.0)).alias("day_amount"),
         F.count_if(fraud).alias("day_frauds"),
         F.coalesce(F.sum(F.when(fraud, finite("amt"))), F.lit(0.0)).alias("day_fraud_amount"),
     )
-    listed = with_rank(day, [], [-F.unix_micros("trans_date_trans_time"), id_column], "position").select(
-        id_column, "position", "trans_date_trans_time", "trans_num", "merchant", "category", "amt", "is_fraud"
+    order = [-F.unix_micros("trans_date_trans_time"), F.isnull(id_column), id_column, "trans_num"]
+    listed = with_rank(day, [], order, "position").select(
+        id_column, "position", "trans_date_trans_time", "trans_num", "merchant", "category", "amt", *verdicts
     )
     return with_totals(listed, totals)
 

@@ -10,6 +10,9 @@ from payrisk.sources.card_feed import FEED_ORDER
 from payrisk.sources.scratch import materialize
 from payrisk.sources.sizes import fits_broadcast
 
+# Stands in for the row id that a purchase from the feed does not have.
+_FROM_THE_FEED = -(2**63)
+
 
 def judge_bulk_rows(rows: DataFrame, stored: DataFrame) -> DataFrame:
     """Add the ``reject_reason`` of each exported row, null if the row belongs in the table.
@@ -17,8 +20,13 @@ def judge_bulk_rows(rows: DataFrame, stored: DataFrame) -> DataFrame:
     A purchase number belongs to the row that is stored with it, or else to the lowest ``row_id``. Only the
     numbers that several rows claim are joined back, so while these are few the wide rows are not shuffled.
     """
-    incomplete = F.when(F.isnull("trans_date_trans_time"), "missing_time").when(F.isnull("row_id"), "missing_row_id")
-    claims = [rows.where(incomplete.isNull()), stored.withColumn("_stored_id", F.col("row_id"))]
+    incomplete = (
+        F.when(F.isnotnull("unreadable_line"), "unreadable_line")
+        .when(F.isnull("trans_date_trans_time"), "missing_time")
+        .when(F.isnull("row_id"), "missing_row_id")
+    )
+    held = stored.select("trans_num", F.coalesce("row_id", F.lit(_FROM_THE_FEED)).alias("row_id"))
+    claims = [rows.where(incomplete.isNull()), held.withColumn("_stored_id", F.col("row_id"))]
     contested = materialize(
         stack(claims)
         .where(F.isnotnull("trans_num"))

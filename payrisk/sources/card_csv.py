@@ -18,6 +18,7 @@ from payrisk.sources.tables import small_table
 
 CARD_TABLE = {**CARD_HISTORY, "dob": "date"}
 
+_UNREADABLE = {"unreadable_line": "string"}
 _DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 CSV_WRITE_OPTIONS = {**_DIALECT, **TEXT_TIME_OPTIONS}
 CSV_READ_OPTIONS = {**_DIALECT, "multiLine": True, "timeZone": "UTC"}
@@ -33,12 +34,15 @@ def export_scored_csv(scored: DataFrame, path: str, batch: int) -> None:
     write_batch(scored.select(*RECORD_FIELDS, "prediction"), path, batch, "csv", **CSV_WRITE_OPTIONS)
 
 
-def read_cards_csv(spark: SparkSession, path: str) -> DataFrame:
-    """The rows of a CSV file, folder or glob as the ``CARD_TABLE`` columns.
+def read_cards_csv(spark: SparkSession, path: str, single_line: bool = False) -> DataFrame:
+    """The rows of a CSV file, folder or glob as the ``CARD_TABLE`` columns and ``unreadable_line``.
 
     Columns are found by name, file by file: unknown ones are ignored and absent ones are null. An unnamed
-    first column is the export's ``row_id``. Empty and unreadable values become null. Values may span
-    lines, so a file is read by one task; export large histories as many files.
+    first column is the export's ``row_id``. Empty values and impossible birth dates become null. A row with any
+    other unreadable value, or with too few or too many, keeps its text in ``unreadable_line``.
+
+    Values may span lines, so a file is read by one task. ``single_line`` promises that none does, and lets Spark
+    split a large file over many tasks.
     """
     paths = [unquote(uri) for uri in spark.read.text(path).inputFiles()]
     headers = run_together(spark, [partial(files.first_line, spark, file) for file in paths], at_once=32)
@@ -47,11 +51,13 @@ def read_cards_csv(spark: SparkSession, path: str) -> DataFrame:
         if header:
             layouts.setdefault(header, []).append(file)
 
-    cards = small_table(spark, [], ddl(CARD_TABLE))
+    cards = small_table(spark, [], ddl(CARD_TABLE | _UNREADABLE))
+    # A parser that skips unwanted columns does not notice a short line.
+    checked = {"multiLine": not single_line, "columnNameOfCorruptRecord": "unreadable_line", "columnPruning": False}
     for header, same_layout in layouts.items():
         columns = _declared_columns(header)
-        rows = spark.read.schema(ddl(columns)).options(**CSV_READ_OPTIONS).csv(same_layout)
-        cards = cards.union(rows.select(*[_card_column(name, name in columns) for name in CARD_TABLE]))
+        rows = spark.read.schema(ddl(columns | _UNREADABLE)).options(**CSV_READ_OPTIONS | checked).csv(same_layout)
+        cards = cards.union(rows.select(*[_card_column(name, name in columns) for name in CARD_TABLE], *_UNREADABLE))
     return cards
 
 

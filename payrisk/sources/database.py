@@ -1,6 +1,8 @@
 """Tables in a relational database, reached through JDBC."""
 
 import os
+import uuid
+from contextlib import closing
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,34 +30,57 @@ class Database:
 
 
 def read_sql_table(spark: SparkSession, database: Database, table: str, key: str) -> DataFrame:
-    """The whole table, read in parallel over ranges of the integer column ``key``, one row per key.
-
-    An insert task that commits and then loses its executor is run again, so the table may hold a row twice.
-    """
-    properties = database.properties()
-    whole = spark.read.jdbc(database.url, table, properties=properties)
-    quoted_key = spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(database.url).quoteIdentifier(key)
+    """The whole table as it is, read in parallel over ranges of the integer column ``key``, which may repeat."""
+    properties, quoted_key = database.properties(), _quoted(spark, database, key)
     bounds = f"(SELECT MIN({quoted_key}) AS lowest, MAX({quoted_key}) AS highest FROM {table}) bounds"
     lowest, highest = spark.read.jdbc(database.url, bounds, properties=properties).first()
-    if lowest is None:
-        return whole
     properties["fetchsize"] = str(INSERT_BATCH_ROWS)
-    ranges = spark.read.jdbc(database.url, table, key, lowest, highest, database.connections, properties=properties)
-    return ranges.dropDuplicates([key])
+    if lowest is None:
+        return spark.read.jdbc(database.url, table, properties=properties)
+    return spark.read.jdbc(database.url, table, key, lowest, highest, database.connections, properties=properties)
 
 
 def append_sql_table(rows: DataFrame, database: Database, table: str, key: str) -> None:
-    """Create the table if it is absent and append the rows whose integer ``key`` it lacks.
+    """Create the table if it is absent and append the rows whose integer ``key`` it lacks, each exactly once.
 
-    SQL has no NaN or infinity, so these are stored as null.
+    A task that commits and then loses its executor is run again. So tasks fill a staging table, from which one
+    statement moves one copy of each row. SQL has no NaN or infinity, so these are stored as null.
     """
+    spark, staging = rows.sparkSession, f"{table}_{uuid.uuid4().hex[:12]}"
     storable = rows.withColumns({name: finite(name) for name, data_type in rows.dtypes if data_type == "double"})
     storable.limit(0).write.jdbc(database.url, table, "append", database.properties())
-    known = read_sql_table(rows.sparkSession, database, table, key).select(key)
-    # The keys are fixed before the first insert, so that no task reads the table while another writes it.
-    missing = storable.join(materialize(known), key, "left_anti")
-    (
-        missing.repartition(database.connections, F.col(key))
-        .write.option("batchsize", INSERT_BATCH_ROWS)
-        .jdbc(database.url, table, "append", database.properties())
+    known = read_sql_table(spark, database, table, key).select(F.col(key).alias("_known"))
+    missing = storable.join(known, F.col(key).eqNullSafe(F.col("_known")), "left_anti")
+    numbered = materialize(missing.withColumn("row_no", F.monotonically_increasing_id()))
+    # Spark's own random numbers repeat when a task is retried, and could not tell the copies apart.
+    stamped = numbered.repartition(database.connections).withColumn(
+        "copy_no", F.xxhash64(F.reflect(F.lit("java.util.UUID"), F.lit("randomUUID")))
     )
+
+    row, copy, *columns = (_quoted(spark, database, name) for name in ("row_no", "copy_no", *rows.columns))
+    stamped.limit(0).write.jdbc(database.url, staging, "error", database.properties())
+    try:
+        _stage(stamped, database, staging)
+        _execute(spark, database, f"CREATE INDEX {staging.rpartition('.')[2]}_rows ON {staging} ({row}, {copy})")
+        has_twin = f"EXISTS (SELECT 1 FROM {staging} t WHERE t.{row} = s.{row} AND t.{copy} < s.{copy})"
+        listed = ", ".join(columns)
+        move = f"INSERT INTO {table} ({listed}) SELECT {listed} FROM {staging} s WHERE NOT {has_twin}"
+        _execute(spark, database, move)
+    finally:
+        _execute(spark, database, f"DROP TABLE {staging}")
+
+
+def _stage(rows: DataFrame, database: Database, staging: str) -> None:
+    rows.write.option("batchsize", INSERT_BATCH_ROWS).jdbc(database.url, staging, "append", database.properties())
+
+
+def _execute(spark: SparkSession, database: Database, statement: str) -> None:
+    properties = spark._jvm.java.util.Properties()
+    for name, value in database.properties().items():
+        properties.setProperty(name, value)
+    with closing(spark._jvm.java.sql.DriverManager.getConnection(database.url, properties)) as connection:
+        connection.createStatement().executeUpdate(statement)
+
+
+def _quoted(spark: SparkSession, database: Database, column: str) -> str:
+    return spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(database.url).quoteIdentifier(column)

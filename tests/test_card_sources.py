@@ -5,14 +5,16 @@ import uuid
 from datetime import date
 
 import pytest
+from pyspark.sql import functions as F
 
 from payrisk.functions.text import read_date
 from payrisk.plans import card_intake, card_intake_sql
-from payrisk.sources import card_feed
+from payrisk.sources import card_feed, database
 from payrisk.sources.card_csv import read_cards_csv, write_csv
-from payrisk.sources.database import PASSWORD_VARIABLE, USER_VARIABLE, Database, read_sql_table
+from payrisk.sources.card_table import training_cards
+from payrisk.sources.database import PASSWORD_VARIABLE, USER_VARIABLE, Database, append_sql_table, read_sql_table
 from tests.awkward import feed_body, feed_record
-from tests.support import assert_same_rows, by_key, frame, records, run_sql, utc
+from tests.support import assert_same_rows, by_key, frame, records, run_sql, settings, utc
 
 
 @pytest.fixture
@@ -28,7 +30,8 @@ def test_every_value_survives_csv(spark, awkward, as_if_large, tmp_path):
     expected = frame(
         spark, "card_history", [{name: value for name, value in row.items() if value != ""} for row in cards]
     )
-    assert_same_rows(read_cards_csv(spark, f"{tmp_path}/with space"), expected.withColumn("dob", read_date("dob")))
+    readable = expected.withColumns({"dob": read_date("dob"), "unreadable_line": F.lit(None).cast("string")})
+    assert_same_rows(read_cards_csv(spark, f"{tmp_path}/with space"), readable)
 
 
 def test_csv_columns_are_found_by_name_in_each_file(spark, tmp_path):
@@ -68,10 +71,37 @@ def test_every_value_survives_the_database(spark, awkward, awkward_dir, as_if_la
         assert_same_rows(stored, expected)
 
 
-def test_rows_inserted_twice_by_a_retried_task_are_read_once(spark, database_url):
-    for _ in range(2):
-        spark.range(5).write.jdbc(database_url, "twice", "append")
-    assert read_sql_table(spark, Database(database_url), "twice", "id").count() == 5
+def test_a_table_with_repeated_and_null_keys_is_read_whole(spark, database_url):
+    rows = spark.range(9).selectExpr("nullif(id % 3, 0) AS key", "id")
+    append_sql_table(rows, Database(database_url), "repeats", "key")
+    assert_same_rows(read_sql_table(spark, Database(database_url), "repeats", "key"), rows)
+
+
+def test_retried_inserts_leave_no_double_in_the_database(spark, database_url, monkeypatch):
+    stage = database._stage
+    monkeypatch.setattr(database, "_stage", lambda *arguments: [stage(*arguments) for _ in range(2)])
+    append_sql_table(spark.range(5).toDF("row_id"), Database(database_url), "once", "row_id")
+    assert sorted(spark.read.jdbc(database_url, "once").collect()) == [(n,) for n in range(5)]
+    assert training_cards(spark, "", f"{database_url}#once").count() == 5
+
+
+def test_unreadable_rows_are_quarantined(spark, tmp_path):
+    time = "2024-01-02 03:04:05"
+    bad = {2: f"2,{time},12;5,0,x", 3: f"3,{time},1,yes,x", 4: f"4,{time},1,0"}
+    lines = ["row_id,trans_date_trans_time,amt,is_fraud,note", f"1,{time},,0,x", *bad.values()]
+    (tmp_path / "a.csv").write_text("\n".join(lines))
+    assert by_key(card_intake.card_csv_bulk_load(spark, f"{tmp_path}/a.csv", f"{tmp_path}/out"), "row_id").keys() == {1}
+    held = by_key(spark.read.parquet(f"{tmp_path}/out/quarantine").where("reject_reason = 'unreadable_line'"), "row_id")
+    assert {row_id: row["unreadable_line"].strip() for row_id, row in held.items()} == bad
+    assert by_key(training_cards(spark, "", f"csv:{tmp_path}/a.csv"), "row_id").keys() == {1}
+
+
+def test_one_large_export_can_be_read_by_several_tasks(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("row_id,amt\n" + "".join(f"{n},1.5\n" for n in range(5_000)))
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "8k"}):
+        cards = read_cards_csv(spark, str(tmp_path), single_line=True)
+        tasks = by_key(cards.selectExpr("row_id", "spark_partition_id() AS task"), "row_id", "task")
+    assert tasks.keys() == set(range(5_000)) and len(set(tasks.values())) > 3
 
 
 def test_credentials_come_from_the_environment(monkeypatch):
@@ -100,4 +130,4 @@ def test_merging_the_feed_again_appends_nothing(spark, awkward, awkward_dir, tmp
     for _ in range(2):
         assert_same_rows(card_intake.append_new_cards(spark, awkward_dir, str(tmp_path)), expected)
     assert card_intake.append_new_cards(spark, awkward_dir, str(tmp_path), as_of=utc("2024-03-02 00:00")).isEmpty()
-    assert spark.read.parquet(f"{tmp_path}/purchases").count() == len(awkward["card_history"]) + len(expected)
+    assert spark.read.parquet(f"{tmp_path}/cards").count() == len(awkward["card_history"]) + len(expected)

@@ -2,7 +2,8 @@
 
 Each flagged payment adds one to its user's counter, and the counter is added to the user's next scores. It
 lapses 24 hours after the latest flag. Whether a payment is flagged thus depends on all before it, which no
-window function can express, so sorted partitions are walked once in Python.
+window function can express. But a counter stays 0 until a payment is flagged on its own points, so a window settles
+most rows. Only those from such a payment on go to NumPy, which solves whole batches of them at once.
 
 A hot user is still split over many tasks. A counter of 70 flags everything, so a slice can only play out in
 71 ways, one per opening counter. A first pass works these out for each slice. Chaining the outcomes gives
@@ -16,7 +17,7 @@ from functools import cache, partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -24,6 +25,7 @@ from payrisk.functions.times import micros
 from payrisk.operators.frames import collected
 from payrisk.operators.ordering import Slices, find_slices
 from payrisk.operators.scoring import DEFAULT_POLICY, RiskPolicy, fallback_points, with_score
+from payrisk.sources.scratch import materialize
 
 COUNTER_LIFETIME = timedelta(hours=24)
 COUNTERS = "user_id string, counter int, last_flagged_at timestamp"
@@ -47,7 +49,7 @@ def carried_risk_score(
     """Add ``rule_points``, ``base_risk`` (the counter), ``score``, ``probability`` and ``flagged``.
 
     Rows are taken in ``(created_at, id_column)`` order, and those without a time are left out. ``counters``
-    gives the ``COUNTERS`` that earlier batches left behind. Spark cannot prune what passes through Python,
+    gives the ``COUNTERS`` that earlier batches left behind. The rows are stored on the way,
     so name in ``keep`` the other columns that are needed afterwards; by default all are. With the ``slices``
     that the features were derived in, the rows need no second shuffle.
     """
@@ -65,17 +67,20 @@ def carried_risk_score(
         stored = counters.select("user_id", "counter", F.unix_micros("last_flagged_at")).toDF("user_id", *_STATE)
         rows = slices.join(rows, stored, "user_id", "left")
 
-    def in_order(unordered: DataFrame) -> DataFrame:
-        group = slices.within("user_id")
-        return unordered.repartition(*group).sortWithinPartitions(*group, *order)
-
+    group = slices.within("user_id")
     if slices.needed:
-        openings = _slice_openings(in_order(rows.where(slices.is_hot)), policy.flag_score)
+        of_hot_users = rows.where(slices.is_hot).repartition(*group).sortWithinPartitions(*group, *order)
         # Every slice borders on a cut, so there are at most twice as many.
-        rows = _opened(rows, collected(openings, at_most=2 * len(slices.cut_groups)))
-    schema = rows.withColumn("base_risk", F.col("_counter")).schema
-    walked = in_order(rows).mapInArrow(partial(_walk, flag_score=policy.flag_score), schema)
-    return with_score(walked.drop("_at", "_slice", *_STATE), F.col("base_risk") + F.col("rule_points"), policy)
+        openings = collected(_slice_openings(of_hot_users, policy.flag_score), at_most=2 * len(slices.cut_groups))
+        rows = _opened(rows, openings)
+
+    first_flag = F.min(F.when(F.col("rule_points") >= policy.flag_score, F.col("_at"))).over(Window.partitionBy(*group))
+    may_carry = (F.col("_counter") > 0) | (F.col("_at") >= first_flag)
+    marked = materialize(rows.withColumn("base_risk", F.when(may_carry, None).otherwise(0)))
+    unsettled = marked.where(F.isnull("base_risk")).repartition(*group).sortWithinPartitions(*group, *order)
+    solved = unsettled.mapInArrow(partial(_solve, flag_score=policy.flag_score), marked.schema)
+    scored = marked.where(F.isnotnull("base_risk")).union(solved).drop("_at", "_slice", *_STATE)
+    return with_score(scored, F.col("base_risk") + F.col("rule_points"), policy)
 
 
 def advance_counters(counters: DataFrame, scored: DataFrame, id_column: str) -> DataFrame:
@@ -94,22 +99,47 @@ def advance_counters(counters: DataFrame, scored: DataFrame, id_column: str) ->
     )
 
 
-def _walk(batches: Iterator[pa.RecordBatch], flag_score: int) -> Iterator[pa.RecordBatch]:
-    """Append the counter that each row meets. A slice starts from the ``_STATE`` on its first row."""
-    current, counter, last_flag = None, 0, 0
+def _solve(batches: Iterator[pa.RecordBatch], flag_score: int) -> Iterator[pa.RecordBatch]:
+    """Fill in the counter that each row meets. A slice starts from the ``_STATE`` on its rows.
+
+    Flags raise counters and counters raise flags, so both are worked out in turn until the flags stay the same.
+    """
+    last_group = left_over = None
     for batch in batches:
-        groups = zip(batch["user_id"].to_numpy(zero_copy_only=False), batch["_slice"].to_numpy().tolist())
-        numbers = (batch[name].fill_null(0).to_numpy().tolist() for name in (*_STATE, "_at", "rule_points"))
-        met = []
-        for group, opening_counter, opening_flag, at, points in zip(groups, *numbers):
-            if group != current:
-                current, counter, last_flag = group, opening_counter, opening_flag
-            if not counter or at - last_flag >= _LIFETIME:
-                counter, last_flag = 0, at
-            met.append(counter)
-            if counter + points >= flag_score:
-                counter, last_flag = counter + 1, max(last_flag, at)
-        yield batch.append_column("base_risk", pa.array(met, pa.int32()))
+        users, numbers = (batch[name].to_numpy(zero_copy_only=False) for name in ("user_id", "_slice"))
+        opens = np.append(True, (users[1:] != users[:-1]) | (numbers[1:] != numbers[:-1]))
+        opening, opened_at, at, points = (
+            batch[name].fill_null(0).to_numpy().astype(np.int64) for name in (*_STATE, "_at", "rule_points")
+        )
+        if (users[0], numbers[0]) == last_group:
+            continued = np.cumsum(opens) == 1
+            opening[continued], opened_at[continued] = left_over
+        # A late row neither ages a stored counter nor turns its clock back.
+        clock = np.where(opening > 0, np.maximum(at, opened_at), at)
+
+        flags, assumed = points >= flag_score, None
+        while not np.array_equal(flags, assumed):
+            met, last_flag = _counters_met(flags, opens, clock, opening, opened_at)
+            flags, assumed = met + points >= flag_score, flags
+        last_group = users[-1], numbers[-1]
+        left_over = met[-1] + flags[-1], clock[-1] if flags[-1] else last_flag[-1]
+        yield batch.set_column(batch.schema.get_field_index("base_risk"), "base_risk", pa.array(met, pa.int32()))
+
+
+def _counters_met(
+    flags: np.ndarray, opens: np.ndarray, clock: np.ndarray, opening: np.ndarray, opened_at: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """The counter that each row meets if just these rows are flagged, and the time of the latest flag before it."""
+
+    def latest(marks: np.ndarray) -> np.ndarray:
+        return np.maximum.accumulate(np.where(marks, np.arange(len(marks)), -1))
+
+    previous_flag = np.append(-1, latest(flags)[:-1])
+    is_own = previous_flag >= latest(opens)
+    last_flag = np.where(is_own, clock[previous_flag], opened_at)
+    is_alive = (is_own | (opening > 0)) & (clock - last_flag < _LIFETIME)
+    restart, flags_before = latest(opens | ~is_alive), np.cumsum(flags) - flags
+    return flags_before - flags_before[restart] + opening * is_alive[restart], last_flag
 
 
 def _slice_openings(ordered: DataFrame, flag_score: int) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from payrisk.functions.times import TEXT_TIME_OPTIONS
-from payrisk.operators.scoring import DEFAULT_POLICY, HIGH_AMOUNT_POINTS, HIGH_VELOCITY_POINTS, RiskPolicy
+from payrisk.operators.scoring import DEFAULT_POLICY, HIGH_AMOUNT_POINTS, HIGH_VELOCITY_POINTS, RiskPolicy, decide
 
 ALERT_TOPIC = "fraud.alerts"
 PAYMENT_TOPIC = "payment.events"
@@ -48,10 +48,21 @@ def payment_documents(payments: DataFrame) -> DataFrame:
     return payments.select("transaction_id", F.to_json(fields, TEXT_TIME_OPTIONS).alias("document"))
 
 
-def audit_log(payments: DataFrame) -> DataFrame:
-    """One ``transaction_created`` record per payment."""
+def audit_log(payments: DataFrame, *keep: str) -> DataFrame:
+    """One ``transaction_created`` record per payment that has just been decided."""
     event_type = F.lit("transaction_created").alias("event_type")
-    return payments.select("transaction_id", event_type, "fraud_score", "status", "created_at")
+    return payments.select("transaction_id", event_type, "fraud_score", "status", "created_at", *keep)
+
+
+def rebuilt_audit_log(payments: DataFrame, policy: RiskPolicy = DEFAULT_POLICY) -> DataFrame:
+    """The :func:`audit_log` of stored payments, whose status may have changed since, with their ``current_status``.
+
+    The first ``status`` is given only where today's is still the decision that the stored score leads to.
+    Elsewhere it cannot be known, and is null.
+    """
+    decided = decide(payments.withColumns({"current_status": F.col("status"), "score": F.col("fraud_score")}), policy)
+    is_unchanged = F.isnotnull("score") & (F.col("status") == F.col("current_status"))
+    return audit_log(decided.withColumn("status", F.when(is_unchanged, F.col("status"))), "current_status")
 
 
 def route_events(payments: DataFrame) -> DataFrame:

@@ -15,8 +15,8 @@ from payrisk.sources.schemas import ddl
 from payrisk.sources.snapshot import Snapshot
 from payrisk.sources.stored import read_dated_batches, write_dated_batch
 
-# How long a lapsed counter is still kept, for requests that arrive late.
-LATE_ALLOWANCE = timedelta(hours=36)
+# For how many hours a lapsed counter is still kept by default, for requests that arrive late.
+LATE_HOURS = 36
 
 _EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
 
@@ -53,6 +53,9 @@ class DecisionLog:
     This state lives in tables rather than in per-user stream state, so a hot user's batch can be split over
     many tasks and no state value grows with the user's traffic. A batch counts once :meth:`commit` has
     published its counters. Until then a restart decides it again and replaces whatever it had written.
+
+    A counter is let go once the newest request lies ``late_hours`` after its lapse. A request that comes later
+    than that is still decided, but from a counter of 0.
     """
 
     spark: SparkSession
@@ -60,6 +63,7 @@ class DecisionLog:
     columns: dict[str, str]
     state_path: str
     policy: RiskPolicy = DEFAULT_POLICY
+    late_hours: float = LATE_HOURS
 
     @property
     def counters(self) -> Snapshot:
@@ -84,12 +88,16 @@ class DecisionLog:
     ) -> DataFrame:
         """Score and decide accepted requests of the period, none of which has a decision yet.
 
-        Earlier decisions and ``payments`` add to velocity. Without a model the fallback rules apply, on top
-        of each user's counter. A late request meets the counter as it stands now.
+        Earlier decisions and ``payments`` add to velocity; a request that has reached ``payments`` counts once.
+        Without a model the fallback rules apply, on top of each user's counter. A late request meets the counter
+        as it stands now.
         """
-        history = self.read(period).selectExpr("string(request_id) AS transaction_id", "user_id", "created_at")
+        earlier = self.read(period)
+        history = earlier.selectExpr("string(request_id) AS transaction_id", "user_id", "created_at")
         if payments is not None:
-            history = history.union(payments.where(period.holds).select(*history.columns))
+            requested = earlier.select(*history.columns).union(accepted.select(*history.columns))
+            stored = payments.where(period.holds).select(*history.columns)
+            history = history.union(stored.join(requested, history.columns, "left_anti"))
         per_user = {"id_column": "request_id", "slices": user_slices(accepted, "request_id", history)}
         features = risk_features(accepted, users, self.policy, history=history, **per_user)
         if model:
@@ -107,7 +115,7 @@ class DecisionLog:
     def commit(self, decisions: DataFrame, batch: int) -> None:
         """Advance the counters by the batch's ``flagged`` rows, and let go of those that lapsed long ago."""
         newest = decisions.agg(F.max("created_at")).scalar()
-        is_stale = shifted("last_flagged_at", COUNTER_LIFETIME + LATE_ALLOWANCE) <= newest
+        is_stale = shifted("last_flagged_at", COUNTER_LIFETIME + timedelta(hours=self.late_hours)) <= newest
 
         def advanced(counters: DataFrame) -> DataFrame:
             return advance_counters(counters, decisions, "request_id").where(~is_stale.eqNullSafe(True))

@@ -8,9 +8,11 @@ from pyspark.sql import functions as F
 from payrisk.ml.registry import ModelRegistry
 from payrisk.operators import intake, payment_events
 from payrisk.operators.graph import fraud_edges
-from payrisk.plans.decision_log import DecisionLog, Period
+from payrisk.plans.decision_log import LATE_HOURS, DecisionLog, Period
+from payrisk.plans.payment_model import train_payment_model
 from payrisk.session import run_together
 from payrisk.sources.scratch import folder_or_scratch, materialize
+from payrisk.sources.sizes import broadcast_if_few
 from payrisk.sources.stored import read_batches, write_batch
 from payrisk.sources.tables import read_table, read_tables
 
@@ -50,36 +52,74 @@ def assign_payment_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def process_payment_requests(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, model_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    model_dir: str | None = None,
+    late_hours: float = LATE_HOURS,
+    store_dir: str | None = None,
 ) -> DataFrame:
     """Validate, identify, score and decide the new requests, and return the whole stored payment table.
 
     Each run handles the requests that no earlier run has seen and adds one batch to these tables:
     ``payments``, ``quarantine`` (rejected requests with their errors), ``fraud_events``, ``documents``,
     ``audit``, ``messages`` (a folder per topic) and ``fraud_edges``. With ``model_dir`` the newest model
-    there scores the requests instead of the fallback rules.
+    there scores the requests instead of the fallback rules. A request that comes over ``late_hours`` late may no
+    longer meet its user's counter. The stored payments are read from ``store_dir``, by default the data folder.
 
     A rejected request uses up its id too, so every request has the id that :func:`assign_payment_ids` gives it.
     """
+    return _take_in(spark, data_dir, output_dir, model_dir, late_hours, store_dir).select(*PROCESSED_PAYMENTS)
+
+
+def process_payment_requests_with_model(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, model_dir: str | None = None
+) -> DataFrame:
+    """Take in the new requests with the saved payment model as the scorer, and return the payments with velocities.
+
+    It writes all that :func:`process_payment_requests` writes. Without a ``model_dir``, the model is trained on
+    the stored payments at the first run and kept in ``output_dir``.
+    """
     output = folder_or_scratch(spark, output_dir)
+    if model_dir is None and (registry := ModelRegistry(spark, f"{output}/model")).is_empty():
+        train_payment_model(spark, data_dir, registry.path)
+    return _take_in(spark, data_dir, output, model_dir or f"{output}/model").select(*PROCESSED_PAYMENTS, "velocity_1h")
+
+
+def _take_in(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None,
+    model_dir: str | None,
+    late_hours: float = LATE_HOURS,
+    store_dir: str | None = None,
+) -> DataFrame:
+    output, columns = folder_or_scratch(spark, output_dir), PROCESSED_PAYMENTS | _BOOKKEEPING
     model = ModelRegistry(spark, model_dir).load() if model_dir else None
-    requests, users, merchants, history = read_tables(
-        spark, data_dir, "payment_requests", "user_profiles", "merchants", "payments"
-    )
-    log = DecisionLog(spark, f"{output}/payments", PROCESSED_PAYMENTS | _BOOKKEEPING, f"{output}/counters")
-    batch, period = log.next_batch(), Period.around(requests)
-
-    rejected = read_batches(spark, f"{output}/quarantine", _ISSUED, before=batch).where(period.holds)
-    seen = log.read(period).select(*rejected.columns).union(rejected)
-    new = intake.validate_payments(requests, users, merchants).join(seen, "request_id", "left_anti")
-    checked = materialize(intake.assign_payment_ids(new, seen, skewed_like=requests))
-    if not checked.isEmpty():
-        decided = log.decide(checked.where("accepted").drop("errors", "accepted"), users, period, history, model)
-        rounded = decided.withColumn("probability", F.round("probability", 4))
-        payments = log.append(rounded.withColumnsRenamed(_STORED_AS), period, batch)
-        _write_side_outputs(payments, checked.where("NOT accepted").drop("accepted"), output, batch)
-        log.commit(payments.withColumnRenamed("is_fraud", "flagged"), batch)
-    return log.read().select(*PROCESSED_PAYMENTS)
+    requests, users, merchants = read_tables(spark, data_dir, "payment_requests", "user_profiles", "merchants")
+    log = DecisionLog(spark, f"{output}/payments", columns, f"{output}/counters", late_hours=late_hours)
+    batch = log.next_batch()
+
+    rejected = read_batches(spark, f"{output}/quarantine", _ISSUED, before=batch)
+    new = _unseen(requests, log.read().select("request_id").union(rejected.select("request_id"))) if batch else requests
+    if new.isEmpty():
+        return log.read()
+    period = Period.around(new)
+    issued = log.read(period).select(*rejected.columns).union(rejected.where(period.holds)) if batch else None
+    checked = materialize(intake.assign_payment_ids(intake.validate_payments(new, users, merchants), issued, new))
+
+    history = read_table(spark, store_dir or data_dir, "payments")
+    decided = log.decide(checked.where("accepted").drop("errors", "accepted"), users, period, history, model)
+    payments = log.append(decided.withColumnsRenamed(_STORED_AS), period, batch)
+    _write_side_outputs(payments, checked.where("NOT accepted").drop("accepted"), output, batch)
+    log.commit(payments.withColumnRenamed("is_fraud", "flagged"), batch)
+    return log.read()
+
+
+def _unseen(requests: DataFrame, seen_ids: DataFrame) -> DataFrame:
+    """Only ids are compared. While the new ones are few, the requests themselves are not shuffled."""
+    new_ids = materialize(requests.select("request_id").distinct().join(seen_ids, "request_id", "left_anti"))
+    return materialize(requests.join(broadcast_if_few(new_ids), "request_id", "left_semi"))
 
 
 def _write_side_outputs(payments: DataFrame, rejected: DataFrame, output: str, batch: int) -> None:
@@ -97,4 +137,4 @@ def _write_side_outputs(payments: DataFrame, rejected: DataFrame, output: str, b
     run_together(payments.sparkSession, sinks)
 
 
-JOBS = (validate_payment_requests, assign_payment_ids, process_payment_requests)
+JOBS = (validate_payment_requests, assign_payment_ids, process_payment_requests, process_payment_requests_with_model)

@@ -97,8 +97,11 @@ def payment_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def payment_audit_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rebuild the creation record of every stored payment, to fill or repair the audit trail."""
-    return payment_events.audit_log(read_table(spark, data_dir, "payments"))
+    """Rebuild the creation record of every stored payment, to fill or repair the audit trail.
+
+    ``status`` is null where the first status cannot be known, and ``current_status`` is today's.
+    """
+    return payment_events.rebuilt_audit_log(read_table(spark, data_dir, "payments"))
 
 
 def live_risk_cache(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:

@@ -95,7 +95,10 @@ SELECT transaction_id, 'velocity_check_failed', 'critical', 35, '{{"velocity": '
 FROM frauds WHERE velocity_1h >= 5"""
 
 AUDIT_RECORDS = """
-SELECT transaction_id, 'transaction_created' AS event_type, fraud_score, status, created_at::TIMESTAMP AS created_at
+SELECT transaction_id, 'transaction_created' AS event_type, fraud_score,
+       CASE WHEN status = 'failed' AND fraud_score >= 90 OR status = 'pending' AND fraud_score BETWEEN 70 AND 89
+                 OR status = 'succeeded' AND fraud_score < 70 THEN status END AS status,
+       created_at::TIMESTAMP AS created_at, status AS current_status
 FROM payments"""
 
 LIVE_CACHE_ENTRIES = """

@@ -2,10 +2,21 @@ from collections import Counter
 
 import pytest
 
+from payrisk.operators import intake
 from payrisk.plans import intake_sql
 from payrisk.plans.decision_log import DecisionLog
 from payrisk.plans.intake import process_payment_requests
-from tests.support import assert_same_rows, by_key, payment, records, run_sql, stopped_at, write_table, write_tables
+from tests.support import (
+    assert_same_rows,
+    by_key,
+    calls_of,
+    payment,
+    records,
+    run_sql,
+    stopped_at,
+    write_table,
+    write_tables,
+)
 
 ACCOUNTS = {"user_profiles": [{"user_id": "u1"}], "merchants": [{"merchant_id": "m1"}], "payments": []}
 
@@ -66,6 +77,18 @@ def test_a_rejected_request_uses_up_its_id_also_for_later_runs(spark, tmp_path):
     assert stored == {2: "txn_20240229101500_u1_2", 4: "txn_20240229101500_u1_4"}
 
 
+def test_a_rerun_validates_only_new_requests_and_counts_stored_ones_once(spark, tmp_path):
+    data, output = write_tables(tmp_path / "data", ACCOUNTS), str(tmp_path / "out")
+    requests = [payment("", f"2024-02-29 10:0{n}", request_id=n) for n in range(4)]
+    write_table(tmp_path / "data", "payment_requests", requests[:3])
+    stored = process_payment_requests(spark, data, output).drop("ml_fraud_probability")
+    write_tables(tmp_path / "data", {"payments": records(stored), "payment_requests": requests[3:]})
+    with calls_of(intake, "validate_payments") as validations:
+        assert by_key(process_payment_requests(spark, data, output), "request_id", "fraud_score")[3] == 0
+    assert by_key(validations[0][0], "request_id").keys() == {3}
+    assert by_key(spark.read.parquet(f"{output}/payments"), "request_id", "velocity_1h")[3] == 3
+
+
 def test_an_empty_model_folder_is_an_error(spark, small_dir, tmp_path):
     with pytest.raises(FileNotFoundError, match="No saved model"):
         process_payment_requests(spark, small_dir, model_dir=str(tmp_path))

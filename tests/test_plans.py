@@ -5,10 +5,11 @@ from datetime import date
 
 import pytest
 
+from payrisk.operators import carried_risk
 from payrisk.operators.skew import MIN_SLICE_ROWS_SETTING
 from payrisk.plans import card_intake, card_preparation, ci_logs, rollups, scoring, store
 from payrisk.sources.sizes import spread_out
-from tests.support import settings
+from tests.support import calls_of, settings
 
 
 @pytest.fixture
@@ -48,9 +49,11 @@ def test_row_by_row_jobs_need_neither_a_shuffle_nor_python(spark, small_dir, pla
 
 
 def test_velocity_profiles_and_counters_share_one_shuffle_of_the_payments(spark, awkward_dir, as_if_large, plan_of):
-    with settings(spark, {MIN_SLICE_ROWS_SETTING: "1000000"}):
-        unsliced = plan_of(scoring.payment_carried_risk_scores(spark, awkward_dir))
-    sliced = plan_of(scoring.payment_carried_risk_scores(spark, awkward_dir))
+    with calls_of(carried_risk, "materialize") as stored:
+        with settings(spark, {MIN_SLICE_ROWS_SETTING: "1000000"}):
+            scoring.payment_carried_risk_scores(spark, awkward_dir)
+        scoring.payment_carried_risk_scores(spark, awkward_dir)
+    unsliced, sliced = (plan_of(rows) for (rows,) in stored)
     # The other shuffle is that of the profiles; with hot users a third one totals their slices.
     assert unsliced.count("Exchange") == 2
     assert len(re.findall(r"Exchange hashpartitioning\(user_id#\d+, _slice#", sliced)) == 3

@@ -11,7 +11,7 @@ from payrisk.operators.signals import ADDRESSES, address_reputation
 from payrisk.operators.velocity import velocity_1h
 from payrisk.plans import scoring
 from payrisk.sources.tables import small_table
-from tests.support import by_key, frame, payment, utc, write_tables
+from tests.support import by_key, calls_of, frame, payment, utc, write_tables
 
 DAY = timedelta(hours=24)
 FEATURES = (
@@ -112,6 +112,22 @@ def test_sliced_counters_equal_a_row_by_row_walk(spark, as_if_large, seed):
     assert {user: (row["counter"], row["last_flagged_at"]) for user, row in advanced.items()} == state
 
 
+def test_rows_that_cannot_meet_a_counter_never_reach_python(spark):
+    noon = utc("2024-02-01 12:00")
+    times = {f"{user}{n}": noon + n * DAY / 24 for user in "ab" for n in range(5)}
+    rows = [(name, name[0], at, 600, 100 * (name == "b3"), 1, 1, 0) for name, at in times.items()]
+    features = small_table(spark, rows, FEATURES)
+    with calls_of(type(features), "mapInArrow") as calls:
+        assert sum(by_key(carried_risk_score(features), "transaction_id", "base_risk").values()) == 1
+    assert [set(by_key(call[0], "transaction_id")) for call in calls] == [{"b3", "b4"}]
+
+
+def test_no_creation_record_claims_a_later_status(spark, tmp_path):
+    payments = [payment(status, status=status, fraud_score=75) for status in ("pending", "succeeded", "refunded")]
+    audit = scoring.payment_audit_log(spark, write_tables(tmp_path, {"payments": payments}))
+    assert by_key(audit, "current_status", "status") == {"pending": "pending", "succeeded": None, "refunded": None}
+
+
 def test_an_address_list_takes_the_place_of_past_events(spark, tmp_path):
     # The addresses are made up for the test.
     payments = [payment("listed", ip_address="192.0.2.1"), payment("unlisted", ip_address="192.0.2.2")]

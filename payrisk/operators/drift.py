@@ -14,14 +14,16 @@ from pyspark.sql import functions as F
 
 from payrisk.functions.numeric import finite
 from payrisk.operators.frames import melt, named, one_row_each, stack
-from payrisk.operators.ordering import fold_earlier
+from payrisk.operators.ordering import fold_earlier, with_rank
 from payrisk.sources.scratch import materialize
+from payrisk.sources.sizes import broadcast_if_few
 
 DRIFT_NUMBERS = ("ccn_len", "distance_km", "age", "amt", "trans_hour")
 DRIFT_TEXT = ("category", "state", "gender")
 SIGNIFICANCE = 0.05
 PSI_LIMIT = 0.1
 LEAST_SHARE = 1e-4
+RANGE_VALUES = 256
 
 
 def number_counts(rows: DataFrame, features: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
@@ -39,6 +41,30 @@ def added_up(counts: DataFrame) -> DataFrame:
     return counts.groupBy(counts.drop("count").columns).agg(F.sum("count").alias("count"))
 
 
+def in_ranges(counts: DataFrame, size: int = RANGE_VALUES) -> DataFrame:
+    """Added-up number counts with the ``range`` of each value: a feature's lowest ``size`` values are range 0."""
+    ranked = with_rank(counts.where(F.isnotnull("value")), ["feature"], ["value"], "range")
+    return ranked.withColumn("range", F.floor((F.col("range") - 1) / size))
+
+
+def range_totals(ranged: DataFrame) -> DataFrame:
+    """One row per range, with its whole count at its lowest value."""
+    return ranged.groupBy("feature", "range").agg(F.min("value").alias("value"), F.sum("count").alias("count"))
+
+
+def detailed_near(ranged: DataFrame, totals: DataFrame, current: DataFrame) -> DataFrame:
+    """A short form of a large baseline that gives the very same :func:`kolmogorov_smirnov` test of ``current``.
+
+    The current distribution is flat across a range in which it has no value, so that range's total is enough.
+    Only the other ranges are taken from the baseline, which is neither shuffled nor sorted for it.
+    """
+    values = current.where(F.isnotnull("value")).select("feature", "value", F.lit(True).alias("is_current"))
+    located = fold_earlier(stack([totals, values]), ["feature"], ["value", "is_current"], {"within": (F.max, "range")})
+    touched = materialize(located.where("is_current").select("feature", F.col("within").alias("range")).distinct())
+    keys, touched = ["feature", "range"], broadcast_if_few(touched)
+    return stack([ranged.join(touched, keys, "left_semi"), totals.join(touched, keys, "left_anti")]).drop("range")
+
+
 def numeric_drift(
     baseline: DataFrame, current: DataFrame, features: Sequence[str], alpha: float = SIGNIFICANCE
 ) -> DataFrame:

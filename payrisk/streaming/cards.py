@@ -12,33 +12,29 @@ from payrisk.functions.times import utc_date
 from payrisk.ml.model import predict_cards
 from payrisk.operators import drift
 from payrisk.operators.card_features import with_features
-from payrisk.operators.card_store import unseen_purchases
 from payrisk.operators.frames import stack
+from payrisk.operators.ordering import first_per_key
 from payrisk.plans import DEFAULT_AS_OF
 from payrisk.plans.card_models import serving_model
 from payrisk.session import STATE_ON_DISK, default_settings, run_together
 from payrisk.sources import card_feed
 from payrisk.sources.card_csv import export_scored_csv
-from payrisk.sources.schemas import ddl
+from payrisk.sources.card_table import CardTable
 from payrisk.sources.scratch import folder_or_scratch, materialize
 from payrisk.sources.snapshot import Snapshot
-from payrisk.sources.stored import read_batches, read_dated_batches, write_batch, write_dated_batch, write_once
+from payrisk.sources.stored import (
+    build_once,
+    read_batches,
+    read_dated_batches,
+    write_batch,
+    write_dated_batch,
+    write_once,
+)
 from payrisk.sources.tables import read_table, stream_table
 from payrisk.streaming import run_batches
 
 FIRST_COPIES = "trans_num string, message_id bigint, position int, received_at timestamp"
-SCORED_PURCHASES = {
-    "trans_num": "string",
-    "message_id": "bigint",
-    "position": "int",
-    "trans_date_trans_time": "timestamp",
-    "cc_num": "bigint",
-    "category": "string",
-    "amt": "double",
-    "is_fraud": "int",
-    "prediction": "int",
-    "alert": "boolean",
-}
+SCORED_COLUMNS = ("trans_num", *card_feed.FEED_ORDER, "trans_date_trans_time", "cc_num", "category", "amt", "is_fraud")
 ALERT_COLUMNS = ("trans_num", "trans_date_trans_time", "category", "amt")
 DRIFT_REPORT = "date date, feature string, method string, current_rows bigint, statistic double, drifted boolean"
 
@@ -51,17 +47,16 @@ _DRIFT_METHODS = {
 _DAYS_PER_TEST = 20
 
 
-def first_copies(messages: DataFrame) -> DataFrame:
+def first_copies(records: DataFrame) -> DataFrame:
     """A stream, for update mode, of the first record of each purchase number, however long ago that came.
 
     ``dropDuplicates`` would keep any of the copies within one batch. An aggregate keeps the lowest, and the
     batch times tell a number that is new from one that was merely seen again.
     """
     return (
-        card_feed.feed_records(messages)
-        .where(F.isnotnull("trans_num"))
+        records.where(F.isnotnull("trans_num"))
         .withColumn("batch_time", F.current_timestamp())
-        .groupBy(strip("trans_num").alias("trans_num"))
+        .groupBy("trans_num")
         .agg(
             F.min(F.struct(*card_feed.FEED_ORDER, "received_at")).alias("earliest"),
             (F.min("batch_time") == F.max("batch_time")).alias("is_new"),
@@ -81,7 +76,8 @@ def stream_card_dedup(
     """Append the first copy of every purchase in the feed to ``first_copies``, dropping all replays."""
     output = folder_or_scratch(spark, output_dir)
     path = f"{output}/first_copies"
-    writer = first_copies(stream_table(spark, data_dir, "card_feed", files_per_batch)).writeStream.outputMode("update")
+    records = card_feed.feed_records(stream_table(spark, data_dir, "card_feed", files_per_batch))
+    writer = first_copies(records.withColumn("trans_num", strip("trans_num"))).writeStream.outputMode("update")
     with default_settings(spark, STATE_ON_DISK):
         run_batches(writer, lambda rows, batch: write_batch(rows, path, batch), output, "card_dedup", follow)
     return read_batches(spark, path, FIRST_COPIES)
@@ -98,22 +94,27 @@ def stream_card_scoring(
 ) -> DataFrame:
     """Archive, decode, validate and score the feed, store each purchase once, and raise fraud alerts.
 
-    Writes ``archive``, ``undecodable_messages``, ``invalid_records``, ``scored_csv``, ``alerts`` and
-    ``scored_purchases``, which is returned. The model is the newest in ``model_dir``; without that, one is
-    trained on the card history at the first start.
+    Writes ``archive``, ``undecodable_messages``, ``invalid_records``, ``scored_csv`` and ``alerts``. The purchases
+    go into the ``cards`` table with their ``prediction``, and those that the stream has added are returned. The
+    model is the newest in ``model_dir``; without that, one is trained on the card history at the first start.
+
+    The known purchase numbers are keyed stream state, so a batch never searches the table. What batch jobs have
+    loaded into the table is read into that state once.
     """
     output = folder_or_scratch(spark, output_dir)
-    table, schema = f"{output}/scored_purchases", ddl(SCORED_PURCHASES)
+    table, is_alert = CardTable(spark, output), F.col("prediction") == 1
     model = serving_model(spark, data_dir, model_dir, as_of, own_dir=f"{output}/model")
 
-    def score(messages: DataFrame, batch: int) -> None:
+    def score(arrivals: DataFrame, batch: int) -> None:
+        arrived = materialize(arrivals)
+        messages = arrived.where(F.isnull("new_number")).drop("new_number")
         records, undecodable = card_feed.checked_once(messages)
         scored = materialize(predict_cards(card_feed.valid_purchases(records), model, as_of))
 
         def store_and_alert() -> None:
-            unseen = unseen_purchases(scored, read_batches(spark, table, schema, before=batch))
-            stored = write_batch(unseen.withColumn("alert", F.col("prediction") == 1), table, batch)
-            alerts = spark.read.schema(schema).parquet(stored).where("alert")
+            firsts = first_per_key(scored, ["trans_num"], card_feed.FEED_ORDER)
+            unseen = firsts.join(arrived.select(F.col("new_number").alias("trans_num")), "trans_num", "left_semi")
+            alerts = table.add_batch(unseen, batch).where(is_alert)
             write_batch(alerts.select(*ALERT_COLUMNS), f"{output}/alerts", batch)
 
         sinks = [
@@ -125,9 +126,13 @@ def stream_card_scoring(
         ]
         run_together(spark, sinks)
 
-    messages = stream_table(spark, data_dir, "card_feed", files_per_batch)
-    run_batches(messages.writeStream, score, output, "card_scoring", follow)
-    return read_batches(spark, table, schema)
+    feed = stream_table(spark, data_dir, "card_feed", files_per_batch)
+    # A loaded purchase has no message id, which makes it the first copy of its number.
+    claims = first_copies(stack([card_feed.feed_purchases(feed), table.loaded_numbers()]))
+    new_numbers = claims.where(F.isnotnull("message_id")).select(F.col("trans_num").alias("new_number"))
+    with default_settings(spark, STATE_ON_DISK):
+        run_batches(stack([feed, new_numbers]).writeStream.outputMode("update"), score, output, "card_scoring", follow)
+    return table.read().where("batch >= 0").select(*SCORED_COLUMNS, "prediction", is_alert.alias("alert"))
 
 
 def stream_feed_drift(
@@ -140,22 +145,28 @@ def stream_feed_drift(
 ) -> DataFrame:
     """Keep a report of how each day's valid feed records have drifted from the card history.
 
-    The history is counted once, at the first start. Each batch adds its value counts to those stored for
-    its days, and only these days are tested again.
+    The history is counted and sorted into ranges once, at the first start. Each batch adds its value counts to
+    those stored for its days. Only these days are tested again, against the ranges that their values fall into.
     """
     output = folder_or_scratch(spark, output_dir)
     report = Snapshot(spark, f"{output}/drift_report", DRIFT_REPORT)
     history = with_features(read_table(spark, data_dir, "card_history"), as_of)
 
+    def baseline(method: str, current: DataFrame) -> DataFrame:
+        features, count, _, _ = _DRIFT_METHODS[method]
+        counts = write_once(drift.added_up(count(history, features)), f"{output}/{method}_baseline_counts")
+        if method != "ks":
+            return counts
+        ranged = build_once(spark, partial(drift.in_ranges, counts), f"{output}/ks_baseline_ranges")
+        totals = write_once(drift.range_totals(ranged), f"{output}/ks_baseline_totals")
+        return drift.detailed_near(ranged, totals, current)
+
     def retest(method: str, purchases: DataFrame, days: list[date], batch: int) -> DataFrame:
         features, count, test, statistic = _DRIFT_METHODS[method]
-        baseline = write_once(drift.added_up(count(history, features)), f"{output}/{method}_baseline_counts")
         arrived, path = drift.added_up(count(purchases, features, ["date"])), f"{output}/{method}_feed_counts"
         write_dated_batch(arrived, path, "date", batch)
-        tested = stack(
-            test(baseline, read_dated_batches(spark, path, arrived.schema, some_days), some_days)
-            for some_days in batched(days, _DAYS_PER_TEST)
-        )
+        stored = {some: read_dated_batches(spark, path, arrived.schema, some) for some in batched(days, _DAYS_PER_TEST)}
+        tested = stack(test(baseline(method, current), current, some_days) for some_days, current in stored.items())
         labels = {"method": F.lit(method), "statistic": F.col(statistic)}
         return tested.withColumns(labels).select("date", "feature", "method", "current_rows", "statistic", "drifted")
 

@@ -6,9 +6,10 @@ from payrisk.operators import rollups
 from payrisk.operators.fact import FACT, payment_fact
 from payrisk.operators.intake import validate_payments
 from payrisk.operators.payment_events import route_events
-from payrisk.plans.decision_log import DecisionLog, Period
+from payrisk.plans.decision_log import LATE_HOURS, DecisionLog, Period
 from payrisk.plans.warehouse import category_summary, merge_category_batch
 from payrisk.sources.scratch import folder_or_scratch, materialize
+from payrisk.sources.sizes import broadcast_if_few, fits_broadcast
 from payrisk.sources.snapshot import Snapshot
 from payrisk.sources.stored import read_stored
 from payrisk.sources.tables import read_tables, stream_table
@@ -32,19 +33,22 @@ def stream_payment_scoring(
     output_dir: str | None = None,
     files_per_batch: int | None = None,
     follow: str | None = None,
+    late_hours: float = LATE_HOURS,
 ) -> DataFrame:
     """Decide each valid payment request once, carrying users' activity and counters from batch to batch.
 
     Requests that arrive in time order get exactly the decisions of one pass over all of them. A late one is
-    decided against the state as it stands, and earlier decisions are never revised.
+    decided against the state as it stands, and earlier decisions are never revised. A lapsed counter is kept for
+    another ``late_hours``; a request that comes later still starts from 0.
     """
     output = folder_or_scratch(spark, output_dir)
-    log = DecisionLog(spark, f"{output}/decisions", DECISIONS | {"created_at": "timestamp"}, f"{output}/counters")
+    columns = DECISIONS | {"created_at": "timestamp"}
+    log = DecisionLog(spark, f"{output}/decisions", columns, f"{output}/counters", late_hours=late_hours)
 
     def score(requests: DataFrame, batch: int) -> None:
         if batch < log.next_batch():
             return
-        users, merchants = _accounts(spark, data_dir)
+        users, merchants = _accounts_of(requests, data_dir)
         period = Period.around(requests)
         accepted = validate_payments(requests, users, merchants).where("accepted")
         undecided = accepted.join(log.read(period), "request_id", "left_anti")
@@ -84,7 +88,7 @@ def stream_category_stats(
     summary = category_summary(spark, output)
 
     def merge(payments: DataFrame, batch: int) -> None:
-        merge_category_batch(summary, payment_fact(payments, *_accounts(spark, data_dir)), batch)
+        merge_category_batch(summary, payment_fact(payments, *_accounts_of(payments, data_dir)), batch)
 
     run_batches(_fact_columns(spark, data_dir, files_per_batch).writeStream, merge, output, "category_stats", follow)
     return summary.read()
@@ -102,7 +106,7 @@ def stream_suspicious_hours(
     hours, alerts = (Snapshot(spark, f"{output}/{name}", HOUR_COUNTS) for name in ("hour_counts", "hour_alerts"))
 
     def merge(payments: DataFrame, batch: int) -> None:
-        arrived = rollups.hourly_patterns(payment_fact(payments, *_accounts(spark, data_dir)))
+        arrived = rollups.hourly_patterns(payment_fact(payments, *_accounts_of(payments, data_dir)))
         hours.merge(batch, lambda stored: rollups.add_rollups(stored, arrived, ["date", "hour"]))
         alerts.merge(batch, lambda _: rollups.suspicious_hours(hours.read()))
 
@@ -116,9 +120,19 @@ def _fact_columns(spark: SparkSession, data_dir: str, files_per_batch: int | Non
     return payments.select(*[name for name in payments.columns if name in FACT])
 
 
-def _accounts(spark: SparkSession, data_dir: str) -> list[DataFrame]:
-    """Users and merchants, read anew for every batch so that new accounts are seen."""
-    return read_tables(spark, data_dir, "user_profiles", "merchants")
+def _accounts_of(batch: DataFrame, data_dir: str) -> list[DataFrame]:
+    """Users and merchants, read anew for every batch. A large table is narrowed to the batch's ids in one scan."""
+
+    def narrowed(accounts: DataFrame, key: str) -> DataFrame:
+        if fits_broadcast(accounts):
+            return accounts
+        return materialize(accounts.join(broadcast_if_few(batch.select(key).distinct()), key, "left_semi"))
+
+    users, merchants = read_tables(batch.sparkSession, data_dir, "user_profiles", "merchants")
+    return [
+        narrowed(users.select("user_id", "country", "avg_amount", "total_transactions"), "user_id"),
+        narrowed(merchants.select("merchant_id", "category"), "merchant_id"),
+    ]
 
 
 JOBS = (stream_payment_scoring, stream_route_events, stream_category_stats, stream_suspicious_hours)

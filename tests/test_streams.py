@@ -6,11 +6,13 @@ from random import Random
 
 import pytest
 
+from payrisk.operators import drift
 from payrisk.plans import card_models, rollups_sql
 from payrisk.plans.shared_sql import CHECKED_RECORDS, VALID_PURCHASES
 from payrisk.sources import files
 from payrisk.sources.card_csv import CSV_READ_OPTIONS
 from payrisk.sources.schemas import CARD_FEED, ddl
+from payrisk.sources.scratch import materialize
 from payrisk.sources.snapshot import Snapshot
 from payrisk.streaming import cards, cards_sql, payments, payments_sql
 from tests.support import (
@@ -128,6 +130,15 @@ def test_feed_drift(interrupted, awkward, awkward_dir):
     assert_same_rows(result, run_sql(awkward_dir, cards_sql.FEED_DRIFT))
 
 
+def test_a_drift_batch_takes_only_nearby_ranges_of_the_history_and_shuffles_none_of_it(spark):
+    history = drift.added_up(drift.number_counts(spark.range(20_000).selectExpr("id / 7 AS x"), ["x"]))
+    current = drift.number_counts(spark.range(-1, 9).selectExpr("id * id * id * 8.0 AS x"), ["x"])
+    ranged = materialize(drift.in_ranges(history, size=100))
+    short = drift.detailed_near(ranged, materialize(drift.range_totals(ranged)), current)
+    assert "hashpartitioning" not in short._jdf.queryExecution().executedPlan().toString() and short.count() < 1_200
+    assert_same_rows(drift.kolmogorov_smirnov(short, current), drift.kolmogorov_smirnov(history, current))
+
+
 def test_card_scoring_and_all_its_outputs(spark, interrupted, awkward, awkward_dir, tmp_path):
     model_dir, output = str(tmp_path / "model"), tmp_path / "out"
     card_models.train_card_forest(spark, awkward_dir, model_dir)

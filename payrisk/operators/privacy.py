@@ -79,19 +79,15 @@ def payments_of(payments: DataFrame, user_ids: DataFrame) -> DataFrame:
     return lookup_join(payments, user_ids, "user_id", "left_semi", spread_by="transaction_id").select("transaction_id")
 
 
-def erase_users(
-    tables: Mapping[str, DataFrame], user_ids: DataFrame, payment_ids: DataFrame | None = None
-) -> dict[str, DataFrame]:
-    """The ``ERASURE_LINKS`` tables without these distinct users and everything that hangs on their payments.
-
-    ``payment_ids`` may give the result of :func:`payments_of` if the caller has stored it already.
-    """
-    erased = {"user_id": user_ids, "transaction_id": payment_ids or payments_of(tables["payments"], user_ids)}
-    survivors = {}
-    for name, links in ERASURE_LINKS.items():
-        table = kept = tables[name]
-        for link in links:
-            hot = HotKeys(table, link)
-            kept = lookup_join(kept, erased[link], link, "left_anti", spread_by=table.columns[0], hot=hot)
-        survivors[name] = kept.select(*table.columns)
-    return survivors
+def erase_users(tables: Mapping[str, DataFrame], user_ids: DataFrame) -> dict[str, DataFrame]:
+    """The ``ERASURE_LINKS`` tables without these distinct users and everything that hangs on their payments."""
+    erased = {"user_id": user_ids, "transaction_id": payments_of(tables["payments"], user_ids)}
+    return {name: without_erased(tables[name], name, erased) for name in ERASURE_LINKS}
+
+
+def without_erased(rows: DataFrame, table: str, erased: Mapping[str, DataFrame]) -> DataFrame:
+    """Those rows of the named table that link to no ``user_id`` or ``transaction_id`` in ``erased``."""
+    kept, hot = rows, HotKeys.of_columns(rows, ERASURE_LINKS[table])
+    for link in ERASURE_LINKS[table]:
+        kept = lookup_join(kept, erased[link], link, "left_anti", spread_by=rows.columns[0], hot=hot[link])
+    return kept.select(*rows.columns)

@@ -1,9 +1,9 @@
 """Jobs that publish pseudonymised copies, purge expired records and erase closed accounts."""
 
-import logging
 import os
 from datetime import datetime
 from functools import partial
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -15,13 +15,10 @@ from payrisk.session import run_together
 from payrisk.sources import files
 from payrisk.sources.scratch import folder_or_scratch, materialize
 from payrisk.sources.sizes import spread_out
-from payrisk.sources.stored import finish_replacements_in, replace_rows, write_report
+from payrisk.sources.stored import finish_replacement, finish_replacements_in, replace_rows, write_batch, write_report
 from payrisk.sources.tables import read_table, small_table, table_path
 
 SALT_VARIABLE = "PAYRISK_SALT"
-DEMO_SALT = "demo-salt"
-
-_log = logging.getLogger(__name__)
 
 
 def pseudonymize_cards(
@@ -29,7 +26,7 @@ def pseudonymize_cards(
 ) -> DataFrame:
     """Publish the card purchases with the card number hashed and masked, and without personal columns.
 
-    The salt defaults to the environment variable ``PAYRISK_SALT``.
+    A salt is required, and defaults to the environment variable ``PAYRISK_SALT``.
     """
     published = privacy.pseudonymize_cards(spread_out(read_table(spark, data_dir, "card_history")), _salt(salt))
     return write_report(published, f"{folder_or_scratch(spark, output_dir)}/pseudonymized_cards")
@@ -40,7 +37,7 @@ def pseudonymize_payments(
 ) -> DataFrame:
     """Publish the payments under hashed user ids and without addresses, so that they can still be linked.
 
-    The salt defaults to the environment variable ``PAYRISK_SALT``.
+    A salt is required, and defaults to the environment variable ``PAYRISK_SALT``.
     """
     published = privacy.pseudonymize_payments(spread_out(read_table(spark, data_dir, "payments")), _salt(salt))
     return write_report(published, f"{folder_or_scratch(spark, output_dir)}/pseudonymized_payments")
@@ -67,31 +64,56 @@ def retention_purge(spark: SparkSession, archive_dir: str, as_of: datetime) -> D
 def erase_closed_users(spark: SparkSession, store_dir: str) -> DataFrame:
     """Erase the users who closed their account from the tables in ``store_dir``, with all that is theirs.
 
-    A table that loses rows is rewritten in place as one flat folder, dependent tables first; run the job again
-    after a stop. One row per table gives the ``erased_rows`` of this run, and is appended to ``erasure_report``.
+    Only the folders that hold such rows are rewritten, dependent tables first, so a table keeps its partitions.
+    Run the job again after a stop. One row per table gives the ``erased_rows``, those from before a stop included,
+    and is added to ``erasure_report``.
     """
-    finish_replacements_in(spark, store_dir)
-    tables = {name: _every_column(spark, table_path(store_dir, name)) for name in privacy.ERASURE_LINKS}
-    user_ids = materialize(privacy.closed_accounts(tables["user_profiles"]))
-    payment_ids = materialize(privacy.payments_of(tables["payments"], user_ids))
-    survivors = privacy.erase_users(tables, user_ids, payment_ids)
-
-    def count_erased(name: str) -> int:
-        return tables[name].count() - survivors[name].count()
-
-    def rewrite(name: str) -> None:
-        if erased[name]:
-            replace_rows(survivors[name], table_path(store_dir, name))
-
-    erased = dict(zip(tables, run_together(spark, [partial(count_erased, name) for name in tables]), strict=True))
-    run_together(spark, [partial(rewrite, name) for name in tables if name not in privacy.ERASED_LAST])
-    for name in privacy.ERASED_LAST:
-        rewrite(name)
-    report = small_table(spark, erased.items(), "table_name string, erased_rows bigint")
-    report.hint("rebalance").write.mode("append").parquet(f"{store_dir}/erasure_report")
+    journal = f"{store_dir}/_erasures"
+    run = len(files.names_matching(spark, f"{journal}/done-*"))
+    attempts = [f"{journal}/{name}" for name in files.names_matching(spark, f"{journal}/plan-{run}-*")]
+    stopped = [files.read_json(spark, path) for path in attempts]
+    for folder in {folder for plan in stopped for table in plan.values() for folder in table["folders"]}:
+        finish_replacement(spark, folder)
+
+    tables = {name: _with_folders(spark, table_path(store_dir, name)) for name in privacy.ERASURE_LINKS}
+    erased = {"user_id": materialize(privacy.closed_accounts(tables["user_profiles"]))}
+    erased["transaction_id"] = materialize(privacy.payments_of(tables["payments"], erased["user_id"]))
+
+    def plan_for(name: str) -> dict:
+        before, after = (
+            dict(rows.groupBy("_folder").count().collect())
+            for rows in (tables[name], privacy.without_erased(tables[name], name, erased))
+        )
+        folders = [unquote(folder) for folder in before if after.get(folder) != before[folder]]
+        return {"rows": sum(before.values()), "survivors": sum(after.values()), "folders": folders}
+
+    def rewrite(name: str, folder: str) -> None:
+        columns, root = _every_column(spark, folder).columns, table_path(store_dir, name)
+        is_partition = files.locate(spark, folder)[1].getName() != f"{name}.parquet"
+        rows = _every_column(spark, folder, **({"basePath": root} if is_partition else {}))
+        replace_rows(privacy.without_erased(rows, name, erased).select(*columns), folder)
+
+    plan = dict(zip(tables, run_together(spark, [partial(plan_for, name) for name in tables]), strict=True))
+    files.create_json(spark, f"{journal}/plan-{run}-{len(attempts):06}.json", plan)
+    for names in (tables.keys() - privacy.ERASED_LAST, *([name] for name in privacy.ERASED_LAST)):
+        run_together(spark, [partial(rewrite, name, folder) for name in names for folder in plan[name]["folders"]])
+
+    at_first = stopped[0] if stopped else plan
+    counts = [(name, at_first[name]["rows"] - plan[name]["survivors"]) for name in tables]
+    report = small_table(spark, counts, "table_name string, erased_rows bigint")
+    write_batch(report.hint("rebalance"), f"{store_dir}/erasure_report", run)
+    files.create_json(spark, f"{journal}/done-{run}.json", {})
     return report
 
 
+def _with_folders(spark: SparkSession, path: str) -> DataFrame:
+    """A table with each row's ``_folder``: the one that holds its file, or the file if that is the whole table."""
+    file_system, location = files.locate(spark, path)
+    file = F.col("_metadata.file_path")
+    folder = F.regexp_replace(file, "/[^/]*$", "") if file_system.getFileStatus(location).isDirectory() else file
+    return _every_column(spark, path).withColumn("_folder", folder)
+
+
 def _purge(spark: SparkSession, path: str, kind: str, as_of: datetime) -> DataFrame:
     def times() -> DataFrame:
         return spark.read.schema("created_at timestamp, month string").parquet(path)
@@ -119,16 +141,15 @@ def _purge(spark: SparkSession, path: str, kind: str, as_of: datetime) -> DataFr
     )
 
 
-def _every_column(spark: SparkSession, path: str) -> DataFrame:
+def _every_column(spark: SparkSession, path: str, **options: str) -> DataFrame:
     """Read a folder that is about to be rewritten, so that no column of any file is lost."""
-    return spark.read.option("mergeSchema", True).parquet(path)
+    return spark.read.options(mergeSchema=True, **options).parquet(path)
 
 
 def _salt(given: str | None) -> str:
-    salt = given or os.environ.get(SALT_VARIABLE)
-    if not salt:
-        _log.warning("%s is not set: hashing with the public demonstration salt", SALT_VARIABLE)
-    return salt or DEMO_SALT
+    if salt := given or os.environ.get(SALT_VARIABLE):
+        return salt
+    raise ValueError(f"Pass a secret salt or set {SALT_VARIABLE}: with a known salt, the hashed values can be guessed")
 
 
 JOBS = (pseudonymize_cards, pseudonymize_payments, retention_purge, erase_closed_users)

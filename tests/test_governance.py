@@ -61,21 +61,40 @@ def test_an_erasure_survives_a_stop_and_leaves_no_trace_on_disk(spark, awkward,
     closed = {row["user_id"] for row in tables["user_profiles"] if row["is_active"] is False}
     theirs = {row["transaction_id"] for row in tables["payments"] if row["user_id"] in closed}
 
-    with stopped_at(DataFrameWriter, "parquet", lambda writer, path: path == f"{store}/payments.parquet"):
+    with stopped_at(DataFrameWriter, "parquet", lambda writer, path: path.endswith(f"{store}/payments.parquet")):
         privacy.erase_closed_users(spark, store)
-    assert by_key(privacy.erase_closed_users(spark, store), "table_name", "erased_rows")["user_profiles"] == len(closed)
+    erased = by_key(privacy.erase_closed_users(spark, store), "table_name", "erased_rows")
     assert by_key(privacy.erase_closed_users(spark, store), "table_name", "erased_rows") == dict.fromkeys(tables, 0)
 
     for name, rows in tables.items():
         survivors = [
             row for row in rows if row.get("user_id") not in closed and row.get("transaction_id") not in theirs
         ]
-        assert 0 < len(survivors) < len(rows)
+        assert 0 < len(survivors) == len(rows) - erased[name] < len(rows)
         assert_same_rows(read_table(spark, store, name), frame(spark, name, survivors))
     assert not values_in_any_file(tmp_path, "user_id") & closed
     assert not values_in_any_file(tmp_path, "transaction_id") & theirs
 
 
+def test_an_erasure_rewrites_only_the_partitions_that_it_must(spark, tmp_path):
+    users = [{"user_id": "u1", "is_active": True}, {"user_id": "gone", "is_active": False}]
+    others = {name: [] for name in ERASURE_LINKS if name != "payments"}
+    store = write_tables(tmp_path, others | {"user_profiles": users})
+    payments = [payment("a", "2024-01-01 00:00"), payment("b"), payment("c", user_id="gone")]
+    privacy.keep_records(frame(spark, "payments", payments), store, "payments.parquet")
+    january = set(tmp_path.glob("payments.parquet/month=2024-01/*"))
+    privacy.erase_closed_users(spark, store)
+    months = by_key(spark.read.parquet(f"{store}/payments.parquet"), "transaction_id", "month")
+    assert months == {"a": "2024-01", "b": "2024-02"}
+    assert january == set(tmp_path.glob("payments.parquet/month=2024-01/*"))
+
+
+def test_nothing_is_published_without_a_salt(spark, small_dir, monkeypatch):
+    monkeypatch.delenv(privacy.SALT_VARIABLE, raising=False)
+    with pytest.raises(ValueError, match="secret salt"):
+        privacy.pseudonymize_cards(spark, small_dir)
+
+
 def test_the_salt_comes_from_the_environment(spark, tmp_path, monkeypatch):
     # The salt is made up for the test.
     monkeypatch.setenv(privacy.SALT_VARIABLE, "pepper")

@@ -7,7 +7,9 @@ cycle of four, and such cycles are found from their busiest vertex by stepping o
 (Chiba and Nishizeki, "Arboricity and subgraph listing algorithms", 1985).
 """
 
+from collections.abc import Iterator
 from functools import partial
+from itertools import islice
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -20,6 +22,7 @@ from payrisk.sources.scratch import materialize
 
 _PAIR = ["user_id", "merchant_id"]
 _OTHER_END = {"user_id": "merchant_id", "merchant_id": "user_id"}
+_DEGREE = {"user_id": "user_degree", "merchant_id": "merchant_degree"}
 _BITS = 64
 
 
@@ -34,8 +37,8 @@ def fraud_network(
     """The fraud pairs at most ``depth`` ordinary edges apart, with the least number of ``hops``.
 
     ``transacted`` has one row per pair. Paths from a user to a merchant have an odd length. ``user_ids``
-    narrows the question to some users; do so for a depth of 5 or more, which searches outwards from each
-    user that still has an unsettled pair. ``hubs`` changes the cost only, never the answer.
+    narrows the question to some users; do so for a depth of 5 or more, which searches outwards from both
+    ends of each unsettled pair. ``hubs`` changes the cost only, never the answer.
     """
     if depth < 1 or not 0 <= hubs <= _BITS:
         raise ValueError(f"depth must be at least 1 and hubs between 0 and {_BITS}")
@@ -51,7 +54,7 @@ def fraud_network(
         found = found.unionByName(graph.three_hops_apart(unsettled, hubs).withColumn("hops", F.lit(3)))
     if depth >= 5:
         found = materialize(found)
-        found = stack([found, *graph.search_outwards(unsettled.join(found, _PAIR, "left_anti"), depth)])
+        found = stack([found, *graph.further_apart(unsettled.join(found, _PAIR, "left_anti"), depth)])
 
     names = merchants.select("merchant_id", F.col("name").alias("merchant_name"))
     named = lookup_join(found, names, "merchant_id", "left", spread_by="user_id", hot=HotKeys(pairs, "merchant_id"))
@@ -63,7 +66,7 @@ class _OrdinaryGraph:
 
     def __init__(self, transacted: DataFrame) -> None:
         self.edges = materialize(transacted.select(*_PAIR))
-        self._hot = {end: HotKeys(self.edges, end) for end in _PAIR}
+        self._hot = HotKeys.of_columns(self.edges, _PAIR)
 
     def three_hops_apart(self, pairs: DataFrame, hubs: int) -> DataFrame:
         """Those of the pairs, none of them an edge, that a path of three edges links."""
@@ -85,11 +88,12 @@ class _OrdinaryGraph:
                 rows = lookup_join(rows, vertices, end, spread_by=_OTHER_END[end], hot=hot[end])
             return rows.selectExpr(
                 *_PAIR,
+                *_DEGREE.values(),
                 "if(user_degree >= merchant_degree, 'user_id', 'merchant_id') AS busier_end",
                 "(hubs_of_user & hubs_of_customers <> 0) IS TRUE AS via_hub",
             )
 
-        pairs = materialize(described(pairs, {end: HotKeys(pairs, end) for end in _PAIR}))
+        pairs = materialize(described(pairs, HotKeys.of_columns(pairs, _PAIR)))
         settled, unsettled = pairs.where("via_hub").select(*_PAIR), pairs.where("NOT via_hub")
         if unsettled.isEmpty():
             return settled
@@ -97,34 +101,47 @@ class _OrdinaryGraph:
         searches = [partial(self._on_a_cycle, unsettled, edges, side) for side in _PAIR]
         return settled.unionByName(stack(run_together(edges.sparkSession, searches)).distinct())
 
-    def search_outwards(self, pairs: DataFrame, depth: int) -> list[DataFrame]:
-        """The pairs at each odd distance up to ``depth``, by a breadth-first search from their users."""
+    def further_apart(self, pairs: DataFrame, depth: int) -> Iterator[DataFrame]:
+        """Of pairs that are over three hops apart, those at each odd distance up to ``depth``.
+
+        The search goes out from both ends and meets in the middle, so each side covers only half the distance.
+        """
         pairs = materialize(pairs)
-        frontier = pairs.select(F.col("user_id").alias("origin"), "user_id").distinct()
-        behind, here, found = None, "user_id", []
-        for hops in range(1, depth + 1):
+        from_users, from_merchants = (self._layers(pairs, end) for end in _PAIR)
+        halves = zip(islice(from_users, 2, None), islice(from_merchants, 3, None))
+        for hops, (near_user, near_merchant) in zip(range(5, depth + 1, 2), halves):
+            routes = lookup_join(near_user.toDF("user_id", "middle"), pairs, "user_id", spread_by="middle")
+            met = routes.join(near_merchant.toDF("merchant_id", "middle"), ["merchant_id", "middle"], "left_semi")
+            found = materialize(met.select(*_PAIR).distinct())
+            yield found.withColumn("hops", F.lit(hops))
+            pairs = pairs.join(found, _PAIR, "left_anti")
+
+    def _layers(self, pairs: DataFrame, here: str) -> Iterator[DataFrame]:
+        """For one end of the pairs as ``origin``, the vertices at a distance of 0, 1, 2 and so on."""
+        behind, layer = None, pairs.select(F.col(here).alias("origin"), here).distinct()
+        while not layer.isEmpty():
+            yield layer
             ahead = _OTHER_END[here]
-            reached = self._join(self.edges, frontier, here).select("origin", ahead).distinct()
+            reached = self._join(self.edges, layer, here).select("origin", ahead).distinct()
             if behind is not None:
                 reached = reached.join(behind, ["origin", ahead], "left_anti")
-            behind, frontier, here = frontier, materialize(reached), ahead
-            if frontier.isEmpty():
-                break
-            if here == "merchant_id":
-                found.append(pairs.join(frontier.toDF(*_PAIR), _PAIR, "left_semi").withColumn("hops", F.lit(hops)))
-        return found
+            behind, layer, here = layer, materialize(reached), ahead
 
     def _on_a_cycle(self, pairs: DataFrame, edges: DataFrame, side: str) -> DataFrame:
         """The pairs that close a cycle of four whose busiest vertex, ``top``, is on ``side``.
 
         Such a cycle is two walks of two steps from ``top`` to the vertex ``opposite``; one uses the pair.
+        Both steps lead to vertices that are less busy than ``top``, equal degrees being settled by id.
         """
         middle = _OTHER_END[side]
 
         def walks(first_steps: DataFrame, second_steps: DataFrame, hot: HotKeys | None) -> DataFrame:
-            down = first_steps.where(F.col("busier_end") == side).select(F.col(side).alias("top"), middle)
-            onward = second_steps.select(F.col(side).alias("opposite"), middle)
-            return lookup_join(onward, down, middle, spread_by="opposite", hot=hot)
+            step = [side, _DEGREE[side], middle]
+            down = first_steps.where(F.col("busier_end") == side).select(*step).toDF("top", "top_degree", middle)
+            onward = second_steps.select(*step).toDF("opposite", "degree", middle)
+            joined = lookup_join(onward, down, middle, spread_by="opposite", hot=hot)
+            descending = joined.where("degree < top_degree OR degree = top_degree AND opposite < top")
+            return descending.select(middle, "opposite", "top")
 
         pair_first = walks(pairs, edges, self._hot[middle]).withColumn(side, F.col("top"))
         pair_second = walks(edges, pairs, None).withColumn(side, F.col("opposite"))

@@ -1,17 +1,23 @@
 """Jobs on the graph of users and merchants."""
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from payrisk.functions.numeric import money_total
 from payrisk.operators import fraud_network as network
 from payrisk.operators import graph
 from payrisk.operators.frames import stack
+from payrisk.operators.payment_reports import payment_lookup
+from payrisk.operators.skew import lookup_join
 from payrisk.sources.scratch import folder_or_scratch, materialize
-from payrisk.sources.stored import append_missing, read_stored
-from payrisk.sources.tables import monthly_batches, read_table, read_tables
+from payrisk.sources.stored import append_missing, read_stored, write_report
+from payrisk.sources.tables import id_list, monthly_batches, read_table, read_tables
 
 EDGES = "id string, src string, dst string, created_at timestamp"
 VERTICES = "kind string, id string"
+NEAREST_MERCHANTS = 50
 
 
 def merge_graph_batch(edges: DataFrame, output_dir: str) -> None:
@@ -40,10 +46,61 @@ def transacted_edges(spark: SparkSession, data_dir: str) -> DataFrame:
     return graph.transacted_edges(read_table(spark, data_dir, "payments"))
 
 
-def fraud_network(spark: SparkSession, data_dir: str, depth: int = 3) -> DataFrame:
-    """Find each user's fraud-linked merchants that also lie within ``depth`` hops of ordinary payments."""
-    payments, merchants = read_tables(spark, data_dir, "payments", "merchants")
-    return network.fraud_network(graph.transacted_edges(payments), graph.fraud_edges(payments), merchants, depth)
+def fraud_network(
+    spark: SparkSession, data_dir: str, depth: int = 3, user_ids: Sequence[str] | None = None
+) -> DataFrame:
+    """Find each user's fraud-linked merchants that also lie within ``depth`` hops of ordinary payments.
+
+    ``user_ids`` narrows this to some users; ``@path`` stands for a file of ids. From a depth of 5 a user reaches
+    much of the graph, so they must be given.
+    """
+    if depth >= 5 and user_ids is None:
+        raise ValueError("Name the user_ids for a depth of 5 or more")
+    return _network_of(spark, data_dir, depth, None if user_ids is None else id_list(spark, user_ids, "user_id"))
+
+
+def fraud_case_files(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    payment_ids: Sequence[str] | None = None,
+    user_ids: Sequence[str] | None = None,
+    depth: int = 3,
+) -> DataFrame:
+    """Open an investigation: fetch the given payments, or all those of the given users, and trace their users.
+
+    ``@path`` stands for a file of ids. Without any ids, the payments under dispute are taken. Writes
+    ``case_payments``, the users' complete ``case_networks`` and ``ids_not_found``, and returns a summary per user
+    that lists the 50 nearest merchants.
+    """
+    if payment_ids is not None and user_ids is not None:
+        raise ValueError("Give payment_ids or user_ids, not both")
+    output = folder_or_scratch(spark, output_dir)
+    payments, users, merchants = read_tables(spark, data_dir, "payments", "user_profiles", "merchants")
+    key, given = ("transaction_id", payment_ids) if user_ids is None else ("user_id", user_ids)
+    listed = read_table(spark, data_dir, "disputes") if given is None else id_list(spark, given, key)
+    asked = materialize(listed.select(key).dropna().distinct())
+    wanted = asked if user_ids is None else lookup_join(payments, asked, key, "left_semi", spread_by="transaction_id")
+
+    found = write_report(payment_lookup(payments, users, merchants, wanted), f"{output}/case_payments")
+    write_report(asked.join(found.select(key).distinct(), key, "left_anti"), f"{output}/ids_not_found")
+    networks = write_report(_network_of(spark, data_dir, depth, found), f"{output}/case_networks")
+
+    closeness = F.row_number().over(Window.partitionBy("user_id").orderBy("hops", "merchant_id"))
+    nearest = networks.withColumn("place", closeness).where(F.col("place") <= NEAREST_MERCHANTS).groupBy("user_id")
+    in_order = F.sort_array(F.collect_list(F.struct("place", "merchant_id")))
+    listing = nearest.agg(in_order["merchant_id"].alias("nearest"))
+    sizes = networks.groupBy("user_id").agg(
+        F.count("*").alias("network_merchants"), F.count_if(F.col("hops") == 1).alias("direct_merchants")
+    )
+    return (
+        found.groupBy("user_id", "user_name")
+        .agg(F.count("*").alias("found_payments"), money_total("amount").alias("found_amount"))
+        .join(sizes.join(listing, "user_id"), "user_id", "left")
+        .fillna(0, ["network_merchants", "direct_merchants"])
+        .withColumn("nearest_merchants", F.coalesce("nearest", F.array()))
+        .drop("nearest")
+    )
 
 
 def fraud_chains(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,8 +118,21 @@ def fraud_rings(spark: SparkSession, data_dir: str) -> DataFrame:
     return graph.fraud_rings(materialize(_fraud(spark, data_dir).select("user_id", "merchant_id", "amount")))
 
 
+def _network_of(spark: SparkSession, data_dir: str, depth: int, users: DataFrame | None) -> DataFrame:
+    payments, merchants = read_tables(spark, data_dir, "payments", "merchants")
+    return network.fraud_network(graph.transacted_edges(payments), graph.fraud_edges(payments), merchants, depth, users)
+
+
 def _fraud(spark: SparkSession, data_dir: str) -> DataFrame:
     return graph.fraud_edges(read_table(spark, data_dir, "payments"))
 
 
-JOBS = (fraud_graph_merge, transacted_edges, fraud_network, fraud_chains, top_fraud_users, fraud_rings)
+JOBS = (
+    fraud_graph_merge,
+    transacted_edges,
+    fraud_network,
+    fraud_case_files,
+    fraud_chains,
+    top_fraud_users,
+    fraud_rings,
+)

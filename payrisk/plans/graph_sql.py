@@ -45,3 +45,12 @@ rings AS (
            count(*) AS ring_payments, sum(amount) AS ring_amount
     FROM fraud JOIN members ON kind = 'user' AND id = user_id GROUP BY ALL)
 SELECT * FROM members JOIN rings USING (ring_id)"""
+
+CASE_FILES = f"""
+WITH found AS (
+    SELECT user_id, u.name AS user_name, count(*) AS found_payments, sum(amount) AS found_amount
+    FROM payments JOIN user_profiles u USING (user_id) JOIN merchants USING (merchant_id)
+    WHERE transaction_id IN (SELECT transaction_id FROM disputes) GROUP BY ALL)
+SELECT found.*, count(hops) AS network_merchants, count(*) FILTER (hops = 1) AS direct_merchants,
+       coalesce(list(merchant_id ORDER BY hops, merchant_id) FILTER (hops > 0), [])[:50] AS nearest_merchants
+FROM found LEFT JOIN ({FRAUD_NETWORK}) USING (user_id) GROUP BY ALL"""

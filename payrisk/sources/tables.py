@@ -48,6 +48,13 @@ def monthly_batches(rows: DataFrame, time_column: str) -> Iterator[tuple[str, Da
         yield "undated", rows.where(F.isnull(time_column))
 
 
+def id_list(spark: SparkSession, ids: Sequence[str], column: str) -> DataFrame:
+    """Ids as a one-column table. An entry ``@path`` stands for the lines of the text files there, however many."""
+    paths = [entry.removeprefix("@") for entry in ids if entry.startswith("@")]
+    given = small_table(spark, [(entry,) for entry in ids if not entry.startswith("@")], f"{column} string")
+    return given.union(spark.read.text(paths)) if paths else given
+
+
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str) -> DataFrame:
     """A few local values, such as fitted parameters, as a relation that needs no Python worker to read."""
     struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema

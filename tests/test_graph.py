@@ -3,13 +3,14 @@ from random import Random
 
 import pytest
 
+from payrisk.operators import fraud_network as network_module
 from payrisk.operators import graph
 from payrisk.operators.components import connected_components
 from payrisk.operators.fraud_network import fraud_network
 from payrisk.plans import graph as graph_jobs
 from payrisk.plans import graph_sql
 from payrisk.sources.tables import small_table
-from tests.support import assert_same_rows, by_key, frame, payment, records, run_sql, stopped_at
+from tests.support import assert_same_rows, by_key, calls_of, frame, payment, records, run_sql, stopped_at, write_tables
 
 
 def sparse_payments(seed: int, frauds: int, others: int) -> list[dict]:
@@ -59,6 +60,32 @@ def test_the_network_of_chosen_users(spark):
     assert network(spark, payments, user_ids=small_table(spark, [("hub",), ("hub",)], "user_id string")) == expected
 
 
+def test_walks_stay_few_when_far_more_merchants_are_busy_than_have_a_bit(spark):
+    # The 64 busiest merchants lie apart from all fraud. The next 200 share a user, who also visits a small shop.
+    pairs = [(f"regular{n}", f"busy{m}") for n in range(40) for m in range(64)]
+    pairs += [(user, f"hub{m}") for m in range(200) for user in ("whale", *(f"local{m}-{n}" for n in range(5)))]
+    pairs += [("whale", "shop"), ("thief", "shop")]
+    payments = [payment("", user_id=user, merchant_id=merchant, is_fraud=False) for user, merchant in pairs]
+    payments += [payment("", user_id="thief", merchant_id=f"hub{m}", is_fraud=True) for m in range(200)]
+    with calls_of(network_module, "materialize") as stored:
+        assert network(spark, payments) == distances(payments, 3)
+    assert 0 < sum(rows.count() for (rows,) in stored if "opposite" in rows.columns) <= 400
+
+
+def test_case_files_for_given_ids(spark, tmp_path):
+    payments = [payment("a"), payment("b", is_fraud=True), payment("orphan", merchant_id="unknown")]
+    tables = {"payments": payments, "user_profiles": [{"user_id": "u1"}], "merchants": [{"merchant_id": "m1"}]}
+    data, output = write_tables(tmp_path / "data", tables), str(tmp_path / "out")
+    (tmp_path / "ids.txt").write_text("a\norphan\n")
+    by_payment, by_user = {"payment_ids": ["a", f"@{tmp_path}/ids.txt"]}, {"user_ids": ["u1", "x"]}
+    for ids, found, unknown in ((by_payment, 1, "orphan"), (by_user, 2, "x")):
+        (case,) = graph_jobs.fraud_case_files(spark, data, output, **ids).collect()
+        assert (case.found_payments, case.nearest_merchants) == (found, ["m1"])
+        assert spark.read.parquet(f"{output}/ids_not_found").collect() == [(unknown,)]
+    with pytest.raises(ValueError, match="user_ids"):
+        graph_jobs.fraud_network(spark, data, depth=5)
+
+
 def test_chain_counts_equal_a_listing_of_all_chains(spark, as_if_large):
     lonely = [(f"alone{count}", f"shop{count}") for count in (1, 2, 3, 4) for _ in range(count)] + [("alone2", "extra")]
     edges = sparse_payments(2, frauds=130, others=0)

@@ -20,6 +20,7 @@ from payrisk.plans import (
     card_preparation,
     card_studies,
     ci_logs,
+    end_to_end,
     graph,
     intake,
     payment_model,
@@ -51,29 +52,36 @@ _MODULES = (
     privacy,
     payments,
     cards,
+    end_to_end,
 )
-JOBS: dict[str, Callable[..., DataFrame]] = {job.__name__: job for module in _MODULES for job in module.JOBS}
+Jobs = dict[str, Callable[..., DataFrame]]
+JOBS: Jobs = {job.__name__: job for module in _MODULES for job in module.JOBS}
 
 _log = logging.getLogger(__name__)
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(jobs: Jobs = JOBS) -> argparse.ArgumentParser:
     """One sub-command per job."""
     parser = argparse.ArgumentParser(prog="payrisk", description="Payment and card fraud analytics on Spark.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in JOBS.items():
+    for name, job in jobs.items():
         text = inspect.getdoc(job).replace("``", "")
         command = commands.add_parser(name, help=text.splitlines()[0], description=text)
-        for parameter in list(inspect.signature(job).parameters.values())[1:]:
+        parameters = inspect.signature(job).parameters
+        # Without this folder the job's work would go to a scratch folder and be lost at exit.
+        destination = "output_dir" if "output_dir" in parameters else "model_dir"
+        for parameter in list(parameters.values())[1:]:
+            if parameter.name == destination:
+                parameter = parameter.replace(default=parameter.empty)
             command.add_argument(f"--{parameter.name.replace('_', '-')}", **_option(parameter))
         command.add_argument("--save-to", help="write the result to this new Parquet folder instead of showing it")
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> int:
+def main(argv: Sequence[str] | None = None, jobs: Jobs = JOBS) -> int:
     """Run the chosen job. The exit status is 1 if it was the quality report and that found errors."""
-    options = vars(build_parser().parse_args(argv))
-    job, save_to = JOBS[options.pop("job")], options.pop("save_to")
+    options = vars(build_parser(jobs).parse_args(argv))
+    job, save_to = jobs[options.pop("job")], options.pop("save_to")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("payrisk").setLevel(logging.INFO)
     if "as_of" in options and options["as_of"] is inspect.signature(job).parameters["as_of"].default:

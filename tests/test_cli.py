@@ -9,7 +9,7 @@ from tests.support import assert_same_rows, run_sql
 
 def test_options_are_parsed_by_the_types_of_the_parameters():
     options = cli.build_parser().parse_args(
-        ["nightly_fact_load", "--data-dir", "in", "--day", "2024-02-01", "--resume"]
+        ["nightly_fact_load", "--data-dir", "in", "--output-dir", "out", "--day", "2024-02-01", "--resume"]
     )
     assert (options.day, options.last_day, options.resume) == (date(2024, 2, 1), None, True)
     options = cli.build_parser().parse_args(["reply_text_descriptors", "--data-dir", "in", "--refusal", "no", "never"])
@@ -32,5 +32,12 @@ def test_a_job_runs_and_saves_its_result(spark, small_dir, tmp_path):
     )
 
 
-def test_quality_errors_fail_the_command(spark, awkward_dir):
-    assert cli.main(["daily_quality_report", "--data-dir", awkward_dir]) == 1
+def test_quality_errors_fail_the_command(spark, awkward_dir, tmp_path):
+    assert cli.main(["daily_quality_report", "--data-dir", awkward_dir, "--output-dir", str(tmp_path)]) == 1
+
+
+@pytest.mark.parametrize(("job", "option"), [("nightly_rollups", "--output-dir"), ("train_card_forest", "--model-dir")])
+def test_a_command_must_say_where_its_work_is_kept(capsys, job, option):
+    with pytest.raises(SystemExit, match="2"):
+        cli.main([job, "--data-dir", "in"])
+    assert f"required: {option}" in capsys.readouterr().err

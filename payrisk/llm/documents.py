@@ -29,8 +29,10 @@ def lower_ascii(text: Column) -> Column:
 
 
 def words(text: Column) -> Column:
-    """The runs of characters between ASCII white space."""
-    return F.array_remove(F.split(text, r"\s+"), "")
+    """The runs of characters between ASCII white space. Splitting at one character needs no regular expression."""
+    for space in "\t\n\v\f\r":
+        text = F.replace(text, F.lit(space), F.lit(" "))
+    return F.array_remove(F.split(text, " "), "")
 
 
 def text_key(text: ColumnLike = "text") -> Column:

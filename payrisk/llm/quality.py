@@ -7,128 +7,136 @@ resampling", 2023). A document's score is the mean log ratio of its n-grams. Onl
 
 import json
 import math
+import re
+import string
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from payrisk.functions import ColumnLike
 from payrisk.llm.documents import once, whole_text, words
 
-BUCKETS = 2**16
+BUCKET_BITS = 16
 # A document is dropped when its n-grams are, on average, under 60% as likely in trusted text as in raw text.
 MIN_LOG_RATIO = -0.5
 MIN_WORDS = 10
 MAX_REPEATED_PERCENT = 20
 
-_REPEAT_WINDOW = 5
 _SYMBOL = r"[#*$%&|<>]"
-# Runs of letters and digits, or of punctuation. Case and punctuation are kept because they give junk away.
-_TOKEN = r"[\p{L}\p{N}\p{M}]+|[^\s\p{L}\p{N}\p{M}]+"
+_PUNCTUATION = re.escape(string.punctuation)
+# Words, and runs of punctuation. Case and punctuation are kept because they give junk away.
+_TOKEN = f"[^{string.whitespace}{_PUNCTUATION}]+|[{_PUNCTUATION}]+"
 
 
 @dataclass(frozen=True)
 class NgramRatios:
-    """``log(trusted probability / raw probability)`` for every bucket."""
+    """``log(trusted probability / raw probability)`` for every bucket, of which there are a power of two."""
 
     log_ratios: list[float]
 
-    def score(self, text: Column) -> Column:
-        """The mean log ratio of the text's n-grams, 0 if it has none."""
-        table, zero = F.from_json(F.lit(json.dumps(self.log_ratios)), "array<double>"), F.lit(0.0)
+    def score(self, tokens: Column) -> Column:
+        """The mean log ratio of the tokens' unigrams and bigrams, 0 if there are none."""
+        table = F.from_json(F.lit(json.dumps(self.log_ratios)), "array<double>")
+        bits = len(self.log_ratios).bit_length() - 1
 
-        def mean(hashes: Column) -> Column:
-            total = F.aggregate(hashes, zero, lambda so_far, value: so_far + table[F.pmod(value, len(self.log_ratios))])
-            return total / F.greatest(F.size(hashes), F.lit(1))
+        def of_ngrams(token: Column, following: Column) -> Column:
+            unigram = table[_bucket(bits, token)]
+            return F.when(following.isNull(), unigram).otherwise(unigram + table[_bucket(bits, token, following)])
 
-        return once(_ngram_hashes(text), mean)
+        total = F.aggregate(F.zip_with(tokens, _after(tokens, 1), of_ngrams), F.lit(0.0), lambda a, b: a + b)
+        return total / F.greatest(2 * F.size(tokens) - 1, F.lit(1))
 
 
-def fit_ngram_ratios(trusted: DataFrame, raw: DataFrame, buckets: int = BUCKETS) -> NgramRatios:
+def fit_ngram_ratios(trusted: DataFrame, raw: DataFrame, bucket_bits: int = BUCKET_BITS) -> NgramRatios:
     """Count all n-grams of both tables' ``text`` and compare the two multinomials.
 
     Each bucket's trusted count is set against the count that the raw corpus leads one to expect, with one added
     to both. A bucket too rare to judge is thus neutral, and without trusted text every bucket is.
     """
     texts = trusted.select("text", F.lit(True).alias("trusted")).union(raw.select("text", F.lit(False)))
-    hashed = texts.select("trusted", _ngram_hashes(whole_text()).alias("hashes"))
-    # The outer explode keeps Spark from computing the hashes a second time to test for emptiness.
-    ngrams = hashed.select("trusted", F.explode_outer("hashes").alias("hash"))
-    counted = ngrams.groupBy(F.pmod("hash", buckets)).agg(F.count_if("trusted"), F.count_if(~F.col("trusted")))
-    counts = [row for row in counted.collect() if row[0] is not None]
+    tokens = texts.select("trusted", _tokens().alias("token")).withColumn("following", _after(F.col("token"), 1))
+    pairs = tokens.select("trusted", F.inline_outer(F.arrays_zip("token", "following"))).where(F.isnotnull("token"))
+    bigram = F.when(F.isnotnull("following"), _bucket(bucket_bits, "token", "following"))
+    ngrams = pairs.select("trusted", F.explode(F.array(_bucket(bucket_bits, "token"), bigram)).alias("bucket"))
+    counted = ngrams.dropna().groupBy("bucket").agg(F.count_if("trusted"), F.count_if(~F.col("trusted")))
+    counts = counted.collect()
 
     scale = sum(row[1] for row in counts) / max(1, sum(row[2] for row in counts))
-    log_ratios = [0.0] * buckets
+    log_ratios = [0.0] * 2**bucket_bits
     for bucket, in_trusted, in_raw in counts:
         log_ratios[bucket] = round(math.log((in_trusted + 1) / (in_raw * scale + 1)), 4)
     return NgramRatios(log_ratios)
 
 
 def judge_quality(docs: DataFrame, ratios: NgramRatios, min_log_ratio: float = MIN_LOG_RATIO) -> DataFrame:
-    """Add the fields of :func:`text_measures`, and ``base_failed``, ``log_ratio`` and ``kept``.
+    """Add five counts, ``base_failed``, ``log_ratio`` and ``kept``.
+
+    The counts are ``n_words`` and their ``word_chars``; ``n_symbols``, the characters of ``#*$%&|<>``;
+    ``n_dup_lines``, the lines with a word that equal an earlier line; and ``n_repeat_words``, the words in
+    five-word windows that occur twice, windows being compared by a 64-bit hash.
 
     The base rules fail a text of under 10 words or with over 20% of them repeated. A document is kept if it passes
     them and scores ``min_log_ratio`` or more, a tie included. Each row is judged on its own whole text, so repeated
-    rows get equal verdicts and no rows give none. A null or empty text has measures and score 0 and fails.
+    rows get equal verdicts and no rows give none. A null or empty text has counts and score 0 and fails.
     Columns with the added names are replaced, and all others are kept.
     """
-    measured = docs.withColumn("kept", text_measures(whole_text()))
-    measures = {name: F.col("kept")[name] for name in measured.select("kept.*").columns}
+    # Arrays in columns of their own are computed once, and in generated code. No input has these names.
+    temporary = [f"_{uuid.uuid4().hex}" for _ in range(4)]
+    all_words, lines, tokens, windows = map(F.col, temporary)
+    filled_lines = F.filter(F.split(whole_text(), "\n"), lambda line: line.rlike(r"\S"))
+    split = docs.withColumns(dict(zip(temporary, [words(whole_text()), filled_lines, _tokens()])))
+    counts = {
+        "n_words": F.size(all_words),
+        "word_chars": F.length(F.concat_ws("", all_words)),
+        "n_symbols": F.regexp_count(whole_text(), F.lit(_SYMBOL)),
+        "n_dup_lines": _surplus(lines),
+        "n_repeat_words": F.when(_surplus(windows) > 0, _words_in_repeated(windows)).otherwise(0),
+    }
     too_repetitive = 100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words")
     return (
-        measured.withColumns(measures | {"log_ratio": ratios.score(whole_text())})
+        split.withColumn(temporary[3], _window_hashes(all_words))
+        .withColumns({name: count.cast("bigint") for name, count in counts.items()})
+        .withColumn("log_ratio", ratios.score(tokens))
+        .drop(*temporary)
         .withColumn("base_failed", (F.col("n_words") < MIN_WORDS) | too_repetitive)
         .withColumn("kept", ~F.col("base_failed") & (F.col("log_ratio") >= min_log_ratio))
     )
 
 
-def text_measures(text: Column) -> Column:
-    """A struct of five counts.
+def _tokens() -> Column:
+    return F.regexp_extract_all(whole_text(), F.lit(_TOKEN), 0)
 
-    ``n_words`` and their ``word_chars``; ``n_symbols``, the characters of ``#*$%&|<>``; ``n_dup_lines``, the lines
-    with a word that equal an earlier line; ``n_repeat_words``, the words in five-word windows that occur twice.
-    """
-    lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(r"\S"))
 
-    def measures(all_words: Column) -> Column:
-        counts = {
-            "n_words": F.size(all_words),
-            "word_chars": F.length(F.concat_ws("", all_words)),
-            "n_symbols": F.regexp_count(text, F.lit(_SYMBOL)),
-            "n_dup_lines": once(lines, _surplus),
-            "n_repeat_words": _repeated_words(all_words),
-        }
-        return F.struct(*[count.cast("bigint").alias(name) for name, count in counts.items()])
+def _bucket(bits: int, *tokens: ColumnLike) -> Column:
+    return F.shiftrightunsigned(F.hash(*tokens), 32 - bits)
 
-    return once(words(text), measures)
+
+def _after(values: Column, skipped: int) -> Column:
+    return F.slice(values, skipped + 1, F.size(values))
 
 
 def _surplus(values: Column) -> Column:
     return F.size(values) - F.size(F.array_distinct(values))
 
 
-def _repeated_words(all_words: Column) -> Column:
-    """Windows are sorted and compared as text, but only in the few texts in which two of their hashes are equal."""
-    starts = F.sequence(F.lit(1), F.size(all_words) - _REPEAT_WINDOW + 1)
-
-    def window(start: Column) -> Column:
-        return F.slice(all_words, start, _REPEAT_WINDOW)
+def _window_hashes(all_words: Column) -> Column:
+    """One hash per five-word window, made from those of the three word pairs that cover it."""
 
-    def covered(in_order: Column) -> Column:
-        def has_twin(entry: Column, n: Column) -> Column:
-            return entry["words"].isin(F.get(in_order, n - 1)["words"], F.get(in_order, n + 1)["words"])
+    def of_pairs(pairs: Column) -> Column:
+        firsts = F.slice(pairs, 1, F.greatest(F.size(pairs) - 4, F.lit(0)))
+        return F.transform(firsts, lambda first, n: F.xxhash64(first, pairs[n + 2], pairs[n + 3]))
 
-        places = F.transform(F.filter(in_order, has_twin)["start"], lambda n: F.sequence(n, n + _REPEAT_WINDOW - 1))
-        return F.size(F.array_distinct(F.flatten(places)))
+    return once(F.zip_with(all_words, _after(all_words, 1), lambda a, b: F.xxhash64(a, b)), of_pairs)
 
-    hashes = F.transform(starts, lambda start: F.xxhash64(window(start)))
-    windows = F.transform(starts, lambda n: F.struct(F.concat_ws(" ", window(n)).alias("words"), n.alias("start")))
-    has_repeats = (F.size(all_words) > _REPEAT_WINDOW) & (once(hashes, _surplus) > 0)
-    return F.when(has_repeats, once(F.sort_array(windows), covered)).otherwise(0)
 
+def _words_in_repeated(windows: Column) -> Column:
+    def covered(in_order: Column) -> Column:
+        def has_twin(entry: Column, n: Column) -> Column:
+            return entry["hash"].isin(F.get(in_order, n - 1)["hash"], F.get(in_order, n + 1)["hash"])
 
-def _ngram_hashes(text: Column) -> Column:
-    def hashes(tokens: Column) -> Column:
-        bigrams = F.transform(F.slice(tokens, 2, F.size(tokens)), lambda token, n: F.xxhash64(tokens[n], token))
-        return F.concat(F.transform(tokens, lambda token: F.xxhash64(token)), bigrams)
+        return F.flatten(F.transform(F.filter(in_order, has_twin)["start"], lambda n: F.sequence(n, n + 4)))
 
-    return once(F.regexp_extract_all(text, F.lit(_TOKEN), 0), hashes)
+    entries = F.transform(windows, lambda value, n: F.struct(value.alias("hash"), n.alias("start")))
+    return F.size(F.array_distinct(once(F.sort_array(entries), covered)))

@@ -10,7 +10,7 @@ from payrisk.llm.quality import NgramRatios, fit_ngram_ratios, judge_quality
 from tests.llm.corpus import documents, odd_documents, plan_of, prose, sql_rows
 from tests.support import assert_same_rows, by_key, records
 
-NEUTRAL = NgramRatios([0.0])
+NEUTRAL = NgramRatios([0.0, 0.0])
 
 
 def ngrams(text: str) -> list:
@@ -49,8 +49,8 @@ def test_a_score_on_the_threshold_is_kept(spark):
 
 def test_without_trusted_text_only_the_rules_decide(spark):
     docs, nothing = documents(spark, [(1, "a b"), (2, None)]), documents(spark, [])
-    assert set(fit_ngram_ratios(nothing, docs, buckets=8).log_ratios) == {0}
-    assert judge_quality(nothing, fit_ngram_ratios(nothing, nothing, buckets=8)).isEmpty()
+    assert set(fit_ngram_ratios(nothing, docs, bucket_bits=3).log_ratios) == {0}
+    assert judge_quality(nothing, fit_ngram_ratios(nothing, nothing, bucket_bits=3)).isEmpty()
 
 
 def test_held_out_junk_goes_and_good_documents_stay(spark, medium_dir):
@@ -64,4 +64,5 @@ def test_held_out_junk_goes_and_good_documents_stay(spark, medium_dir):
 def test_the_job_equals_its_sql_and_runs_no_python(spark, small_dir):
     report = jobs.document_quality(spark, small_dir)
     assert not re.search("Python|Arrow|Pandas", plan_of(report))
-    assert_same_rows(report.drop("kept", "log_ratio"), sql_rows(jobs.read_texts(spark, small_dir), jobs_sql.TEXT_MEASURES))
+    expected = sql_rows(jobs.read_texts(spark, small_dir), jobs_sql.TEXT_MEASURES)
+    assert_same_rows(report.drop("kept", "log_ratio"), expected)

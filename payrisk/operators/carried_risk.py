@@ -68,18 +68,24 @@ def carried_risk_score(
         rows = slices.join(rows, stored, "user_id", "left")
 
     group = slices.within("user_id")
+    own_flag = F.when(F.col("rule_points") >= policy.flag_score, F.col("_at"))
+    marked = materialize(rows.withColumn("_first_flag", F.min(own_flag).over(Window.partitionBy(*group))))
     if slices.needed:
-        of_hot_users = rows.where(slices.is_hot).repartition(*group).sortWithinPartitions(*group, *order)
+        of_hot_users = marked.where(slices.is_hot).groupBy("user_id").agg(F.min("_first_flag").alias("_of_user"))
+        marked = marked.join(F.broadcast(collected(of_hot_users, len(slices.cut_groups))), "user_id", "left")
+        marked = marked.withColumn("_first_flag", F.coalesce("_of_user", "_first_flag")).drop("_of_user")
+    may_carry = F.expr("(_counter > 0 OR _at >= _first_flag) IS TRUE")
+    settled, unsettled = (marked.where(side).withColumn("base_risk", F.lit(0)) for side in (~may_carry, may_carry))
+
+    def in_order(unordered: DataFrame) -> DataFrame:
+        return unordered.repartition(*group).sortWithinPartitions(*group, *order)
+
+    if slices.needed:
+        openings = _slice_openings(in_order(unsettled.where(slices.is_hot)), policy.flag_score)
         # Every slice borders on a cut, so there are at most twice as many.
-        openings = collected(_slice_openings(of_hot_users, policy.flag_score), at_most=2 * len(slices.cut_groups))
-        rows = _opened(rows, openings)
-
-    first_flag = F.min(F.when(F.col("rule_points") >= policy.flag_score, F.col("_at"))).over(Window.partitionBy(*group))
-    may_carry = (F.col("_counter") > 0) | (F.col("_at") >= first_flag)
-    marked = materialize(rows.withColumn("base_risk", F.when(may_carry, None).otherwise(0)))
-    unsettled = marked.where(F.isnull("base_risk")).repartition(*group).sortWithinPartitions(*group, *order)
-    solved = unsettled.mapInArrow(partial(_solve, flag_score=policy.flag_score), marked.schema)
-    scored = marked.where(F.isnotnull("base_risk")).union(solved).drop("_at", "_slice", *_STATE)
+        unsettled = _opened(unsettled, collected(openings, at_most=2 * len(slices.cut_groups)))
+    solved = in_order(unsettled).mapInArrow(partial(_solve, flag_score=policy.flag_score), unsettled.schema)
+    scored = settled.unionByName(solved).drop("_at", "_slice", "_first_flag", *_STATE)
     return with_score(scored, F.col("base_risk") + F.col("rule_points"), policy)
 
 

@@ -10,6 +10,7 @@ from payrisk.operators import card_reports, drift, profiling
 from payrisk.operators.card_features import with_features
 from payrisk.operators.correlation import correlation_matrix
 from payrisk.plans import DEFAULT_AS_OF
+from payrisk.sources.card_table import CardTable
 from payrisk.sources.schemas import CARD_HISTORY
 from payrisk.sources.sizes import spread_out
 from payrisk.sources.tables import read_table
@@ -23,8 +24,16 @@ HISTOGRAM_FEATURES = ("age", "amt", "trans_hour", "distance_km", "ccn_len")
 DEFAULT_CURRENT_FROM = datetime(2024, 2, 1, tzinfo=UTC)
 
 
-def daily_card_report(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
-    """List the purchases of the day before ``as_of``, newest first, with the day's totals and fraud totals."""
+def daily_card_report(
+    spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF, from_card_table: bool = False
+) -> DataFrame:
+    """List the purchases of the day before ``as_of``, newest first, with the day's totals and fraud totals.
+
+    With ``from_card_table``, ``data_dir`` is where loads and the scoring stream keep ``cards``, and frauds are
+    counted by their predictions.
+    """
+    if from_card_table:
+        return card_reports.daily_card_report(CardTable(spark, data_dir).read(), as_of)
     cards = read_table(spark, data_dir, "card_history", optional=["prediction"])
     return card_reports.daily_card_report(cards, as_of)
 

@@ -9,15 +9,16 @@ from pyspark.sql import functions as F
 from payrisk.functions.times import utc_date
 from payrisk.ml.classifiers import FOREST_DEPTH
 from payrisk.ml.registry import ModelRegistry
-from payrisk.operators.card_reports import daily_card_report
+from payrisk.operators.frames import collected
 from payrisk.operators.ordering import with_rank
 from payrisk.plans import DEFAULT_AS_OF, graph, warehouse
+from payrisk.plans.card_analysis import daily_card_report
 from payrisk.plans.card_intake import card_csv_bulk_load
 from payrisk.plans.card_models import train_if_absent
 from payrisk.plans.intake import process_payment_requests
 from payrisk.plans.quality import daily_quality_report
 from payrisk.session import run_together
-from payrisk.sources.card_table import CardTable, training_cards
+from payrisk.sources.card_table import training_cards
 from payrisk.sources.schemas import FRAUD_EVENTS, PAYMENTS, ddl
 from payrisk.sources.scratch import folder_or_scratch, materialize
 from payrisk.sources.stored import read_batches, read_stored, write_once, write_report
@@ -35,7 +36,9 @@ def requests_to_warehouse(
 
     ``store`` in ``output_dir`` is a data folder for any payment job. It starts as a copy of the payments and fraud
     events and grows by what ``intake`` accepts. The fact table, its rollups, the quality report and the fraud graph
-    are built from it. Returns the daily rollup with each date's added payments, reconciliation and fraud edges.
+    are built from it; after the first run, only the days that have grown are loaded again.
+
+    Returns the daily rollup with each date's added payments, reconciliation and fraud edges.
     Running again, also after a stop, loses and doubles nothing.
     """
     output = folder_or_scratch(spark, output_dir)
@@ -48,25 +51,20 @@ def requests_to_warehouse(
     run_together(spark, [partial(copy, name) for name in ("fraud_events", *warehouse.FACT_SOURCES)])
     _add_to_store(process_payment_requests(spark, data_dir, intake_dir, store_dir=store), intake_dir, store)
 
-    def load_and_roll_up() -> DataFrame:
-        warehouse.nightly_fact_load(spark, store, output)
-        return warehouse.nightly_rollups(spark, store, output, from_stored_fact=True)
-
-    check = partial(daily_quality_report, spark, store, output, as_of)
-    daily, _, fraud_graph = run_together(
-        spark, [load_and_roll_up, check, partial(graph.fraud_graph_merge, spark, store, output)]
-    )
-
-    def per_date(rows: DataFrame, name: str) -> DataFrame:
-        return rows.groupBy(utc_date("created_at").alias("date")).agg(F.count("*").alias(name))
+    steps = [
+        partial(_load_and_roll_up, spark, store, output),
+        partial(daily_quality_report, spark, store, output, as_of),
+        partial(graph.fraud_graph_merge, spark, store, output),
+    ]
+    daily, _, fraud_graph = run_together(spark, steps)
 
     payments = read_stored(spark, table_path(store, "payments"), ddl(_STORED_PAYMENTS))
     added = warehouse.read_fact(spark, output).join(payments.where("request_id IS NOT NULL"), "transaction_id", "semi")
     report = read_stored(spark, f"{output}/load_report", warehouse.LOAD_REPORT)
     return (
-        daily.join(per_date(added, "added_transactions"), "date", "left")
+        daily.join(_per_date(added, "added_transactions"), "date", "left")
         .join(report.selectExpr("date", "extracted AS source_rows", "extracted = loaded AS reconciled"), "date")
-        .join(per_date(fraud_graph.where("kind = 'edge'"), "fraud_edges"), "date", "left")
+        .join(_per_date(fraud_graph.where("kind = 'edge'"), "fraud_edges"), "date", "left")
         .fillna(0, ["added_transactions", "fraud_edges"])
     )
 
@@ -96,7 +94,25 @@ def cards_to_daily_report(
     train_rows = F.lit(registry.describe()["details"].get("train_rows")).cast("bigint").alias("train_rows")
     purchase = ["row_id", "trans_date_trans_time", "trans_num", "merchant", "category", "amt", "is_fraud", "prediction"]
     totals = ["day_transactions", "day_amount", "day_frauds", "day_fraud_amount"]
-    return daily_card_report(CardTable(spark, output).read(), as_of).select("position", *purchase, train_rows, *totals)
+    report = daily_card_report(spark, output, as_of, from_card_table=True)
+    return report.select("position", *purchase, train_rows, *totals)
+
+
+def _load_and_roll_up(spark: SparkSession, store: str, output: str) -> DataFrame:
+    """Load and roll up the span of days whose payments are not yet all rolled up, and return the daily rollup."""
+    sizes = collected(_per_date(read_table(spark, store, "payments"), "payments").dropna())
+    done = read_stored(spark, f"{output}/rolled_up", sizes.schema)
+    first, last = sizes.subtract(done).agg(F.min("date"), F.max("date")).first()
+    if first is None and not done.isEmpty():
+        return spark.read.parquet(f"{output}/daily_stats")
+    warehouse.nightly_fact_load(spark, store, output, first, last)
+    daily = warehouse.nightly_rollups(spark, store, output, first, last, from_stored_fact=True)
+    write_report(sizes, f"{output}/rolled_up")
+    return daily
+
+
+def _per_date(rows: DataFrame, name: str) -> DataFrame:
+    return rows.groupBy(utc_date("created_at").alias("date")).agg(F.count("*").alias(name))
 
 
 def _add_to_store(processed: DataFrame, intake_dir: str, store: str) -> None:

@@ -11,6 +11,7 @@ from payrisk.plans import card_models, rollups_sql
 from payrisk.plans.shared_sql import CHECKED_RECORDS, VALID_PURCHASES
 from payrisk.sources import files
 from payrisk.sources.card_csv import CSV_READ_OPTIONS
+from payrisk.sources.card_table import CardTable
 from payrisk.sources.schemas import CARD_FEED, ddl
 from payrisk.sources.scratch import materialize
 from payrisk.sources.snapshot import Snapshot
@@ -18,6 +19,7 @@ from payrisk.streaming import cards, cards_sql, payments, payments_sql
 from tests.support import (
     assert_same_rows,
     by_key,
+    calls_of,
     payment,
     records,
     run_sql,
@@ -143,9 +145,11 @@ def test_card_scoring_and_all_its_outputs(spark, interrupted, awkward, awkward_d
     model_dir, output = str(tmp_path / "model"), tmp_path / "out"
     card_models.train_card_forest(spark, awkward_dir, model_dir)
     before_alerts = stopped_at(cards, "write_batch", lambda rows, path, batch: path.endswith("alerts"))
-    stored = records(
-        interrupted(cards.stream_card_scoring, "card_feed", awkward["card_feed"], before_alerts, model_dir=model_dir)
-    )
+    with calls_of(CardTable, "read") as reads:
+        job = cards.stream_card_scoring
+        stored = records(interrupted(job, "card_feed", awkward["card_feed"], before_alerts, model_dir=model_dir))
+    # Each of the two finished runs reads the table to return it. No batch does.
+    assert len(reads) == 2
 
     in_one_go = records(card_models.predict_card_feed(spark, awkward_dir, model_dir))
     predictions = {(row["message_id"], row["position"]): row["prediction"] for row in in_one_go}

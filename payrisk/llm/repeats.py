@@ -7,8 +7,9 @@ Instead Spark divides the work so that many small collections can be indexed ind
    segment whose anchor occurs nowhere else cannot repeat. All others are suspects. No text is shuffled for this.
 2. Equal suspects become one string with a weight, and the strings of an anchor go to the same collection.
    Those of an anchor that has too many are first cut again, by longer anchors.
-3. Each collection's suffixes are sorted by :mod:`payrisk.llm.collection_bwt`. A suspect window is cleared if the
-   suffixes that begin with it have a total weight of one. The windows that are not cleared are removed.
+3. A collection sheds the strings that share no longer anchor, and :mod:`payrisk.llm.collection_bwt` sorts the
+   suffixes of the rest. A suspect window is cleared if the suffixes that begin with it have a total weight of one.
+   The windows that are not cleared are removed.
 """
 
 import math
@@ -30,11 +31,12 @@ from payrisk.llm.ragged import blocks, flat_bytes, from_bytes, offsets_of, owner
 from payrisk.operators.frames import stack
 from payrisk.operators.skew import lookup_join
 from payrisk.session import default_settings
-from payrisk.sources.scratch import materialize, scratch_folder
+from payrisk.sources.scratch import materialize, scratch_folder, scratch_scope
 from payrisk.sources.sizes import shuffle_partitions
+from payrisk.sources.stored import write_report
 
 WINDOW = 200
-COLLECTION_STRINGS = 4096
+COLLECTION_STRINGS = 6000
 
 _KEY = ["id", "variant"]
 _NULL_ID = -(2**63)
@@ -56,8 +58,10 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW, collection_strings: in
     key = [F.coalesce("doc_id", F.lit(_NULL_ID)).alias("id"), F.hash("text").alias("variant")]
     texts = docs.select("doc_id", *key, whole_text().cast("binary").alias("bytes"))
 
-    with default_settings(docs.sparkSession, _FREE_SHUFFLE_FILES):
-        suspects = materialize(_suspects(texts, window))
+    spark = docs.sparkSession
+    with default_settings(spark, _FREE_SHUFFLE_FILES):
+        with scratch_scope(spark):
+            suspects = write_report(_suspects(texts, window), f"{scratch_folder(spark)}/suspects")
         strings = _bounded_groups(_segments(texts.join(suspects, _KEY), window), window, collection_strings // 2)
         cleared = _cleared_windows(stack(strings), window, collection_strings)
         spans = materialize(_removed_spans(suspects.select(*_KEY, F.inline("stretches")), cleared, window))
@@ -137,14 +141,16 @@ def _cleared_windows(strings: DataFrame, window: int, collection_strings: int) -
     collections, shared_folder = max(1, math.ceil(strings.count() / collection_strings)), scratch_folder(spark)
 
     def cleared(collection: pa.Table) -> pa.Table:
-        data, offsets = flat_bytes(collection["bytes"].combine_chunks())
-        with _own_folder(shared_folder) as folder:
-            index = build_index(data, offsets, window, folder)
+        contents, is_single = collection["bytes"].combine_chunks(), collection["weight"].to_numpy() == 1
+        data, offsets = flat_bytes(contents)
         string = owners(np.diff(offsets))
-        is_whole_window = np.arange(len(data)) + window <= offsets[1:][string]
-        is_alone = is_whole_window & (collection["weight"].to_numpy() == 1)[string]
-        as_above = np.flatnonzero(index.common == window)
-        is_alone[index.starts[as_above]] = is_alone[index.starts[as_above - 1]] = False
+        is_alone = is_single[string] & (np.arange(len(data)) + window <= offsets[1:][string])
+        if (related := _related_strings(data, offsets, is_single, window)).size:
+            with _own_folder(shared_folder) as folder:
+                index = build_index(*flat_bytes(contents.take(related)), window, folder)
+            as_above = np.flatnonzero(index.common == window)
+            repeated = index.starts[np.concatenate([as_above, as_above - 1])]
+            is_alone[ranges(offsets[related], np.diff(offsets)[related])[repeated]] = False
 
         alone = np.flatnonzero(is_alone)
         firsts = np.flatnonzero(np.diff(alone + string[alone], prepend=-2) > 1)
@@ -153,12 +159,20 @@ def _cleared_windows(strings: DataFrame, window: int, collection_strings: int) -
         start = places["start"].to_numpy() + starts - offsets[string[starts]]
         return places.select(_KEY).append_column("start", [start]).append_column("windows", [counts])
 
-    dealt = strings.withColumn("number", F.pmod(F.xxhash64("anchor"), collections)).drop("anchor")
-    # Indexing costs far more than the bytes suggest, so Spark must not merge these partitions.
-    grouped = dealt.repartition(shuffle_partitions(spark), "number").groupBy("number")
+    dealt = strings.withColumn("number", F.pmod(F.hash("anchor"), collections)).drop("anchor")
+    # Indexing costs far more than the bytes suggest, so collections are dealt out evenly and never merged.
+    grouped = dealt.repartitionById(min(collections, 4 * shuffle_partitions(spark)), "number").groupBy("number")
     return grouped.applyInArrow(cleared, "id bigint, variant int, start bigint, windows bigint")
 
 
+def _related_strings(data: np.ndarray, offsets: np.ndarray, is_single: np.ndarray, window: int) -> np.ndarray:
+    """The strings worth indexing: those with a longer anchor that occurs twice, once in a string of weight 1."""
+    found = anchored_stretches(data, offsets, window, window - window // 10)
+    anchor = np.unique(found.anchor, return_inverse=True)[1]
+    matters = (np.bincount(anchor, found.sightings) > 1) & (np.bincount(anchor, is_single[found.text]) > 0)
+    return np.unique(found.text[matters[anchor]])
+
+
 @contextmanager
 def _own_folder(shared_folder: str) -> Iterator[FileSystem]:
     """A new folder for one task attempt inside the shared one, removed afterwards."""

@@ -1,5 +1,6 @@
 """Bounded training samples, and the calibration of scores, for the text classifiers."""
 
+from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
@@ -8,7 +9,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from payrisk.llm.documents import whole_text
-from payrisk.session import default_settings
 
 
 class Sample(NamedTuple):
@@ -22,24 +22,25 @@ class Sample(NamedTuple):
 def labelled_sample(docs: DataFrame, labels: DataFrame, max_documents: int, max_bytes: int) -> Sample:
     """Whole texts for rows of ``labels`` (``doc_id``, ``label``), within both bounds.
 
-    The classes take turns, each in the order of a hash of the id, so rare classes are well represented and the
-    sample does not depend on partitioning. Null ids and labels are left out, as is a text that would take over a
-    tenth of ``max_bytes``. A repeated document counts once. Only the chosen texts leave the scan.
+    Rows are drawn by a hash of their id, about equally many from each class as far as it has them, so the sample
+    does not depend on partitioning. Null ids and labels are left out, as is a text that would take over a tenth of
+    ``max_bytes``. A repeated document counts once. Only the chosen texts leave the scan.
     """
     known = labels.select("doc_id", "label").dropna()
-    turn = F.row_number().over(Window.partitionBy("label").orderBy(F.xxhash64("doc_id"), "doc_id"))
-    firsts = known.withColumn("turn", turn).where(F.col("turn") <= max_documents)
-    chosen = F.broadcast(firsts.orderBy("turn", "label").limit(max_documents))
+    class_sizes = dict(known.groupBy("label").count().collect())
+    if not class_sizes:
+        return Sample(pa.array([], pa.string()), np.empty(0), np.empty(0))
+    # The rank that a row can expect within its class.
+    class_size = F.create_map(*map(F.lit, chain(*class_sizes.items())))[F.col("label")]
+    turns = known.withColumn("turn", (F.xxhash64("doc_id") / 2.0**64 + 0.5) * class_size)
+    chosen = F.broadcast(turns.orderBy("turn", "label").limit(max_documents))
 
     texts = docs.select("doc_id", "text").join(chosen, "doc_id").withColumn("text", F.make_valid_utf8(whole_text()))
-    distinct = texts.groupBy("doc_id", "label").agg(F.min("turn").alias("turn"), F.max("text").alias("text"))
+    distinct = texts.groupBy("turn", "label").agg(F.max("text").alias("text"))
     in_order = distinct.where(F.octet_length("text") <= max_bytes // 10).orderBy("turn", "label").limit(max_documents)
     so_far = F.sum(F.octet_length("text")).over(Window.orderBy("turn", "label"))
-    # With this setting every task passes on only its own first rows of each class.
-    with default_settings(docs.sparkSession, {"spark.sql.optimizer.windowGroupLimitThreshold": str(max_documents)}):
-        table = in_order.withColumn("bytes", so_far).where(F.col("bytes") <= max_bytes).toArrow()
+    table = in_order.withColumn("bytes", so_far).where(F.col("bytes") <= max_bytes).toArrow()
 
-    class_sizes = dict(known.groupBy("label").count().collect())
     found = table["label"].to_numpy()
     classes, of_row, sampled = np.unique(found, return_inverse=True, return_counts=True)
     weights = np.array([class_sizes[label] for label in classes]) / sampled

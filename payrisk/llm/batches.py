@@ -27,6 +27,7 @@ def over_texts(compute: Callable[[pa.Array], pa.Array], text: ColumnLike, result
         for texts in batches:
             for rows in blocks(flat_bytes(texts)[1], SLICE_BYTES):
                 yield compute(texts[rows])
+                pa.default_memory_pool().release_unused()
 
     return F.arrow_udf(in_slices, result_type)(F.make_valid_utf8(whole_text(text)))
 

@@ -5,6 +5,7 @@ that a subsequence skips lowers its weight a little, so a word with letters inse
 The kernel is the cosine of two such descriptions, raised to a power that silences chance resemblance.
 """
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -35,13 +36,15 @@ class Landmarks:
         for numbers, keys, weights, norms in described:
             np.add.at(self._weights, (self._row_of_key[keys], numbers[:, None]), weights / norms[:, None])
 
-    def kernel(self, words: pa.Array) -> np.ndarray:
-        """One row per word and one column per landmark."""
-        cosines = np.zeros((len(words), len(self.words)), np.float32)
+    def kernel(self, words: pa.Array, times: np.ndarray | None = None) -> np.ndarray:
+        """One row per word and one column per landmark, or that matrix ``times`` another without ever holding it."""
+        result = np.zeros((len(words), len(self.words) if times is None else times.shape[1]), np.float32)
         for numbers, keys, weights, norms in _subsequences(words):
             rows = np.split(self._row_of_key[keys], range(_WORDS_IN_CACHE, len(keys), _WORDS_IN_CACHE))
-            cosines[numbers] = np.vstack([weights @ self._weights.take(some, axis=0) for some in rows]) / norms[:, None]
-        return cosines**POWER
+            products = np.vstack([weights @ self._weights.take(some, axis=0) for some in rows])
+            values = math.prod([products / norms[:, None]] * POWER)
+            result[numbers] = values if times is None else values @ times
+        return result
 
     def whitening(self) -> np.ndarray:
         """The matrix that turns rows of :meth:`kernel` into Nystroem features, whose dot product is the kernel's."""

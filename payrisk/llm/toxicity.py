@@ -62,7 +62,7 @@ class ToxicityModel:
         """The probability that the whole text is toxic."""
         if self.landmarks is None:
             return F.lit(self.prior)
-        of_words = Memo(lambda words: pa.array((self.landmarks.kernel(words) * self.weights).sum(axis=1)))
+        of_words = Memo(lambda words: pa.array(self.landmarks.kernel(words, self.weights[:, None]).ravel()))
         of_chunks = Memo(lambda chunks: of_words(letters_only(chunks)))
 
         def scores(texts: pa.Array) -> pa.Array:
@@ -154,7 +154,7 @@ def train(sample: Sample, landmark_count: int = LANDMARKS) -> ToxicityModel:
     suspicion, in_clean = _word_counts(word[counted], text_of_word, is_toxic, len(vocabulary))
     landmarks = _choose_landmarks(vocabulary, suspicion, in_clean, landmark_count)
     whitening = landmarks.whitening()
-    of_words = landmarks.kernel(vocabulary) @ whitening
+    of_words = landmarks.kernel(vocabulary, whitening)
     features = _sentence_sums(of_words, *_distinct_per_sentence(word, sentences.offsets))
 
     margins = reduced(np.maximum, suspicion[word], sentences.offsets) - suspicion.max() - 1
@@ -167,7 +167,7 @@ def train(sample: Sample, landmark_count: int = LANDMARKS) -> ToxicityModel:
     if (insults := np.flatnonzero((of_words @ weights + bias > 0.5) & (in_clean == 0) & (suspicion > 0))).size:
         random, chances = np.random.default_rng(0), suspicion[insults] ** 2
         drawn = random.choice(insults, np.count_nonzero(signs == 1), p=chances / chances.sum())
-        disguised = landmarks.kernel(_with_a_stray_letter(vocabulary.take(drawn), random)) @ whitening
+        disguised = landmarks.kernel(_with_a_stray_letter(vocabulary.take(drawn), random), whitening)
         virtual = disguised + features[random.choice(np.flatnonzero(signs == -1), len(drawn))]
         weights, bias = _fit_machine(np.vstack([features, virtual]), np.append(signs, np.ones_like(drawn)))
 

@@ -60,8 +60,7 @@ def fit_ngram_ratios(trusted: DataFrame, raw: DataFrame, bucket_bits: int = BUCK
     pairs = tokens.select("trusted", F.inline_outer(F.arrays_zip("token", "following"))).where(F.isnotnull("token"))
     bigram = F.when(F.isnotnull("following"), _bucket(bucket_bits, "token", "following"))
     ngrams = pairs.select("trusted", F.explode(F.array(_bucket(bucket_bits, "token"), bigram)).alias("bucket"))
-    counted = ngrams.dropna().groupBy("bucket").agg(F.count_if("trusted"), F.count_if(~F.col("trusted")))
-    counts = counted.collect()
+    counts = ngrams.dropna().groupBy("bucket").agg(F.count_if("trusted"), F.count_if(~F.col("trusted"))).collect()
 
     scale = sum(row[1] for row in counts) / max(1, sum(row[2] for row in counts))
     log_ratios = [0.0] * 2**bucket_bits

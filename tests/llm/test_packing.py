@@ -72,6 +72,10 @@ def test_sequences_are_assembled_from_their_pieces(spark, codec):
     assert all(sequences[row["sequence_id"]][4 * row["offset"] :].startswith(row["ids"]) for row in records(placed))
 
 
+def test_no_documents(spark, codec):
+    assert packing.packing_plan(documents(spark, []), codec).isEmpty()
+
+
 def test_a_piece_that_cannot_fit_is_refused():
     with pytest.raises(ValueError, match="cannot be placed"):
         packing.place_by_sum_of_squares([9], 8)

@@ -81,6 +81,10 @@ def test_components_equal_a_comparison_of_all_pairs(spark, as_if_large):
     assert_same_rows(find_near_copies(documents(spark, rows)).select(*expected[0]), expected)
 
 
+def test_no_documents(spark):
+    assert find_near_copies(documents(spark, [])).isEmpty()
+
+
 def test_one_whole_row_of_each_group_stays(spark):
     docs = documents(spark, [(2, "a b c"), (2, "a b c"), (3, "A  b c"), (4, None), (5, ""), (None, "other words")])
     left = records(drop_near_copies(docs))

@@ -7,7 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql.readwriter import DataFrameWriter
 
-from payrisk.operators.privacy import ERASURE_LINKS, apply_retention
+from payrisk.operators.privacy import ERASURE_LINKS, apply_retention, erase_users
 from payrisk.plans import DEFAULT_AS_OF, ci_logs, ci_logs_sql, privacy
 from payrisk.sources.tables import read_table
 from tests.support import assert_same_rows, by_key, frame, payment, run_sql, stopped_at, utc, write_table, write_tables
@@ -89,6 +89,13 @@ def test_an_erasure_rewrites_only_the_partitions_that_it_must(spark, tmp_path):
     assert january == set(tmp_path.glob("payments.parquet/month=2024-01/*"))
 
 
+def test_erasure_follows_payments_to_what_hangs_on_them(spark):
+    rows = [payment("theirs", user_id="gone"), payment("other")]
+    tables = {name: frame(spark, name, rows if name in ("payments", "refunds") else []) for name in ERASURE_LINKS}
+    left = erase_users(tables, frame(spark, "user_profiles", rows[:1]).select("user_id"))
+    assert by_key(left["refunds"], "transaction_id").keys() == {"other"}
+
+
 def test_nothing_is_published_without_a_salt(spark, small_dir, monkeypatch):
     monkeypatch.delenv(privacy.SALT_VARIABLE, raising=False)
     with pytest.raises(ValueError, match="secret salt"):

@@ -47,11 +47,13 @@ class DigestIndex:
 
     def join(self, rows: DataFrame, how: str) -> DataFrame:
         """Join rows with distinct digests to the index, bucket by bucket."""
-        return rows.repartition(self.buckets, "digest").join(self._spark.table(self._table).hint("merge"), "digest", how)
+        stored = self._spark.table(self._table).hint("merge")
+        return rows.repartition(self.buckets, "digest").join(stored, "digest", how)
 
     def add(self, digests: DataFrame) -> None:
         """Append the digests that are new, each with its largest ``doc_id``. Adding them again changes nothing."""
-        candidates = digests.groupBy("digest").agg(F.max("doc_id").alias("keep_id"))
+        # Stored first, or Spark would join a small index before the copies are thinned out.
+        candidates = materialize(digests.groupBy("digest").agg(F.max("doc_id").alias("keep_id")))
         self.join(candidates, "left_anti").write.insertInto(self._table)
 
 

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from payrisk.llm.documents import lower_ascii, once, one_per_group, text_key, whole_text, words
+from payrisk.llm.documents import lower_ascii, one_per_group, text_key, whole_text, words
 from payrisk.llm.pigeonring import close_links
 from payrisk.operators.components import connected_components
 from payrisk.operators.skew import lookup_join
@@ -19,14 +19,13 @@ def fingerprints(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFra
     A bit is set if it is set in the XXH64 of over half the shingles, with A-Z in lower case; a tie gives 0.
     A shorter text is one shingle, and a text without words has fingerprint 0.
     """
-
-    def shingle_hashes(all_words: Column) -> Column:
-        starts = F.sequence(F.lit(1), F.greatest(F.size(all_words) - shingle_words + 1, F.lit(1)))
-        hashes = F.transform(starts, lambda n: F.xxhash64(F.concat_ws(" ", F.slice(all_words, n, shingle_words))))
-        return F.when(F.size(all_words) > 0, hashes)
-
-    hashed = docs.select("doc_id", text_key(), once(words(lower_ascii(whole_text())), shingle_hashes).alias("hashes"))
-    shingles = hashed.select("doc_id", "text_key", F.posexplode_outer("hashes").alias("place", "hash"))
+    split = docs.select("doc_id", text_key(), words(lower_ascii(whole_text())).alias("words"))
+    count = F.greatest(F.size("words") - shingle_words + 1, F.lit(1))
+    zipped = F.arrays_zip(*[F.slice("words", n + 1, count) for n in range(shingle_words)])
+    spelled = F.concat_ws(" ", *[F.col("shingle")[str(n)] for n in range(shingle_words)])
+    shingles = split.select("doc_id", "text_key", F.posexplode_outer(zipped).alias("place", "shingle")).withColumn(
+        "hash", F.when(F.isnotnull("place"), F.xxhash64(spelled))
+    )
     # Each sum counts two bits at once, one in each of its halves. It is complete before the shuffle.
     sums = [F.expr(f"sum(shiftright(hash, {bit}) & {2**32 + 1})") for bit in range(32)]
     copies = F.count_if(F.coalesce("place", F.lit(0)) == 0)

@@ -8,15 +8,16 @@ or wraps the lines anew. Only hashes take part in the join, and no step holds a
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from payrisk.llm.documents import once, whole_text
+from payrisk.llm.documents import once, text_key, whole_text
 from payrisk.llm.reply_order import with_reply_position
-from payrisk.operators.ordering import find_slices, with_rank
+from payrisk.operators.ordering import with_rank
 from payrisk.operators.skew import lookup_join
 from payrisk.sources.scratch import materialize
 
 MIN_PASSAGE_CHARS = 8
 PART_MESSAGES = 256
 
+_MESSAGE = ["thread", "label"]
 _MARKS = r"^[ \t]*>[> \t]*"
 # A line such as "On Monday, Kim wrote:" that introduces a quotation, and the quoted lines themselves.
 _INTRODUCTION = r"(?md)^.*\b(?:wrote|writes|schrieb|a écrit|escribió)\b[^\n:]{0,80}:[ \t\r]*\n(?=\s*+>)"
@@ -71,17 +72,19 @@ def link_replies(messages: DataFrame) -> DataFrame:
     is one conversation. Null turns come last, and equal turns are ordered by role and a hash of the text.
     Repeated rows count once. Other columns are ignored, and no messages give no rows.
     """
-    rows = messages.select("conv_id", "turn", "role", whole_text().alias("text"))
-    order = [F.isnull("turn"), "turn", "role", F.xxhash64("text")]
-    ranked = with_rank(rows.distinct(), ["conv_id"], order, "number", find_slices(rows, ["conv_id"], order))
-    # As a struct, a null id matches itself in joins.
-    numbered = materialize(ranked.select(F.struct("conv_id").alias("thread"), "number", "turn", "role", "text"))
+    # As structs, null ids and turns match themselves in joins. The hash lets messages be ordered without their text.
+    label = F.struct(F.isnull("turn").alias("is_last"), "turn", "role", text_key(whole_text())).alias("label")
+    texts = messages.select(F.struct("conv_id").alias("thread"), label, whole_text().alias("text"))
+    # With the types that stored keys have, in which any field may be null, the texts need no shuffle for a cast.
+    texts = texts.withColumns({name: F.col(name).cast(data_type) for name, data_type in texts.dtypes})
+    numbered = materialize(with_rank(materialize(texts.select(*_MESSAGE).distinct()), ["thread"], ["label"], "number"))
 
-    links = _quotation_links(numbered)
-    outline = materialize(numbered.select("thread", "number").join(links, ["thread", "number"], "left"))
-    placed = with_reply_position(outline).join(numbered, ["thread", "number"])
-    text = own_text(F.col("text")).alias("text")
-    return placed.select("thread.conv_id", "position", "turn", "role", text, "quoted_turn", "quote_level")
+    parents = numbered.select(F.struct(*_MESSAGE).alias("source"), F.col("number").alias("parent"))
+    links = lookup_join(materialize(_quotation_links(texts)), parents, "source", spread_by="label")
+    outline = materialize(numbered.join(links, _MESSAGE, "left"))
+    placed = with_reply_position(outline).join(texts.dropDuplicates(_MESSAGE), _MESSAGE)
+    text, quoted_turn = own_text(F.col("text")).alias("text"), F.col("source.label.turn").alias("quoted_turn")
+    return placed.select("thread.conv_id", "position", "label.turn", "label.role", text, quoted_turn, "quote_level")
 
 
 def format_conversations(linked: DataFrame, part_messages: int = PART_MESSAGES) -> DataFrame:
@@ -107,19 +110,17 @@ def format_conversations(linked: DataFrame, part_messages: int = PART_MESSAGES)
     )
 
 
-def _quotation_links(numbered: DataFrame) -> DataFrame:
-    """For each message with a known source: the ``parent``'s number, its turn, and the level it is quoted at."""
+def _quotation_links(texts: DataFrame) -> DataFrame:
+    """For each message that quotes a known one: that ``source``, and the level that it is quoted at."""
 
     def exploded(rows: DataFrame) -> DataFrame:
-        found = rows.select("thread", "number", "turn", F.inline(passages(F.col("text"))))
+        found = rows.select(*_MESSAGE, F.inline(passages(F.col("text"))))
         return found.withColumn("passage", F.struct("thread", "hash"))
 
-    quoted = materialize(exploded(numbered.where(F.col("text").contains(">"))).where("level > 0"))
-    # Turns ascend with the numbers, so both minima are those of one message.
-    first = [F.min("number").alias("parent"), F.min("turn").alias("quoted_turn")]
-    origins = exploded(numbered).where("level = 0").groupBy("passage").agg(*first)
-    matches = lookup_join(quoted, origins, "passage", spread_by="number").where("parent < number")
-    sources = matches.groupBy("thread", "number", "level", "parent", "quoted_turn").agg(F.sum("chars").alias("chars"))
-    source = F.struct("parent", "quoted_turn", F.col("level").alias("quote_level"))
-    best = F.max_by(source, F.struct(-F.col("level"), "chars", "parent"))
-    return sources.groupBy("thread", "number").agg(best.alias("best")).select("thread", "number", "best.*")
+    quoted = materialize(exploded(texts.where(F.col("text").contains(">"))).where("level > 0"))
+    origins = exploded(texts).where("level = 0").groupBy("passage").agg(F.min("label").alias("origin"))
+    matches = lookup_join(quoted, origins, "passage", spread_by="label").where("origin < label")
+    sources = matches.groupBy(*_MESSAGE, "level", "origin").agg(F.sum("chars").alias("chars"))
+    link = F.expr("struct(struct(thread, origin AS label) AS source, level AS quote_level)")
+    best = F.max_by(link, F.struct(-F.col("level"), "chars", "origin"))
+    return sources.groupBy(*_MESSAGE).agg(best.alias("best")).select(*_MESSAGE, "best.*")

@@ -9,6 +9,9 @@ from payrisk.functions import ColumnLike
 from payrisk.sources.scratch import materialize
 from payrisk.sources.sizes import broadcast_if_few
 
+# For operators whose every step ends in a stored table, so that its shuffle files can go at once.
+FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 _CAPITALS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
 

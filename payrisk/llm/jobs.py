@@ -129,7 +129,7 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reply_ordered_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write out every conversation in reply order and without quotations."""
-    return quotations.format_conversations(quotations.link_replies(read_texts(spark, data_dir, "conversations")))
+    return quotations.format_conversations(read_texts(spark, data_dir, "conversations"))
 
 
 def _fold(folds: int) -> Column:

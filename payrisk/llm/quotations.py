@@ -2,17 +2,20 @@
 
 Each message is taken apart by quote level. The sentences of every level are normalised and hashed, and quoted ones
 are joined to the message that first wrote them. That tells what a message answers, also when it quotes only a part
-or wraps the lines anew. Only hashes take part in the join, and no step holds a whole conversation.
+or wraps the lines anew. Only hashes take part in the join, and no step holds more than a part of a conversation.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from payrisk.llm.documents import once, text_key, whole_text
+from payrisk.llm.documents import FREE_SHUFFLE_FILES, once, text_key, whole_text
 from payrisk.llm.reply_order import with_reply_position
 from payrisk.operators.ordering import with_rank
 from payrisk.operators.skew import lookup_join
-from payrisk.sources.scratch import materialize
+from payrisk.session import default_settings
+from payrisk.sources.scratch import materialize, scratch_folder, scratch_scope
+from payrisk.sources.sizes import broadcast_if_few
+from payrisk.sources.stored import write_report
 
 MIN_PASSAGE_CHARS = 8
 PART_MESSAGES = 256
@@ -72,44 +75,72 @@ def link_replies(messages: DataFrame) -> DataFrame:
     is one conversation. Null turns come last, and equal turns are ordered by role and a hash of the text.
     Repeated rows count once. Other columns are ignored, and no messages give no rows.
     """
-    # As structs, null ids and turns match themselves in joins. The hash lets messages be ordered without their text.
-    label = F.struct(F.isnull("turn").alias("is_last"), "turn", "role", text_key(whole_text())).alias("label")
-    texts = messages.select(F.struct("conv_id").alias("thread"), label, whole_text().alias("text"))
-    # With the types that stored keys have, in which any field may be null, the texts need no shuffle for a cast.
-    texts = texts.withColumns({name: F.col(name).cast(data_type) for name, data_type in texts.dtypes})
-    numbered = materialize(with_rank(materialize(texts.select(*_MESSAGE).distinct()), ["thread"], ["label"], "number"))
-
-    parents = numbered.select(F.struct(*_MESSAGE).alias("source"), F.col("number").alias("parent"))
-    links = lookup_join(materialize(_quotation_links(texts)), parents, "source", spread_by="label")
-    outline = materialize(numbered.join(links, _MESSAGE, "left"))
-    placed = with_reply_position(outline).join(texts.dropDuplicates(_MESSAGE), _MESSAGE)
-    text, quoted_turn = own_text(F.col("text")).alias("text"), F.col("source.label.turn").alias("quoted_turn")
-    return placed.select("thread.conv_id", "position", "label.turn", "label.role", text, quoted_turn, "quote_level")
+    texts = _keyed_texts(messages)
+    placed = _places(texts).join(texts.dropDuplicates(_MESSAGE), _MESSAGE)
+    text = own_text(F.col("text")).alias("text")
+    return placed.select("thread.conv_id", "position", "label.turn", "label.role", text, "quoted_turn", "quote_level")
 
 
-def format_conversations(linked: DataFrame, part_messages: int = PART_MESSAGES) -> DataFrame:
-    """The rows of :func:`link_replies` as conversations. A long one continues in further rows, so none is cut short.
+def format_conversations(messages: DataFrame, part_messages: int = PART_MESSAGES) -> DataFrame:
+    """The messages as conversations without quotations. A long one continues in further rows, so none is cut short.
 
     Returns ``conv_id``, ``part`` (from 0), ``n_messages``, ``n_quoting``, the ``turns`` and ``quoted_turns`` in
     reply order, and a ``transcript`` with a ``<|role|>`` line before each text. A null role reads ``unknown``.
+    The order, and what becomes of nulls, ties, repeated rows and other columns, are those of :func:`link_replies`.
     """
 
-    def rendered(message: Column) -> Column:
-        return F.concat(F.lit("<|"), F.coalesce(message["role"], F.lit("unknown")), F.lit("|>\n"), message["text"])
-
-    in_order = F.sort_array(F.collect_list(F.struct("position", "turn", "role", "text", "quoted_turn")))
-    parts = linked.groupBy("conv_id", F.floor((F.col("position") - 1) / part_messages).alias("part"))
-    return parts.agg(in_order.alias("messages"), F.count("quote_level").alias("n_quoting")).select(
-        "conv_id",
+    def placed(place: Column, text: Column) -> Column:
+        role = F.coalesce(place["label"]["role"], F.lit("unknown"))
+        rendered = F.concat(F.lit("<|"), role, F.lit("|>\n"), text["text"])
+        fields = {"position": place["position"], "turn": place["label"]["turn"], "quoted_turn": place["quoted_turn"]}
+        return F.struct(*[value.alias(name) for name, value in fields.items()], rendered.alias("rendered"))
+
+    texts = _keyed_texts(messages)
+    places = _places(texts).withColumn("part", F.floor((F.col("position") - 1) / part_messages))
+    long_threads = broadcast_if_few(places.where(F.col("position") == part_messages + 1).select("thread"))
+    # A short conversation is all in part 0, so its texts need no join and meet their places in the only shuffle.
+    own = texts.withColumn("text", own_text(F.col("text")))
+    of_short = own.join(long_threads, "thread", "left_anti").withColumn("part", F.lit(0))
+    of_long = own.join(long_threads, "thread", "left_semi").dropDuplicates(_MESSAGE)
+    in_parts = of_short.unionByName(of_long.join(places.select(*_MESSAGE, "part"), _MESSAGE))
+
+    text = F.when(F.isnotnull("text"), F.struct("label", "text"))
+    place = F.when(F.isnotnull("position"), F.struct("label", "position", "quoted_turn"))
+    paired = F.zip_with(F.sort_array(F.collect_list(place)), F.sort_array(F.collect_set(text)), placed)
+    parts = in_parts.unionByName(places, allowMissingColumns=True).groupBy("thread", "part")
+    return parts.agg(F.sort_array(paired).alias("messages"), F.count("quote_level").alias("n_quoting")).select(
+        "thread.conv_id",
         "part",
         F.size("messages").cast("bigint").alias("n_messages"),
         "n_quoting",
         F.col("messages.turn").alias("turns"),
         F.col("messages.quoted_turn").alias("quoted_turns"),
-        F.array_join(F.transform("messages", rendered), "\n").alias("transcript"),
+        F.array_join("messages.rendered", "\n").alias("transcript"),
     )
 
 
+def _keyed_texts(messages: DataFrame) -> DataFrame:
+    """Each message's ``text`` with its ``thread``, and a ``label`` that names it there and sorts it by age."""
+    # As structs, null ids and turns match themselves in joins. The hash lets messages be ordered without their text.
+    label = F.struct(F.isnull("turn").alias("is_last"), "turn", "role", text_key(whole_text())).alias("label")
+    texts = messages.select(F.struct("conv_id").alias("thread"), label, whole_text().alias("text"))
+    # With the types that stored keys have, in which any field may be null, the texts need no shuffle for a cast.
+    return texts.withColumns({name: F.col(name).cast(data_type) for name, data_type in texts.dtypes})
+
+
+def _places(texts: DataFrame) -> DataFrame:
+    """Each distinct message's ``position``, ``quoted_turn`` and ``quote_level``. No other table is left behind."""
+    spark = texts.sparkSession
+    with default_settings(spark, FREE_SHUFFLE_FILES), scratch_scope(spark):
+        distinct = materialize(texts.select(*_MESSAGE).distinct())
+        numbered = materialize(with_rank(distinct, ["thread"], ["label"], "number"))
+        parents = numbered.select(F.struct(*_MESSAGE).alias("source"), F.col("number").alias("parent"))
+        links = lookup_join(materialize(_quotation_links(texts)), parents, "source", spread_by="label")
+        placed = with_reply_position(materialize(numbered.join(links, _MESSAGE, "left")))
+        places = placed.select(*_MESSAGE, "position", F.col("source.label.turn").alias("quoted_turn"), "quote_level")
+        return write_report(places, f"{scratch_folder(spark)}/places")
+
+
 def _quotation_links(texts: DataFrame) -> DataFrame:
     """For each message that quotes a known one: that ``source``, and the level that it is quoted at."""
 

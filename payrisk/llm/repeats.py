@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from payrisk.llm.anchors import anchored_stretches
 from payrisk.llm.batches import SLICE_BYTES
 from payrisk.llm.collection_bwt import build_index
-from payrisk.llm.documents import once, whole_text
+from payrisk.llm.documents import FREE_SHUFFLE_FILES, once, whole_text
 from payrisk.llm.ragged import blocks, flat_bytes, from_bytes, offsets_of, owners, ranges
 from payrisk.operators.frames import stack
 from payrisk.operators.skew import lookup_join
@@ -40,8 +40,6 @@ COLLECTION_STRINGS = 6000
 
 _KEY = ["id", "variant"]
 _NULL_ID = -(2**63)
-# Every step ends in a stored table, so its shuffle files can go at once.
-_FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
 def remove_repeats(docs: DataFrame, window: int = WINDOW, collection_strings: int = COLLECTION_STRINGS) -> DataFrame:
@@ -59,7 +57,7 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW, collection_strings: in
     texts = docs.select("doc_id", *key, whole_text().cast("binary").alias("bytes"))
 
     spark = docs.sparkSession
-    with default_settings(spark, _FREE_SHUFFLE_FILES):
+    with default_settings(spark, FREE_SHUFFLE_FILES):
         with scratch_scope(spark):
             suspects = write_report(_suspects(texts, window), f"{scratch_folder(spark)}/suspects")
         strings = _bounded_groups(_segments(texts.join(suspects, _KEY), window), window, collection_strings // 2)

@@ -34,9 +34,9 @@ def test_partial_rewrapped_and_nested_quotations_and_odd_rows(spark):
     long_text = prose(Random(0), 20_000)
     odd = [(None, None, None, "> " + QUESTION), (None, 0, "b", None), *[(None, 0, "a", QUESTION)] * 2]
     odd += [(2, 0, "a", "> " + QUESTION), (2, 1, "a", long_text + ". The very last words."), (2, 2, "b", "")]
-    odd += [(2, 3, "b", "> the very last words")]
-    replies = link_replies(messages(spark, [*((1, n, "user", text) for n, text in enumerate(THREAD)), *odd]))
-    linked = records(replies)
+    odd += [(2, 3, "b", "> the very last words"), (3, 1, "b", None), *[(3, 0, "a", "Hello")] * 3]
+    table = messages(spark, [*((1, n, "user", text) for n, text in enumerate(THREAD)), *odd])
+    linked = records(link_replies(table))
 
     assert [(row["turn"], row["quoted_turn"], row["quote_level"], row["text"]) for row in in_order(linked, 1)] == [
         (0, None, None, QUESTION),
@@ -47,11 +47,18 @@ def test_partial_rewrapped_and_nested_quotations_and_odd_rows(spark):
         (4, None, None, THREAD[4]),
     ]
     assert [row["quoted_turn"] for row in in_order(linked, 2)] == [None, None, None, 1]
-    parts = format_conversations(replies, part_messages=2).where("conv_id IS NULL")
-    assert sorted(parts.select("part", "turns", "n_quoting", "transcript").collect()) == [
+    parts = sorted(records(format_conversations(table, part_messages=2)), key=lambda row: row["part"])
+
+    def parts_of(conv_id, *columns: str) -> list[tuple]:
+        return [tuple(row[name] for name in columns) for row in parts if row["conv_id"] == conv_id]
+
+    assert parts_of(None, "part", "turns", "n_quoting", "transcript") == [
         (0, [0, 0], 0, f"<|a|>\n{QUESTION}\n<|b|>\n"),
         (1, [None], 1, "<|unknown|>\n"),
     ]
+    assert parts_of(1, "turns", "quoted_turns") == [([0, 1], [None, 0]), ([2, 5], [None, 2]), ([3, 4], [1, None])]
+    assert parts_of(1, "transcript")[1] == (f"<|user|>\n{THREAD[2]}\n<|user|>\nNot yet.",)
+    assert parts_of(3, "part", "n_messages", "transcript") == [(0, 2, "<|a|>\nHello\n<|b|>\n")]
 
 
 def test_a_large_tangled_thread_is_in_depth_first_order(spark, as_if_large):
@@ -73,4 +80,4 @@ def test_the_job_keeps_every_message(spark, small_dir):
 
 
 def test_no_messages(spark):
-    assert format_conversations(link_replies(messages(spark, []))).isEmpty()
+    assert link_replies(messages(spark, [])).isEmpty() and format_conversations(messages(spark, [])).isEmpty()

@@ -6,6 +6,7 @@ same buckets, anti-joined with the index by sort-merge and appended. Neither the
 
 import uuid
 from collections.abc import Iterator
+from contextlib import ExitStack
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,16 +14,23 @@ from pyspark.sql import functions as F
 
 from payrisk.llm.documents import lower_ascii, one_per_group, text_key, whole_text
 from payrisk.operators.skew import lookup_join
+from payrisk.session import default_settings
 from payrisk.sources import files
 from payrisk.sources.scratch import folder_or_scratch, materialize
 from payrisk.sources.sizes import shuffle_partitions
 
+# Without this Spark sorts a bucket again even if it is a single sorted file.
+_TRUST_SORTED_BUCKETS = {"spark.sql.legacy.bucketedTableScan.outputOrdering": "true"}
+
 
 class DigestIndex:
     """Every digest seen so far, with the ``keep_id`` of the document that stays for it.
 
     All state is in ``folder``; the table is in the catalog only inside a ``with`` block. The number of buckets is
     fixed when the index is made, by default at the number of shuffle partitions. It takes one writer at a time.
+
+    Every append adds a sorted file to each bucket. A bucket of one file is merged as it lies, and one of several is
+    sorted first, so an index that has grown in many steps gains from :func:`compact_index`.
     """
 
     def __init__(self, spark: SparkSession, folder: str, buckets: int | None = None) -> None:
@@ -40,21 +48,41 @@ class DigestIndex:
             f"CREATE TABLE {self._table} (digest BINARY, keep_id BIGINT) USING parquet "
             f"CLUSTERED BY (digest) SORTED BY (digest) INTO {self.buckets} BUCKETS LOCATION '{quoted}'"
         )
+        self._opened = ExitStack()
+        self._opened.callback(self._spark.sql, f"DROP TABLE {self._table}")
+        self._opened.enter_context(default_settings(self._spark, _TRUST_SORTED_BUCKETS))
         return self
 
     def __exit__(self, *error: object) -> None:
-        self._spark.sql(f"DROP TABLE {self._table}")
+        self._opened.close()
+
+    def entries(self) -> DataFrame:
+        """Each ``digest`` with its ``keep_id``."""
+        return self._spark.table(self._table)
 
     def join(self, rows: DataFrame, how: str) -> DataFrame:
         """Join rows with distinct digests to the index, bucket by bucket."""
-        stored = self._spark.table(self._table).hint("merge")
-        return rows.repartition(self.buckets, "digest").join(stored, "digest", how)
+        return rows.repartition(self.buckets, "digest").join(self.entries().hint("merge"), "digest", how)
 
     def add(self, digests: DataFrame) -> None:
         """Append the digests that are new, each with its largest ``doc_id``. Adding them again changes nothing."""
         # Stored first, or Spark would join a small index before the copies are thinned out.
-        candidates = materialize(digests.groupBy("digest").agg(F.max("doc_id").alias("keep_id")))
-        self.join(candidates, "left_anti").write.insertInto(self._table)
+        self.append(materialize(digests.groupBy("digest").agg(F.max("doc_id").alias("keep_id"))))
+
+    def append(self, entries: DataFrame) -> None:
+        """Append those of the entries, whose digests are distinct, that the index lacks."""
+        self.join(entries, "left_anti").write.insertInto(self._table)
+
+
+def compact_index(spark: SparkSession, index_dir: str, new_dir: str, buckets: int | None = None) -> None:
+    """Copy an index to ``new_dir`` with one sorted file per bucket, and with more ``buckets`` if it has outgrown them.
+
+    The old index is left as it is, and a copy that was stopped can be run again.
+    """
+    if not files.exists(spark, f"{index_dir}/layout.json"):
+        raise FileNotFoundError(f"There is no digest index in {index_dir}")
+    with DigestIndex(spark, index_dir) as old, DigestIndex(spark, new_dir, buckets or old.buckets) as new:
+        new.append(old.entries())
 
 
 def find_exact_copies(docs: DataFrame, index_dir: str | None = None, batches: int = 1) -> DataFrame:

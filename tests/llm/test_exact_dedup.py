@@ -1,5 +1,7 @@
+import pytest
+
 from payrisk.llm import jobs, jobs_sql
-from payrisk.llm.exact_dedup import DigestIndex, drop_exact_copies, find_exact_copies
+from payrisk.llm.exact_dedup import DigestIndex, compact_index, drop_exact_copies, find_exact_copies
 from tests.llm.corpus import documents, odd_documents, plan_of, sql_rows
 from tests.support import assert_same_rows, by_key, records
 
@@ -32,6 +34,23 @@ def test_the_index_is_merged_without_being_shuffled(spark, tmp_path):
     assert "SortMergeJoin" in plan and "Bucketed: true" in plan and plan.count("Exchange") == 1
 
 
+def test_a_compacted_index_gives_the_same_verdicts_and_is_not_sorted_again(spark, tmp_path):
+    grown, compact = str(tmp_path / "grown"), str(tmp_path / "compact")
+    with pytest.raises(FileNotFoundError):
+        compact_index(spark, grown, compact)
+    find_exact_copies(documents(spark, [(n, str(n)) for n in range(300)]), grown, batches=2)
+    compact_index(spark, grown, compact, buckets=3)
+
+    def sorts(folder: str) -> int:
+        with DigestIndex(spark, folder) as index:
+            digests = spark.range(9).selectExpr("binary(string(id)) AS digest")
+            return plan_of(index.join(digests, "left_anti")).count("Sort [")
+
+    assert (sorts(grown), sorts(compact)) == (2, 1)
+    found = find_exact_copies(documents(spark, [(1000 + n, str(n)) for n in range(400)]), compact)
+    assert by_key(found, "doc_id", "keep_id") == {1000 + n: n if n < 300 else 1000 + n for n in range(400)}
+
+
 def test_one_whole_row_of_each_text_stays(spark):
     rows = [(1, "a"), (1, "a"), (1, "A"), (1, "b"), (2, "B"), (None, "c"), (None, "c"), (None, None), (3, "")]
     docs = documents(spark, rows)

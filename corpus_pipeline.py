@@ -8,12 +8,19 @@ and stays null, texts of any length are read whole, and no documents give no row
 after the second stage.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+import sys
+from collections.abc import Callable
+from functools import partial
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from payrisk.cli import main
 from payrisk.llm import exact_dedup, jobs, packing, pii, simhash, toxicity
 from payrisk.llm.bpe import BytePairCodec
-from payrisk.sources.scratch import materialize
+from payrisk.operators.frames import stack
+from payrisk.sources.scratch import materialize, scratch_scope
+from payrisk.sources.stored import build_once, write_report
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -59,3 +66,36 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))
     return docs
+
+
+def build_corpus(spark: SparkSession, data_dir: str, output_dir: str) -> DataFrame:
+    """Clean the documents and store the training sequences with their token ids, resuming after a stop.
+
+    ``output_dir`` gets a table for each cleaning stage, then ``sequences``, and a ``report`` of the ``rows`` and the
+    ``bytes`` of text or ids after each step. A table that an earlier run completed is kept, so other input needs
+    another folder.
+    """
+
+    def stored(name: str, build: Callable[[], DataFrame]) -> DataFrame:
+        with scratch_scope(spark):
+            return build_once(spark, build, f"{output_dir}/{name}")
+
+    def sequences(docs: DataFrame) -> DataFrame:
+        return packing.assemble_sequences(packing.pack_pieces(packing.token_pieces(docs, BytePairCodec())))
+
+    docs = jobs.read_texts(spark, data_dir)
+    sizes = [_size(0, "documents", docs, F.col("text"))]
+    for step, (name, stage) in enumerate(STAGES[:-1], 1):
+        docs = stored(name, partial(stage, spark, docs, data_dir))
+        sizes.append(_size(step, name, docs, F.col("text")))
+    sizes.append(_size(len(STAGES), "sequences", stored("sequences", partial(sequences, docs)), F.col("ids")))
+    return write_report(stack(sizes), f"{output_dir}/report").orderBy("step")
+
+
+def _size(step: int, table: str, rows: DataFrame, content: Column) -> DataFrame:
+    size = F.coalesce(F.sum(F.octet_length(content)), F.lit(0)).alias("bytes")
+    return rows.agg(F.lit(step).alias("step"), F.lit(table).alias("table"), F.count("*").alias("rows"), size)
+
+
+if __name__ == "__main__":
+    sys.exit(main(jobs={"build_corpus": build_corpus}))

@@ -2,13 +2,16 @@
 
 from random import Random
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 import corpus_pipeline
 from payrisk.sources.scratch import materialize
 from payrisk.sources.tables import small_table
 from tests.llm.corpus import documents, odd_documents, prose
+from tests.llm.test_bpe import WITH_WORD_ENDS, vocabulary
 from tests.llm.test_classifiers import insulting
 from tests.support import records
 
@@ -49,5 +52,25 @@ def test_every_stage_takes_effect_and_copes_with_odd_rows(spark, data_folder):
     assert packed == {*special_ids("pii"), *(n for n, _ in labelled if n % 4)}
 
 
+def test_a_stopped_build_resumes_and_stores_the_tokens_of_the_cleaned_texts(spark, data_folder, tmp_path, monkeypatch):
+    def stop(*arguments):
+        raise InterruptedError
+
+    folder = data_folder([(1, "Mail kim@example.org"), (2, "mail kim@example.org"), (3, "plain words"), (4, None)], [])
+    output, stages = str(tmp_path / "corpus"), corpus_pipeline.STAGES
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [*stages[:2], *((name, stop) for name, _ in stages[2:])])
+    with pytest.raises(InterruptedError):
+        corpus_pipeline.build_corpus(spark, folder, output)
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [*((name, stop) for name, _ in stages[:2]), *stages[2:]])
+    assert [row["rows"] for row in records(corpus_pipeline.build_corpus(spark, folder, output))] == [4, 4, 3, 3, 3, 1]
+
+    (sequence,) = records(spark.read.parquet(f"{output}/sequences"))
+    library, texts = Tokenizer.from_file(vocabulary(WITH_WORD_ENDS)), {2: "mail [EMAIL]", 3: "plain words", 4: ""}
+    pieces = np.split(np.frombuffer(sequence["ids"], "<u4"), sequence["offsets"][1:])
+    assert {doc_id: ids.tolist() for doc_id, ids in zip(sequence["doc_ids"], pieces)} == {
+        doc_id: [*library.encode(text, add_special_tokens=False).ids, 0] for doc_id, text in texts.items()
+    }
+
+
 def test_no_documents(spark, data_folder):
     assert corpus_pipeline.run(spark, data_folder([], [])).isEmpty()

@@ -29,6 +29,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Lets every batch of a stream and every fold of a study reuse the code that the first one compiled.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # With a class loader per session, each stream would compile all its code anew.
+    "spark.sql.artifact.isolation.enabled": "false",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 

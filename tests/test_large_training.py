@@ -31,3 +31,10 @@ def test_kernel_tasks_are_sized_by_their_mapped_rows(examples, monkeypatch):
         kernel_svm.train_svm(examples, directions=4, max_iter=2)
     sizes = [count for _, count in fits[0][1].groupBy(F.spark_partition_id()).count().collect()]
     assert sum(sizes) == ROWS and max(sizes) <= 100
+
+
+def test_the_calibration_reads_stored_margins(examples):
+    with calls_of(Estimator, "fit") as fits:
+        kernel_svm.train_svm(examples, directions=4, max_iter=2)
+    _, margins = fits[-1]
+    assert margins.inputFiles() and margins.count() == ROWS

@@ -38,3 +38,14 @@ def test_the_calibration_reads_stored_margins(examples):
         kernel_svm.train_svm(examples, directions=4, max_iter=2)
     _, margins = fits[-1]
     assert margins.inputFiles() and margins.count() == ROWS
+
+
+def test_a_large_forest_meets_similar_rows_in_turn_whatever_its_input_layout(examples, monkeypatch):
+    monkeypatch.setattr(classifiers, "_MIN_DRAWS_TO_GROUP", ROWS)
+    with calls_of(Estimator, "fit") as fits:
+        one, other = (classifiers.train_forest(examples.repartition(parts), trees=3) for parts in (1, 5))
+    assert one.featureImportances == other.featureImportances
+    met = fits[0][1].collect()
+    assert sorted(met) == sorted(examples.collect())
+    steps = np.linalg.norm(np.diff([row.features.toArray() for row in met], axis=0), axis=1)
+    assert steps.mean() < 0.3

@@ -49,3 +49,16 @@ def test_a_large_forest_meets_similar_rows_in_turn_whatever_its_input_layout(exa
     assert sorted(met) == sorted(examples.collect())
     steps = np.linalg.norm(np.diff([row.features.toArray() for row in met], axis=0), axis=1)
     assert steps.mean() < 0.3
+
+
+@pytest.mark.parametrize("learner", [classifiers.train_forest, classifiers.train_boosted])
+def test_trees_prepare_each_row_once(spark, examples, learner):
+    prepared = spark.sparkContext.accumulator(0)
+
+    @F.udf("double")
+    def counted(weight):
+        prepared.add(1)
+        return weight
+
+    learner(examples.withColumn("weight", counted("weight")), trees=2, depth=2)
+    assert prepared.value == ROWS

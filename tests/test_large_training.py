@@ -62,3 +62,8 @@ def test_trees_prepare_each_row_once(spark, examples, learner):
 
     learner(examples.withColumn("weight", counted("weight")), trees=2, depth=2)
     assert prepared.value == ROWS
+
+
+@pytest.mark.parametrize("rows", [5_000_000, 24_000_000, 1_000_000_000])
+def test_training_tasks_stay_small_as_the_table_grows(rows):
+    assert 100_000 <= rows / classifiers._tasks(rows) <= 500_000

@@ -1,11 +1,13 @@
 """How fits divide and order a large table. The sizes from which a table counts as large are scaled down here."""
 
+import threading
+
 import numpy as np
 import pytest
 from pyspark.ml import Estimator
 from pyspark.sql import functions as F
 
-from payrisk.ml import classifiers, kernel_svm
+from payrisk.ml import classifiers, kernel_svm, selection
 from payrisk.ml.encoding import FeatureEncoder
 from payrisk.sources.tables import small_table
 from tests.support import calls_of
@@ -67,3 +69,11 @@ def test_trees_prepare_each_row_once(spark, examples, learner):
 @pytest.mark.parametrize("rows", [5_000_000, 24_000_000, 1_000_000_000])
 def test_training_tasks_stay_small_as_the_table_grows(rows):
     assert 100_000 <= rows / classifiers._tasks(rows) <= 500_000
+
+
+@pytest.mark.parametrize("copies", [1, 3])
+def test_no_more_fits_run_at_once_than_copies_of_the_rows_may_be_cached(points, monkeypatch, copies):
+    monkeypatch.setattr(selection, "_MAX_CACHED_ROWS", copies * ROWS)
+    learners = {name: (FeatureEncoder.unscaled(["x"]), lambda _: threading.get_ident()) for name in "abc"}
+    models = selection.fit_models(points, learners)
+    assert models.keys() == learners.keys() and len({model.classifier for model in models.values()}) == copies

@@ -13,6 +13,8 @@ from payrisk.sources import files
 from payrisk.sources.stored import replace_rows, stored_days
 
 TARGET_FILE_BYTES = 128 * 1024**2
+# One task sorts a file's rows, and unpacked they take several times their size on disk.
+TARGET_FILE_ROWS = 1_000_000
 
 
 def compact_table(
@@ -22,18 +24,21 @@ def compact_table(
     sort_by: Sequence[str],
     months: str = "*",
     file_bytes: int = TARGET_FILE_BYTES,
+    file_rows: int = TARGET_FILE_ROWS,
 ) -> None:
     """Copy a table of ``month=/date=`` folders to one of ``month=`` folders with files of about ``file_bytes``.
 
     ``months`` is a glob such as ``2024-0[12]``. The source is only read, so it is complete whenever the job
     stops, and a month replaces its earlier copy only once it is fully written. A month's files cover
     separate ranges of ``sort_by``, which lets readers skip most of them. Months that are current are skipped.
+    Files are made smaller to stay near ``file_rows``, as far as the month still ends up with fewer than it had.
     """
 
     def compact(month: str) -> None:
         rows = spark.read.option("basePath", source).parquet(f"{source}/{month}").drop("date")
-        count = math.ceil(files.bytes_in(spark, f"{source}/{month}") / file_bytes)
-        writer = _sorted_files(rows, count, ["month", *sort_by]).write.partitionBy("month")
+        by_size = math.ceil(files.bytes_in(spark, f"{source}/{month}") / file_bytes)
+        by_rows = min(math.ceil(rows.count() / file_rows), len(rows.inputFiles()) - 1)
+        writer = _sorted_files(rows, max(by_size, by_rows), ["month", *sort_by]).write.partitionBy("month")
         writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(target)
         # A month without rows has replaced nothing, and its old copy stays outdated.
         if not files.exists(spark, f"{target}/{month}/_outdated.json"):

@@ -10,7 +10,7 @@ from payrisk.operators.fact import payment_fact
 from payrisk.plans import rollups, rollups_sql, warehouse
 from payrisk.plans.shared_sql import FACT_ROWS
 from payrisk.sources import files
-from payrisk.sources.compaction import compact_day_partitions
+from payrisk.sources.compaction import compact_day_partitions, compact_table
 from payrisk.sources.tables import read_tables
 from tests.support import assert_same_rows, by_key, calls_of, payment, records, run_sql, stopped_at, utc, write_tables
 
@@ -163,6 +163,14 @@ def test_compaction_leaves_one_sorted_file_per_small_month(spark, awkward_dir, t
         assert keys[0][0].month == keys[-1][0].month
 
 
+@pytest.mark.parametrize(("file_rows", "expected_files"), [(200, 3), (1, 5)])
+def test_a_month_of_many_rows_is_sorted_in_parts_and_still_gets_fewer_files(spark, tmp_path, file_rows, expected_files):
+    spark.range(600).repartition(6).write.parquet(f"{tmp_path}/daily/month=2024-02/date={FIRST}")
+    compact_table(spark, f"{tmp_path}/daily", f"{tmp_path}/monthly", ["id"], file_rows=file_rows)
+    parts = sorted(pq.ParquetFile(file).read()["id"].to_pylist() for file in data_files(tmp_path / "monthly"))
+    assert len(parts) == expected_files and sum(parts, []) == list(range(600))
+
+
 def test_only_fragmented_days_are_compacted(spark, tmp_path):
     for day, parts in ((FIRST, 6), (SECOND, 1)):
         spark.range(0, 60, 1, parts).write.parquet(f"{tmp_path}/month=2024-02/date={day}")

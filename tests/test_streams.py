@@ -5,6 +5,7 @@ from decimal import Decimal
 from random import Random
 
 import pytest
+from pyspark.sql.streaming import StreamingQuery
 
 from payrisk.operators import drift
 from payrisk.plans import card_models, rollups_sql
@@ -127,6 +128,14 @@ def test_card_dedup(interrupted, awkward, awkward_dir):
     assert_same_rows(result, run_sql(awkward_dir, cards_sql.FIRST_COPIES))
 
 
+def test_a_batch_looks_each_purchase_number_up_once_in_the_state(spark, awkward_dir):
+    with calls_of(StreamingQuery, "stop") as stops:
+        numbers = cards.stream_card_dedup(spark, awkward_dir).count()
+    (state,) = stops[0][0].recentProgress[0].stateOperators
+    # These counts start after the state has been read, so any lookup among them is a second one.
+    assert state.customMetrics["rocksdbGetCount"] == 0 and state.customMetrics["rocksdbPutCount"] == numbers > 0
+
+
 def test_feed_drift(interrupted, awkward, awkward_dir):
     result = interrupted(cards.stream_feed_drift, "card_feed", awkward["card_feed"], before_any_commit())
     assert_same_rows(result, run_sql(awkward_dir, cards_sql.FEED_DRIFT))

@@ -53,6 +53,16 @@ def anchored_stretches(data: np.ndarray, offsets: np.ndarray, window: int, ancho
     return Stretches(text[run], starts - offsets[text[run]], windows, anchors[run], sightings[run].astype(np.int32))
 
 
+def anchor_places(data: np.ndarray, window: int, anchor_bytes: int) -> np.ndarray:
+    """For each window, where its first substring of least hash starts. Equal windows have it equally far in."""
+    places, place_bits = [np.empty(0, np.int64)], np.uint64(2**32 - 1)
+    for first in range(0, len(data) - window + 1, _WINDOWS_AT_ONCE):
+        hashes = _substring_hashes(data[first : first + _WINDOWS_AT_ONCE + window - 1], anchor_bytes)
+        keys = hashes & ~place_bits | np.arange(len(hashes), dtype=np.uint64)
+        places.append(first + (_sliding_least(keys, window - anchor_bytes + 1) & place_bits).view(np.int64))
+    return np.concatenate(places)
+
+
 def _substring_hashes(data: np.ndarray, length: int) -> np.ndarray:
     hashes = _BYTE_HASHES.take(data)
     for step, multiplier in zip(_doublings(length), _MULTIPLIERS):

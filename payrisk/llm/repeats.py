@@ -7,9 +7,10 @@ Instead Spark divides the work so that many small collections can be indexed ind
    segment whose anchor occurs nowhere else cannot repeat. All others are suspects. No text is shuffled for this.
 2. Equal suspects become one string with a weight, and the strings of an anchor go to the same collection.
    Those of an anchor that has too many are first cut again, by longer anchors.
-3. A collection sheds the strings that share no longer anchor, and :mod:`payrisk.llm.collection_bwt` sorts the
-   suffixes of the rest. A suspect window is cleared if the suffixes that begin with it have a total weight of one.
-   The windows that are not cleared are removed.
+3. The transform's work grows with the square of a string's length, so a collection is cut by a longer anchor, which
+   :mod:`payrisk.llm.abridged` replaces by a short name. :mod:`payrisk.llm.collection_bwt` sorts the suffixes of the
+   pieces that share a name. A suspect window is cleared if the suffixes that begin with it have a total weight of
+   one. The windows that are not cleared are removed.
 """
 
 import math
@@ -23,6 +24,7 @@ from pyarrow.fs import FileSystem, SubTreeFileSystem
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from payrisk.llm.abridged import Pieces, abridged_pieces
 from payrisk.llm.anchors import anchored_stretches
 from payrisk.llm.batches import SLICE_BYTES
 from payrisk.llm.collection_bwt import build_index
@@ -139,18 +141,10 @@ def _cleared_windows(strings: DataFrame, window: int, collection_strings: int) -
     collections, shared_folder = max(1, math.ceil(strings.count() / collection_strings)), scratch_folder(spark)
 
     def cleared(collection: pa.Table) -> pa.Table:
-        contents, is_single = collection["bytes"].combine_chunks(), collection["weight"].to_numpy() == 1
-        data, offsets = flat_bytes(contents)
+        data, offsets = flat_bytes(collection["bytes"].combine_chunks())
         string = owners(np.diff(offsets))
-        is_alone = is_single[string] & (np.arange(len(data)) + window <= offsets[1:][string])
-        if (related := _related_strings(data, offsets, is_single, window)).size:
-            with _own_folder(shared_folder) as folder:
-                index = build_index(*flat_bytes(contents.take(related)), window, folder)
-            as_above = np.flatnonzero(index.common == window)
-            repeated = index.starts[np.concatenate([as_above, as_above - 1])]
-            is_alone[ranges(offsets[related], np.diff(offsets)[related])[repeated]] = False
-
-        alone = np.flatnonzero(is_alone)
+        pieces = abridged_pieces(data, offsets, window, window - window // 10)
+        alone = _lone_windows(pieces, collection["weight"].to_numpy()[string[pieces.start]] == 1, shared_folder)
         firsts = np.flatnonzero(np.diff(alone + string[alone], prepend=-2) > 1)
         starts, counts = alone[firsts], np.diff(firsts, append=len(alone))
         places = collection.select([*_KEY, "start"]).take(string[starts])
@@ -163,12 +157,33 @@ def _cleared_windows(strings: DataFrame, window: int, collection_strings: int) -
     return grouped.applyInArrow(cleared, "id bigint, variant int, start bigint, windows bigint")
 
 
-def _related_strings(data: np.ndarray, offsets: np.ndarray, is_single: np.ndarray, window: int) -> np.ndarray:
-    """The strings worth indexing: those with a longer anchor that occurs twice, once in a string of weight 1."""
-    found = anchored_stretches(data, offsets, window, window - window // 10)
-    anchor = np.unique(found.anchor, return_inverse=True)[1]
-    matters = (np.bincount(anchor, found.sightings) > 1) & (np.bincount(anchor, is_single[found.text]) > 0)
-    return np.unique(found.text[matters[anchor]])
+def _lone_windows(pieces: Pieces, is_single: np.ndarray, shared_folder: str) -> np.ndarray:
+    """Where those windows of a collection start that have a total weight of one, in rising order.
+
+    An echo only adds weight to the piece before it. Others are indexed if their name occurs twice, once at weight 1.
+    """
+    is_echo = pieces.echoes()
+    is_single = is_single & ~is_echo & ~np.roll(is_echo, -1)
+    alone = ranges(pieces.start[is_single], pieces.windows[is_single])
+    matters = (np.bincount(pieces.name) > 1) & (np.bincount(pieces.name, is_single) > 0)
+    if not (related := np.flatnonzero(matters[pieces.name] & ~is_echo)).size:
+        return alone
+    with _own_folder(shared_folder) as folder:
+        repeated = _repeated_windows(Pieces(*(field[related] for field in pieces)), folder)
+    return alone[~np.isin(alone, repeated, kind="table")]
+
+
+def _repeated_windows(pieces: Pieces, folder: FileSystem) -> np.ndarray:
+    """Where those windows start that the sorted suffixes of the pieces show to occur twice."""
+    lengths = pieces.windows + pieces.window - 1
+    columns = ranges(pieces.column, lengths)
+    index = build_index(pieces.rows[owners(lengths), columns], offsets_of(lengths), pieces.window, folder)
+    as_above = index.common == pieces.window
+    matched = np.flatnonzero(as_above | np.roll(as_above, -1))
+    starts, run = index.starts[matched], np.cumsum(~as_above)[matched]
+    # Text may happen to spell a name, so only suffixes from the same column count as equal.
+    _, kind, counts = np.unique(run * pieces.window + columns[starts], return_inverse=True, return_counts=True)
+    return ranges(pieces.start, lengths)[starts[counts[kind] > 1]]
 
 
 @contextmanager

@@ -3,16 +3,17 @@ import re
 from collections import Counter
 from random import Random
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from pyarrow.fs import LocalFileSystem, SubTreeFileSystem
 
-from payrisk.llm import anchors
+from payrisk.llm import abridged, anchors, collection_bwt, repeats
 from payrisk.llm.collection_bwt import build_index
 from payrisk.llm.ragged import flat_bytes
 from payrisk.llm.repeats import remove_repeats
 from tests.llm.corpus import documents, odd_documents, prose
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, calls_of
 
 
 def by_counting_every_window(rows, window: int) -> list[dict]:
@@ -30,6 +31,18 @@ def by_counting_every_window(rows, window: int) -> list[dict]:
     return results
 
 
+def assert_lone_windows_are_found(strings: list[bytes], weights: list[int], window: int, anchor: int, folder) -> None:
+    data, offsets = flat_bytes(pa.array(strings))
+    counts, windows = Counter(), {}
+    for first, string, weight in zip(offsets, strings, weights):
+        for n in range(len(string) - window + 1):
+            windows[first + n] = string[n : n + window]
+            counts[string[n : n + window]] += weight
+    pieces = abridged.abridged_pieces(data, offsets, window, anchor)
+    found = repeats._lone_windows(pieces, np.repeat(weights, np.diff(offsets))[pieces.start] == 1, str(folder))
+    assert found.tolist() == [start for start, content in windows.items() if counts[content] == 1]
+
+
 @pytest.mark.parametrize(("limit", "block"), [(3, 3), (200, 7), (300, 1000)])
 def test_the_index_equals_a_sort_of_all_suffixes(tmp_path, limit, block):
     random, folder = Random(limit), SubTreeFileSystem(str(tmp_path), LocalFileSystem())
@@ -64,6 +77,26 @@ def test_every_repeated_window_has_an_anchor_seen_twice(monkeypatch):
         assert all(len(set(same)) == 1 and sightings[same[0]] >= min(2, len(same)) for same in anchors_of.values())
 
 
+@pytest.mark.parametrize(("window", "anchor"), [(1, 1), (5, 5), (7, 1), (9, 6), (20, 18)])
+def test_abridging_keeps_windows_apart_even_where_the_text_spells_names(tmp_path, monkeypatch, window, anchor):
+    monkeypatch.setattr(anchors, "_WINDOWS_AT_ONCE", 16)
+    monkeypatch.setattr(abridged, "_ANCHORS_AT_ONCE", 5)
+    for seed in range(40):
+        random = Random(seed)
+        alphabet = b"\0\1\0\0\0\0\2"[: random.randint(1, 7)]
+        strings = [bytes(random.choices(alphabet, k=window + random.randrange(30))) for _ in range(1 + seed % 8)]
+        assert_lone_windows_are_found(strings, random.choices([1, 1, 2], k=len(strings)), window, anchor, tmp_path)
+
+
+def test_the_transform_of_near_copies_reads_few_suffixes_for_each_byte(tmp_path):
+    random = Random(3)
+    originals = [prose(random, 80).encode()[:300] for _ in range(50)]
+    strings = [*originals, *(text[:260] + b"#" + text[261:] for text in originals), b"<" + b"-" * 397 + b">"]
+    with calls_of(collection_bwt._Extension, "read") as reads:
+        assert_lone_windows_are_found(strings, [1] * len(strings), 200, 180, tmp_path)
+    assert 0 < sum(len(block.symbols) for _, block, _ in reads) < 20 * sum(map(len, strings))
+
+
 def test_odd_rows_and_passages_around_the_window_length(spark):
     random, rows = Random(1), odd_documents(8_000)
     for length in (199, 200, 201, 700):

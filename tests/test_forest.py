@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from payrisk.ml import classifiers, forest
 from payrisk.ml.encoding import FeatureEncoder
+from payrisk.ml.forest_model import LEAF, Level
 from payrisk.ml.model import FraudModel
 from payrisk.sources.tables import small_table
 from tests.support import calls_of, settings
@@ -83,6 +84,24 @@ def test_a_whole_forest_predicts_held_out_rows_as_well_as_mllib(points, examples
     assert error == pytest.approx(expected, rel=0.05)
 
 
+def test_rows_in_a_leaf_are_not_added_up_and_the_others_keep_their_draws():
+    random, shape = np.random.default_rng(0), forest._Settings(width=4, bins=8, seed=7)
+    bins, labels = random.integers(8, size=(ROWS + 1, 4), dtype=np.uint8), random.integers(2, size=ROWS + 1, dtype="u1")
+    columns = {"bins": bins, "labels": labels, "weights": random.random(ROWS + 1)}
+    cuts = (slice(800), slice(800, None))
+    blocks = [{"part": 3} | {name: column[cut].tobytes() for name, column in columns.items()} for cut in cuts]
+    root = Level(np.array([2]), np.array([5]), np.ones(1), np.ones((1, 2, 2)), np.array([[LEAF, 0]]))
+    with calls_of(forest, "_cells") as lookups:
+        sums = forest._tree_sums(shape, 0, [root], blocks)
+
+    draws = forest._DRAWS[np.random.default_rng([7, 2, 0, 3]).integers(2**16, size=ROWS + 1, dtype=np.uint16)]
+    goes_on, expected = (bins[:, 2] > 5) & (draws > 0), np.zeros((2, 8, 2))
+    for cells, feature in zip(expected, shape.candidates(0, 1, 1)[0], strict=True):
+        np.add.at(cells, (bins[goes_on, feature], labels[goes_on]), (columns["weights"] * draws)[goes_on])
+    assert sums.tolist() == [expected.tolist()]
+    assert sum(len(starts) for _, starts, *_ in lookups) == np.count_nonzero(draws) + 2 * goes_on.sum()
+
+
 def test_rows_of_one_class_give_bare_roots(points, examples, in_blocks):
     grown = classifiers.train_forest(examples.where("label = 0"), trees=2, seed=-1)
     assert grown.totalNumNodes == 2 and set(probabilities(grown, points)) == {0}

@@ -2,9 +2,10 @@
 
 import numpy as np
 import pytest
-from pyspark.ml.classification import RandomForestClassificationModel
+from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
+from pyspark.ml.linalg import Vectors
 
-from payrisk.ml import classifiers
+from payrisk.ml import classifiers, forest_scoring
 from payrisk.ml.encoding import FeatureEncoder
 from payrisk.ml.model import FraudModel
 from payrisk.ml.registry import ModelRegistry
@@ -30,3 +31,16 @@ def test_a_loaded_forest_scores_in_batches_to_the_last_bit(spark, tmp_path, dept
             scored = loaded.score(points).collect()
         assert loaded.score(points.where("id < 0")).collect() == []
     assert not row_by_row and sorted(scored) == sorted(fitted.score(points).collect())
+
+
+@pytest.mark.parametrize(("bins", "value_bytes"), [(64, 1), (600, 2)])
+def test_trees_read_short_ranks_and_vote_as_on_the_values(spark, tmp_path, bins, value_bytes):
+    rows = spark.range(600, numPartitions=1).selectExpr("id * 2 AS x", "pmod(hash(id), 2) AS label")
+    examples = classifiers.to_examples(rows, FeatureEncoder.unscaled(["x"]))
+    fitted = RandomForestClassifier(numTrees=12, maxDepth=12, maxBins=bins, seed=1).fit(examples)
+    fitted.save(f"{tmp_path}/forest")
+    values = np.array([*range(-1, 1201), -np.inf, np.inf, np.nan])
+    with calls_of(forest_scoring._Tree, "votes") as votes:
+        found = forest_scoring.read_trees(spark, f"{tmp_path}/forest").value.fraud_shares(values, np.arange(1205))
+    assert {read.itemsize for _, read, _ in votes} == {value_bytes}
+    assert found.tolist() == [fitted.predictProbability(Vectors.dense(value))[1] for value in values.tolist()]
